@@ -1,0 +1,157 @@
+"""Tables that are kept current delivery by delivery, shared by the batch and the streaming jobs.
+
+A delivery's raw effect is written first and everything derived from it afterwards, each under the
+delivery's label. After a stop the same delivery is simply merged again: finished writes are skipped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wickline.functions import clock
+from wickline.functions.columns import extend, named, quoted
+from wickline.operators import bars, candles
+from wickline.operators.features import FEATURE_INPUTS, MODEL_ROW, feature_rows
+from wickline.operators.series import Series
+from wickline.operators.ticks import first_ticks
+from wickline.sources.store import DELETED, Table
+from wickline.sources.tables import CANDLE, PRICE_TICKS, Schema
+
+_BAR_KEY = ["symbol", "open_time"]
+
+
+class SymbolTable(Table):
+    """A table with one row per symbol, which most batches update."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: Schema) -> None:
+        super().__init__(spark, path, {"symbol": "string", **columns}, ["symbol"], compact_after=24)
+
+    def refresh(self, changed: DataFrame, rows: DataFrame, label: str) -> None:
+        """Give the symbols that occur in `changed` their new `rows`; one that has none loses its old row."""
+        present = rows.selectExpr("*", "true AS _present")
+        updates = changed.select("symbol").distinct().join(present, "symbol", "left")
+        self.add(updates.selectExpr("*", f"_present IS NULL AS {DELETED}"), label)
+
+
+@dataclass(frozen=True)
+class CountingStore:
+    """An upserted table that counts messages, and so must take in each message exactly once.
+
+    Messages whose id is new go into a ledger. Each write to the ledger is then folded into the table under
+    its number, so neither repeats nor a stop between the two steps can count a message twice. `expand`
+    turns messages into table rows with a count of one, and `combine` reduces rows to one per key.
+    """
+
+    ledger: Table
+    message_id: str
+    table: Table
+    expand: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
+    time: str | None = None
+
+    def merge(self, delivery: DataFrame) -> None:
+        self.ledger.add(self._unseen(delivery))
+        folded = max((int(commit.label) for commit in self.table.commits()), default=0)
+        for commit in self.ledger.commits():
+            if commit.kind == "delta" and commit.number > folded:
+                fresh = self.expand(self.ledger.changes(commit)).selectExpr(*quoted(self.table.schema))
+                stored = self.table.lookup(fresh.select(*self.table.key), self.time)
+                self.table.add(self.combine(stored.unionByName(fresh)), str(commit.number))
+
+    def _unseen(self, delivery: DataFrame) -> DataFrame:
+        messages = delivery.dropDuplicates([self.message_id])
+        if not self.ledger.commits():
+            return messages
+        lowest, highest = delivery.selectExpr(f"min({self.message_id})", f"max({self.message_id})").first()
+        seen = self.ledger.read().where(F.col(self.message_id).between(lowest, highest))
+        return messages.join(seen.select(self.message_id), self.message_id, "left_anti")
+
+
+class CandleStore:
+    """Candles that late ticks correct. The ticks are kept so that a touched candle can be rebuilt."""
+
+    def __init__(self, spark: SparkSession, path: str, minutes: int = 60) -> None:
+        candles.require_day_divisors([minutes])
+        self._minutes = minutes
+        self.ticks = Table(spark, f"{path}/ticks", {**PRICE_TICKS.schema, "bucket": "timestamp"}, sort_by=["bucket"])
+        schema = {
+            "symbol": "string",
+            "open_time": "timestamp",
+            **dict.fromkeys(candles.OHLCV, "double"),
+            "n_ticks": "bigint",
+            **dict.fromkeys(("last_ts", "first_received_at", "last_received_at"), "timestamp"),
+        }
+        self.candles = Table(spark, f"{path}/candles", schema, _BAR_KEY, sort_by=["open_time"])
+
+    def merge(self, delivery: DataFrame, label: str) -> None:
+        """Store the delivery's ticks and rebuild the candles that they fall in."""
+        if self.candles.has(label):
+            return
+        arrival = {"received_at": "min_by(received_at, tick_id)"}
+        fresh = extend(first_ticks(delivery, **arrival), bucket=clock.bucket_start("ts", self._minutes))
+        touched = self.ticks.lookup(self.ticks.add(fresh, label).select("symbol", "bucket"), "bucket")
+        rebuilt = candles.resample(
+            first_ticks(touched, **arrival),
+            self._minutes,
+            last_ts="max(ts)",
+            first_received_at="min(received_at)",
+            last_received_at="max(received_at)",
+        )
+        self.candles.add(rebuilt, label)
+
+
+class BarStore:
+    """The newest version of every exchange bar."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = {"symbol": "string", "candle_id": "bigint", **CANDLE}
+        self.table = Table(spark, f"{path}/bars", schema, _BAR_KEY, sort_by=["open_time"])
+
+    def merge(self, delivery: DataFrame, label: str) -> DataFrame:
+        """Upsert the versions that are newer than the stored ones, and return them."""
+        stored = self.table.lookup(delivery.select(*_BAR_KEY), "open_time", all_versions=True).alias("stored")
+        outdated = "new.symbol = stored.symbol AND new.open_time = stored.open_time AND new.candle_id <= stored.candle_id"
+        newer = bars.newest_versions(delivery).alias("new").join(stored, F.expr(outdated), "left_anti")
+        return self.table.add(newer, label)
+
+    def series(self, changed: DataFrame, columns: Sequence[str]) -> Series:
+        """The whole history of the symbols that occur in `changed`."""
+        return bars.bar_series(self.table.lookup(changed.select("symbol"), all_versions=True), columns)
+
+
+class FeatureStore:
+    """A stored model table. `added_by` and `relabelled_by` name the deliveries that did so to a row."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.bars = BarStore(spark, path)
+        schema = {**MODEL_ROW, "added_by": "string", "relabelled_by": "string"}
+        self.features = Table(spark, f"{path}/features", schema, _BAR_KEY)
+
+    def merge(self, delivery: DataFrame, label: str) -> None:
+        """Recompute the symbols with new or revised bars, and write only the rows that differ."""
+        if self.features.has(label):
+            return
+        changed = self.bars.merge(delivery, label)
+        values = [name for name in MODEL_ROW if name not in _BAR_KEY]
+        packed = f"struct({', '.join(values)})"
+        fresh = feature_rows(self.bars.series(changed, FEATURE_INPUTS)).rows(*_BAR_KEY, f"{packed} AS new")
+        stored = self.features.lookup(changed.select("symbol"))
+        paired = fresh.join(
+            stored.selectExpr(*_BAR_KEY, f"{packed} AS old", "added_by", "relabelled_by"), _BAR_KEY, "full"
+        )
+        relabelled = "new.target_up != old.target_up OR new.label_known != old.label_known"
+        marks = {
+            "added_by": f"coalesce(added_by, '{label}')",
+            "relabelled_by": f"IF({relabelled}, '{label}', relabelled_by)",
+            DELETED: "new IS NULL",
+        }
+        self.features.add(paired.where("NOT new <=> old").selectExpr(*_BAR_KEY, "new.*", *named(marks)), label)
+
+    def with_row_state(self, label: str) -> DataFrame:
+        """The stored rows with what the labelled delivery did to each: `new`, `relabelled` or `kept`."""
+        state = f"CASE '{label}' WHEN added_by THEN 'new' WHEN relabelled_by THEN 'relabelled' ELSE 'kept' END"
+        return self.features.read().selectExpr(*MODEL_ROW, f"{state} AS row_state")

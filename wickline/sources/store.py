@@ -1,0 +1,190 @@
+"""Output tables that survive a stop at any moment.
+
+Every write goes to a new numbered folder below the table's path and counts once Spark has put its
+`_SUCCESS` marker there. A `full` folder supersedes all earlier ones; a `delta` folder adds to them, and
+in a table with a key its rows take the place of older rows with that key. So readers never see half a
+write, an update costs as much as its own rows, and nothing is ever deleted. A table has one writer at
+a time.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wickline.functions.columns import keep_greatest, named, quoted
+from wickline.runtime import join_measured, measure
+from wickline.sources.tables import Schema, ddl
+
+DELETED = "_deleted"
+
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]xxx"
+_OPTIONS = {
+    "parquet": {},
+    "json": {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": _TIME_FORMAT.replace(" ", "'T'")},
+    # Symbols may hold spaces, commas, quotes and line breaks; these options carry them through a file.
+    "csv": {
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "timeZone": "UTC",
+        "timestampFormat": _TIME_FORMAT,
+    },
+}
+_FOLDER_NAME = re.compile(r"(\d+)-(full|delta)(?:-([\w.-]+))?")
+
+
+class Commit(NamedTuple):
+    """One write. Its label names the delivery or micro-batch that it came from."""
+
+    number: int
+    kind: str
+    label: str
+
+    @property
+    def name(self) -> str:
+        return "-".join(filter(None, [f"{self.number:08d}", self.kind, self.label]))
+
+
+@dataclass(frozen=True)
+class Table:
+    """A stored table.
+
+    `key` turns appends into upserts. `sort_by` orders the rows of each file, so that a filter on a time
+    range skips most of a large table. `compact_after` bounds the number of live folders of a small table
+    that every batch updates; large tables call `compact` when it suits them.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: Schema
+    key: Sequence[str] = ()
+    file_format: str = "parquet"
+    sort_by: Sequence[str] = ()
+    compact_after: int | None = None
+
+    def commits(self) -> list[Commit]:
+        """The finished writes, oldest first."""
+        return self._parse(marker.getPath().getParent().getName() for marker in self._glob("*/_SUCCESS"))
+
+    def has(self, label: str) -> bool:
+        """Whether a write under this label has finished."""
+        return any(commit.label == label for commit in self.commits())
+
+    def live_folders(self) -> list[str]:
+        """The folders that make up the table now."""
+        commits = self.commits()
+        start = max((commit.number for commit in commits if commit.kind == "full"), default=0)
+        return [self._folder(commit) for commit in commits if commit.number >= start]
+
+    def obsolete_folders(self) -> list[str]:
+        """Superseded and abandoned folders, for whoever enforces retention."""
+        live = self.live_folders()
+        folders = map(self._folder, self._started())
+        return [folder for folder in folders if live and folder < live[-1] and folder not in live]
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        folders = self.live_folders()
+        return self._current(self._load(folders), len(folders) > 1)
+
+    def lookup(self, wanted: DataFrame, time: str | None = None, all_versions: bool = False) -> DataFrame:
+        """The current rows that agree with a row of `wanted`, whose columns must be part of any key.
+
+        Naming its `time` column limits the scan to that column's range. `all_versions` leaves replaced rows
+        in, which saves a shuffle for a caller that ranks them anyway.
+        """
+        folders = self.live_folders()
+        rows = self._load(folders)
+        if folders:
+            span = {"since": f"unix_micros(min({time}))", "until": f"unix_micros(max({time}))"} if time else {}
+            keys = measure(wanted.distinct(), **span)
+            if time:
+                since, until = (f"timestamp_micros({keys.figures[end] or 0})" for end in span)
+                rows = rows.where(f"{time} BETWEEN {since} AND {until}")
+            rows = join_measured(rows, keys, wanted.columns, "left_semi", self.key or list(self.schema))
+        return self._current(rows, len(folders) > 1 and not all_versions)
+
+    def changes(self, commit: Commit) -> DataFrame:
+        """The rows of one write."""
+        return self._load([self._folder(commit)]).selectExpr(*quoted(self.schema))
+
+    def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored."""
+        return self.changes(self._write(rows, "full", label, partition_by))
+
+    def add(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Append or upsert `rows`, and return them as stored. A true `DELETED` column removes a key.
+
+        A label is written once: a repeat stores nothing and returns the rows of the first write.
+        """
+        earlier = [commit for commit in self.commits() if label and commit[1:] == ("delta", label)]
+        if earlier:
+            return self.changes(earlier[0])
+        if self.compact_after and len(self.live_folders()) >= self.compact_after:
+            self.compact()
+        return self.changes(self._write(rows, "delta", label))
+
+    def compact(self) -> None:
+        """Fold the live folders into one, which keeps the label of the last write."""
+        if len(self.live_folders()) > 1:
+            self._write(self.read(), "full", self.commits()[-1].label)
+
+    def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> Commit:
+        commit = Commit(max((started.number for started in self._started()), default=0) + 1, kind, label)
+        if not _FOLDER_NAME.fullmatch(commit.name):
+            raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', not {label!r}.")
+        columns = {name: f"CAST(`{name}` AS {kind})" for name, kind in self.schema.items()}
+        if self.key:
+            columns |= {"_commit": f"{commit.number}L", DELETED: DELETED if DELETED in rows.columns else "false"}
+        rows = rows.selectExpr(*named(columns))
+        writer = (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
+            self._folder(commit),
+            self.file_format,
+            partitionBy=list(partition_by) or None,
+            **_OPTIONS[self.file_format],
+        )
+        return commit
+
+    def _current(self, rows: DataFrame, resolve: bool) -> DataFrame:
+        if self.key:
+            rows = (keep_greatest(rows, self.key, "_commit") if resolve else rows).where(f"NOT {DELETED}")
+        return rows.selectExpr(*quoted(self.schema))
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        schema = {**self.schema, "_commit": "bigint", DELETED: "boolean"} if self.key else self.schema
+        if not folders:
+            nulls = named({name: f"CAST(NULL AS {kind})" for name, kind in schema.items()})
+            return self.spark.range(0).selectExpr(*nulls).where("false")
+        rows = self.spark.read.load(folders, self.file_format, ddl(schema), **_OPTIONS[self.file_format])
+        # CSV reads an empty string as null; the only text in the CSV tables is the symbol, which is never null.
+        return rows.fillna("") if self.file_format == "csv" else rows
+
+    def _folder(self, commit: Commit) -> str:
+        return f"{self.path}/{commit.name}"
+
+    def _started(self) -> list[Commit]:
+        return self._parse(folder.getPath().getName() for folder in self._glob("*"))
+
+    def _glob(self, pattern: str) -> list:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
+        return list(path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or [])
+
+    @staticmethod
+    def _parse(names) -> list[Commit]:
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
+        return sorted(Commit(int(match[1]), match[2], match[3] or "") for match in matches)
+
+
+def publish(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at `path` with `rows`, and return them as read back from the files."""
+    table = Table(rows.sparkSession, path, dict(rows.dtypes), file_format=file_format)
+    return table.replace(rows, partition_by=partition_by)
