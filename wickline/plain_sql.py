@@ -1,7 +1,8 @@
 """The queries restated in plain SQL (DuckDB dialect), as a readable definition and an independent check.
 
-Each `sql/<name>.sql` file lies beside the code of the query of that name. A first line `-- uses: a, b` makes
-the results of other files available to it as tables.
+Each `sql/<name>.sql` file lies beside the code that computes the same thing. A first line `-- uses: a, b`
+makes the results of other files available to it as tables, and `a_on_b` stands for `a` with the rows of `b`
+in the place of the exchange `bars`.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_USES = re.compile(r"\A-- uses: (.+)")
+_USES = re.compile(r"-- uses: (.+)")
 
 
 def statements() -> dict[str, str]:
@@ -19,13 +20,20 @@ def statements() -> dict[str, str]:
         for package in ("plans", "jobs", "streaming")
         for file in (resources.files("wickline") / package / "sql").iterdir()
     }
+    return {name: _statement(name, texts) for name in sorted(texts)}
 
-    def needed(name: str) -> list[str]:
-        uses = _USES.match(texts[name])
-        return [*(step for used in (uses[1].split(", ") if uses else []) for step in needed(used)), name]
 
-    def statement(name: str) -> str:
-        steps = ",\n".join(f"{step} AS MATERIALIZED (\n{texts[step]})" for step in dict.fromkeys(needed(name)))
-        return f"WITH {steps}\nSELECT * FROM {name}"
+def _statement(name: str, texts: dict[str, str]) -> str:
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in _steps(name, texts).items())
+    return f"WITH {steps}\nSELECT * FROM {name}\n"
 
-    return {name: statement(name) for name in sorted(texts)}
+
+def _steps(name: str, texts: dict[str, str]) -> dict[str, str]:
+    """The named tables that `name` needs, each before its first use, ending with itself."""
+    if name not in texts:
+        query, source = name.split("_on_")
+        return _steps(source, texts) | {name: _statement(query, texts | {"bars": f"SELECT * FROM {source}\n"})}
+    uses, steps = _USES.match(texts[name]), {}
+    for used in uses[1].split(", ") if uses else []:
+        steps |= _steps(used, texts)
+    return steps | {name: texts[name]}
