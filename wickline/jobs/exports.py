@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.columns import summarise
-from wickline.jobs.ingest import load_lines
+from wickline.jobs.ingest import candle_csv_load
 from wickline.jobs.rejections import list_rejected
 from wickline.operators import ladder
 from wickline.operators.bars import priced_bars
@@ -17,7 +17,7 @@ from wickline.operators.series import Series
 from wickline.operators.ticks import tick_series
 from wickline.runtime import output_folder
 from wickline.sources.store import Table, publish
-from wickline.sources.tables import CANDLE, CANDLE_LINES, PRICE_TICKS
+from wickline.sources.tables import CANDLE, PRICE_TICKS
 
 
 def candle_files(spark: SparkSession, output: str) -> Table:
@@ -51,14 +51,16 @@ def candle_export(
     return candle_files(spark, output).replace(histories.candles.sorted_rows())
 
 
-def feature_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loose_files: bool = False
+) -> DataFrame:
     """Turn candle CSV lines into the model table, as CSV. Of a repeated bar the last line counts.
 
     Writes `features`, each symbol's usable rows and share of up labels to `summary`, and the loaded lines
     with their quarantine to `candle_lines`.
     """
     output = output_folder(spark, output_dir)
-    lines = load_lines(CANDLE_LINES.read(spark, data_dir), output).where("status = 'ok'")
+    lines = candle_csv_load(spark, data_dir, output, loose_files=loose_files).where("status = 'ok'")
     bars = Series.of(lines).transform(priced_bars, "line_id")
     features = feature_files(spark, output).replace(feature_rows(bars).sorted_rows())
     publish(_usable_rows(features), f"{output}/summary")

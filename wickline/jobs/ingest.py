@@ -1,7 +1,8 @@
 """Loading landed data into typed tables, with everything unusable kept aside.
 
 Where telling good from bad means parsing, both go into one table partitioned by `quarantined`, so the
-input is parsed once and the two halves are published together.
+input is parsed once and the two halves are published together. With `loose_files`, a job reads the CSV or JSON
+files in `data_dir` instead of a landed table.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.functions.columns import extend, quoted
 from wickline.operators.ticks import tick_series
 from wickline.runtime import output_folder
+from wickline.sources import files
 from wickline.sources.candle_lines import parse_lines
 from wickline.sources.payloads import parse_payloads, unnest_ticks
 from wickline.sources.records import RECORD, parse_records
@@ -18,12 +20,15 @@ from wickline.sources.store import publish
 from wickline.sources.tables import CANDLE, CANDLE_LINES, CHART_PAYLOADS, PREDICTION_RECORDS, PRICE_TICKS
 
 
-def payload_ticks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def payload_ticks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loose_files: bool = False
+) -> DataFrame:
     """Parse every price history response into ticks, with prices matched to volumes.
 
     Writes `payload_ticks`; an unusable response is quarantined with its status and body.
     """
-    parsed = parse_payloads(CHART_PAYLOADS.read(spark, data_dir))
+    read = files.chart_payload_files if loose_files else CHART_PAYLOADS.read
+    parsed = parse_payloads(read(spark, data_dir))
     judged = extend(parsed, quarantined="prices IS NULL", body="IF(prices IS NULL, body, NULL)")
     source = ("payload_id", "symbol", "lookback_days")
     rows = unnest_ticks(judged, *source, "quarantined", "status", "body", keep_unusable=True)
@@ -43,28 +48,29 @@ def clean_ticks(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return publish(ticks.rows(*columns), f"{output}/ticks")
 
 
-def candle_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def candle_csv_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loose_files: bool = False
+) -> DataFrame:
     """Read candle CSV lines into typed columns and give every line a status.
 
     Writes `candle_lines` partitioned by status: `ok` is the typed table, and `bad` is the quarantine,
     which keeps the original text.
     """
-    return load_lines(CANDLE_LINES.read(spark, data_dir), output_folder(spark, output_dir))
-
-
-def load_lines(lines: DataFrame, output: str) -> DataFrame:
-    """The work of `candle_csv_load` for any table of numbered lines."""
-    parsed = extend(parse_lines(lines), line="IF(status = 'bad', line, NULL)")
-    stored = publish(parsed, f"{output}/candle_lines", partition_by=["status"])
+    read = files.candle_csv_files if loose_files else CANDLE_LINES.read
+    parsed = extend(parse_lines(read(spark, data_dir)), line="IF(status = 'bad', line, NULL)")
+    stored = publish(parsed, f"{output_folder(spark, output_dir)}/candle_lines", partition_by=["status"])
     return stored.selectExpr("line_id", "symbol", "status", *CANDLE)
 
 
-def prediction_record_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prediction_record_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loose_files: bool = False
+) -> DataFrame:
     """Read published prediction records into typed columns, marking those that can't be used.
 
     Writes `records`; an invalid record is quarantined with its original text.
     """
-    parsed = parse_records(PREDICTION_RECORDS.read(spark, data_dir))
+    read = files.prediction_record_files if loose_files else PREDICTION_RECORDS.read
+    parsed = parse_records(read(spark, data_dir))
     judged = extend(parsed, quarantined="NOT is_valid", body="IF(is_valid, NULL, body)")
     stored = publish(judged, f"{output_folder(spark, output_dir)}/records", partition_by=["quarantined"])
     return stored.selectExpr("record_id", "published_at", "is_valid", *quoted(RECORD))

@@ -64,7 +64,7 @@ def checked_bar_store(spark: SparkSession, path: str) -> CountingStore:
     schema |= {"n_versions": "bigint", "status": "string"}
 
     def expand(feed: DataFrame) -> DataFrame:
-        return extend(feed, n_versions="1L", status="string(NULL)")
+        return extend(feed, n_versions="1L")
 
     def combine(versions: DataFrame) -> DataFrame:
         return extend(bars.newest_versions(versions, n_versions="sum(n_versions)"), status=bars.BAR_STATUS)

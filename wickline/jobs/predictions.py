@@ -109,11 +109,12 @@ def prediction_backfill(
 ) -> DataFrame:
     """Fill in past predictions as daily retraining would have made them.
 
-    Appends to `history` in `stages` date ranges of similar size, oldest first. Each range is one atomic
-    write, and a run continues after each symbol's newest stored prediction.
+    Upserts `history` in `stages` date ranges of similar size, oldest first. Each range is one atomic write,
+    and a run continues after each symbol's newest stored prediction whose label was known.
     """
-    history = Table(spark, f"{output_folder(spark, output_dir)}/history", DAILY_PREDICTION)
-    done = summarise(history.read(), ["symbol"], done_until="max(open_time)", done_date="max(model_date)")
+    history = Table(spark, f"{output_folder(spark, output_dir)}/history", DAILY_PREDICTION, ["symbol", "open_time"])
+    final = history.read().where("label_known")
+    done = summarise(final, ["symbol"], done_until="max(open_time)", done_date="max(model_date)")
     features = read_features(spark, data_dir).join(done).checkpoint()
     shares = ", ".join(f"{stage / stages}D" for stage in range(1, stages + 1))
     last_days = features.rows().selectExpr(f"percentile({clock.epoch_day('open_time')}, array({shares}))").first()[0]

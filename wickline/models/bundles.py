@@ -55,7 +55,7 @@ def map_bundles(rows: DataFrame, group: Sequence[str], carry: Sequence[str], fit
     result_types = {name: _ARROW_TYPES[kind] for name, kind in results.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
+        for table in whole_groups(batches):
             x = table["_x"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
             bounds = np.append(np.flatnonzero(table["_first"].to_numpy()), len(table))
             picked, columns = fit(Bundle(table, x, table["_y"].to_numpy(), bounds))
@@ -71,7 +71,7 @@ def map_bundles(rows: DataFrame, group: Sequence[str], carry: Sequence[str], fit
     return packed.mapInArrow(run, ddl({**dict(packed.dtypes[: len(carry)]), **results}))
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that no group is cut in two."""
     pending = []
     for batch in batches:

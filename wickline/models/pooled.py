@@ -52,7 +52,9 @@ class SavedTrees:
     def train(self, examples: Series, settings: Boosting = PRIMARY) -> None:
         """Learn from the training rows of all trainable series and make the result the current version."""
         version = uuid.uuid4().hex
-        folds.scaling(examples).where(folds.TRAINABLE).write.parquet(f"{self._path}/{version}/scaling")
+        per_feature = "sort_array(collect_list(struct(place, feature, train_mean, train_scale)))"
+        scaling = folds.scaling(examples).where(folds.TRAINABLE).summarise(scaling=per_feature)
+        scaling.write.parquet(f"{self._path}/{version}/scaling")
         model = trees.fit_mllib(self._standardised(examples.where("NOT is_test"), version, FEATURES), settings)
         if model:
             model.save(f"{self._path}/{version}/trees")
@@ -74,9 +76,7 @@ class SavedTrees:
         return scored.selectExpr(*_SCORED, trees.PREDICTED_UP)
 
     def _standardised(self, rows: Series, version: str, features: list[str]) -> DataFrame:
-        scaling = self._spark.read.parquet(f"{self._path}/{version}/scaling").select("symbol", "scaling")
-        scaled = (
-            f"({name} - scaling[{place}].train_mean) / scaling[{place}].train_scale"
-            for place, name in enumerate(features)
-        )
-        return rows.join(scaling, "inner").rows(*_SCORED[:3], f"array({', '.join(scaled)}) AS features")
+        saved = self._spark.read.parquet(f"{self._path}/{version}/scaling")
+        scaling = saved.selectExpr("symbol", "scaling.train_mean AS means", "scaling.train_scale AS scales")
+        scaled = f"transform(array({', '.join(features)}), (value, i) -> (value - means[i]) / scales[i])"
+        return rows.join(scaling, "inner").rows("symbol", "open_time", "target_up", f"{scaled} AS features")

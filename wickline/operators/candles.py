@@ -26,7 +26,10 @@ _TICK_PRICES = {
 }
 
 
-def _buckets(ticks: DataFrame, minutes: int | str, keys: Sequence[str], origin: str, **extra: str) -> DataFrame:
+def tick_buckets(
+    ticks: DataFrame, minutes: int | str, keys: Sequence[str] = ("symbol",), origin: str = clock.EPOCH, **extra: str
+) -> DataFrame:
+    """Prices, volume, `n_ticks` and `extra` aggregates of every bucket with a tick, even one without a price."""
     bucketed = ticks.selectExpr("*", f"{clock.bucket_start('ts', minutes, origin)} AS open_time")
     return summarise(
         bucketed, [*keys, "open_time"], **_TICK_PRICES, volume="sum(coalesce(volume, 0))", n_ticks="count(*)", **extra
@@ -52,7 +55,7 @@ def resample(
     `minutes` and `origin` may be columns, which lets each series have its own width; a width column
     belongs in `keys`. A tick without a price still adds its volume.
     """
-    return _as_candles(_buckets(ticks, minutes, keys, origin, **extra), minutes)
+    return _as_candles(tick_buckets(ticks, minutes, keys, origin, **extra), minutes)
 
 
 def candle_series(ticks: Series, minutes: int) -> Series:
@@ -77,7 +80,7 @@ def timeframe_candles(ticks: Series, widths: Sequence[int]) -> Series:
     keys = [*ticks.keys, "candle_minutes"]
 
     def widen(rows: DataFrame) -> DataFrame:
-        narrow = _buckets(rows, min(widths), ticks.keys, clock.EPOCH).selectExpr(
+        narrow = tick_buckets(rows, min(widths), ticks.keys).selectExpr(
             "*",
             "IF(close IS NULL, NULL, open_time) AS priced_at",
             f"explode(array({', '.join(map(str, widths))})) AS candle_minutes",

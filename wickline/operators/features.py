@@ -46,6 +46,8 @@ FEATURES = (
 )
 FEATURE_TYPES: Schema = {**dict.fromkeys(FEATURES, "double"), "day_of_week": "int"}
 FEATURE_VECTOR = f"array({', '.join(FEATURES)})"
+ONE_ROW_PER_FEATURE = f"posexplode({FEATURE_VECTOR}) AS (place, value)"
+FEATURE_NAME = f"array({', '.join(map(repr, FEATURES))})[place]"
 MODEL_ROW: Schema = {
     "symbol": "string",
     "open_time": "timestamp",

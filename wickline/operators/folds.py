@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wickline.functions.columns import named, summarise
-from wickline.operators.features import FEATURES
+from wickline.operators.features import FEATURE_NAME, FEATURES, ONE_ROW_PER_FEATURE
 from wickline.operators.series import Series
 
 # A feature that varies less than this in the training rows counts as constant and is not scaled.
@@ -101,15 +101,14 @@ def class_weights(examples: Series) -> DataFrame:
     )
 
 
-def scaling(examples: Series) -> DataFrame:
-    """Per model, its label counts and a list `scaling` of each feature's mean and scale in training."""
-    entries = (
-        f"""struct('{name}' AS feature, _avg_{name} AS train_mean, {_SCALES[name]} AS train_scale,
-            _stddev_pop_{name} < {CONSTANT_BELOW} AS is_constant)"""
-        for name in FEATURES
+def scaling(examples: Series) -> Series:
+    """Per model and feature, the mean and scale over the training rows, beside the model's label counts."""
+    values = examples.where("NOT is_test").select("is_test", "target_up", ONE_ROW_PER_FEATURE)
+    moments = values.transform(
+        summarise, [*examples.keys, "place"], **LABEL_COUNTS, train_mean="avg(value)", spread="stddev_pop(value)"
     )
-    moments = examples.summarise(**LABEL_COUNTS, **_MOMENTS)
-    return moments.selectExpr(*examples.keys, *LABEL_COUNTS, f"array({', '.join(entries)}) AS scaling")
+    constant = f"spread < {CONSTANT_BELOW}"
+    return moments.extend(feature=FEATURE_NAME, train_scale=f"IF({constant}, 1, spread)", is_constant=constant)
 
 
 def design_matrix(examples: Series) -> Series:

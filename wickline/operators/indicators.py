@@ -19,7 +19,7 @@ def returns(terms: Terms, periods: Sequence[int] = (1, 3, 6, 12)) -> dict[str, s
 
 def sma_distance(terms: Terms, periods: Sequence[int] = (5, 10, 20, 50)) -> dict[str, str]:
     """Relative distance of the close from its simple moving averages."""
-    return {f"dist_sma_{bars}": growth("close", terms.rolling("avg(close)", bars)) for bars in periods}
+    return {f"dist_sma_{bars}": growth("close", terms.mean(terms.column("close"), bars)) for bars in periods}
 
 
 def ema_distance(terms: Terms, spans: Sequence[int] = (12, 26)) -> dict[str, str]:
@@ -32,12 +32,11 @@ def ema_distance(terms: Terms, spans: Sequence[int] = (12, 26)) -> dict[str, str
 
 
 def rsi(terms: Terms, period: int = 14) -> dict[str, str]:
-    """Relative strength from plain sums of rises and falls; 50 during warm-up and without any fall."""
-    change = f"(close - {terms.lag('close')})"
-    rises = terms.rolling(f"sum(greatest({change}, 0))", period)
-    falls = terms.rolling(f"sum(greatest(-{change}, 0))", period)
-    defined = f"{terms.position} >= {period} AND {falls} > 0"
-    return {f"rsi_{period}": f"IF({defined}, 100 * try_divide({rises}, {rises} + {falls}), 50)"}
+    """Relative strength from plain means of rises and falls; 50 during warm-up and without any fall."""
+    close = terms.column("close")
+    rises = terms.mean(lambda ago: f"({close(ago)} - least({close(ago)}, {close(ago + 1)}))", period)
+    falls = terms.mean(lambda ago: f"({close(ago + 1)} - least({close(ago)}, {close(ago + 1)}))", period)
+    return {f"rsi_{period}": f"IF({falls} > 0, 100 * try_divide({rises}, {rises} + {falls}), 50)"}
 
 
 def macd(terms: Terms, fast: int = 12, slow: int = 26, signal: int = 9) -> dict[str, str]:
@@ -66,8 +65,8 @@ def macd(terms: Terms, fast: int = 12, slow: int = 26, signal: int = 9) -> dict[
 
 def bollinger(terms: Terms, period: int = 20, deviations: float = 2) -> dict[str, str]:
     """Bands around the mean close, the close's place between them (default 0.5) and their width (default 0)."""
-    mean = terms.rolling("avg(close)", period)
-    reach = f"({deviations}D * {terms.rolling('stddev_samp(close)', period)})"
+    mean = terms.mean(terms.column("close"), period)
+    reach = f"({deviations}D * {terms.deviation(terms.column('close'), period)})"
     return {
         "bb_upper": f"{mean} + {reach}",
         "bb_lower": f"{mean} - {reach}",
@@ -76,31 +75,31 @@ def bollinger(terms: Terms, period: int = 20, deviations: float = 2) -> dict[str
     }
 
 
-def _full_deviation(terms: Terms, value: str, period: int) -> str:
-    """Sample standard deviation of a value that can be missing; null unless the whole period has it."""
-    full = f"{terms.rolling(f'count({value})', period)} = {period}"
-    return f"IF({full}, {terms.rolling(f'stddev_samp({value})', period)}, NULL)"
-
-
 def volatility(terms: Terms, periods: Sequence[int] = (10, 30)) -> dict[str, str]:
     """Standard deviation of one-bar returns, not annualised."""
-    one_bar = growth("close", terms.lag("close"))
-    return {f"volatility_{bars}": _full_deviation(terms, one_bar, bars) for bars in periods}
+
+    def one_bar_return(ago: int) -> str:
+        return growth(terms.lag("close", ago), terms.lag("close", ago + 1))
+
+    return {f"volatility_{bars}": terms.deviation(one_bar_return, bars) for bars in periods}
 
 
 def true_range(terms: Terms, period: int = 14) -> dict[str, str]:
     """A bar's range including any jump from the previous close, and its plain mean relative to the close."""
-    previous = terms.lag("close")
-    spread = f"greatest(high - low, abs(high - {previous}), abs(low - {previous}))"
-    return {"true_range": spread, f"atr_{period}": f"try_divide({terms.rolling(f'avg({spread})', period)}, close)"}
+
+    def spread(ago: int) -> str:
+        high, low, previous = terms.lag("high", ago), terms.lag("low", ago), terms.lag("close", ago + 1)
+        return f"greatest({high} - {low}, abs({high} - {previous}), abs({low} - {previous}))"
+
+    return {"true_range": spread(0), f"atr_{period}": f"try_divide({terms.mean(spread, period)}, close)"}
 
 
 def volume_activity(terms: Terms, period: int = 20) -> dict[str, str]:
     """Volume against the previous bar and against its recent mean, and the share that takers bought."""
-    excess = f"volume - {terms.rolling('avg(volume)', period)}"
+    volume = terms.column("volume")
     return {
-        "volume_chg": growth("volume", terms.lag("volume")),
-        f"volume_z_{period}": f"try_divide({excess}, {_full_deviation(terms, 'volume', period)})",
+        "volume_chg": growth("volume", volume(1)),
+        f"volume_z_{period}": f"try_divide(volume - {terms.mean(volume, period)}, {terms.deviation(volume, period)})",
         "taker_buy_ratio": "try_divide(taker_buy_base, volume)",
     }
 
@@ -116,21 +115,20 @@ def next_bar(terms: Terms) -> dict[str, str]:
     }
 
 
-def period_sweep(terms: Terms, periods: Sequence[int] = (7, 21, 200)) -> dict[str, str]:
-    """`sweep`: a list with the adjustable indicators once per period."""
-    settings = []
-    for period in periods:
-        bands = bollinger(terms, period)
-        settings.append(
-            f"""struct(
-                {period} AS period_bars,
-                {rsi(terms, period)[f"rsi_{period}"]} AS rsi_n,
-                {true_range(terms, period)[f"atr_{period}"]} AS atr_n,
-                {bands["bb_pct_b"]} AS bb_pct_b,
-                {bands["bb_width"]} AS bb_width,
-                {ema_distance(terms, [period])[f"dist_ema_{period}"]} AS dist_ema_n)"""
-        )
-    return {"sweep": f"array({', '.join(settings)})"}
+ADJUSTABLE = ("rsi_n", "atr_n", "bb_pct_b", "bb_width", "dist_ema_n")
+
+
+def adjustable(terms: Terms, period: int) -> dict[str, str]:
+    """The indicators that have a single period, as the `ADJUSTABLE` names with the period appended."""
+    bands = bollinger(terms, period)
+    formulas = (
+        rsi(terms, period)[f"rsi_{period}"],
+        true_range(terms, period)[f"atr_{period}"],
+        bands["bb_pct_b"],
+        bands["bb_width"],
+        ema_distance(terms, [period])[f"dist_ema_{period}"],
+    )
+    return {f"{name}_{period}": sql for name, sql in zip(ADJUSTABLE, formulas)}
 
 
 # Body, wicks and range of a bar relative to its price.

@@ -20,7 +20,7 @@ from wickline.functions.numeric import floor_div, is_finite
 from wickline.operators.candles import OHLCV, resample
 from wickline.operators.series import Series
 from wickline.operators.ticks import tick_series
-from wickline.sources.payloads import first_per_time, parse_payloads, unnest_ticks
+from wickline.sources.payloads import PRICED_TIMES, parse_payloads, unnest_ticks
 from wickline.sources.settings import (
     DEFAULT_MIN_REQUIRED,
     DEFAULT_MINUTES,
@@ -44,6 +44,9 @@ LADDER = (Rung(2), Rung(7, 60), Rung(30, 60), Rung(90, 60), Rung(180, 1440))
 
 RUN = ("symbol", "run_at")
 
+# A response's buckets are counted from midnight of the day of its earliest tick.
+_ORIGIN = clock.midnight("timestamp_millis(array_min(price_times))")
+
 
 def _preference(n_candles: str, attempt: int | str) -> str:
     """Greater is better. Candles beyond `min_required` earn nothing, so the earlier attempt wins the tie."""
@@ -87,10 +90,10 @@ def try_rungs(runs: DataFrame, ladder: Sequence[Rung] = LADDER) -> DataFrame:
         *(name for name in runs.columns if not name.startswith("_days_")),
         _rungs(ladder, "requested_minutes", response),
     ).selectExpr("* EXCEPT (response)", "response.payload_id", "response.http_status", "response.body")
-    parsed = extend(parse_payloads(attempts), points=first_per_time("prices"))
-    origin = clock.midnight("timestamp_millis(points[0].ms)")
-    start = clock.bucket_start("timestamp_millis(p.ms)", "candle_minutes", origin)
-    starts = f"array_distinct(transform(filter(points, p -> p.value IS NOT NULL), p -> {start}))"
+    parsed = parse_payloads(attempts)
+    start = clock.bucket_start("timestamp_millis(ms)", "candle_minutes", "origin")
+    # Binding the origin in a one-item list keeps it from being worked out again for every tick.
+    starts = f"transform(array({_ORIGIN}), origin -> sort_array(array_distinct(transform({PRICED_TIMES}, ms -> {start}))))[0]"
     bucketed = parsed.selectExpr(*attempts.columns, f"IF(candle_minutes IS NULL, NULL, {starts}) AS starts")
     return bucketed.selectExpr("*", "bigint(array_size(starts)) AS n_candles")
 
@@ -137,11 +140,10 @@ def run_histories(runs: DataFrame, ladder: Sequence[Rung] = LADDER) -> Histories
     """Climb the ladder for each run, then resample the chosen response alone."""
     choices = runtime.measure(choose_history(try_rungs(runs, ladder)), candles="coalesce(sum(n_kept), 0)")
     tasks = runtime.task_count(runs.sparkSession, choices.figures["candles"])
-    accepted = choices.rows.where("status = 'ok'").repartition(tasks, *RUN)
-    first_tick = "timestamp_millis(bigint(array_min(transform(prices, p -> p[0]))))"
-    parsed = extend(parse_payloads(accepted), first_ts=first_tick)
+    accepted = choices.rows.where("status = 'ok'").drop("status").repartition(tasks, *RUN)
+    parsed = extend(parse_payloads(accepted), origin=_ORIGIN)
     keys = [*RUN, "candle_minutes", "first_open_time"]
-    candles = resample(unnest_ticks(parsed, *keys, "first_ts"), "candle_minutes", keys, clock.midnight("first_ts"))
+    candles = resample(unnest_ticks(parsed, *keys, "origin"), "candle_minutes", keys, "origin")
     kept = candles.where("open_time >= first_open_time").drop("first_open_time")
     return Histories(choices.rows.drop("http_status", "body"), Series.of_short(kept, RUN, tasks))
 

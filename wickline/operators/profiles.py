@@ -11,18 +11,15 @@ from wickline.functions.columns import summarise
 from wickline.functions.numeric import growth
 from wickline.operators import indicators
 from wickline.operators.bars import BAR_END
-from wickline.operators.features import FEATURE_VECTOR, FEATURES
+from wickline.operators.features import FEATURE_NAME, ONE_ROW_PER_FEATURE
 from wickline.operators.folds import CONSTANT_BELOW
 from wickline.operators.rolling import with_formulas
 from wickline.operators.series import Series
 
-_FEATURE_NAME = f"array({', '.join(map(repr, FEATURES))})[place] AS feature"
-_ONE_ROW_PER_FEATURE = f"posexplode({FEATURE_VECTOR}) AS (place, value)"
-
 
 def label_correlations(features: Series) -> DataFrame:
     """Per series and feature, its mean under either label and its Pearson correlation with the label."""
-    values = features.where("label_known").select("target_up", _ONE_ROW_PER_FEATURE)
+    values = features.where("label_known").select("target_up", ONE_ROW_PER_FEATURE)
     moments = values.transform(
         summarise,
         [*features.keys, "place"],
@@ -36,7 +33,7 @@ def label_correlations(features: Series) -> DataFrame:
     defined = f"spread >= {CONSTANT_BELOW} AND up_share > 0 AND up_share < 1"
     pearson = "try_divide(covariance, spread * sqrt(up_share * (1 - up_share)))"
     correlation = f"IF({defined}, greatest(-1, least(1, {pearson})), NULL) AS correlation"
-    return moments.rows(*features.keys, _FEATURE_NAME, "n_rows", "mean_up", "mean_down", correlation)
+    return moments.rows(*features.keys, f"{FEATURE_NAME} AS feature", "n_rows", "mean_up", "mean_down", correlation)
 
 
 def feature_quantiles(
@@ -46,13 +43,13 @@ def feature_quantiles(
     points = f"array({', '.join(map(str, percent_points))})"
     shares = f"array({', '.join(f'{point / 100}D' for point in percent_points)})"
     sketched = summarise(
-        features.rows(_ONE_ROW_PER_FEATURE),
+        features.rows(ONE_ROW_PER_FEATURE),
         ["place"],
         n_rows="count(*)",
         estimates=f"percentile_approx(value, {shares}, {accuracy})",
     )
     listed = sketched.selectExpr("*", "posexplode(estimates) AS (point, estimate)")
-    return listed.selectExpr(_FEATURE_NAME, f"{points}[point] AS percent_point", "n_rows", "estimate")
+    return listed.selectExpr(f"{FEATURE_NAME} AS feature", f"{points}[point] AS percent_point", "n_rows", "estimate")
 
 
 def seasonality(bars: Series) -> DataFrame:

@@ -3,21 +3,52 @@
 An indicator is a function that asks a `Terms` object for what it needs and returns named SQL formulas.
 A term that several indicators share is computed once, and `Terms` knows how far the formulas reach, which
 is what lets a long series be cut into pieces.
+
+Spark evaluates a sliding frame from scratch for every row, so rolling statistics are built from lags: each
+row first summarises the short run of rows that ends in it, and a period is then a handful of such runs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from wickline.functions.columns import named, quoted
 from wickline.operators.series import EARLIER_ROWS, OWNED, POSITION, Series, over
 
+# SQL for some quantity as it was a given number of rows ago.
+Quantity = Callable[[int], str]
+
 # A weight that is lost in double precision even on a value 10^16 times as large as the others.
 _VANISHED = 1e-32
 
+# Inside a rolling statistic NaN stands for null, which spares the generated code a null check per operand.
+_NAN = "double('NaN')"
+
+
+class _Run(NamedTuple):
+    """Consecutive rows of a quantity: their number, and SQL for their mean and sum of squared deviations."""
+
+    rows: int
+    mean: str
+    squares: str | None = None
+
+
+def _merge(runs: Sequence[_Run]) -> _Run:
+    """Combine runs relative to the first, so that nothing large cancels and equal values give exactly 0."""
+    pivot, rows = runs[0].mean, sum(run.rows for run in runs)
+    others = [(f"{run.rows}D * " if run.rows > 1 else "", f"({run.mean} - {pivot})") for run in runs[1:]]
+    excess = " + ".join(times + distance for times, distance in others) or "0D"
+    squares = [*(f"{times}pow({distance}, 2D)" for times, distance in others), *(run.squares for run in runs)]
+    return _Run(
+        rows,
+        f"{pivot} + ({excess}) * {1 / rows!r}D",
+        f"{' + '.join(filter(None, squares)) or '0D'} - pow({excess}, 2D) * {1 / rows!r}D",
+    )
+
 
 class Terms:
     """Collects window terms. Each method returns the SQL text that stands for its term."""
@@ -25,24 +56,34 @@ class Terms:
     position = POSITION
 
     def __init__(self) -> None:
-        self._shifts: dict[tuple[str, int], str] = {}
-        self._frames: dict[tuple[str, int], str] = {}
+        self._lags: dict[tuple[str, int], str] = {}
+        self._runs: dict[str, str] = {}
+        self._run_lags: dict[tuple[str, int], str] = {}
+        self._rolling: dict[str, str] = {}
         self._spans: set[int] = set()
 
     def lag(self, column: str, bars: int = 1) -> str:
         """The column's value `bars` rows earlier. Rows are counted, not time."""
-        return self._shifts.setdefault((column, bars), f"_shift_{len(self._shifts)}")
+        return _name(self._lags, (column, bars), "_lag") if bars else column
 
     def lead(self, column: str, bars: int = 1) -> str:
         """The column's value `bars` rows later."""
         return self.lag(column, -bars)
 
-    def rolling(self, aggregate: str, bars: int) -> str:
-        """An aggregate over the latest `bars` rows, which may use lags; null until there are that many."""
-        if bars < 1:
-            raise ValueError(f"A rolling period must be at least 1, not {bars}.")
-        name = self._frames.setdefault((aggregate, bars), f"_frame_{len(self._frames)}")
-        return f"IF({POSITION} >= {bars - 1}, {name}, NULL)"
+    def column(self, name: str) -> Quantity:
+        """A column as a quantity for `mean` and `deviation`."""
+        return lambda ago: self.lag(name, ago)
+
+    def mean(self, quantity: Quantity, bars: int) -> str:
+        """The mean over the latest `bars` rows; null unless the quantity is there on all of them."""
+        return _name(self._rolling, self._period(quantity, bars, with_squares=False).mean, "_rolling")
+
+    def deviation(self, quantity: Quantity, bars: int) -> str:
+        """The sample standard deviation, null like `mean` and for a single row."""
+        if bars == 1:
+            return "double(NULL)"
+        squares = self._period(quantity, bars, with_squares=True).squares
+        return _name(self._rolling, f"sqrt(({squares}) * {1 / (bars - 1)!r}D)", "_rolling")
 
     def ema_gap(self, span: int) -> str:
         """The close minus its exponential average, which starts at the first close.
@@ -56,50 +97,82 @@ class Terms:
             return "0D"
         self.lag("close")
         self._spans.add(span)
-        return f"(_decay_{span} * (_sum_{span} + coalesce(_carry_{span}, 0)))"
+        return f"_gap_{span}"
 
     @property
     def before(self) -> int:
         """How many earlier rows the terms can reach."""
-        lag = max([0, *(bars for _, bars in self._shifts)])
-        return lag + max([0, *(bars - 1 for _, bars in self._frames), *map(_block_rows, self._spans)])
+        near, far = (max([0, *(bars for _, bars in lags)]) for lags in (self._lags, self._run_lags))
+        return near + max([far, *map(_block_rows, self._spans)])
 
     @property
     def after(self) -> int:
         """How many later rows the terms can reach."""
-        return max([0, *(-bars for _, bars in self._shifts)])
-
-    def add_to(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """Compute the terms within each group."""
-        shifts = {name: f"lag({column}, {bars}) {over(group, order)}" for (column, bars), name in self._shifts.items()}
-        rows = rows.selectExpr("*", *named(shifts))
-        for size in sorted(set(map(_block_rows, self._spans))):
-            rows = self._add_gaps(rows, group, order, size)
-        # Blocks follow the row order, so ordering by them as well saves sorting once more.
-        order = [f"_block_{max(map(_block_rows, self._spans))}", *order] if self._spans else order
-        frames = {
-            name: f"{aggregate} {over(group, order, f'ROWS {bars - 1} PRECEDING')}"
-            for (aggregate, bars), name in self._frames.items()
-        }
-        return rows.selectExpr("*", *named(frames))
-
-    def _add_gaps(self, rows: DataFrame, group: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
+        return max([0, *(-bars for _, bars in self._lags)])
+
+    def evaluate(self, rows: DataFrame, formulas: dict[str, str], group: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Add the formulas, with their terms computed within each group.
+
+        Each formula follows straight after the last terms it needs. All of them in one projection would
+        generate a method too large for the JVM to compile.
+        """
+        window = over(group, order)
+        late = {name: sql for name, sql in formulas.items() if "_gap_" in sql}
+        middle = {name: sql for name, sql in formulas.items() if "_rolling_" in sql and name not in late}
+        early = {name: sql for name, sql in formulas.items() if name not in late | middle}
+        steps = [
+            {name: f"lag({column}, {bars}) {window}" for (column, bars), name in self._lags.items()},
+            {name: f"coalesce({sql}, {_NAN})" for sql, name in self._runs.items()} | early,
+            {name: f"lag({run}, {bars}, {_NAN}) {window}" for (run, bars), name in self._run_lags.items()},
+            {name: f"nanvl({sql}, NULL)" for sql, name in self._rolling.items()},
+            middle,
+            *self._gap_steps(group, order),
+            late,
+        ]
+        for step in filter(None, steps):
+            rows = rows.selectExpr("*", *named(step))
+        return rows
+
+    def _period(self, quantity: Quantity, bars: int, with_squares: bool) -> _Run:
+        if bars < 1:
+            raise ValueError(f"A rolling period must be at least 1, not {bars}.")
+        # Near the square root of the period, in coarse steps so that similar periods share their runs.
+        size = 5 * math.ceil(math.sqrt(bars) / 10)
+        runs = []
+        for ago in range(0, bars, size):
+            run = _merge([_Run(1, quantity(row)) for row in range(min(size, bars - ago))])
+            squares = self._run_lag(run.squares, ago) if with_squares else None
+            runs.append(_Run(run.rows, self._run_lag(run.mean, ago), squares))
+        return _merge(runs)
+
+    def _run_lag(self, summary: str, ago: int) -> str:
+        name = _name(self._runs, summary, "_run")
+        return _name(self._run_lags, (name, ago), "_earlier") if ago else name
+
+    def _gap_steps(self, group: Sequence[str], order: Sequence[str]) -> list[dict[str, str]]:
         """Solve `gap = keep * (previous gap + change)` with running sums.
 
         Dividing each change by the decay so far turns the recurrence into a plain sum. That factor would
-        overflow on a long series, so it starts anew every `size` rows, and each block takes over the final
+        overflow on a long series, so it starts anew with each block of rows, and a block takes over the final
         value of the block before. Anything older has decayed to less than `_VANISHED`.
         """
-        block, offset = f"_block_{size}", f"{POSITION} % {size}"
-        change = f"coalesce(close - {self.lag('close')}, 0)"
-        decays, sums, carries = {block: f"{POSITION} div {size}"}, {}, {}
-        for span in sorted(span for span in self._spans if _block_rows(span) == size):
-            keep, decay, total = f"{ema_keep(span)!r}D", f"_decay_{span}", f"_sum_{span}"
-            decays[decay] = f"pow({keep}, {offset} + 1)"
-            sums[total] = f"sum({change} * {keep} / {decay}) {over([*group, block], order, 'ROWS UNBOUNDED PRECEDING')}"
+        decays, sums, carries, gaps = {}, {}, {}, {}
+        for span in sorted(self._spans):
+            size, keep = _block_rows(span), f"{ema_keep(span)!r}D"
+            block, offset = f"_block_{size}", f"{POSITION} % {size}"
+            decay, total, carry = f"_decay_{span}", f"_sum_{span}", f"_carry_{span}"
+            change = f"coalesce(close - {self.lag('close')}, 0D)"
             block_end = f"IF({offset} = {size - 1}, {decay} * {total}, NULL)"
-            carries[f"_carry_{span}"] = f"last({block_end}, true) {over(group, [block, *order], EARLIER_ROWS)}"
-        return rows.selectExpr("*", *named(decays)).selectExpr("*", *named(sums)).selectExpr("*", *named(carries))
+            decays |= {block: f"{POSITION} div {size}", decay: f"pow({keep}, {offset} + 1)"}
+            sums[total] = f"sum({change} * {keep} / {decay}) {over([*group, block], order, 'ROWS UNBOUNDED PRECEDING')}"
+            # Blocks follow the row order, so ordering by them as well reuses the sort of the sums.
+            carries[carry] = f"last({block_end}, true) {over(group, [block, *order], EARLIER_ROWS)}"
+            gaps[f"_gap_{span}"] = f"{decay} * ({total} + coalesce({carry}, 0D))"
+        return [decays, sums, carries, gaps]
+
+
+def _name(names: dict, term: object, prefix: str) -> str:
+    return names.setdefault(term, f"{prefix}_{len(names)}")
 
 
 def ema_keep(span: int) -> float:
@@ -125,14 +198,19 @@ def with_formulas(series: Series, *definitions: Formulas) -> Series:
     terms, formulas = _collect(definitions)
 
     def compute(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        kept = [name for name in rows.columns if name not in (POSITION, OWNED, *formulas)]
-        return terms.add_to(rows, group, series.order).where(OWNED).selectExpr(*quoted(kept), *named(formulas))
+        kept = [name for name in rows.columns if name not in (POSITION, OWNED)]
+        return terms.evaluate(rows, formulas, group, series.order).where(OWNED).selectExpr(*quoted([*kept, *formulas]))
 
     return series.map_pieces(compute, terms.before, terms.after)
 
 
+def reach(*definitions: Formulas) -> int:
+    """How many of a series' newest rows decide the formulas on its last row."""
+    return _collect(definitions)[0].before + 1
+
+
 def at_latest_bar(series: Series, *definitions: Formulas) -> DataFrame:
     """The last row of each series with the formulas and `n_bars`, computed from just the rows they reach."""
-    reach = _collect(definitions)[0].before + 1
-    tail = series.newest(reach, "_index", "n_bars")
-    return with_formulas(tail, *definitions).where(f"_index = least(n_bars, {reach}) - 1").rows().drop("_index")
+    count = reach(*definitions)
+    tail = with_formulas(series.newest(count, "_index", "n_bars"), *definitions)
+    return tail.where(f"_index = least(n_bars, {count}) - 1").rows().drop("_index")

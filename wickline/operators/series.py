@@ -14,7 +14,6 @@ Both kinds give the same results, so code built on `Series` never needs to tell
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -29,6 +28,7 @@ POSITION = "_position"
 OWNED = "_owned"
 _LENGTH = "_length"
 _PIECE = "_piece"
+_TASK = "_task"
 
 ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -47,15 +47,25 @@ def union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _layout(rows: DataFrame) -> list[str]:
+    """The columns that say where split rows lie, as far as the steps since have kept them."""
+    return [name for name in (_PIECE, _TASK) if name in rows.columns]
+
+
 @dataclass(frozen=True)
 class Series:
-    """Rows that form one series per `keys`. By the time order is used, `order` must be unique in a series."""
+    """Rows that form one series per `keys`, which are never null.
+
+    By the time that order is used, `order` must be unique within a series. `split_names` are the values of
+    the first key among the split series, if they are few enough to list.
+    """
 
     whole: tuple[DataFrame, ...]
     split: DataFrame | None
     keys: Sequence[str]
     order: Sequence[str]
     tasks: int
+    split_names: frozenset[str] | None = None
 
     @classmethod
     def of(
@@ -69,15 +79,17 @@ class Series:
         spark = rows.sparkSession
         total = Observation()
         sizes = summarise(rows, keys, _size="count(*)").observe(total, F.expr("sum(_size) AS size"))
-        long = sizes.where(f"_size > {limit.get(spark)}").orderBy("_size").limit(_MAX_LISTED + 1).collect()
-        size = total.get.get("size") or 0
+        long = sizes.where(f"_size > {limit.get(spark)}").take(_MAX_LISTED + 1)
+        if len(long) > _MAX_LISTED:
+            return cls((), rows, keys, order, runtime.task_count(spark, rows.count()))
+        size = total.get["size"] or 0
         tasks = runtime.task_count(spark, size)
         if not long:
             return cls((rows.repartition(tasks, *keys),), None, keys, order, tasks)
-        if len(long) > _MAX_LISTED or size == sum(row["_size"] for row in long):
-            return cls((), rows, keys, order, tasks)
-        is_long = reduce(operator.and_, (F.col(key).isin({row[key] for row in long}) for key in keys))
-        return cls((rows.where(~is_long).repartition(tasks, *keys),), rows.where(is_long), keys, order, tasks)
+        names = frozenset(row[keys[0]] for row in long)
+        is_long = F.col(keys[0]).isin(sorted(names))
+        whole = (rows.where(~is_long).repartition(tasks, *keys),) if size > sum(row["_size"] for row in long) else ()
+        return cls(whole, rows.where(is_long), keys, order, tasks, names)
 
     @classmethod
     def of_short(cls, rows: DataFrame, keys: Sequence[str], tasks: int) -> Series:
@@ -94,7 +106,7 @@ class Series:
 
     def rows(self, *columns: str) -> DataFrame:
         """All series as one table, with the given columns or expressions or else with every column."""
-        return union(part.selectExpr(*columns) if columns else part.drop(_PIECE) for part in self.parts)
+        return union(part.selectExpr(*columns) if columns else part.drop(_PIECE, _TASK) for part in self.parts)
 
     def sorted_rows(self, *columns: str) -> DataFrame:
         """Like `rows`, laid out so that written files hold each series in order."""
@@ -115,7 +127,7 @@ class Series:
     def select(self, *columns: str) -> Series:
         """Keep the keys, the order and `columns`. A split series is stored between steps, so narrow it early."""
         kept = list(dict.fromkeys([*self.keys, *self.order, *columns]))
-        return self.transform(lambda rows: rows.selectExpr(*kept, *({_PIECE} & set(rows.columns))))
+        return self.transform(lambda rows: rows.selectExpr(*kept, *_layout(rows)))
 
     def summarise(self, **aggregates: str) -> DataFrame:
         """One row per series."""
@@ -123,7 +135,7 @@ class Series:
 
     def arranged(self, keys: Sequence[str] | None = None, order: Sequence[str] | None = None) -> Series:
         """The same rows under another order, or under keys that still include those they were counted by."""
-        unordered = self._with_split(lambda rows: rows.drop(_PIECE))
+        unordered = self._with_split(lambda rows: rows.drop(_PIECE, _TASK))
         return replace(unordered, keys=keys or self.keys, order=order or self.order)
 
     def split_only(self) -> Series:
@@ -134,7 +146,7 @@ class Series:
         """Make whole again those split series that are now within `limit`."""
         if self.split is None:
             return self
-        again = Series.of(runtime.checkpoint(self.split.drop(_PIECE)), self.order, self.keys, limit)
+        again = Series.of(runtime.checkpoint(self.split.drop(_PIECE, _TASK)), self.order, self.keys, limit)
         return replace(self, whole=self.whole + again.whole, split=again.split)
 
     def checkpoint(self) -> Series:
@@ -145,8 +157,9 @@ class Series:
     def join(self, table: DataFrame, how: str = "left") -> Series:
         """Add the columns of a table that has at most one row per series."""
         keys = [key for key in self.keys if key in table.columns]
+        needed = table.where(F.col(keys[0]).isin(sorted(self.split_names))) if self.split_names else table
         joined = self._with_split(
-            lambda rows: runtime.join_measured(rows, runtime.measure(table), keys, how, self.order)
+            lambda rows: runtime.join_measured(rows, runtime.measure(needed), keys, how, self.order)
         )
         return replace(joined, whole=tuple(part.join(table, keys, how) for part in self.whole))
 
@@ -198,8 +211,8 @@ class Series:
             peaks = summarise(rows, [*self.keys, _PIECE], **{name: f"max({sql})" for name, sql in values.items()})
             before = over(self.keys, [_PIECE], EARLIER_ROWS)
             carried = extend(peaks, **{name: f"max({name}) {before}" for name in values})
-            within = over([*self.keys, _PIECE], self.order, EARLIER_ROWS)
-            joined = self._join_pieces(rows, carried).repartition(self.tasks, *self.keys, _PIECE)
+            within = over([*self.keys, _PIECE, _TASK], self.order, EARLIER_ROWS)
+            joined = self._deal(self._join_pieces(rows, carried))
             return extend(joined, **{name: f"greatest({name}, max({sql}) {within})" for name, sql in values.items()})
 
         earlier = over(self.keys, self.order, EARLIER_ROWS)
@@ -225,8 +238,12 @@ class Series:
         copies = placed.selectExpr(
             f"* EXCEPT ({_PIECE}, {_LENGTH})", f"explode(sequence({first}, {last})) AS {_PIECE}"
         ).selectExpr("*", f"{POSITION} div {size} = {_PIECE} AS {OWNED}")
-        group = [*self.keys, _PIECE]
-        return replace(self, whole=whole, split=step(copies.repartition(self.tasks, *group), group))
+        return replace(self, whole=whole, split=step(self._deal(copies), [*self.keys, _PIECE, _TASK]))
+
+    def _deal(self, rows: DataFrame) -> DataFrame:
+        """Send a series' pieces to the tasks in turn. Hashing would give some tasks several and others none."""
+        task = f"int(pmod(bigint(hash({', '.join(self.keys)})) + {_PIECE}, {self.tasks})) AS {_TASK}"
+        return rows.selectExpr("*", task).repartitionById(self.tasks, _TASK)
 
     def _ranked_pieces(self, rows: DataFrame) -> DataFrame:
         """Split rows with a piece number that rises along each series and a `_rank` without holes in a piece.
@@ -234,12 +251,12 @@ class Series:
         Range boundaries come from a sample and could differ on a retry, so the result is checkpointed.
         """
         if _PIECE in rows.columns:
-            ranks = [f"row_number() {over([*self.keys, _PIECE], self.order)} AS _rank"]
+            ranks = [f"row_number() {over([*self.keys, *_layout(rows)], self.order)} AS _rank"]
         else:
             ordering = [*self.keys, *self.order]
             rows = rows.repartitionByRange(self.tasks, *ordering).sortWithinPartitions(*ordering)
             ranks = [f"spark_partition_id() AS {_PIECE}", "monotonically_increasing_id() AS _rank"]
-        return runtime.checkpoint(rows.selectExpr("*", *ranks))
+        return runtime.checkpoint(rows.selectExpr("*", *ranks).drop(_TASK))
 
     def _join_pieces(self, rows: DataFrame, per_piece: DataFrame) -> DataFrame:
         return runtime.join_measured(rows, runtime.measure(per_piece), [*self.keys, _PIECE], "inner", self.order)

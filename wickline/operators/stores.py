@@ -18,6 +18,7 @@ from wickline.operators import bars, candles
 from wickline.operators.features import FEATURE_INPUTS, MODEL_ROW, feature_rows
 from wickline.operators.series import Series
 from wickline.operators.ticks import first_ticks
+from wickline.runtime import checkpoint
 from wickline.sources.store import DELETED, Table
 from wickline.sources.tables import CANDLE, PRICE_TICKS, Schema
 
@@ -58,12 +59,17 @@ class CountingStore:
         folded = max((int(commit.label) for commit in self.table.commits()), default=0)
         for commit in self.ledger.commits():
             if commit.kind == "delta" and commit.number > folded:
-                fresh = self.expand(self.ledger.changes(commit)).selectExpr(*quoted(self.table.schema))
-                stored = self.table.lookup(fresh.select(*self.table.key), self.time)
-                self.table.add(self.combine(stored.unionByName(fresh)), str(commit.number))
+                self.table.add(self._merged(self.ledger.changes(commit)), str(commit.number))
+
+    def _merged(self, messages: DataFrame) -> DataFrame:
+        fresh = self.combine(self.expand(messages)).selectExpr(*quoted(self.table.schema))
+        if not self.table.commits():
+            return fresh
+        fresh = checkpoint(fresh)
+        return self.combine(self.table.lookup(fresh.select(*self.table.key), self.time).unionByName(fresh))
 
     def _unseen(self, delivery: DataFrame) -> DataFrame:
-        messages = delivery.dropDuplicates([self.message_id])
+        messages = delivery.distinct()
         if not self.ledger.commits():
             return messages
         lowest, highest = delivery.selectExpr(f"min({self.message_id})", f"max({self.message_id})").first()
@@ -94,14 +100,15 @@ class CandleStore:
         arrival = {"received_at": "min_by(received_at, tick_id)"}
         fresh = extend(first_ticks(delivery, **arrival), bucket=clock.bucket_start("ts", self._minutes))
         touched = self.ticks.lookup(self.ticks.add(fresh, label).select("symbol", "bucket"), "bucket")
-        rebuilt = candles.resample(
+        rebuilt = candles.tick_buckets(
             first_ticks(touched, **arrival),
             self._minutes,
             last_ts="max(ts)",
             first_received_at="min(received_at)",
             last_received_at="max(received_at)",
         )
-        self.candles.add(rebuilt, label)
+        # A late message with a lower id can take away the only price of a stored candle.
+        self.candles.add(rebuilt.selectExpr("*", f"close IS NULL AS {DELETED}"), label)
 
 
 class BarStore:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from wickline.functions import clock
 from wickline.functions.columns import extend, summarise
-from wickline.functions.numeric import finite, is_finite
+from wickline.functions.numeric import finite, floor_div, is_finite
 from wickline.operators.rolling import Terms, with_formulas
 from wickline.operators.series import Series
 
@@ -36,44 +36,43 @@ def tick_series(feed: DataFrame, **extra: str) -> Series:
 
 
 def feed_health(feed: DataFrame) -> DataFrame:
-    """Per symbol and day of arrival, how many rows were repeated, unusable or late.
+    """Per symbol and day of arrival, how many rows were repeated, unusable or late."""
+    return Series.of(feed, order=["ts"]).transform(_daily_health).rows()
 
-    Superseded messages are counted as those that are left once the winners are, so that the messages
-    of one tick never have to be compared in one place.
-    """
-    copies = feed.selectExpr("tick_id", "symbol", "ts", "received_at", f"({is_finite('price')}) IS TRUE AS priced")
-    series = Series.of(copies, order=["ts"])
-    messages = series.transform(summarise, copies.columns, copies="count(*)").extend(
-        received_date=clock.utc_date("received_at"), delay=clock.micros_between("ts", "received_at")
-    )
-    day = ["symbol", "received_date"]
-    arrivals = messages.transform(
-        summarise,
-        day,
-        n_rows="sum(copies)",
-        n_messages="count(*)",
-        n_timed="count(ts)",
-        n_late=f"count_if(delay > {_LATE_AFTER})",
-        max_delay_ms=f"max({clock.elapsed('ts', 'received_at', clock.MILLISECOND)})",
+
+def _daily_health(feed: DataFrame) -> DataFrame:
+    described = feed.selectExpr(
+        "symbol",
+        "ts",
+        "tick_id",
+        f"{clock.utc_date('received_at')} AS received_date",
+        f"{clock.micros_between('ts', 'received_at')} AS delay",
+        f"({is_finite('price')}) IS TRUE AS priced",
     )
-    winners = series.where("ts IS NOT NULL").transform(
-        summarise,
-        ["symbol", "ts"],
-        received_date=clock.utc_date("min_by(received_at, tick_id)"),
+    messages = summarise(described, described.columns, copies="count(*)")
+    # However many messages compete for a tick, the window below sees one row per day of arrival.
+    contenders = summarise(
+        messages,
+        ["symbol", "ts", "received_date"],
+        copies="sum(copies)",
+        messages="count(*)",
+        late=f"count_if(delay > {_LATE_AFTER})",
+        delay="max(delay)",
+        first_id="min(tick_id)",
         priced="min_by(priced, tick_id)",
     )
-    kept = winners.transform(summarise, day, n_no_price="count_if(NOT priced)", n_good="count_if(priced)")
-    joined = arrivals.rows().join(kept.rows(), day, "left").fillna(0, ["n_no_price", "n_good"])
-    return joined.selectExpr(
-        *day,
-        "n_rows",
-        "n_rows - n_messages AS n_redelivered",
-        "n_messages - n_timed AS n_no_time",
-        "n_timed - n_no_price - n_good AS n_superseded",
-        "n_no_price",
-        "n_good",
-        "n_late",
-        "max_delay_ms",
+    judged = extend(contenders, wins="ts IS NOT NULL AND first_id = min(first_id) OVER (PARTITION BY symbol, ts)")
+    return summarise(
+        judged,
+        ["symbol", "received_date"],
+        n_rows="sum(copies)",
+        n_redelivered="sum(copies - messages)",
+        n_no_time="sum(IF(ts IS NULL, messages, 0))",
+        n_superseded="sum(IF(ts IS NULL, 0, messages - int(wins)))",
+        n_no_price="count_if(wins AND NOT priced)",
+        n_good="count_if(wins AND priced)",
+        n_late="sum(late)",
+        max_delay_ms=floor_div("max(delay)", clock.MILLISECOND),
     )
 
 

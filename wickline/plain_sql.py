@@ -8,19 +8,29 @@ in the place of the exchange `bars`.
 from __future__ import annotations
 
 import re
+from functools import cache
 from importlib import resources
 
 _USES = re.compile(r"-- uses: (.+)")
 
 
+def statement(name: str) -> str:
+    """The named SQL as one statement over the landed tables."""
+    return _statement(name, _texts())
+
+
 def statements() -> dict[str, str]:
-    """Every SQL file by name, as one statement over the landed tables."""
-    texts = {
+    """The statement of every SQL file, by name."""
+    return {name: statement(name) for name in sorted(_texts())}
+
+
+@cache
+def _texts() -> dict[str, str]:
+    return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for package in ("plans", "jobs", "streaming")
         for file in (resources.files("wickline") / package / "sql").iterdir()
     }
-    return {name: _statement(name, texts) for name in sorted(texts)}
 
 
 def _statement(name: str, texts: dict[str, str]) -> str:

@@ -82,5 +82,8 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_period_sweep(spark: SparkSession, data_dir: str, *, periods: Sequence[int] = (7, 21, 200)) -> DataFrame:
     """The adjustable indicators at several periods, from one pass over the bars."""
-    swept = _per_bar(spark, data_dir, partial(indicators.period_sweep, periods=periods), "high", "low", "close")
-    return swept.selectExpr("symbol", "open_time", "inline(sweep)")
+    bars = read_bars(spark, data_dir, ["high", "low", "close"])
+    swept = with_formulas(bars, *(partial(indicators.adjustable, period=period) for period in periods))
+    values = ", ".join(f"{period}, " + ", ".join(f"{name}_{period}" for name in indicators.ADJUSTABLE) for period in periods)
+    names = ", ".join(["period_bars", *indicators.ADJUSTABLE])
+    return swept.rows("symbol", "open_time", f"stack({len(periods)}, {values}) AS ({names})")

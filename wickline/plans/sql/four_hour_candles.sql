@@ -1,2 +1,2 @@
 -- uses: tick_candles
-SELECT * FROM tick_candles WHERE candle_minutes = 240
+SELECT *, volume / 2 AS taker_buy_base FROM tick_candles WHERE candle_minutes = 240

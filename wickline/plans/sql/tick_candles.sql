@@ -1,6 +1,5 @@
 -- uses: clean_ticks
-SELECT symbol, candle_minutes,
-    make_timestamptz(epoch_us(ts) - epoch_us(ts) % (candle_minutes * 60000000::BIGINT)) AS open_time,
+SELECT symbol, candle_minutes, time_bucket(to_minutes(candle_minutes), ts) AS open_time,
     arg_min(price, ts) AS open, max(price) AS high, min(price) AS low, arg_max(price, ts) AS close,
     coalesce(sum(volume), 0) AS volume,
     open_time + to_minutes(candle_minutes) - INTERVAL 1 MILLISECOND AS close_time,

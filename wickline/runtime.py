@@ -93,16 +93,18 @@ def _bytes(value: str, kind: DataType) -> str:
 
 
 def join_measured(
-    rows: DataFrame, side: Measured, keys: Sequence[str], how: str, spread_by: Sequence[str]
+    rows: DataFrame, side: Measured, keys: Sequence[str], how: str, spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Inner, left or semi join in which a hot key of `rows` never gathers in one task.
+    """Inner, left or semi join that broadcasts `side` only if it measured small.
 
-    A side that measured small is broadcast. A larger one is repeated under a few salts while `rows`
-    are salted by `spread_by`; no later step can rely on that layout, so adaptive execution is free to
-    split what is still uneven.
+    If one key can hold a large share of `rows`, name columns that tell those rows apart in `spread_by`. A
+    large side is then repeated under a few salts and `rows` are salted to match. No later step can rely on
+    that layout, so adaptive execution is free to split what is still uneven.
     """
     if side.size_bytes <= BROADCAST_BYTES.get(rows.sparkSession):
         return rows.join(F.broadcast(side.rows), list(keys), how)
+    if not spread_by:
+        return rows.join(side.rows.hint("merge"), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
     repeated = side.rows.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -7,9 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wickline.functions.columns import extend, named
+from wickline.functions.columns import named
 from wickline.functions.json_text import with_object
-from wickline.functions.numeric import finite
+from wickline.functions.numeric import finite, is_finite
 
 _CHART = "struct<prices: array<array<double>>, total_volumes: array<array<double>>>"
 
@@ -19,70 +19,83 @@ _END_MS = 253_402_300_800_000
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add `status` and the pair lists `prices` and `volumes`, which are null for an unusable response."""
+    """Add `status`, the pair lists `prices` and `volumes`, and their `price_times` and `volume_times` in ms.
+
+    The four lists are null for an unusable response.
+    """
     parsed = with_object(payloads, "_chart", "IF(http_status = 200, body, NULL)", _CHART)
-    judged = extend(
-        parsed,
-        status=f"""CASE
-            WHEN http_status IS NULL THEN 'no_response'
-            WHEN http_status != 200 THEN 'http_error'
-            WHEN _chart IS NULL OR {_malformed("_chart.prices")} OR {_malformed("_chart.total_volumes")}
-                THEN 'bad_body'
-            WHEN size(_chart.prices) > 0 THEN 'ok'
-            ELSE 'empty' END""",
-    )
-    usable = "status IN ('ok', 'empty')"
-    return judged.selectExpr(
-        "* EXCEPT (_chart)",
-        f"IF({usable}, coalesce(_chart.prices, array()), NULL) AS prices",
-        f"IF({usable}, coalesce(_chart.total_volumes, array()), NULL) AS volumes",
+    prices, volumes = "coalesce(_chart.prices, array())", "coalesce(_chart.total_volumes, array())"
+    timed = parsed.selectExpr("*", f"{_times(prices)} AS _price_times", f"{_times(volumes)} AS _volume_times")
+    status = """CASE
+        WHEN http_status IS NULL THEN 'no_response'
+        WHEN http_status != 200 THEN 'http_error'
+        WHEN _chart IS NULL OR exists(concat(_price_times, _volume_times), ms -> ms IS NULL) THEN 'bad_body'
+        WHEN size(_price_times) > 0 THEN 'ok'
+        ELSE 'empty' END"""
+    lists = {"prices": prices, "volumes": volumes, "price_times": "_price_times", "volume_times": "_volume_times"}
+    return timed.selectExpr("*", f"{status} AS status").selectExpr(
+        "* EXCEPT (_chart, _price_times, _volume_times)",
+        *named({name: f"IF(status IN ('ok', 'empty'), {sql}, NULL)" for name, sql in lists.items()}),
     )
 
 
-def _malformed(pairs: str) -> str:
-    good = f"p[0] = rint(p[0]) AND p[0] >= {_FIRST_MS} AND p[0] < {_END_MS}"
-    return f"exists({pairs}, p -> IF(size(p) = 2, {good}, false) IS NOT TRUE)"
+def _times(pairs: str) -> str:
+    """Each pair's time; null for an item that is not a pair with a whole time in range."""
+    whole = f"p[0] = rint(p[0]) AND p[0] >= {_FIRST_MS} AND p[0] < {_END_MS}"
+    return f"transform({pairs}, p -> IF(size(p) = 2 AND {whole}, bigint(p[0]), NULL))"
 
 
-def first_per_time(pairs: str) -> str:
-    """A pair list as `(ms, value)` structs in time order, keeping the first pair of each time."""
-    points = f"transform({pairs}, (p, i) -> struct(bigint(p[0]) AS ms, i, {finite('p[1]')} AS value))"
+def _first_per_time(pairs: str) -> str:
+    """A pair list as `(ms, value)` structs, keeping the first pair of each time.
+
+    The outer one-item `transform` only binds a name, so that the list is sorted once and not per element.
+    """
+    points = f"transform({pairs}, (p, i) -> struct(bigint(p[0]) AS ms, i, p[1] AS value))"
     firsts = "filter(points, (p, i) -> i = 0 OR p.ms != get(points, i - 1).ms)"
     return f"transform(array(sort_array({points})), points -> {firsts})[0]"
 
 
+_NO_REPEATS = "size(array_distinct(price_times)) = size(price_times)"
+
+# The times in ms of a parsed response's ticks that have a price.
+PRICED_TIMES = f"""IF({_NO_REPEATS},
+    filter(price_times, (ms, i) -> {is_finite("prices[i][1]")}),
+    filter({_first_per_time("prices")}, p -> {is_finite("p.value")}).ms)"""
+
+
 def unnest_ticks(parsed: DataFrame, *keep: str, keep_unusable: bool = False) -> DataFrame:
     """The `keep` columns with `ts`, `price` and `volume`: one row per distinct time in `prices`.
 
-    With `keep_unusable`, an unusable response gives one row without a time.
+    Most responses list the same distinct times twice and are simply zipped. With `keep_unusable`, an
+    unusable response gives one row without a time.
     """
+    zipped = "zip_with(prices, volumes, (p, v) -> struct(bigint(p[0]) AS ms, p[1] AS price, v[1] AS volume))"
     prices, volumes = (
-        f"map_from_entries(transform({first_per_time(pairs)}, p -> struct(p.ms, p)))"
+        f"map_from_entries(transform({_first_per_time(pairs)}, p -> struct(p.ms, p)))"
         for pairs in ("prices", "volumes")
     )
-    tick = "struct(timestamp_millis(p.ms) AS ts, p.value AS price, v.value AS volume)"
-    ticks = f"filter(map_values(map_zip_with({prices}, {volumes}, (ms, p, v) -> {tick})), t -> t.ts IS NOT NULL)"
-    if keep_unusable:
-        ticks = f"coalesce({ticks}, array(NULL))"
-    return parsed.selectExpr(*keep, f"inline({ticks})")
+    tick = "struct(p.ms AS ms, p.value AS price, v.value AS volume)"
+    matched = f"filter(map_values(map_zip_with({prices}, {volumes}, (ms, p, v) -> {tick})), t -> t.ms IS NOT NULL)"
+    ticks = f"""CASE
+        WHEN prices IS NULL THEN {"array(NULL)" if keep_unusable else "NULL"}
+        WHEN price_times = volume_times AND {_NO_REPEATS} THEN {zipped}
+        ELSE {matched} END"""
+    return parsed.selectExpr(*keep, f"inline({ticks})").selectExpr(
+        *keep, "timestamp_millis(ms) AS ts", f"{finite('price')} AS price", f"{finite('volume')} AS volume"
+    )
 
 
 def audit_payloads(parsed: DataFrame) -> DataFrame:
     """Per response its status and, if it is usable, how untidy its two lists are."""
-    timed = extend(
-        parsed,
-        price_times="transform(prices, p -> bigint(p[0]))",
-        volume_times="transform(volumes, p -> bigint(p[0]))",
-    )
     counts = {
-        "n_prices": "array_size(prices)",
-        "n_volumes": "array_size(volumes)",
-        "repeated_times": "array_size(prices) - array_size(array_distinct(price_times))",
+        "n_prices": "array_size(price_times)",
+        "n_volumes": "array_size(volume_times)",
+        "repeated_times": "array_size(price_times) - array_size(array_distinct(price_times))",
         "null_prices": "array_size(filter(prices, p -> p[1] IS NULL))",
         "missing_volumes": "array_size(array_except(price_times, volume_times))",
         "orphan_volumes": "array_size(array_except(volume_times, price_times))",
     }
-    return timed.selectExpr(
+    return parsed.selectExpr(
         "payload_id",
         "symbol",
         "status",

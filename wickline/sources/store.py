@@ -109,7 +109,9 @@ class Table:
             if time:
                 since, until = (f"timestamp_micros({keys.figures[end] or 0})" for end in span)
                 rows = rows.where(f"{time} BETWEEN {since} AND {until}")
-            rows = join_measured(rows, keys, wanted.columns, "left_semi", self.key or list(self.schema))
+            # Without a time, one wanted key may stand for a busy symbol's entire history.
+            spread_by = [] if time else [name for name in self.key or self.schema if name not in wanted.columns]
+            rows = join_measured(rows, keys, wanted.columns, "left_semi", spread_by)
         return self._current(rows, len(folders) > 1 and not all_versions)
 
     def changes(self, commit: Commit) -> DataFrame:

@@ -16,7 +16,7 @@ from wickline.operators.stores import BarStore, SymbolTable
 from wickline.runtime import output_folder
 from wickline.sources.settings import read_settings
 from wickline.sources.tables import CANDLE_FEED, Schema
-from wickline.streaming.feeds import Feed, Replay, each_batch
+from wickline.streaming.feeds import Feed, Replay, Sink
 
 _LIVE_INDICATORS = (
     partial(indicators.returns, periods=[1]),
@@ -53,7 +53,7 @@ def stream_indicators(
         changed = store.merge(rows, label)
         current.refresh(changed, at_latest_bar(store.series(changed, ["high", "low", "close"]), *_LIVE_INDICATORS), label)
 
-    feed.run(spark, data_dir, output, [CANDLE_FEED], lambda stream: {"indicators": each_batch(stream, merge)})
+    feed.run(spark, data_dir, output, [CANDLE_FEED], lambda stream: [Sink("indicators", stream, merge)])
     return current.read()
 
 
@@ -69,5 +69,5 @@ def stream_prediction_refresh(
         recent = recent_bars(store.series(changed, FEATURE_INPUTS), read_settings(spark, data_dir))
         current.refresh(changed, validated_directions(recent).where("prediction IS NOT NULL"), label)
 
-    feed.run(spark, data_dir, output, [CANDLE_FEED], lambda stream: {"predictions": each_batch(stream, merge)})
+    feed.run(spark, data_dir, output, [CANDLE_FEED], lambda stream: [Sink("predictions", stream, merge)])
     return current.read()

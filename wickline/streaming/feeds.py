@@ -5,20 +5,35 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from wickline.sources.store import Table
 from wickline.sources.tables import Landed, ddl
 
-# Takes one stream per input table and returns the job's sinks by name.
-Sinks = Callable[..., dict[str, DataStreamWriter]]
 
+class Sink(NamedTuple):
+    """A stream and its `merge(rows, label)`. A replayed micro-batch comes with the label it had before."""
 
-def each_batch(stream: DataFrame, merge: Callable[[DataFrame, str], object], mode: str = "append") -> DataStreamWriter:
-    """A sink that calls `merge(rows, label)`. A replayed micro-batch comes with the label it had before."""
-    return stream.writeStream.outputMode(mode).foreachBatch(lambda rows, batch_id: merge(rows, f"batch-{batch_id}"))
+    name: str
+    stream: DataFrame
+    merge: Callable[[DataFrame, str], object]
+    mode: str = "append"
+
+    def start(self, output: str, every: str | None) -> StreamingQuery:
+        """Start or resume from the checkpoint in `output`."""
+        return (
+            self.stream.writeStream.outputMode(self.mode)
+            .trigger(processingTime=every, availableNow=None if every else True)
+            .foreachBatch(lambda rows, batch_id: self.merge(rows, f"batch-{batch_id}"))
+            .start(checkpointLocation=f"{output}/checkpoints/{self.name}")
+        )
+
+
+# Takes one stream per input table and returns the job's sinks.
+Job = Callable[..., Sequence[Sink]]
 
 
 @dataclass(frozen=True)
@@ -31,21 +46,20 @@ class Live:
     every: str | None = None
     max_bytes_per_batch: int | None = None
 
-    def run(self, spark: SparkSession, data_dir: str, output: str, tables: Sequence[Landed], sinks: Sinks) -> None:
-        self.follow(spark, [(table, table.path(data_dir)) for table in tables], output, sinks)
+    def run(self, spark: SparkSession, data_dir: str, output: str, tables: Sequence[Landed], job: Job) -> None:
+        self.follow(spark, [table.path(data_dir) for table in tables], output, tables, job)
 
-    def follow(self, spark: SparkSession, inputs: Sequence[tuple[Landed, str]], output: str, sinks: Sinks) -> None:
-        """Run the sinks on the given folders, resuming from the checkpoints in `output`."""
+    def follow(self, spark: SparkSession, paths: Sequence[str], output: str, tables: Sequence[Landed], job: Job) -> None:
+        """Run the job with each table's files taken from the matching path."""
         limit = {"maxBytesPerTrigger": self.max_bytes_per_batch} if self.max_bytes_per_batch else {}
-        streams = [spark.readStream.schema(ddl(table.schema)).options(**limit).parquet(path) for table, path in inputs]
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        readers = (spark.readStream.schema(ddl(table.schema)).options(**limit) for table in tables)
         running = []
         try:
-            for name, sink in sinks(*streams).items():
-                running.append(sink.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoints/{name}"))
-            # Polling in turn lets the failure of any one query surface while the others still run.
-            while not all([query.awaitTermination(5) for query in running]):
-                pass
+            for sink in job(*(reader.parquet(path) for reader, path in zip(readers, paths))):
+                running.append(sink.start(output, self.every))
+            # Waiting on each in turn lets the failure of one surface while the others still run.
+            while running:
+                running = [query for query in running if not query.awaitTermination(5)]
         finally:
             for query in running:
                 query.stop()
@@ -55,20 +69,20 @@ class Live:
 class Replay:
     """Catch up on archived tables, whose files are in no particular order.
 
-    The rows are copied into an inbox in order of arrival, in `batches` parts of similar size. The job runs
-    after each part, every time resuming from its checkpoint.
+    The rows are copied unchanged into an inbox in order of arrival, in `batches` parts of similar size. The
+    job runs after each part, every time resuming from its checkpoint.
     """
 
     batches: int = 3
 
-    def run(self, spark: SparkSession, data_dir: str, output: str, tables: Sequence[Landed], sinks: Sinks) -> None:
+    def run(self, spark: SparkSession, data_dir: str, output: str, tables: Sequence[Landed], job: Job) -> None:
         inboxes = [Table(spark, f"{output}/inbox/{table.name}", table.schema) for table in tables]
         parts = [table.deliveries(table.read(spark, data_dir), self.batches) for table in tables]
         for number, deliveries in enumerate(zip_longest(*parts), 1):
             for inbox, delivery in zip(inboxes, deliveries):
                 if delivery is not None:
                     inbox.add(delivery, f"part-{number}")
-            Live().follow(spark, [(table, f"{inbox.path}/*") for table, inbox in zip(tables, inboxes)], output, sinks)
+            Live().follow(spark, [f"{inbox.path}/*" for inbox in inboxes], output, tables, job)
 
 
 Feed = Live | Replay

@@ -13,7 +13,7 @@ from wickline.sources.quotes import newest_quotes, parse_quotes
 from wickline.sources.records import valid_records
 from wickline.sources.store import Table
 from wickline.sources.tables import CANDLE_FEED, PREDICTION_RECORDS, SPOT_QUOTES, Schema
-from wickline.streaming.feeds import Feed, Replay, each_batch
+from wickline.streaming.feeds import Feed, Replay, Sink
 
 _QUOTE: Schema = {
     "asset": "string",
@@ -52,8 +52,8 @@ def stream_latest_quotes(
     output = output_folder(spark, output_dir)
     quotes = Table(spark, f"{output}/quotes", _QUOTE, ["asset"], compact_after=24)
 
-    def sinks(stream: DataFrame) -> dict:
-        return {"quotes": each_batch(newest_quotes(parse_quotes(stream)), quotes.add, "update")}
+    def sinks(stream: DataFrame) -> list[Sink]:
+        return [Sink("quotes", newest_quotes(parse_quotes(stream)), quotes.add, "update")]
 
     feed.run(spark, data_dir, output, [SPOT_QUOTES], sinks)
     return quotes.read()
@@ -75,7 +75,7 @@ def stream_prediction_alerts(
         alerts = outbox.add(new_alerts(records, last_alerts.lookup(records.select("symbol"))), label)
         last_alerts.add(keep_greatest(alerts, ["symbol"], "generated_at"), label)
 
-    feed.run(spark, data_dir, output, [PREDICTION_RECORDS], lambda stream: {"alerts": each_batch(stream, merge)})
+    feed.run(spark, data_dir, output, [PREDICTION_RECORDS], lambda stream: [Sink("alerts", stream, merge)])
     return outbox.read()
 
 
@@ -99,11 +99,11 @@ def stream_accuracy_scoreboard(
         settled = outcomes.settle(outcomes.standing_predictions(records), bars.series(records, ["close"]))
         scores.refresh(records, outcomes.scoreboard(settled), label)
 
-    def sinks(record_stream: DataFrame, bar_stream: DataFrame) -> dict:
+    def sinks(record_stream: DataFrame, bar_stream: DataFrame) -> list[Sink]:
         both = record_stream.selectExpr("struct(*) AS record").unionByName(
             bar_stream.selectExpr("struct(*) AS bar"), allowMissingColumns=True
         )
-        return {"scores": each_batch(both, merge)}
+        return [Sink("scores", both, merge)]
 
     feed.run(spark, data_dir, output, [PREDICTION_RECORDS, CANDLE_FEED], sinks)
     return scores.read()

@@ -12,7 +12,7 @@ from wickline.runtime import output_folder
 from wickline.sources.settings import read_settings
 from wickline.sources.store import Table
 from wickline.sources.tables import CHART_PAYLOADS
-from wickline.streaming.feeds import Feed, Replay, each_batch
+from wickline.streaming.feeds import Feed, Replay, Sink
 
 
 class ReportStore:
@@ -71,7 +71,7 @@ def hourly_report_refresh(
     def merge(payloads: DataFrame, label: str) -> None:
         store.merge(payloads, read_settings(spark, data_dir), label)
 
-    feed.run(spark, data_dir, output, [CHART_PAYLOADS], lambda stream: {"reports": each_batch(stream, merge)})
+    feed.run(spark, data_dir, output, [CHART_PAYLOADS], lambda stream: [Sink("reports", stream, merge)])
     return store.current.read().select(
         "symbol",
         "run_at",

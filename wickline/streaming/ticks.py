@@ -12,7 +12,7 @@ from wickline.operators.ticks import first_ticks
 from wickline.runtime import output_folder
 from wickline.sources.store import Table
 from wickline.sources.tables import CANDLE, PRICE_TICKS
-from wickline.streaming.feeds import Feed, Replay, each_batch
+from wickline.streaming.feeds import Feed, Replay, Sink
 
 
 def stream_clean_ticks(
@@ -32,7 +32,7 @@ def stream_clean_ticks(
         firsts = first_ticks(rows, rank="struct(received_at, tick_id)", received_at="min(received_at)")
         ticks.add(firsts.join(ticks.lookup(rows.select(*key), "ts"), key, "left_anti"), label)
 
-    feed.run(spark, data_dir, output, [PRICE_TICKS], lambda stream: {"ticks": each_batch(stream, merge)})
+    feed.run(spark, data_dir, output, [PRICE_TICKS], lambda stream: [Sink("ticks", stream, merge)])
     return ticks.read()
 
 
@@ -70,11 +70,11 @@ def stream_closed_candles(
     set_aside = Table(spark, f"{output}/set_aside", PRICE_TICKS.schema)
     on_time = f"{clock.micros_between('ts', 'received_at')} BETWEEN 0 AND {wait_minutes * clock.MINUTE}"
 
-    def sinks(stream: DataFrame) -> dict:
-        return {
-            "candles": each_batch(closed_candles(stream.where(on_time), minutes, wait_minutes), closed.add),
-            "set_aside": each_batch(stream.where(f"({on_time}) IS NOT TRUE"), set_aside.add),
-        }
+    def sinks(stream: DataFrame) -> list[Sink]:
+        return [
+            Sink("candles", closed_candles(stream.where(on_time), minutes, wait_minutes), closed.add),
+            Sink("set_aside", stream.where(f"({on_time}) IS NOT TRUE"), set_aside.add),
+        ]
 
     feed.run(spark, data_dir, output, [PRICE_TICKS], sinks)
     return closed.read()
@@ -86,5 +86,5 @@ def stream_live_candles(
     """Keep hourly `candles` that include the unfinished bar and are corrected by ticks however late."""
     output = output_folder(spark, output_dir)
     store = CandleStore(spark, output, minutes)
-    feed.run(spark, data_dir, output, [PRICE_TICKS], lambda stream: {"candles": each_batch(stream, store.merge)})
+    feed.run(spark, data_dir, output, [PRICE_TICKS], lambda stream: [Sink("candles", stream, store.merge)])
     return store.candles.read().drop("first_received_at", "last_received_at")
