@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -12,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from wickline.sources.store import Table
+
 
 def sample(size: str) -> str:
     """The folder with the sample tables of one size."""
@@ -69,3 +75,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
+class Stopped(Exception):
+    """Stands for a process that dies."""
+
+
+@contextmanager
+def stop_before_writing(table_name: str, after: int = 0) -> Iterator[None]:
+    """Make writes to the stored table of this name fail, once `after` of them have succeeded."""
+    write, writes = Table._write, itertools.count()
+
+    def failing(table: Table, *args):
+        if Path(table.path).name == table_name and next(writes) >= after:
+            raise Stopped(table_name)
+        return write(table, *args)
+
+    with mock.patch.object(Table, "_write", failing):
+        yield
