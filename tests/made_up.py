@@ -34,7 +34,8 @@ def at(minutes: float) -> datetime:
 def arrow(table: Landed, rows: Sequence[dict | tuple]) -> pa.Table:
     """Rows of a landed table, given by name or in column order. Columns left out are null."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.schema.items()})
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(table.schema, row)) for row in rows], schema)
+    by_name = [row if isinstance(row, dict) else dict(zip(table.schema, row)) for row in rows]
+    return pa.Table.from_pylist(by_name, schema)
 
 
 def land(folder: Path, table: Landed, rows: Sequence[dict | tuple] = ()) -> str:

@@ -57,7 +57,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = _as_table(actual), _as_table(expected)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    exact = [field.name for field in actual.schema if field.type != pa.float64() and not pa.types.is_list(field.type)]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name]

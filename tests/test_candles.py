@@ -17,7 +17,7 @@ NAN, INFINITY = float("nan"), float("inf")
 
 def land_ticks(folder, *ticks):
     """Ticks of one symbol, given as (id, minute, price, volume)."""
-    rows = [(n, "A", None if minute is None else at(minute), price, volume, at(0)) for n, minute, price, volume in ticks]
+    rows = [(n, "A", None if minute is None else at(minute), *values, at(0)) for n, minute, *values in ticks]
     return made_up.land(folder, PRICE_TICKS, rows)
 
 
@@ -37,8 +37,8 @@ def test_candles_from_an_untidy_feed(spark, tmp_path):
 
 def test_odd_widths_count_on_from_the_first_midnight_even_before_1970(spark, tmp_path):
     midnight = -20_000 * 1440
-    data_dir = land_ticks(tmp_path, (1, midnight + 600, None, 1), (2, midnight + 1441, 5, 1), (3, midnight + 1442, 6, 1))
-    made_up.land(tmp_path, WATCHLIST, [("A", None, "7m")])
+    land_ticks(tmp_path, (1, midnight + 600, None, 1), (2, midnight + 1441, 5, 1), (3, midnight + 1442, 6, 1))
+    data_dir = made_up.land(tmp_path, WATCHLIST, [("A", None, "7m")])
     candles = plans.candles_requested_interval(spark, data_dir).select("open_time", "close")
     assert records(candles, "open_time") == [(at(midnight + 1435), 5), (at(midnight + 1442), 6)]
 
@@ -53,7 +53,9 @@ def test_widths_must_fit_a_day_and_each_other(spark, tmp_path):
 def test_ticks_meet_overlapping_bars_of_any_width(spark, tmp_path, layout):
     spans = [(0, 60), (1, 1), (30, 10_000), (59, 61), (70, 65), (200, 200.001)]
     bars = made_up.bars("A", [100] * len(spans))
-    made_up.land(tmp_path, CANDLE_FEED, [b | {"open_time": at(s), "close_time": at(e)} for b, (s, e) in zip(bars, spans)])
+    for bar, (start, end) in zip(bars, spans):
+        bar.update(open_time=at(start), close_time=at(end))
+    made_up.land(tmp_path, CANDLE_FEED, bars)
     data_dir = land_ticks(tmp_path, *((n, n / 2, price, 1) for n, price in enumerate(made_up.walk(500, seed=1))))
     expected = run_sql(statement("resampled_vs_exchange"), data_dir)
     assert expected.num_rows == 5

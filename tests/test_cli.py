@@ -34,6 +34,8 @@ def test_an_analysis_is_shown_or_saved(spark, tmp_path, capsys):
     assert "requested_minutes" in capsys.readouterr().out
     cli.main(["series_settings", sample("sf0.001"), str(tmp_path), "--format", "csv"], spark)
     assert next(tmp_path.glob("*/*.csv")).read_text().startswith("symbol,requested_minutes,")
+    cli.main(["folders", str(tmp_path)], spark)
+    assert capsys.readouterr().out == f"live {tmp_path}/00000001-full\n"
 
 
 def test_the_two_export_stages_run_one_at_a_time(spark, tmp_path):

@@ -37,4 +37,5 @@ def test_tick_timing(spark, layout):
         spans = {"spacing": rows.ts.diff().dropna(), "delay": rows.received_at - rows.ts}
         for column in result.columns[1:]:
             kind, percent = column.split("_p")
-            assert_near_rank(result.at[symbol, column], spans[kind] / np.timedelta64(1, "ms"), int(percent) / 100, 0.005)
+            milliseconds = spans[kind] / np.timedelta64(1, "ms")
+            assert_near_rank(result.at[symbol, column], milliseconds, int(percent) / 100, 0.005)

@@ -79,7 +79,8 @@ def test_flat_series_gives_exact_defaults_whatever_its_price(shapes):
     flat = shapes["flat"]
     assert set(flat.rsi_14) == {50}
     assert set(flat.bb_pct_b) == {0.5}
-    assert not flat[["bb_width", "macd_hist", "dist_sma_50", "dist_ema_26", "volatility_30", "target_up"]].any(axis=None)
+    for name in ("bb_width", "macd_hist", "dist_sma_50", "dist_ema_26", "volatility_30", "target_up"):
+        assert set(flat[name]) == {0}
 
 
 def test_rows_without_all_features_are_left_out(shapes):
@@ -143,7 +144,11 @@ def test_features_are_identical_to_the_last_bit_when_a_series_is_split(spark, li
 
 @pytest.mark.parametrize(
     "definition",
-    [partial(indicators.rsi, period=0), partial(indicators.ema_distance, spans=[0]), partial(indicators.macd, signal=12)],
+    [
+        partial(indicators.rsi, period=0),
+        partial(indicators.ema_distance, spans=[0]),
+        partial(indicators.macd, signal=12),
+    ],
 )
 def test_unusable_periods_are_refused(definition):
     with pytest.raises(ValueError):

@@ -49,7 +49,8 @@ def test_coefficients_are_the_minimum(spark, market, solver):
         for term, value in zip(TERMS, brute_force.fit_logistic(brute_force.standardised(train, train), train.target_up))
     }
     assert len(result) == len(expected)
-    assert result.set_index(["symbol", "fold", "term", "n_train"]).coefficient.to_dict() == pytest.approx(expected, abs=1e-7)
+    coefficients = result.set_index(["symbol", "fold", "term", "n_train"]).coefficient
+    assert coefficients.to_dict() == pytest.approx(expected, abs=1e-7)
 
 
 def test_predictions_on_the_sample(spark):

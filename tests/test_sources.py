@@ -51,14 +51,15 @@ def test_only_whole_objects_with_proper_pairs_are_usable(spark, tmp_path):
 
 
 def test_candle_lines_are_judged_field_by_field(spark, tmp_path):
-    fields = ["2024-01-01 00:00:00+00:00", "1", "2.", ".5", "+1.5E0", "", "2024-01-01 05:59:59.999+05:00", "7", "NaN", "-3"]
+    fields = "2024-01-01 00:00:00+00:00,1,2.,.5,+1.5E0,,2024-01-01 05:59:59.999+05:00,7,NaN,-3".split(",")
 
     def line(place=0, text=fields[0]):
         return ",".join([*fields[:place], text, *fields[place + 1 :]])
 
     bad_times = ("2024-02-30 00:00:00+00:00", "2024-01-01 24:00:00+00:00", "2024-01-01 00:00:00", "2024-01-01", "")
     expected = {
-        **dict.fromkeys([line(), line() + "\r", " \t" + line().replace(",", " ,\t"), line(7, ""), line(7, "NaN")], "ok"),
+        **dict.fromkeys([line(), line() + "\r", " \t" + line().replace(",", " ,\t")], "ok"),
+        **dict.fromkeys([line(7, ""), line(7, "NaN")], "ok"),
         **dict.fromkeys([None, "", " \r"], "blank"),
         **dict.fromkeys([",".join(CANDLE), " open_time "], "header"),
         **dict.fromkeys([line() + ",", line()[:-3], "open_times,1", ",", " "], "bad"),
@@ -78,7 +79,8 @@ def test_candle_lines_are_judged_field_by_field(spark, tmp_path):
 
 def test_quotes_need_a_json_number_and_the_last_name_counts(spark, tmp_path):
     bodies = [
-        '{"a": {"usd": 1}, "error": "x", "list": [{"usd": 1}], "n": 5, "\\u00c9 \\"": {"usd": 0, "usd_24h_change": -2.5}}',
+        '{"a": {"usd": 1}, "error": "x", "list": [{"usd": 1}], "n": 5, '
+        '"\\u00c9 \\"": {"usd": 0, "usd_24h_change": -2.5}}',
         '{"a": {"usd": 1}, "b": {"usd": 1, "usd": 3}, "a": {"usd": 2}, "c": {"usd": 1}, "c": null}',
         '{"a": {"usd": "1"}, "b": {"USD": 1}, "c": "{\\"usd\\": 1}", "d": {"usd": 1e-5, "usd_24h_change": "2"}}',
         '{"a": {"usd": 1}, "b": {"us',
@@ -97,8 +99,9 @@ def test_quotes_need_a_json_number_and_the_last_name_counts(spark, tmp_path):
 
 def test_a_mistyped_record_member_spoils_only_its_own_field(spark, tmp_path):
     text = ' _"quoted"\\ \n\té\U0001f600 ' * 800
+    numbers = {"latest_close_price": 7, "rows_used": 2**60, "walk_forward_folds": [1, None]}
     rows = [
-        made_up.record(0, "_A", 0, disclaimer=text, latest_close_price=7, rows_used=2**60, walk_forward_folds=[1, None]),
+        made_up.record(0, "_A", 0, disclaimer=text, **numbers),
         made_up.record(1, "A", 0, interval=60, probability_up="0.5", rows_used=1.5, walk_forward_folds=[0.5, "1"]),
         made_up.record(2, "", 0, generated_at="2024-01-01T05:30:00.1234567+05:30", walk_forward_folds=[], extra={}),
         made_up.record(3, 17, 0, prediction="up"),
@@ -113,7 +116,6 @@ def test_a_mistyped_record_member_spoils_only_its_own_field(spark, tmp_path):
         for row in scan.drop("record_id", "published_at").toArrow().to_pylist()
     ]
     valid = {"is_valid": True, "generated_at": at(0), "symbol": "A"}
-    numbers = {"latest_close_price": 7, "rows_used": 2**60, "walk_forward_folds": [1, None]}
     assert filled[0] == valid | numbers | {"symbol": "_A", "disclaimer": text}
     assert filled[1] == valid
     precise = at(0) + timedelta(microseconds=123_456)

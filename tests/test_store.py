@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import made_up
@@ -54,6 +55,25 @@ def test_a_half_written_folder_is_never_read(spark, table):
     assert str(abandoned) in table.obsolete_folders()
 
 
+def test_stored_times_carry_statistics_for_skipping_files(spark, tmp_path):
+    table = Table(spark, str(tmp_path), {"ts": "timestamp"})
+    table.add(spark.createDataFrame([(at(5),), (at(9),)], "ts timestamp").coalesce(1))
+    statistics = pq.read_metadata(next(tmp_path.glob("*/*.parquet"))).row_group(0).column(0).statistics
+    assert (statistics.min, statistics.max) == (at(5), at(9))
+
+
+def test_a_rerun_skips_merged_deliveries_unless_the_table_has_grown(spark, tmp_path):
+    def run():
+        candles = jobs.candle_store_merge(spark, str(tmp_path), str(tmp_path / "out"), cuts=[at(30)])
+        return records(candles.select("close", "n_ticks", "first_delivery", "last_delivery"))
+
+    made_up.land(tmp_path, PRICE_TICKS, [(1, "A", at(1), 10, 1, at(1))])
+    assert run() == run() == [(10, 1, 1, 1)]
+    assert len(CandleStore(spark, str(tmp_path / "out")).candles.commits()) == 2
+    made_up.land(tmp_path, PRICE_TICKS, [(2, "A", at(2), 11, 1, at(30))])
+    assert run() == [(11, 2, 1, 2)]
+
+
 def test_a_label_cannot_leave_the_table_folder(spark, table):
     with pytest.raises(ValueError):
         table.add(values(spark, "('a', 1)"), "../elsewhere")
@@ -108,7 +128,8 @@ def test_a_candle_goes_when_its_only_price_is_superseded(spark, tmp_path):
 
 def test_feature_store_writes_only_what_a_delivery_changes(spark, tmp_path):
     busy, quiet = made_up.bars("busy", made_up.walk(80, 1)), made_up.bars("quiet", made_up.walk(60, 2), 100)
-    deliveries = {"first": busy[:75] + quiet, "second": [*busy[75:], busy[70] | {"candle_id": 200, "volume": 0}, quiet[3]]}
+    revised = busy[70] | {"candle_id": 200, "volume": 0}
+    deliveries = {"first": busy[:75] + quiet, "second": [*busy[75:], revised, quiet[3]]}
     store = FeatureStore(spark, str(tmp_path / "store"))
     for label, rows in deliveries.items():
         store.merge(spark.createDataFrame(made_up.arrow(CANDLE_FEED, rows)), label)
@@ -121,6 +142,18 @@ def test_feature_store_writes_only_what_a_delivery_changes(spark, tmp_path):
     assert frame(result).row_state.value_counts().to_dict() == {"kept": 34, "new": 5, "relabelled": 1}
 
 
+def test_feature_store_mends_a_long_series_from_its_recent_days_alone(spark, tmp_path):
+    bars = made_up.bars("A", made_up.walk(4000, seed=3))
+    withdrawn = [bar | {"candle_id": bar["candle_id"] + 5000, "open": None} for bar in bars[3576:3600]]
+    store = FeatureStore(spark, str(tmp_path / "store"))
+    for label, rows in {"first": bars[:3600], "second": withdrawn, "third": bars[3600:]}.items():
+        store.merge(spark.createDataFrame(made_up.arrow(CANDLE_FEED, rows)), label)
+        made_up.land(tmp_path, CANDLE_FEED, rows)
+    assert frame(store.features.changes(store.features.commits()[-1])).open_time.min() >= at(3552 * 60)
+    expected = run_sql(statement("feature_table"), str(tmp_path)).drop_columns("row_index")
+    assert_same_rows(store.with_row_state("third").drop("row_state"), expected)
+
+
 def test_handoff_carries_any_symbol_through_csv_and_resumes_between_stages(spark, tmp_path):
     symbols = ["A/B", " padded ", 'say "x",y', "two\nlines", "cr\r\nlf", "back\\slash", "#1", "灯é", "", "null"]
     prices = made_up.walk(55, seed=1) / 3e7
@@ -142,5 +175,6 @@ def test_handoff_carries_any_symbol_through_csv_and_resumes_between_stages(spark
         own = [line for line in lines if line.startswith("A/B,")]
         assert own == sorted(own)
 
-    jobs.candle_feature_handoff(spark, data_dir, output, stage="both")
+    jobs.candle_feature_handoff(spark, data_dir, output)
+    assert len(candles.commits()) == 2
     assert (candles.read().count(), feature_files(spark, output).read().count()) == (550, 60)

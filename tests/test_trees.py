@@ -91,6 +91,24 @@ def test_importance_points_at_the_planted_feature(spark, market):
     assert ranking.importance.is_monotonic_decreasing and ranking.importance.sum() == pytest.approx(1)
 
 
+def test_models_are_compared_on_the_same_folds(spark, market):
+    result = frame(plans.model_comparison(spark, market), "accuracy_rank")
+    assert result.groupby("symbol").model.nunique().to_dict() == {"small": 5, "zigzag": 5}
+    assert (result.groupby("symbol").n_test.nunique() == 1).all()
+    accuracy = result[result.symbol == "zigzag"].set_index("model").accuracy
+    scores = brute_force.walk_forward(brute_force.feature_rows(market)).query("symbol == 'zigzag'")
+    assert accuracy["logistic"] == pytest.approx(scores.hit.mean(), abs=5.01e-5)
+    assert accuracy["reversal"] == pytest.approx(((scores.ret_1 < 0) == scores.target_up).mean(), abs=5.01e-5)
+    assert accuracy["trees"] > 0.7 and accuracy.index[-1] == "momentum" and accuracy.is_monotonic_decreasing
+
+
+def test_the_placeholder_label_leans_predictions_down(spark):
+    result = frame(plans.last_label_bias(spark, sample("sf0.01")))
+    assert sorted(result.symbol) == [row[0] for row in newest_rows(brute_force.feature_rows(sample("sf0.01")))]
+    assert result["shift"].mean() < -0.02
+    assert result.changes_call.equals((result.probability_with >= 0.5) != (result.probability_without >= 0.5))
+
+
 def test_direction_report_on_the_sample(spark, tmp_path):
     data_dir = sample("sf0.01")
     result = frame(jobs.direction_report(spark, data_dir, str(tmp_path)), "symbol")
@@ -106,14 +124,16 @@ def test_direction_report_on_the_sample(spark, tmp_path):
 
     lines = [line for file in Path(tmp_path, "predictions").glob("*/*.json") for line in file.read_text().splitlines()]
     assert [list(json.loads(line)) for line in lines] == [list(RECORD)] * len(result)
-    assert sorted([*result.symbol, *frame(spark.read.parquet(f"{tmp_path}/rejected/*")).symbol]) == sorted(choices.index)
+    rejected = frame(spark.read.parquet(f"{tmp_path}/rejected/*"))
+    assert sorted([*result.symbol, *rejected.symbol]) == sorted(choices.index)
 
 
 def test_a_report_depends_on_its_own_symbol_alone(spark, tmp_path):
     made_up.land(tmp_path, WATCHLIST)
     data_dir = made_up.land(tmp_path, CHART_PAYLOADS, [made_up.payload(0, "A", 30, made_up.walk(300, 1))])
     alone = jobs.direction_report(spark, data_dir).toArrow()
-    others = {f"B{seed}": made_up.walk(200, seed) for seed in range(8)} | {"flat": [1] * 99, "short": [1], "zero": [0] * 99}
+    others = {f"B{seed}": made_up.walk(200, seed) for seed in range(8)}
+    others |= {"flat": [1] * 99, "short": [1], "zero": [0] * 99}
     made_up.land(tmp_path, CHART_PAYLOADS, [made_up.payload(n, s, 30, others[s]) for n, s in enumerate(others, 1)])
     together = jobs.direction_report(spark, data_dir, str(tmp_path / "out"))
     assert_same_rows(together.where("symbol = 'A'"), alone, tolerance=0)
@@ -123,7 +143,8 @@ def test_a_report_depends_on_its_own_symbol_alone(spark, tmp_path):
 
 def test_fallback_trees_fit_better_than_the_base_rate(spark):
     result = frame(jobs.fallback_tree_direction(spark, sample("sf0.01")), "symbol")
-    assert described(result) == newest_rows(brute_force.feature_rows(sample("sf0.01"), "feature_table_on_recent_candles"))
+    features = brute_force.feature_rows(sample("sf0.01"), "feature_table_on_recent_candles")
+    assert described(result) == newest_rows(features)
     share = result.up_share
     assert (result.train_log_loss < -share * np.log(share) - (1 - share) * np.log(1 - share)).all()
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline import jobs, plans, streaming
 from wickline.session import open_session
-from wickline.sources.store import publish
+from wickline.sources.store import Table, publish
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -27,6 +27,8 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per function, whose keyword-only parameters become its options."""
     parser = argparse.ArgumentParser(prog="wickline", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="NAME")
+    listing = subparsers.add_parser("folders", help="List the live and the obsolete folders of a stored table.")
+    listing.add_argument("table", metavar="TABLE", help="path of the table, such as OUTPUT/candles")
     for name, function in commands().items():
         description = inspect.getdoc(function)
         command = subparsers.add_parser(name, help=description.partition("\n")[0], description=description)
@@ -49,7 +51,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_feed_options(command: argparse.ArgumentParser) -> None:
     group = command.add_mutually_exclusive_group()
-    group.add_argument("--every", dest="feed", type=streaming.Live, metavar="INTERVAL", help="keep running, e.g. '1 hour'")
+    group.add_argument(
+        "--every", dest="feed", type=streaming.Live, metavar="INTERVAL", help="keep running, e.g. every '1 hour'"
+    )
     group.add_argument(
         "--replay",
         dest="feed",
@@ -77,10 +81,19 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Parse the arguments and run the command, in the given session or a new one."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(level=logging.WARNING)
-    function = commands()[options.pop("command")]
+    spark, command = spark or open_session(), options.pop("command")
+    if command == "folders":
+        _list_folders(Table(spark, options["table"], schema={}))
+        return
     save_to, file_format = options.pop("save_to", None), options.pop("file_format", None)
-    result = function(spark or open_session(), **options)
+    result = commands()[command](spark, **options)
     if save_to:
         publish(result, save_to, file_format)
     elif "output_dir" not in options:
         result.show(truncate=False)
+
+
+def _list_folders(table: Table) -> None:
+    for state, folders in (("live", table.live_folders()), ("obsolete", table.obsolete_folders())):
+        for folder in folders:
+            print(state, folder)

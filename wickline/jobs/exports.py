@@ -72,22 +72,22 @@ def candle_feature_handoff(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    stage: Literal["unfinished", "candles", "features", "both"] = "unfinished",
+    stage: Literal["both", "candles", "features"] = "both",
 ) -> DataFrame:
     """Export candles, then features from the candle files alone, and summarise each symbol.
 
-    By default a run resumes at the first unfinished stage; naming a stage runs it again. The feature files
-    are labelled with the candle files they came from, so newer candles make them unfinished.
+    The feature files are labelled with the candle files they came from. A run of both stages that finds
+    candles without their features resumes at the second stage; otherwise it starts afresh.
     """
     output = output_folder(spark, output_dir)
     candles, features = candle_files(spark, output), feature_files(spark, output)
-    if stage in ("candles", "both") or (stage == "unfinished" and not candles.commits()):
+    half_done = candles.commits() and not features.has(candles.commits()[-1].name)
+    if stage == "candles" or (stage == "both" and not half_done):
         candle_export(spark, data_dir, output)
     if not candles.commits():
         raise FileNotFoundError(f"There are no finished candle files in {candles.path}.")
-    source = f"from-{candles.commits()[-1].number}"
-    if stage in ("features", "both") or (stage == "unfinished" and not features.has(source)):
-        features.replace(feature_rows(Series.of(candles.read())).sorted_rows(), source)
+    if stage != "candles":
+        features.replace(feature_rows(Series.of(candles.read())).sorted_rows(), candles.commits()[-1].name)
 
     spans = summarise(
         candles.read(),
@@ -96,7 +96,7 @@ def candle_feature_handoff(
         first_open_time="min(open_time)",
         last_open_time="max(open_time)",
     )
-    current_features = features.read() if features.has(source) else features.read().where("false")
+    current_features = features.read().where("false") if stage == "candles" else features.read()
     return spans.join(_usable_rows(current_features), "symbol", "left").fillna(0, ["n_feature_rows"])
 
 

@@ -51,8 +51,8 @@ def fetched_tick_store(spark: SparkSession, path: str) -> CountingStore:
         return extend(ticks, n_payloads="1L", lowest_price="price", highest_price="price")
 
     def combine(ticks: DataFrame) -> DataFrame:
-        totals = {"n_payloads": "sum(n_payloads)", "lowest_price": "min(lowest_price)", "highest_price": "max(highest_price)"}
-        return keep_greatest(ticks, key, "struct(run_at, payload_id)", **totals)
+        extremes = {"lowest_price": "min(lowest_price)", "highest_price": "max(highest_price)"}
+        return keep_greatest(ticks, key, "struct(run_at, payload_id)", n_payloads="sum(n_payloads)", **extremes)
 
     table = Table(spark, f"{path}/ticks", schema, key, sort_by=["ts"])
     return CountingStore(_ledger(spark, path, CHART_PAYLOADS), "payload_id", table, expand, combine, "ts")
@@ -90,7 +90,7 @@ def _ledger(spark: SparkSession, path: str, landed: Landed) -> Table:
 
 
 def _load(store: CountingStore, landed: Landed, data_dir: str, deliveries: int) -> DataFrame:
-    for delivery in landed.deliveries(landed.read(store.table.spark, data_dir), deliveries):
+    for delivery in landed.deliveries(landed.read(store.table.spark, data_dir), deliveries).values():
         store.merge(delivery)
     return store.table.read()
 
@@ -137,8 +137,8 @@ def candle_store_merge(
     Each moment in `cuts` starts a new delivery, by time of arrival. Deliveries are numbered from 1.
     """
     store = CandleStore(spark, output_folder(spark, output_dir))
-    for number, delivery in enumerate(PRICE_TICKS.deliveries_at(PRICE_TICKS.read(spark, data_dir), cuts), 1):
-        store.merge(delivery, f"delivery-{number}")
+    for label, delivery in PRICE_TICKS.deliveries_at(PRICE_TICKS.read(spark, data_dir), cuts).items():
+        store.merge(delivery, label)
 
     def delivery_of(arrival: str) -> str:
         return " + ".join(["1", *(f"int({arrival} >= {clock.instant(cut)})" for cut in cuts)])
@@ -162,6 +162,6 @@ def feature_store_update(
     """
     store = FeatureStore(spark, output_folder(spark, output_dir))
     deliveries = CANDLE_FEED.deliveries_at(CANDLE_FEED.read(spark, data_dir), cuts)
-    for number, delivery in enumerate(deliveries, 1):
-        store.merge(delivery, f"delivery-{number}")
-    return store.with_row_state(f"delivery-{len(deliveries)}")
+    for label, delivery in deliveries.items():
+        store.merge(delivery, label)
+    return store.with_row_state(list(deliveries)[-1])

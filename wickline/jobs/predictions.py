@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import logging
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions import clock, display
-from wickline.functions.columns import extend, summarise
+from wickline.functions.columns import summarise
 from wickline.jobs.rejections import list_rejected
 from wickline.models import logistic, trees
 from wickline.models.backfill import DAILY_PREDICTION, daily_predictions
@@ -18,7 +17,7 @@ from wickline.models.report import PUBLISHED_RECORD, run_reports
 from wickline.operators import bars, folds, ladder
 from wickline.operators.features import FEATURE_INPUTS, feature_rows, read_features
 from wickline.runtime import checkpoint, output_folder
-from wickline.sources.settings import MIN_CANDLES, read_settings
+from wickline.sources.settings import read_settings
 from wickline.sources.store import Table, publish
 from wickline.sources.tables import CANDLE_FEED
 
@@ -54,9 +53,12 @@ def fallback_tree_direction(
     output, feed = output_folder(spark, output_dir), CANDLE_FEED.read(spark, data_dir)
     recent = bars.recent_bars(bars.bar_series(feed, FEATURE_INPUTS), read_settings(spark, data_dir))
     scored = trees.score_newest(feature_rows(recent), FALLBACK, train_on_last)
-    lengths = recent.summarise(n_bars="max(n_bars)")
-    symbols = checkpoint(feed.select("symbol").distinct().join(lengths, "symbol", "left").join(scored, "symbol", "left"))
-    reason = "CASE WHEN n_bars IS NULL THEN 'too_short' WHEN rows_used IS NULL THEN 'no_feature_rows' ELSE 'one_label' END"
+    listed = feed.select("symbol").distinct().join(recent.summarise(n_bars="count(*)"), "symbol", "left")
+    symbols = checkpoint(listed.join(scored, "symbol", "left"))
+    reason = """CASE
+        WHEN n_bars IS NULL THEN 'too_short'
+        WHEN rows_used IS NULL THEN 'no_feature_rows'
+        ELSE 'one_label' END"""
     list_rejected(symbols.where("probability_up IS NULL").selectExpr("symbol", f"{reason} AS reason"), output)
     predictions = symbols.where("probability_up IS NOT NULL").selectExpr(
         "symbol",

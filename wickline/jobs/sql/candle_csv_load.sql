@@ -1,5 +1,6 @@
 WITH split AS (
-    SELECT *, [trim(field, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) FOR field IN split(line, ',')] AS f
+    SELECT *,
+        [trim(field, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) FOR field IN split(line, ',')] AS f
     FROM candle_lines
 ), judged AS (
     SELECT line_id, symbol,

@@ -6,12 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline import runtime
 from wickline.functions import clock
 from wickline.functions.columns import extend, summarise
 from wickline.functions.numeric import finite, growth
 from wickline.operators.rolling import Terms, with_formulas
-from wickline.operators.series import Series
-from wickline.sources.settings import DEFAULT_MIN_REQUIRED, DEFAULT_MINUTES, DEFAULT_TOTAL_CANDLES, MIN_CANDLES
+from wickline.operators.series import EARLIER_ROWS, Series, over
+from wickline.sources.settings import (
+    DEFAULT_MIN_REQUIRED,
+    DEFAULT_MINUTES,
+    DEFAULT_TOTAL_CANDLES,
+    MIN_CANDLES,
+    with_settings,
+)
 from wickline.sources.tables import CANDLE, CANDLE_FEED
 
 BAR_VALUES = tuple(name for name in CANDLE if name != "open_time")
@@ -33,9 +40,9 @@ def newest_versions(feed: DataFrame, version: str = "candle_id", **extra: str) -
     return summarise(feed, ["symbol", "open_time"], **{version: f"max({version})"}, **values, **extra)
 
 
-def priced_bars(feed: DataFrame, version: str = "candle_id") -> DataFrame:
+def priced_bars(feed: DataFrame, version: str = "candle_id", **extra: str) -> DataFrame:
     """The newest versions that have all four prices. An older version never stands in for a faulty one."""
-    return newest_versions(feed, version).where(HAS_PRICES)
+    return newest_versions(feed, version, **extra).where(HAS_PRICES)
 
 
 def bar_series(feed: DataFrame, columns: Sequence[str] = BAR_VALUES) -> Series:
@@ -48,15 +55,43 @@ def read_bars(spark: SparkSession, data_dir: str, columns: Sequence[str] = BAR_V
     return bar_series(CANDLE_FEED.read(spark, data_dir), columns)
 
 
-def trim_history(bars: Series, settings: DataFrame) -> Series:
-    """Each symbol's newest `total_candles` bars, with `bar_index` and the untrimmed count `n_bars`."""
-    limited = bars.join(settings.select("symbol", "total_candles"))
-    return limited.newest(f"coalesce(total_candles, {DEFAULT_TOTAL_CANDLES})", "bar_index", "n_bars")
+def newest_days(daily: DataFrame, **extra: str) -> DataFrame:
+    """How far back each symbol's newest `wanted` bars reach, from its count of `bars` per `day`.
+
+    `since` is the first day that is needed and `n_older` counts the bars before it. The window sees one row
+    a day, so the newest bars of a long series are found without sorting it.
+    """
+    newer = f"coalesce(sum(bars) {over(['symbol'], ['day DESC'], EARLIER_ROWS)}, 0)"
+    days = daily.selectExpr("*", f"{newer} < wanted AS needed")
+    return summarise(days, ["symbol"], since="min(IF(needed, day, NULL))", n_older="sum(IF(needed, 0, bars))", **extra)
+
+
+def rows_since(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows of the symbols in `spans` that open at or after their `since`, with the other span columns.
+
+    The earliest of these times is also applied as a literal, which reaches the scan.
+    """
+    measured = runtime.measure(spans, earliest="coalesce(unix_micros(min(since)), 0)")
+    recent = rows.where(f"open_time >= timestamp_micros({measured.figures['earliest']})")
+    return runtime.join_measured(recent, measured, ["symbol"], "inner", ["open_time"]).where("open_time >= since")
+
+
+def bars_wanted(symbols: DataFrame, settings: DataFrame) -> DataFrame:
+    """Add `wanted`: how many of a symbol's newest bars `recent_bars` needs to see."""
+    configured = with_settings(symbols, settings)
+    return configured.selectExpr(*symbols.columns, f"greatest(total_candles, {MIN_CANDLES}) AS wanted")
 
 
 def recent_bars(bars: Series, settings: DataFrame) -> Series:
-    """The trimmed history of the symbols that have enough bars to model."""
-    return trim_history(bars, settings).where(f"n_bars >= {MIN_CANDLES}")
+    """The newest `total_candles` bars, numbered by `bar_index`, of each symbol that has enough to model."""
+
+    def drop_old_days(long: DataFrame) -> DataFrame:
+        daily = summarise(extend(long, day=clock.midnight("open_time")), ["symbol", "day"], bars="count(*)")
+        return rows_since(long, newest_days(bars_wanted(daily, settings))).select(*long.columns)
+
+    limited = bars.shorten_split(drop_old_days).join(settings.select("symbol", "total_candles"))
+    kept = limited.newest(f"coalesce(total_candles, {DEFAULT_TOTAL_CANDLES})", "bar_index", "n_seen")
+    return kept.where(f"n_seen >= {MIN_CANDLES}")
 
 
 def coverage(bars: Series) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.functions.numeric import is_finite
 from wickline.operators import indicators
 from wickline.operators.bars import read_bars
-from wickline.operators.rolling import Terms, with_formulas
+from wickline.operators.rolling import Terms, reach, with_formulas
 from wickline.operators.series import Series
 from wickline.sources.tables import Schema
 
@@ -87,6 +87,10 @@ def _model_columns(terms: Terms) -> dict[str, str]:
     return {name: formulas[name] for name in (*FEATURES, "target_up", "label_known")}
 
 
+# How many bars, its own included, decide a row's features.
+FEATURE_REACH = reach(_model_columns)
+
+
 def feature_rows(bars: Series) -> Series:
     """The bars that have all 28 features, with `target_up` and `label_known`. The last bar stays."""
     return with_formulas(bars, _model_columns).where(_COMPLETE)

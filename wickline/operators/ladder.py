@@ -92,8 +92,9 @@ def try_rungs(runs: DataFrame, ladder: Sequence[Rung] = LADDER) -> DataFrame:
     ).selectExpr("* EXCEPT (response)", "response.payload_id", "response.http_status", "response.body")
     parsed = parse_payloads(attempts)
     start = clock.bucket_start("timestamp_millis(ms)", "candle_minutes", "origin")
+    distinct_starts = f"sort_array(array_distinct(transform({PRICED_TIMES}, ms -> {start})))"
     # Binding the origin in a one-item list keeps it from being worked out again for every tick.
-    starts = f"transform(array({_ORIGIN}), origin -> sort_array(array_distinct(transform({PRICED_TIMES}, ms -> {start}))))[0]"
+    starts = f"transform(array({_ORIGIN}), origin -> {distinct_starts})[0]"
     bucketed = parsed.selectExpr(*attempts.columns, f"IF(candle_minutes IS NULL, NULL, {starts}) AS starts")
     return bucketed.selectExpr("*", "bigint(array_size(starts)) AS n_candles")
 
@@ -113,11 +114,12 @@ def choose_history(attempts: DataFrame) -> DataFrame:
         kept="slice(starts, int(greatest(n_candles - total_candles, 0)) + 1, size(starts))",
     )
     attempt = ("attempt", "payload_id", "candle_minutes", "n_candles")
+    first_step = clock.elapsed("get(kept, 0)", "get(kept, 1)", clock.MINUTE)
     history = {
         "n_kept": "bigint(size(kept))",
         "first_open_time": "get(kept, 0)",
         "last_open_time": "try_element_at(kept, -1)",
-        "interval_minutes": f"coalesce({clock.elapsed('get(kept, 0)', 'get(kept, 1)', clock.MINUTE)}, requested_minutes)",
+        "interval_minutes": f"coalesce({first_step}, requested_minutes)",
     }
     if "body" in attempts.columns:
         history |= {"http_status": "http_status", "body": "body"}

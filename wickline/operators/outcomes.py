@@ -88,21 +88,16 @@ def calibration(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def against_coin_flip(outcomes: DataFrame) -> DataFrame:
-    """A sign test per symbol. Reports on the same bar are not independent, so only the last counts."""
-    per_bar = summarise(
-        outcomes.where("is_hit IS NOT NULL"),
-        ["symbol", "latest_candle_time"],
-        is_hit="max_by(is_hit, generated_at)",
-        claimed="max_by(walk_forward_accuracy, generated_at)",
-    )
+def against_coin_flip(predictions: DataFrame, bars: Series) -> DataFrame:
+    """A sign test per symbol. Reports on the same bar are not independent, so only the last is settled."""
+    last_calls = keep_greatest(predictions, ["symbol", "latest_candle_time"], "generated_at")
     tested = summarise(
-        per_bar,
+        settle(last_calls, bars).where("is_hit IS NOT NULL"),
         ["symbol"],
         n_bars="count(*)",
         n_hits="count_if(is_hit)",
         accuracy="avg(int(is_hit))",
-        claimed_accuracy="avg(claimed)",
+        claimed_accuracy="avg(walk_forward_accuracy)",
         z_score="(2 * count_if(is_hit) - count(*)) / sqrt(count(*))",
     )
     return extend(

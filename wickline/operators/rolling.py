@@ -110,7 +110,9 @@ class Terms:
         """How many later rows the terms can reach."""
         return max([0, *(-bars for _, bars in self._lags)])
 
-    def evaluate(self, rows: DataFrame, formulas: dict[str, str], group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    def evaluate(
+        self, rows: DataFrame, formulas: dict[str, str], group: Sequence[str], order: Sequence[str]
+    ) -> DataFrame:
         """Add the formulas, with their terms computed within each group.
 
         Each formula follows straight after the last terms it needs. All of them in one projection would

@@ -149,6 +149,10 @@ class Series:
         again = Series.of(runtime.checkpoint(self.split.drop(_PIECE, _TASK)), self.order, self.keys, limit)
         return replace(self, whole=self.whole + again.whole, split=again.split)
 
+    def shorten_split(self, shortcut: Callable[[DataFrame], DataFrame]) -> Series:
+        """Drop rows that won't be needed from the split series, where that is worth an extra pass."""
+        return self._with_split(shortcut).recounted()
+
     def checkpoint(self) -> Series:
         """Compute the rows once, for several uses."""
         saved = self.transform(runtime.checkpoint)

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions import clock
-from wickline.functions.columns import extend, named, quoted
+from wickline.functions.columns import extend, named, quoted, summarise
 from wickline.operators import bars, candles
-from wickline.operators.features import FEATURE_INPUTS, MODEL_ROW, feature_rows
-from wickline.operators.series import Series
+from wickline.operators.features import FEATURE_INPUTS, FEATURE_REACH, MODEL_ROW, feature_rows
+from wickline.operators.series import Series, over
 from wickline.operators.ticks import first_ticks
-from wickline.runtime import checkpoint
+from wickline.runtime import checkpoint, join_measured, measure
 from wickline.sources.store import DELETED, Table
 from wickline.sources.tables import CANDLE, PRICE_TICKS, Schema
 
@@ -112,22 +112,40 @@ class CandleStore:
 
 
 class BarStore:
-    """The newest version of every exchange bar."""
+    """Exchange bars as a log of the versions that were the newest when they came.
+
+    Each notes in `count_change` whether it added or withdrew a priced bar. Summing that column counts a
+    symbol's bars without resolving versions, so a job reads and shuffles only the days that it needs.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = {"symbol": "string", "candle_id": "bigint", **CANDLE}
-        self.table = Table(spark, f"{path}/bars", schema, _BAR_KEY, sort_by=["open_time"])
+        schema = {"symbol": "string", "candle_id": "bigint", **CANDLE, "count_change": "int"}
+        self.log = Table(spark, f"{path}/bars", schema, sort_by=["open_time"])
 
     def merge(self, delivery: DataFrame, label: str) -> DataFrame:
-        """Upsert the versions that are newer than the stored ones, and return them."""
-        stored = self.table.lookup(delivery.select(*_BAR_KEY), "open_time", all_versions=True).alias("stored")
-        outdated = "new.symbol = stored.symbol AND new.open_time = stored.open_time AND new.candle_id <= stored.candle_id"
-        newer = bars.newest_versions(delivery).alias("new").join(stored, F.expr(outdated), "left_anti")
-        return self.table.add(newer, label)
-
-    def series(self, changed: DataFrame, columns: Sequence[str]) -> Series:
-        """The whole history of the symbols that occur in `changed`."""
-        return bars.bar_series(self.table.lookup(changed.select("symbol"), all_versions=True), columns)
+        """Store the versions that are newer than the stored ones, and return them."""
+        stored = bars.newest_versions(self.log.lookup(delivery.select(*_BAR_KEY), "open_time"))
+        known = stored.selectExpr(*_BAR_KEY, "candle_id AS stored_id", f"{bars.HAS_PRICES} AS was_priced")
+        compared = bars.newest_versions(delivery).join(known, _BAR_KEY, "left")
+        newer = compared.where("stored_id IS NULL OR candle_id > stored_id")
+        return self.log.add(extend(newer, count_change=f"int({bars.HAS_PRICES}) - int(was_priced IS TRUE)"), label)
+
+    def daily_counts(self, symbols: DataFrame, condition: str = "true") -> DataFrame:
+        """The rows of `symbols` with their number of `bars` that meet `condition`, for each `day` that has any."""
+        counted = self.log.read().select(*_BAR_KEY, "count_change")
+        joined = join_measured(counted, measure(symbols), ["symbol"], "inner", ["open_time"]).where(condition)
+        dated = extend(joined, day=clock.midnight("open_time"))
+        return summarise(dated, [*symbols.columns, "day"], bars="sum(count_change)").where("bars > 0")
+
+    def series(self, spans: DataFrame, columns: Sequence[str]) -> Series:
+        """The priced bars of the symbols in `spans` from their `since` on. `columns` may be span columns too."""
+        carried = {name: f"max({name})" for name in columns if name in spans.columns}
+        versions = Series.of(bars.rows_since(self.log.read(), spans))
+        return versions.transform(bars.priced_bars, **carried).select(*columns)
+
+    def newest(self, symbols: DataFrame, columns: Sequence[str]) -> Series:
+        """At least the newest `wanted` bars of each row of `symbols`. The column `n_older` counts the rest."""
+        return self.series(bars.newest_days(self.daily_counts(symbols)), columns)
 
 
 class FeatureStore:
@@ -136,18 +154,18 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.bars = BarStore(spark, path)
         schema = {**MODEL_ROW, "added_by": "string", "relabelled_by": "string"}
-        self.features = Table(spark, f"{path}/features", schema, _BAR_KEY)
+        self.features = Table(spark, f"{path}/features", schema, _BAR_KEY, sort_by=["open_time"])
 
     def merge(self, delivery: DataFrame, label: str) -> None:
-        """Recompute the symbols with new or revised bars, and write only the rows that differ."""
+        """Recompute each changed symbol from just before its first changed bar, and write the rows that differ."""
         if self.features.has(label):
             return
-        changed = self.bars.merge(delivery, label)
-        values = [name for name in MODEL_ROW if name not in _BAR_KEY]
-        packed = f"struct({', '.join(values)})"
-        fresh = feature_rows(self.bars.series(changed, FEATURE_INPUTS)).rows(*_BAR_KEY, f"{packed} AS new")
-        stored = self.features.lookup(changed.select("symbol"))
-        paired = fresh.join(
+        spans = checkpoint(self._affected(self.bars.merge(delivery, label)))
+        packed = f"struct({', '.join(name for name in MODEL_ROW if name not in _BAR_KEY)})"
+        fresh = feature_rows(self.bars.series(spans, [*FEATURE_INPUTS, "redo_from"])).where("open_time >= redo_from")
+        redone = spans.selectExpr("symbol", "redo_from AS since")
+        stored = self.features.read(lambda rows: bars.rows_since(rows, redone))
+        paired = fresh.rows(*_BAR_KEY, f"{packed} AS new").join(
             stored.selectExpr(*_BAR_KEY, f"{packed} AS old", "added_by", "relabelled_by"), _BAR_KEY, "full"
         )
         relabelled = "new.target_up != old.target_up OR new.label_known != old.label_known"
@@ -158,6 +176,18 @@ class FeatureStore:
         }
         self.features.add(paired.where("NOT new <=> old").selectExpr(*_BAR_KEY, "new.*", *named(marks)), label)
 
+    def _affected(self, changed: DataFrame) -> DataFrame:
+        """Per changed symbol, the time to `redo_from`, and `since` when bars are needed for that.
+
+        The bar before the first change may get another label, so its whole day is done again.
+        """
+        firsts = summarise(changed, ["symbol"], first_change="min(open_time)")
+        earlier = self.bars.daily_counts(firsts, "open_time < first_change")
+        sized = extend(earlier, wanted=f"{FEATURE_REACH} + first(bars) {over(['symbol'], ['day DESC'])}")
+        return firsts.join(bars.newest_days(sized, last_day="max(day)"), "symbol", "left").selectExpr(
+            "symbol", "coalesce(since, first_change) AS since", "coalesce(last_day, first_change) AS redo_from"
+        )
+
     def with_row_state(self, label: str) -> DataFrame:
         """The stored rows with what the labelled delivery did to each: `new`, `relabelled` or `kept`."""
         state = f"CASE '{label}' WHEN added_by THEN 'new' WHEN relabelled_by THEN 'relabelled' ELSE 'kept' END"

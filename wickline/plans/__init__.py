@@ -50,7 +50,7 @@ from wickline.plans.monitoring import (
     record_consistency,
     refresh_gaps,
 )
-from wickline.plans.prediction import multi_timeframe_direction, tree_feature_importance
+from wickline.plans.prediction import last_label_bias, multi_timeframe_direction, tree_feature_importance
 from wickline.plans.quality import payload_audit, spot_quote_scan, tick_feed_health, tick_timing_approx
 from wickline.plans.validation import (
     baseline_fold_accuracy,
@@ -58,6 +58,7 @@ from wickline.plans.validation import (
     fold_class_weights,
     fold_design_matrix,
     fold_scaling,
+    model_comparison,
     pooled_logistic_scores,
     regularization_search,
     walk_forward_predictions,
@@ -95,8 +96,10 @@ __all__ = [
     "intraday_seasonality",
     "label_balance",
     "ladder_attempts",
+    "last_label_bias",
     "latest_features",
     "macd",
+    "model_comparison",
     "multi_timeframe_direction",
     "multi_timeframe_features",
     "next_bar_label",

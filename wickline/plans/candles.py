@@ -26,7 +26,9 @@ def candles_requested_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return resampled.rows("symbol", "open_time", "candle_minutes", *_COUNTED_CANDLE)
 
 
-def candles_multi_timeframe(spark: SparkSession, data_dir: str, *, widths: Sequence[int] = (60, 240, 1440)) -> DataFrame:
+def candles_multi_timeframe(
+    spark: SparkSession, data_dir: str, *, widths: Sequence[int] = (60, 240, 1440)
+) -> DataFrame:
     """Hourly, four-hour and daily candles from one pass over the tick feed."""
     resampled = candles.timeframe_candles(tick_series(PRICE_TICKS.read(spark, data_dir)), widths)
     return resampled.rows("symbol", "candle_minutes", "open_time", *_COUNTED_CANDLE)

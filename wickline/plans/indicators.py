@@ -84,6 +84,6 @@ def indicator_period_sweep(spark: SparkSession, data_dir: str, *, periods: Seque
     """The adjustable indicators at several periods, from one pass over the bars."""
     bars = read_bars(spark, data_dir, ["high", "low", "close"])
     swept = with_formulas(bars, *(partial(indicators.adjustable, period=period) for period in periods))
-    values = ", ".join(f"{period}, " + ", ".join(f"{name}_{period}" for name in indicators.ADJUSTABLE) for period in periods)
+    rows = (", ".join([str(period), *(f"{name}_{period}" for name in indicators.ADJUSTABLE)]) for period in periods)
     names = ", ".join(["period_bars", *indicators.ADJUSTABLE])
-    return swept.rows("symbol", "open_time", f"stack({len(periods)}, {values}) AS ({names})")
+    return swept.rows("symbol", "open_time", f"stack({len(periods)}, {', '.join(rows)}) AS ({names})")

@@ -57,4 +57,5 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coin_flip_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each symbol's predictions beat a coin flip, with realised beside claimed accuracy."""
-    return outcomes.against_coin_flip(_settled(spark, data_dir, "walk_forward_accuracy"))
+    predictions = outcomes.standing_predictions(read_records(spark, data_dir), "walk_forward_accuracy")
+    return outcomes.against_coin_flip(predictions, read_bars(spark, data_dir, ["close"]))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions import display
-from wickline.models import trees
+from wickline.models import comparison, trees
 from wickline.operators.candles import timeframe_candles
 from wickline.operators.features import FEATURE_INPUTS, feature_rows, read_features
 from wickline.operators.ticks import tick_series
@@ -31,6 +31,11 @@ def multi_timeframe_direction(spark: SparkSession, data_dir: str, *, widths: Seq
     return called.selectExpr("*", f"IF(count(*) {across_widths} > 1, {unanimous}, NULL) AS timeframes_agree")
 
 
+def last_label_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far learning from the last bar's placeholder label moves each symbol's prediction."""
+    return comparison.last_label_effect(read_features(spark, data_dir))
+
+
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 28 features ranked by their share of the split gain in each symbol's boosted trees."""
     return trees.feature_importance(read_features(spark, data_dir))

@@ -1,6 +1,7 @@
 -- uses: prediction_record_scan
 WITH stretches AS (
-    SELECT symbol, generated_at AS gap_start, lead(generated_at) OVER (PARTITION BY symbol ORDER BY generated_at) AS next
+    SELECT symbol, generated_at AS gap_start,
+        lead(generated_at) OVER (PARTITION BY symbol ORDER BY generated_at) AS next
     FROM (SELECT DISTINCT symbol, generated_at FROM prediction_record_scan WHERE is_valid)
 )
 SELECT symbol, gap_start, coalesce(next, TIMESTAMPTZ '2025-07-01 00:00:00+00') AS gap_end,

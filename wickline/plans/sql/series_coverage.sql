@@ -1,7 +1,8 @@
 -- uses: bars
 WITH steps AS (
     SELECT symbol, open_time,
-        (epoch_us(open_time) - epoch_us(lag(open_time) OVER (PARTITION BY symbol ORDER BY open_time))) // 60000000 AS step
+        (epoch_us(open_time) - epoch_us(lag(open_time) OVER (PARTITION BY symbol ORDER BY open_time)))
+            // 60000000 AS step
     FROM bars
 ), usual AS (
     SELECT symbol, step AS usual_minutes

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,6 +32,17 @@ _MAX_TASKS = 200_000
 _SALTS = 16
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting that Spark offers only per session for the length of a block."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """How many tasks should share `rows` rows: at least one per core, more as the data grows."""
     needed = -(-rows // TASK_ROWS.get(spark))

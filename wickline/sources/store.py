@@ -10,14 +10,14 @@ a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.columns import keep_greatest, named, quoted
-from wickline.runtime import join_measured, measure
+from wickline.runtime import join_measured, measure, session_setting
 from wickline.sources.tables import Schema, ddl
 
 DELETED = "_deleted"
@@ -90,29 +90,29 @@ class Table:
         folders = map(self._folder, self._started())
         return [folder for folder in folders if live and folder < live[-1] and folder not in live]
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. `narrow` may filter them by key columns before versions are resolved."""
         folders = self.live_folders()
-        return self._current(self._load(folders), len(folders) > 1)
+        rows = self._load(folders)
+        if narrow and folders:
+            rows = narrow(rows)
+        if self.key:
+            rows = (keep_greatest(rows, self.key, "_commit") if len(folders) > 1 else rows).where(f"NOT {DELETED}")
+        return rows.selectExpr(*quoted(self.schema))
 
-    def lookup(self, wanted: DataFrame, time: str | None = None, all_versions: bool = False) -> DataFrame:
-        """The current rows that agree with a row of `wanted`, whose columns must be part of any key.
+    def lookup(self, wanted: DataFrame, time: str | None = None) -> DataFrame:
+        """The current rows that agree with a row of `wanted`, scanning only the range of its `time` column."""
 
-        Naming its `time` column limits the scan to that column's range. `all_versions` leaves replaced rows
-        in, which saves a shuffle for a caller that ranks them anyway.
-        """
-        folders = self.live_folders()
-        rows = self._load(folders)
-        if folders:
-            span = {"since": f"unix_micros(min({time}))", "until": f"unix_micros(max({time}))"} if time else {}
-            keys = measure(wanted.distinct(), **span)
-            if time:
-                since, until = (f"timestamp_micros({keys.figures[end] or 0})" for end in span)
-                rows = rows.where(f"{time} BETWEEN {since} AND {until}")
-            # Without a time, one wanted key may stand for a busy symbol's entire history.
-            spread_by = [] if time else [name for name in self.key or self.schema if name not in wanted.columns]
-            rows = join_measured(rows, keys, wanted.columns, "left_semi", spread_by)
-        return self._current(rows, len(folders) > 1 and not all_versions)
+        def narrow(rows: DataFrame) -> DataFrame:
+            if time is None:
+                # One wanted row may then stand for a busy symbol's entire history.
+                spread_by = [name for name in self.key or self.schema if name not in wanted.columns]
+                return join_measured(rows, measure(wanted.distinct()), wanted.columns, "left_semi", spread_by)
+            keys = measure(wanted.distinct(), since=f"unix_micros(min({time}))", until=f"unix_micros(max({time}))")
+            since, until = (f"timestamp_micros({keys.figures[end] or 0})" for end in ("since", "until"))
+            return join_measured(rows.where(f"{time} BETWEEN {since} AND {until}"), keys, wanted.columns, "left_semi")
+
+        return self.read(narrow)
 
     def changes(self, commit: Commit) -> DataFrame:
         """The rows of one write."""
@@ -148,19 +148,12 @@ class Table:
             columns |= {"_commit": f"{commit.number}L", DELETED: DELETED if DELETED in rows.columns else "false"}
         rows = rows.selectExpr(*named(columns))
         writer = (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
-            self._folder(commit),
-            self.file_format,
-            partitionBy=list(partition_by) or None,
-            **_OPTIONS[self.file_format],
-        )
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **_OPTIONS[self.file_format]}
+        # Spark's default encoding of timestamps has no statistics, so a time filter could skip nothing.
+        with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+            writer.save(self._folder(commit), self.file_format, partitionBy=list(partition_by) or None, **options)
         return commit
 
-    def _current(self, rows: DataFrame, resolve: bool) -> DataFrame:
-        if self.key:
-            rows = (keep_greatest(rows, self.key, "_commit") if resolve else rows).where(f"NOT {DELETED}")
-        return rows.selectExpr(*quoted(self.schema))
-
     def _load(self, folders: list[str]) -> DataFrame:
         schema = {**self.schema, "_commit": "bigint", DELETED: "boolean"} if self.key else self.schema
         if not folders:
@@ -181,7 +174,7 @@ class Table:
         return list(path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or [])
 
     @staticmethod
-    def _parse(names) -> list[Commit]:
+    def _parse(names: Iterable[str]) -> list[Commit]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
         return sorted(Commit(int(match[1]), match[2], match[3] or "") for match in matches)
 

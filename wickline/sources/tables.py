@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import pairwise
@@ -51,25 +51,32 @@ class Landed:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(ddl(self.schema)).parquet(self.path(data_dir))
 
-    def deliveries_at(self, rows: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:
-        """All the rows as consecutive deliveries; each moment in `cuts` starts a new one."""
-        deliveries = []
-        for start, end in pairwise([None, *sorted(cuts), None]):
-            started = rows.where(f"{self.arrival} >= {clock.instant(start)}") if start else rows
-            deliveries.append(started.where(f"{self.arrival} < {clock.instant(end)}") if end else started)
-        return deliveries
+    def deliveries_at(self, rows: DataFrame, cuts: Iterable[datetime]) -> dict[str, DataFrame]:
+        """All the rows as consecutive deliveries by label; each moment in `cuts` starts a new one.
+
+        The labels hold the table's row count, so a table that has grown is not mistaken for one already merged.
+        """
+        return self._cut(rows, cuts, rows.count())
 
-    def deliveries(self, rows: DataFrame, count: int) -> list[DataFrame]:
-        """All the rows as up to `count` deliveries of similar size, in order of arrival.
+    def deliveries(self, rows: DataFrame, count: int) -> dict[str, DataFrame]:
+        """Like `deliveries_at`, for up to `count` deliveries of similar size.
 
         The cuts are exact percentiles of the arrival hour, so a restarted job finds the same ones.
         """
-        if count < 2:
-            return [rows]
-        shares = ", ".join(f"{part / count}D" for part in range(1, count))
-        hours = rows.selectExpr(f"percentile(unix_seconds({self.arrival}) div 3600, array({shares}))")
-        cuts = {datetime.fromtimestamp(int(hour) * 3600, UTC) for hour in hours.first()[0] or []}
-        return self.deliveries_at(rows, list(cuts))
+        shares = ", ".join(f"{part / count}D" for part in range(count))
+        hours, total = rows.selectExpr(
+            f"percentile(unix_seconds({self.arrival}) div 3600, array({shares}))", "count(*)"
+        ).first()
+        return self._cut(rows, {datetime.fromtimestamp(int(hour) * 3600, UTC) for hour in (hours or [])[1:]}, total)
+
+    def _cut(self, rows: DataFrame, cuts: Iterable[datetime], total: int) -> dict[str, DataFrame]:
+        deliveries = {}
+        for number, (start, end) in enumerate(pairwise([None, *sorted(cuts), None]), 1):
+            started = rows.where(f"{self.arrival} >= {clock.instant(start)}") if start else rows
+            ended = started.where(f"{self.arrival} < {clock.instant(end)}") if end else started
+            until = f"{end:%Y%m%dT%H%M%S}" if end else "end"
+            deliveries[f"part-{number}-until-{until}-of-{total}-rows"] = ended
+        return deliveries
 
 
 WATCHLIST = Landed(

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.functions.columns import extend
 from wickline.models.report import validated_directions
 from wickline.operators import indicators
-from wickline.operators.bars import recent_bars
+from wickline.operators.bars import bars_wanted, recent_bars
 from wickline.operators.features import FEATURE_INPUTS
-from wickline.operators.rolling import at_latest_bar
+from wickline.operators.rolling import at_latest_bar, reach
 from wickline.operators.stores import BarStore, SymbolTable
 from wickline.runtime import output_folder
 from wickline.sources.settings import read_settings
@@ -50,8 +50,9 @@ def stream_indicators(
     store, current = BarStore(spark, output), SymbolTable(spark, f"{output}/indicators", _INDICATOR_ROW)
 
     def merge(rows: DataFrame, label: str) -> None:
-        changed = store.merge(rows, label)
-        current.refresh(changed, at_latest_bar(store.series(changed, ["high", "low", "close"]), *_LIVE_INDICATORS), label)
+        changed = store.merge(rows, label).select("symbol").distinct()
+        tails = store.newest(extend(changed, wanted=str(reach(*_LIVE_INDICATORS))), ["high", "low", "close", "n_older"])
+        current.refresh(changed, extend(at_latest_bar(tails, *_LIVE_INDICATORS), n_bars="n_bars + n_older"), label)
 
     feed.run(spark, data_dir, output, [CANDLE_FEED], lambda stream: [Sink("indicators", stream, merge)])
     return current.read()
@@ -65,8 +66,8 @@ def stream_prediction_refresh(
     store, current = BarStore(spark, output), SymbolTable(spark, f"{output}/predictions", _PREDICTION_ROW)
 
     def merge(rows: DataFrame, label: str) -> None:
-        changed = store.merge(rows, label)
-        recent = recent_bars(store.series(changed, FEATURE_INPUTS), read_settings(spark, data_dir))
+        changed, settings = store.merge(rows, label).select("symbol").distinct(), read_settings(spark, data_dir)
+        recent = recent_bars(store.newest(bars_wanted(changed, settings), FEATURE_INPUTS), settings)
         current.refresh(changed, validated_directions(recent).where("prediction IS NOT NULL"), label)
 
     feed.run(spark, data_dir, output, [CANDLE_FEED], lambda stream: [Sink("predictions", stream, merge)])

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +48,9 @@ class Live:
     def run(self, spark: SparkSession, data_dir: str, output: str, tables: Sequence[Landed], job: Job) -> None:
         self.follow(spark, [table.path(data_dir) for table in tables], output, tables, job)
 
-    def follow(self, spark: SparkSession, paths: Sequence[str], output: str, tables: Sequence[Landed], job: Job) -> None:
+    def follow(
+        self, spark: SparkSession, paths: Sequence[str], output: str, tables: Sequence[Landed], job: Job
+    ) -> None:
         """Run the job with each table's files taken from the matching path."""
         limit = {"maxBytesPerTrigger": self.max_bytes_per_batch} if self.max_bytes_per_batch else {}
         readers = (spark.readStream.schema(ddl(table.schema)).options(**limit) for table in tables)
@@ -78,10 +79,13 @@ class Replay:
     def run(self, spark: SparkSession, data_dir: str, output: str, tables: Sequence[Landed], job: Job) -> None:
         inboxes = [Table(spark, f"{output}/inbox/{table.name}", table.schema) for table in tables]
         parts = [table.deliveries(table.read(spark, data_dir), self.batches) for table in tables]
-        for number, deliveries in enumerate(zip_longest(*parts), 1):
-            for inbox, delivery in zip(inboxes, deliveries):
-                if delivery is not None:
-                    inbox.add(delivery, f"part-{number}")
+        for inbox, deliveries in zip(inboxes, parts):
+            if any(commit.label not in deliveries for commit in inbox.commits()):
+                raise ValueError(f"{inbox.path} holds a replay of other rows or batches. Use a new output folder.")
+        for number in range(max(map(len, parts))):
+            for inbox, deliveries in zip(inboxes, parts):
+                for label in list(deliveries)[number : number + 1]:
+                    inbox.add(deliveries[label], label)
             Live().follow(spark, [f"{inbox.path}/*" for inbox in inboxes], output, tables, job)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.functions.columns import keep_greatest
+from wickline.functions.columns import keep_greatest, summarise
 from wickline.operators import outcomes
 from wickline.operators.published import new_alerts
 from wickline.operators.stores import BarStore, SymbolTable
@@ -31,6 +31,7 @@ _ALERTED_RECORD: Schema = {
     "prediction": "string",
     "confidence_pct": "double",
 }
+_ALERT: Schema = {**_ALERTED_RECORD, "previous_prediction": "string", "is_flip": "boolean"}
 _PREDICTION: Schema = {
     "symbol": "string",
     "generated_at": "timestamp",
@@ -67,7 +68,7 @@ def stream_prediction_alerts(
     Repeats, corrections and reports that a newer one overtook raise none.
     """
     output = output_folder(spark, output_dir)
-    outbox = Table(spark, f"{output}/outbox", {**_ALERTED_RECORD, "previous_prediction": "string", "is_flip": "boolean"})
+    outbox = Table(spark, f"{output}/outbox", _ALERT)
     last_alerts = SymbolTable(spark, f"{output}/last_alerts", _ALERTED_RECORD)
 
     def merge(publications: DataFrame, label: str) -> None:
@@ -96,7 +97,8 @@ def stream_accuracy_scoreboard(
         new_bars = bars.merge(rows.where("bar IS NOT NULL").select("bar.*"), label)
         changed = new_records.select("symbol").union(new_bars.select("symbol"))
         records = checkpoint(predictions.lookup(changed))
-        settled = outcomes.settle(outcomes.standing_predictions(records), bars.series(records, ["close"]))
+        spans = summarise(records, ["symbol"], since="min(latest_candle_time)")
+        settled = outcomes.settle(outcomes.standing_predictions(records), bars.series(spans, ["close"]))
         scores.refresh(records, outcomes.scoreboard(settled), label)
 
     def sinks(record_stream: DataFrame, bar_stream: DataFrame) -> list[Sink]:

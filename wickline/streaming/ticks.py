@@ -24,7 +24,7 @@ def stream_clean_ticks(
     is checked against the stretch of the stored table that its times fall in.
     """
     output, key = output_folder(spark, output_dir), ["symbol", "ts"]
-    ticks = Table(spark, f"{output}/ticks", {"symbol": "string", "ts": "timestamp", **PRICE_TICKS.schema}, sort_by=["ts"])
+    ticks = Table(spark, f"{output}/ticks", PRICE_TICKS.schema, sort_by=["ts"])
     quarantine = Table(spark, f"{output}/quarantine", PRICE_TICKS.schema)
 
     def merge(rows: DataFrame, label: str) -> None:
@@ -33,7 +33,7 @@ def stream_clean_ticks(
         ticks.add(firsts.join(ticks.lookup(rows.select(*key), "ts"), key, "left_anti"), label)
 
     feed.run(spark, data_dir, output, [PRICE_TICKS], lambda stream: [Sink("ticks", stream, merge)])
-    return ticks.read()
+    return ticks.read().select(*key, "tick_id", "price", "volume", "received_at")
 
 
 def closed_candles(accepted: DataFrame, minutes: int, wait_minutes: int) -> DataFrame:
