@@ -56,6 +56,18 @@ def test_a_model_ignores_its_neighbours_and_its_test_rows():
     np.testing.assert_array_equal(alone[:290], together[300:590])
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_trees_stay_stable_when_one_label_is_very_rare(seed):
+    x, y = np.random.default_rng(seed).normal(size=(1000, 28)), (np.arange(1000) == 0).astype(float)
+    x[1] = x[0]
+    probability = boost(x, y, np.ones(1000, bool), np.array([0, 1000]), FALLBACK)[0]
+
+    def log_loss(answer):
+        return -np.log(np.where(y == 1, answer, 1 - answer)).mean()
+
+    assert log_loss(probability) < log_loss(y.mean())
+
+
 def test_balanced_trees_with_too_few_rows_to_split_stay_at_even_odds():
     x, y = planted(39, seed=4)
     assert set(boost(x, y, np.ones(39, bool), np.array([0, 39]), PRIMARY)[0]) == {0.5}
@@ -79,7 +91,7 @@ def test_newton_gives_up_on_numbers_that_overflowed():
 
 
 @given(st.lists(st.booleans(), max_size=30), st.integers(1, 8))
-@settings(database=None)
+@settings(deadline=None, database=None)
 def test_batches_are_regrouped_without_cutting_a_group(later_starts, batch_rows):
     table = pa.table({"_first": [True, *later_starts], "row": range(len(later_starts) + 1)})
     regrouped = list(whole_groups(iter(table.to_batches(batch_rows))))

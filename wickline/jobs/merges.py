@@ -90,7 +90,7 @@ def _ledger(spark: SparkSession, path: str, landed: Landed) -> Table:
 
 
 def _load(store: CountingStore, landed: Landed, data_dir: str, deliveries: int) -> DataFrame:
-    for delivery in landed.deliveries(landed.read(store.table.spark, data_dir), deliveries).values():
+    for delivery in landed.deliveries(landed.read(store.table.spark, data_dir), deliveries).parts.values():
         store.merge(delivery)
     return store.table.read()
 
@@ -137,7 +137,7 @@ def candle_store_merge(
     Each moment in `cuts` starts a new delivery, by time of arrival. Deliveries are numbered from 1.
     """
     store = CandleStore(spark, output_folder(spark, output_dir))
-    for label, delivery in PRICE_TICKS.deliveries_at(PRICE_TICKS.read(spark, data_dir), cuts).items():
+    for label, delivery in PRICE_TICKS.deliveries_at(PRICE_TICKS.read(spark, data_dir), cuts).parts.items():
         store.merge(delivery, label)
 
     def delivery_of(arrival: str) -> str:
@@ -161,7 +161,7 @@ def feature_store_update(
     Each moment in `cuts` starts a new delivery, by time of arrival. `row_state` says what the last one did.
     """
     store = FeatureStore(spark, output_folder(spark, output_dir))
-    deliveries = CANDLE_FEED.deliveries_at(CANDLE_FEED.read(spark, data_dir), cuts)
+    deliveries = CANDLE_FEED.deliveries_at(CANDLE_FEED.read(spark, data_dir), cuts).parts
     for label, delivery in deliveries.items():
         store.merge(delivery, label)
     return store.with_row_state(list(deliveries)[-1])

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,16 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
+class Deliveries(NamedTuple):
+    """A table's rows in order of arrival, in labelled parts.
+
+    The labels hold the row count, so a table that has grown is not mistaken for one that was already merged.
+    """
+
+    parts: dict[str, DataFrame]
+    total_rows: int
+
+
 @dataclass(frozen=True)
 class Landed:
     """An input table. `arrival` names the column that says when a row came in."""
@@ -51,14 +62,11 @@ class Landed:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(ddl(self.schema)).parquet(self.path(data_dir))
 
-    def deliveries_at(self, rows: DataFrame, cuts: Iterable[datetime]) -> dict[str, DataFrame]:
-        """All the rows as consecutive deliveries by label; each moment in `cuts` starts a new one.
-
-        The labels hold the table's row count, so a table that has grown is not mistaken for one already merged.
-        """
+    def deliveries_at(self, rows: DataFrame, cuts: Iterable[datetime]) -> Deliveries:
+        """All the rows as consecutive deliveries; each moment in `cuts` starts a new one."""
         return self._cut(rows, cuts, rows.count())
 
-    def deliveries(self, rows: DataFrame, count: int) -> dict[str, DataFrame]:
+    def deliveries(self, rows: DataFrame, count: int) -> Deliveries:
         """Like `deliveries_at`, for up to `count` deliveries of similar size.
 
         The cuts are exact percentiles of the arrival hour, so a restarted job finds the same ones.
@@ -69,14 +77,14 @@ class Landed:
         ).first()
         return self._cut(rows, {datetime.fromtimestamp(int(hour) * 3600, UTC) for hour in (hours or [])[1:]}, total)
 
-    def _cut(self, rows: DataFrame, cuts: Iterable[datetime], total: int) -> dict[str, DataFrame]:
-        deliveries = {}
+    def _cut(self, rows: DataFrame, cuts: Iterable[datetime], total: int) -> Deliveries:
+        parts = {}
         for number, (start, end) in enumerate(pairwise([None, *sorted(cuts), None]), 1):
             started = rows.where(f"{self.arrival} >= {clock.instant(start)}") if start else rows
             ended = started.where(f"{self.arrival} < {clock.instant(end)}") if end else started
             until = f"{end:%Y%m%dT%H%M%S}" if end else "end"
-            deliveries[f"part-{number}-until-{until}-of-{total}-rows"] = ended
-        return deliveries
+            parts[f"part-{number}-until-{until}-of-{total}-rows"] = ended
+        return Deliveries(parts, total)
 
 
 WATCHLIST = Landed(

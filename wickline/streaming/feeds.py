@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wickline import runtime
 from wickline.sources.store import Table
 from wickline.sources.tables import Landed, ddl
 
@@ -20,15 +21,19 @@ class Sink(NamedTuple):
     stream: DataFrame
     merge: Callable[[DataFrame, str], object]
     mode: str = "append"
+    has_state: bool = False
 
-    def start(self, output: str, every: str | None) -> StreamingQuery:
+    def start(self, output: str, every: str | None, state_partitions: int | None) -> StreamingQuery:
         """Start or resume from the checkpoint in `output`."""
-        return (
-            self.stream.writeStream.outputMode(self.mode)
-            .trigger(processingTime=every, availableNow=None if every else True)
-            .foreachBatch(lambda rows, batch_id: self.merge(rows, f"batch-{batch_id}"))
-            .start(checkpointLocation=f"{output}/checkpoints/{self.name}")
-        )
+        spark, setting = self.stream.sparkSession, "spark.sql.shuffle.partitions"
+        partitions = state_partitions if self.has_state and state_partitions else spark.conf.get(setting)
+        with runtime.session_setting(spark, setting, str(partitions)):
+            return (
+                self.stream.writeStream.outputMode(self.mode)
+                .trigger(processingTime=every, availableNow=None if every else True)
+                .foreachBatch(lambda rows, batch_id: self.merge(rows, f"batch-{batch_id}"))
+                .start(checkpointLocation=f"{output}/checkpoints/{self.name}")
+            )
 
 
 # Takes one stream per input table and returns the job's sinks.
@@ -40,10 +45,12 @@ class Live:
     """Read the files that appear in the tables' folders, oldest first.
 
     With an interval such as `1 hour` the job keeps running; without one it handles what is new and stops.
+    Spark fixes the number of `state_partitions` at a stream's first start and cannot adapt it later.
     """
 
     every: str | None = None
     max_bytes_per_batch: int | None = None
+    state_partitions: int | None = None
 
     def run(self, spark: SparkSession, data_dir: str, output: str, tables: Sequence[Landed], job: Job) -> None:
         self.follow(spark, [table.path(data_dir) for table in tables], output, tables, job)
@@ -57,7 +64,7 @@ class Live:
         running = []
         try:
             for sink in job(*(reader.parquet(path) for reader, path in zip(readers, paths))):
-                running.append(sink.start(output, self.every))
+                running.append(sink.start(output, self.every, self.state_partitions))
             # Waiting on each in turn lets the failure of one surface while the others still run.
             while running:
                 running = [query for query in running if not query.awaitTermination(5)]
@@ -78,15 +85,16 @@ class Replay:
 
     def run(self, spark: SparkSession, data_dir: str, output: str, tables: Sequence[Landed], job: Job) -> None:
         inboxes = [Table(spark, f"{output}/inbox/{table.name}", table.schema) for table in tables]
-        parts = [table.deliveries(table.read(spark, data_dir), self.batches) for table in tables]
-        for inbox, deliveries in zip(inboxes, parts):
-            if any(commit.label not in deliveries for commit in inbox.commits()):
+        archives = [table.deliveries(table.read(spark, data_dir), self.batches) for table in tables]
+        for inbox, archive in zip(inboxes, archives):
+            if any(commit.label not in archive.parts for commit in inbox.commits()):
                 raise ValueError(f"{inbox.path} holds a replay of other rows or batches. Use a new output folder.")
-        for number in range(max(map(len, parts))):
-            for inbox, deliveries in zip(inboxes, parts):
-                for label in list(deliveries)[number : number + 1]:
-                    inbox.add(deliveries[label], label)
-            Live().follow(spark, [f"{inbox.path}/*" for inbox in inboxes], output, tables, job)
+        live = Live(state_partitions=runtime.task_count(spark, sum(archive.total_rows for archive in archives)))
+        for number in range(max(len(archive.parts) for archive in archives)):
+            for inbox, archive in zip(inboxes, archives):
+                for label, rows in list(archive.parts.items())[number : number + 1]:
+                    inbox.add(rows, label)
+            live.follow(spark, [f"{inbox.path}/*" for inbox in inboxes], output, tables, job)
 
 
 Feed = Live | Replay

@@ -54,7 +54,7 @@ def stream_latest_quotes(
     quotes = Table(spark, f"{output}/quotes", _QUOTE, ["asset"], compact_after=24)
 
     def sinks(stream: DataFrame) -> list[Sink]:
-        return [Sink("quotes", newest_quotes(parse_quotes(stream)), quotes.add, "update")]
+        return [Sink("quotes", newest_quotes(parse_quotes(stream)), quotes.add, "update", has_state=True)]
 
     feed.run(spark, data_dir, output, [SPOT_QUOTES], sinks)
     return quotes.read()

@@ -71,10 +71,9 @@ def stream_closed_candles(
     on_time = f"{clock.micros_between('ts', 'received_at')} BETWEEN 0 AND {wait_minutes * clock.MINUTE}"
 
     def sinks(stream: DataFrame) -> list[Sink]:
-        return [
-            Sink("candles", closed_candles(stream.where(on_time), minutes, wait_minutes), closed.add),
-            Sink("set_aside", stream.where(f"({on_time}) IS NOT TRUE"), set_aside.add),
-        ]
+        finished = closed_candles(stream.where(on_time), minutes, wait_minutes)
+        refused = stream.where(f"({on_time}) IS NOT TRUE")
+        return [Sink("candles", finished, closed.add, has_state=True), Sink("set_aside", refused, set_aside.add)]
 
     feed.run(spark, data_dir, output, [PRICE_TICKS], sinks)
     return closed.read()
