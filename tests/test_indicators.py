@@ -112,6 +112,17 @@ def test_averages_follow_their_recurrence_on_a_long_series(spark, limit, series_
     assert ((result.macd_signal - signal).abs() < 1e-11 * expected[26]).all()
 
 
+@pytest.mark.parametrize(("fast", "slow", "signal"), [(5, 35, 5), (3, 10, 10), (1, 4, 1), (3, 10, 1), (3, 10, 16)])
+def test_macd_with_other_spans(spark, limit, fast, slow, signal):
+    limit(SERIES_ROWS, 1000)
+    closes = pd.Series(made_up.walk(7000, seed=6))
+    bars = bar_series(spark.createDataFrame(made_up.arrow(CANDLE_FEED, made_up.bars("A", closes))), ["close"])
+    result = with_formulas(bars, partial(indicators.macd, fast=fast, slow=slow, signal=signal)).rows()
+    line = closes.ewm(span=fast, adjust=False).mean() - closes.ewm(span=slow, adjust=False).mean()
+    expected = line.ewm(span=signal, adjust=False).mean()
+    np.testing.assert_allclose(frame(result, "open_time").macd_signal, expected, rtol=0, atol=1e-10)
+
+
 def test_rolling_statistics_match_direct_computation_for_any_period(spark):
     closes = 1e6 + made_up.walk(400, seed=4) / 1000
     feed = made_up.bars("A", closes)
@@ -147,7 +158,7 @@ def test_features_are_identical_to_the_last_bit_when_a_series_is_split(spark, li
     [
         partial(indicators.rsi, period=0),
         partial(indicators.ema_distance, spans=[0]),
-        partial(indicators.macd, signal=12),
+        partial(indicators.macd, signal=0),
     ],
 )
 def test_unusable_periods_are_refused(definition):

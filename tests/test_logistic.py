@@ -10,7 +10,7 @@ from wickline import jobs, plans
 from wickline.models.backfill import daily_predictions
 from wickline.models.logistic import TERMS
 from wickline.operators.features import read_features
-from wickline.runtime import MODEL_ROWS, SERIES_ROWS
+from wickline.runtime import LOGISTIC_ROWS, SERIES_ROWS
 from wickline.sources.tables import CANDLE_FEED
 
 
@@ -27,7 +27,7 @@ def market(tmp_path_factory):
 def solver(request, limit):
     if request.param == "across the cluster":
         limit(SERIES_ROWS, 200)
-        limit(MODEL_ROWS, 200)
+        limit(LOGISTIC_ROWS, 200)
 
 
 def test_fold_bounds(spark, market):

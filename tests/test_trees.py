@@ -16,7 +16,7 @@ from wickline.models.pooled import SavedTrees
 from wickline.operators import folds
 from wickline.operators.features import FEATURES, read_features
 from wickline.plain_sql import statement
-from wickline.runtime import MODEL_ROWS, SERIES_ROWS
+from wickline.runtime import SERIES_ROWS, TREE_ROWS
 from wickline.sources.records import RECORD
 from wickline.sources.tables import CANDLE_FEED, CHART_PAYLOADS, WATCHLIST
 
@@ -72,7 +72,7 @@ def test_oversized_models_are_fitted_across_the_cluster(spark, market, limit):
 
     task_scores, task_newest = run()
     limit(SERIES_ROWS, 300)
-    limit(MODEL_ROWS, 300)
+    limit(TREE_ROWS, 300)
     scores, newest = run()
     pd.testing.assert_frame_equal(scores.loc[:, :"target_up"], task_scores.loc[:, :"target_up"])
     pd.testing.assert_frame_equal(scores[scores.symbol != "zigzag"], task_scores[task_scores.symbol != "zigzag"])

@@ -45,7 +45,9 @@ def build_parser() -> argparse.ArgumentParser:
             elif parameter.kind is parameter.KEYWORD_ONLY:
                 flag = f"--{parameter.name.replace('_', '-')}"
                 reading = _reading(hints[parameter.name])
-                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+                shown = parameter.default if isinstance(parameter.default, tuple) else [parameter.default]
+                note = f"default: {', '.join(map(str, shown))}"
+                command.add_argument(flag, default=parameter.default, help=note, **reading)
     return parser
 
 

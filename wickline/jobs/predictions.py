@@ -11,7 +11,7 @@ from wickline.functions.columns import summarise
 from wickline.jobs.rejections import list_rejected
 from wickline.models import logistic, trees
 from wickline.models.backfill import DAILY_PREDICTION, daily_predictions
-from wickline.models.boosting import FALLBACK
+from wickline.models.boosting import FALLBACK, PRIMARY
 from wickline.models.pooled import SavedTrees
 from wickline.models.report import PUBLISHED_RECORD, run_reports
 from wickline.operators import bars, folds, ladder
@@ -29,6 +29,7 @@ def direction_report(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    small_trees: bool = False,
     train_on_last: bool = True,
     strict: bool = False,
 ) -> DataFrame:
@@ -38,7 +39,7 @@ def direction_report(
     """
     output = output_folder(spark, output_dir)
     histories = ladder.run_histories(ladder.read_latest_runs(spark, data_dir))
-    reports = checkpoint(run_reports(histories, train_on_last=train_on_last))
+    reports = checkpoint(run_reports(histories, FALLBACK if small_trees else PRIMARY, train_on_last))
     list_rejected(reports.where("status != 'ok'").selectExpr("symbol", "status AS reason"), output, strict)
     return publish(reports.where("status = 'ok'").select(*PUBLISHED_RECORD), f"{output}/predictions", "json")
 
@@ -101,7 +102,7 @@ def pooled_tree_scores(
     saved = SavedTrees(spark, f"{output_folder(spark, output_dir)}/model")
     examples = folds.holdout_examples(read_features(spark, data_dir))
     if train:
-        examples = examples.transform(checkpoint)
+        examples = examples.checkpoint()
         saved.train(examples)
     return saved.score(examples.where("is_test"))
 

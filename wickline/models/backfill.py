@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from wickline.functions import clock
 from wickline.functions.numeric import sigmoid
-from wickline.models.bundles import Bundle, as_columns, map_bundles
+from wickline.models.bundles import Bundle, Picked, as_columns, map_bundles
 from wickline.models.logistic import DEFAULT_C, PREDICTED_UP, fit_rows
 from wickline.operators.features import FEATURES
 from wickline.operators.series import OWNED, Series
@@ -42,14 +42,15 @@ def daily_predictions(features: Series, wanted: str = "true", history_rows: int
     fit_days = partial(
         map_bundles, carry=[*keys, "is_wanted", OWNED], fit=partial(_fit_days, history_rows), results=model
     )
-    models = dated.map_pieces(fit_days, before=history_rows).rows(*keys, *model)
+    models = dated.regrouped().map_pieces(fit_days, before=history_rows).rows(*keys, *model)
     margin = " + ".join(f"({name} - means[{place}]) * slopes[{place}]" for place, name in enumerate(FEATURES))
     paired = dated.where("is_wanted").rows().join(models, keys)
     scored = paired.selectExpr("*", f"{sigmoid(f'{margin} + intercept')} AS probability_up")
     return scored.selectExpr("*", PREDICTED_UP)
 
 
-def _fit_days(history_rows: int, bundle: Bundle):
+def _fit_days(history_rows: int, bundle: Bundle) -> Picked:
+    """One model per wanted day that begins in an owned row, each starting from the day before's solution."""
     day, to_fit = bundle.column("model_date"), bundle.column("is_wanted") & bundle.column(OWNED)
     models = []
     for rows in bundle.models():

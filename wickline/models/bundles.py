@@ -42,7 +42,9 @@ class Bundle(NamedTuple):
         return bool(0 < self.y[rows].sum() < len(rows))
 
 
-Fit = Callable[[Bundle], tuple[Sequence[int], Sequence[Sequence]]]
+# Row numbers within a bundle, and columns of values that belong to those rows.
+Picked = tuple[Sequence[int], Sequence[Sequence]]
+Fit = Callable[[Bundle], Picked]
 
 
 def map_bundles(rows: DataFrame, group: Sequence[str], carry: Sequence[str], fit: Fit, results: Schema) -> DataFrame:
@@ -84,7 +86,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def as_columns(records: list[tuple]) -> tuple[Sequence[int], Sequence[Sequence]]:
+def as_columns(records: list[tuple]) -> Picked:
     """Turn `(row, value, ...)` records into what a fit returns."""
     picked, *columns = zip(*records) if records else [()]
     return picked, columns

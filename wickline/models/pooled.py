@@ -27,7 +27,7 @@ _SCORED = ("symbol", "open_time", "target_up", "probability_up")
 def logistic_scores(examples: Series, c_value: float = logistic.DEFAULT_C) -> DataFrame:
     """Fit one logistic model on the training rows of all trainable series and score their test rows."""
     trainable = folds.design_matrix(examples).where("is_trainable").extend(pool="0")
-    design = trainable.select("pool", "row_index", "is_test", "target_up", "features").transform(runtime.checkpoint)
+    design = trainable.select("pool", "row_index", "is_test", "target_up", "features").checkpoint()
     n_train, n_up = design.rows().where("NOT is_test").selectExpr("count(*)", "count_if(target_up = 1)").first()
     weight = f"IF(is_test, NULL, try_divide({n_train}, 2D * IF(target_up = 1, {n_up}, {n_train - n_up})))"
     model = logistic.fit_across_cluster(design.extend(weight=weight), ["pool"], [c_value])

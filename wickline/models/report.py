@@ -19,7 +19,6 @@ PUBLISHED_RECORD: Schema = {**RECORD, "generated_at": "string", "latest_candle_t
 RUN_REPORT: Schema = {"run_at": "timestamp", "status": "string", **PUBLISHED_RECORD}
 
 _DATA_SOURCE = "Candles resampled from price history points"
-_MODEL_TYPE = "boosted_trees"
 _DISCLAIMER = "For study only, not financial advice. Expect accuracy near that of a coin flip."
 
 
@@ -29,7 +28,7 @@ def validated_directions(bars: Series, settings: Boosting = PRIMARY, train_on_la
     The accuracy is that of the logistic model: a cheap gauge of how predictable the series is.
     `prediction` is null where the rows hold one label only.
     """
-    features = feature_rows(bars).select(*MODEL_ROW).checkpoint()
+    features = feature_rows(bars).select(*MODEL_ROW).checkpoint().regrouped()
     called = extend(
         trees.score_newest(features, settings, train_on_last),
         prediction=display.direction("probability_up"),
@@ -53,7 +52,7 @@ def run_reports(histories: Histories, settings: Boosting = PRIMARY, train_on_las
         interval="concat(interval_minutes, 'm')",
         latest_candle_time=clock.iso_text("latest_candle_time"),
         data_source=repr(_DATA_SOURCE),
-        model_type=repr(_MODEL_TYPE),
+        model_type=repr(settings.name),
         disclaimer=repr(_DISCLAIMER),
     )
     return reports.select(*RUN_REPORT)

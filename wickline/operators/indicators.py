@@ -43,10 +43,8 @@ def macd(terms: Terms, fast: int = 12, slow: int = 26, signal: int = 9) -> dict[
     """The fast minus the slow average of the close, the average of that line, and their difference.
 
     An exponential average of an exponential average is a fixed blend of the two averages taken alone.
-    So the signal comes from one more average of the close and needs no second pass over the line.
+    So unless two spans are equal, the signal comes from one more average of the close, in the same pass.
     """
-    if signal in (fast, slow):
-        raise ValueError("The signal span must differ from the fast and the slow span.")
 
     def smoothed_gap(span: int) -> str:
         keep, signal_keep = ema_keep(span), ema_keep(signal)
@@ -54,7 +52,10 @@ def macd(terms: Terms, fast: int = 12, slow: int = 26, signal: int = 9) -> dict[
         return f"({share!r}D * {terms.ema_gap(span)} + {1 - share!r}D * {terms.ema_gap(signal)})"
 
     line = f"({terms.ema_gap(slow)} - {terms.ema_gap(fast)})"
-    smoothed = f"({smoothed_gap(slow)} - {smoothed_gap(fast)})"
+    if signal in (fast, slow):
+        smoothed = terms.ema_of_gaps(line, signal)
+    else:
+        smoothed = f"({smoothed_gap(slow)} - {smoothed_gap(fast)})"
     return {
         "macd_line": line,
         "macd_signal": smoothed,

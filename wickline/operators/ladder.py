@@ -140,7 +140,7 @@ class Histories(NamedTuple):
 
 def run_histories(runs: DataFrame, ladder: Sequence[Rung] = LADDER) -> Histories:
     """Climb the ladder for each run, then resample the chosen response alone."""
-    choices = runtime.measure(choose_history(try_rungs(runs, ladder)), candles="coalesce(sum(n_kept), 0)")
+    choices = runtime.measure(choose_history(try_rungs(runs, ladder)), candles="coalesce(sum(n_candles), 0)")
     tasks = runtime.task_count(runs.sparkSession, choices.figures["candles"])
     accepted = choices.rows.where("status = 'ok'").drop("status").repartition(tasks, *RUN)
     parsed = extend(parse_payloads(accepted), origin=_ORIGIN)

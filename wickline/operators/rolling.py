@@ -60,7 +60,8 @@ class Terms:
         self._runs: dict[str, str] = {}
         self._run_lags: dict[tuple[str, int], str] = {}
         self._rolling: dict[str, str] = {}
-        self._spans: set[int] = set()
+        self._gaps: dict[tuple[str, int], str] = {}
+        self._smoothed: dict[tuple[str, int], str] = {}
 
     def lag(self, column: str, bars: int = 1) -> str:
         """The column's value `bars` rows earlier. Rows are counted, not time."""
@@ -91,19 +92,20 @@ class Terms:
         The gap is a decayed sum of price changes. Working with it instead of the average keeps a flat
         series at exactly 0, whatever its price.
         """
-        if span < 1:
-            raise ValueError(f"A span must be at least 1, not {span}.")
-        if span == 1:
-            return "0D"
-        self.lag("close")
-        self._spans.add(span)
-        return f"_gap_{span}"
+        change = f"coalesce(close - {self.lag('close')}, 0D)"
+        return _name(self._gaps, (change, span), "_ema_gap") if ema_keep(span) else "0D"
+
+    def ema_of_gaps(self, blend: str, span: int) -> str:
+        """The exponential average of a sum or difference of `ema_gap` terms, at the cost of a second pass."""
+        keep = ema_keep(span)
+        return _name(self._smoothed, (f"{1 / keep - 1!r}D * {blend}", span), "_ema_again") if keep else blend
 
     @property
     def before(self) -> int:
         """How many earlier rows the terms can reach."""
         near, far = (max([0, *(bars for _, bars in lags)]) for lags in (self._lags, self._run_lags))
-        return near + max([far, *map(_block_rows, self._spans)])
+        memory = sum(max([0, *(_block_rows(span) for _, span in sums)]) for sums in (self._gaps, self._smoothed))
+        return near + max(far, memory)
 
     @property
     def after(self) -> int:
@@ -119,7 +121,7 @@ class Terms:
         generate a method too large for the JVM to compile.
         """
         window = over(group, order)
-        late = {name: sql for name, sql in formulas.items() if "_gap_" in sql}
+        late = {name: sql for name, sql in formulas.items() if "_ema_" in sql}
         middle = {name: sql for name, sql in formulas.items() if "_rolling_" in sql and name not in late}
         early = {name: sql for name, sql in formulas.items() if name not in late | middle}
         steps = [
@@ -128,7 +130,8 @@ class Terms:
             {name: f"lag({run}, {bars}, {_NAN}) {window}" for (run, bars), name in self._run_lags.items()},
             {name: f"nanvl({sql}, NULL)" for sql, name in self._rolling.items()},
             middle,
-            *self._gap_steps(group, order),
+            *_decayed_sums(self._gaps, group, order),
+            *_decayed_sums(self._smoothed, group, order),
             late,
         ]
         for step in filter(None, steps):
@@ -151,26 +154,26 @@ class Terms:
         name = _name(self._runs, summary, "_run")
         return _name(self._run_lags, (name, ago), "_earlier") if ago else name
 
-    def _gap_steps(self, group: Sequence[str], order: Sequence[str]) -> list[dict[str, str]]:
-        """Solve `gap = keep * (previous gap + change)` with running sums.
 
-        Dividing each change by the decay so far turns the recurrence into a plain sum. That factor would
-        overflow on a long series, so it starts anew with each block of rows, and a block takes over the final
-        value of the block before. Anything older has decayed to less than `_VANISHED`.
-        """
-        decays, sums, carries, gaps = {}, {}, {}, {}
-        for span in sorted(self._spans):
-            size, keep = _block_rows(span), f"{ema_keep(span)!r}D"
-            block, offset = f"_block_{size}", f"{POSITION} % {size}"
-            decay, total, carry = f"_decay_{span}", f"_sum_{span}", f"_carry_{span}"
-            change = f"coalesce(close - {self.lag('close')}, 0D)"
-            block_end = f"IF({offset} = {size - 1}, {decay} * {total}, NULL)"
-            decays |= {block: f"{POSITION} div {size}", decay: f"pow({keep}, {offset} + 1)"}
-            sums[total] = f"sum({change} * {keep} / {decay}) {over([*group, block], order, 'ROWS UNBOUNDED PRECEDING')}"
-            # Blocks follow the row order, so ordering by them as well reuses the sort of the sums.
-            carries[carry] = f"last({block_end}, true) {over(group, [block, *order], EARLIER_ROWS)}"
-            gaps[f"_gap_{span}"] = f"{decay} * ({total} + coalesce({carry}, 0D))"
-        return [decays, sums, carries, gaps]
+def _decayed_sums(terms: dict[tuple[str, int], str], group: Sequence[str], order: Sequence[str]) -> list[dict]:
+    """The steps that solve `sum = keep * (previous sum + addend)` for each addend and span.
+
+    Dividing each addend by the decay so far turns the recurrence into a running sum. That factor would
+    overflow on a long series, so it starts anew with each block of rows, and a block takes over the final
+    value of the block before. Anything older has decayed to less than `_VANISHED`.
+    """
+    decays, totals, carries, results, blocks = {}, {}, {}, {}, {}
+    for (addend, span), name in terms.items():
+        size, keep = _block_rows(span), f"{ema_keep(span)!r}D"
+        block, offset = blocks.setdefault(size, f"{name}_block"), f"{POSITION} % {size}"
+        decay, total, carry = f"{name}_decay", f"{name}_total", f"{name}_carry"
+        block_end = f"IF({offset} = {size - 1}, {decay} * {total}, NULL)"
+        decays |= {block: f"{POSITION} div {size}", decay: f"pow({keep}, {offset} + 1)"}
+        totals[total] = f"sum({addend} * {keep} / {decay}) {over([*group, block], order, 'ROWS UNBOUNDED PRECEDING')}"
+        # Blocks follow the row order, so ordering by them as well reuses the sort of the running sums.
+        carries[carry] = f"last({block_end}, true) {over(group, [block, *order], EARLIER_ROWS)}"
+        results[name] = f"{decay} * ({total} + coalesce({carry}, 0D))"
+    return [decays, totals, carries, results]
 
 
 def _name(names: dict, term: object, prefix: str) -> str:
@@ -179,6 +182,8 @@ def _name(names: dict, term: object, prefix: str) -> str:
 
 def ema_keep(span: int) -> float:
     """The share of its previous value that an exponential average keeps at each bar."""
+    if span < 1:
+        raise ValueError(f"A span must be at least 1, not {span}.")
     return (span - 1) / (span + 1)
 
 

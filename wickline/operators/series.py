@@ -143,11 +143,15 @@ class Series:
         return replace(self, whole=())
 
     def recounted(self, limit: runtime.Limit = runtime.SERIES_ROWS) -> Series:
-        """Make whole again those split series that are now within `limit`."""
+        """Make whole again those split series that are now within `limit`.
+
+        They are few and large, so they are placed by range, where hashing could pair them up, and start first.
+        """
         if self.split is None:
             return self
         again = Series.of(runtime.checkpoint(self.split.drop(_PIECE, _TASK)), self.order, self.keys, limit)
-        return replace(self, whole=self.whole + again.whole, split=again.split)
+        placed = tuple(part.repartitionByRange(again.tasks, *self.keys) for part in again.whole)
+        return replace(self, whole=placed + self.whole, split=again.split)
 
     def shorten_split(self, shortcut: Callable[[DataFrame], DataFrame]) -> Series:
         """Drop rows that won't be needed from the split series, where that is worth an extra pass."""
@@ -155,8 +159,11 @@ class Series:
 
     def checkpoint(self) -> Series:
         """Compute the rows once, for several uses."""
-        saved = self.transform(runtime.checkpoint)
-        return replace(saved, whole=tuple(part.repartition(self.tasks, *self.keys) for part in saved.whole))
+        return self.transform(runtime.checkpoint)
+
+    def regrouped(self) -> Series:
+        """Shuffle the whole series by their keys over all tasks, as after a checkpoint or under finer keys."""
+        return replace(self, whole=tuple(part.repartition(self.tasks, *self.keys) for part in self.whole))
 
     def join(self, table: DataFrame, how: str = "left") -> Series:
         """Add the columns of a table that has at most one row per series."""

@@ -164,7 +164,7 @@ class FeatureStore:
         packed = f"struct({', '.join(name for name in MODEL_ROW if name not in _BAR_KEY)})"
         fresh = feature_rows(self.bars.series(spans, [*FEATURE_INPUTS, "redo_from"])).where("open_time >= redo_from")
         redone = spans.selectExpr("symbol", "redo_from AS since")
-        stored = self.features.read(lambda rows: bars.rows_since(rows, redone))
+        stored = self.features.read_narrowed(lambda rows: bars.rows_since(rows, redone))
         paired = fresh.rows(*_BAR_KEY, f"{packed} AS new").join(
             stored.selectExpr(*_BAR_KEY, f"{packed} AS old", "added_by", "relabelled_by"), _BAR_KEY, "full"
         )

@@ -24,7 +24,8 @@ class Limit(NamedTuple):
 
 
 SERIES_ROWS = Limit("spark.wickline.seriesRows", 32_768)
-MODEL_ROWS = Limit("spark.wickline.modelRows", 262_144)
+LOGISTIC_ROWS = Limit("spark.wickline.logisticRows", 262_144)
+TREE_ROWS = Limit("spark.wickline.treeRows", 1_048_576)
 TASK_ROWS = Limit("spark.wickline.taskRows", 500_000)
 BROADCAST_BYTES = Limit("spark.wickline.broadcastBytes", 32 * 1024 * 1024)
 

@@ -90,15 +90,19 @@ class Table:
         folders = map(self._folder, self._started())
         return [folder for folder in folders if live and folder < live[-1] and folder not in live]
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. `narrow` may filter them by key columns before versions are resolved."""
+    def read(self) -> DataFrame:
+        """The current rows. The oldest folder, usually the bulk, is only checked against the later ones."""
         folders = self.live_folders()
-        rows = self._load(folders)
-        if narrow and folders:
-            rows = narrow(rows)
-        if self.key:
-            rows = (keep_greatest(rows, self.key, "_commit") if len(folders) > 1 else rows).where(f"NOT {DELETED}")
-        return rows.selectExpr(*quoted(self.schema))
+        if not self.key or len(folders) < 2:
+            return self._visible(self._load(folders))
+        updates = self._load(folders[1:])
+        untouched = self._load(folders[:1]).join(updates.select(*self.key), list(self.key), "left_anti")
+        return self._visible(untouched).unionByName(self._visible(updates, len(folders) - 1))
+
+    def read_narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that pass `narrow`, which filters by key columns before versions are resolved."""
+        folders = self.live_folders()
+        return self._visible(narrow(self._load(folders)), len(folders)) if folders else self.read()
 
     def lookup(self, wanted: DataFrame, time: str | None = None) -> DataFrame:
         """The current rows that agree with a row of `wanted`, scanning only the range of its `time` column."""
@@ -112,7 +116,7 @@ class Table:
             since, until = (f"timestamp_micros({keys.figures[end] or 0})" for end in ("since", "until"))
             return join_measured(rows.where(f"{time} BETWEEN {since} AND {until}"), keys, wanted.columns, "left_semi")
 
-        return self.read(narrow)
+        return self.read_narrowed(narrow)
 
     def changes(self, commit: Commit) -> DataFrame:
         """The rows of one write."""
@@ -127,8 +131,8 @@ class Table:
 
         A label is written once: a repeat stores nothing and returns the rows of the first write.
         """
-        earlier = [commit for commit in self.commits() if label and commit[1:] == ("delta", label)]
-        if earlier:
+        earlier = [commit for commit in self.commits() if commit.kind == "delta" and commit.label == label]
+        if label and earlier:
             return self.changes(earlier[0])
         if self.compact_after and len(self.live_folders()) >= self.compact_after:
             self.compact()
@@ -154,6 +158,11 @@ class Table:
             writer.save(self._folder(commit), self.file_format, partitionBy=list(partition_by) or None, **options)
         return commit
 
+    def _visible(self, rows: DataFrame, writes: int = 1) -> DataFrame:
+        if self.key:
+            rows = (keep_greatest(rows, self.key, "_commit") if writes > 1 else rows).where(f"NOT {DELETED}")
+        return rows.selectExpr(*quoted(self.schema))
+
     def _load(self, folders: list[str]) -> DataFrame:
         schema = {**self.schema, "_commit": "bigint", DELETED: "boolean"} if self.key else self.schema
         if not folders:

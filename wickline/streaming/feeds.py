@@ -31,10 +31,15 @@ class Sink(NamedTuple):
             return (
                 self.stream.writeStream.outputMode(self.mode)
                 .trigger(processingTime=every, availableNow=None if every else True)
-                .foreachBatch(lambda rows, batch_id: self.merge(rows, f"batch-{batch_id}"))
+                .foreachBatch(self._merge_batch)
                 .start(checkpointLocation=f"{output}/checkpoints/{self.name}")
             )
 
+    def _merge_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Batch numbers start again with a new checkpoint, so the label also holds the checkpoint's own id."""
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self.merge(rows, f"{stream_id[:8]}-batch-{batch_id}")
+
 
 # Takes one stream per input table and returns the job's sinks.
 Job = Callable[..., Sequence[Sink]]
