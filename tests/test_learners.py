@@ -68,9 +68,11 @@ def test_trees_stay_stable_when_one_label_is_very_rare(seed):
     assert log_loss(probability) < log_loss(y.mean())
 
 
-def test_balanced_trees_with_too_few_rows_to_split_stay_at_even_odds():
-    x, y = planted(39, seed=4)
-    assert set(boost(x, y, np.ones(39, bool), np.array([0, 39]), PRIMARY)[0]) == {0.5}
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("rows", [12, 25, 39])
+def test_balanced_trees_with_too_few_rows_to_split_stay_at_even_odds(rows):
+    x, y = planted(rows, seed=4)
+    assert set(boost(x, y, np.ones(rows, bool), np.array([0, rows]), PRIMARY)[0]) == {0.5}
 
 
 @settings(max_examples=60, deadline=None, database=None)
