@@ -14,6 +14,8 @@ pytest.register_assert_rewrite("tests.support")
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # On so few rows the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "3",
         # An awkward zone, with a half-hour offset and summer time, that no result may depend on.

@@ -132,9 +132,8 @@ def test_rolling_statistics_match_direct_computation_for_any_period(spark):
     periods = (1, 2, 4, 5, 6, 13, 101)
 
     def statistics(terms):
-        volume = terms.column("volume")
-        means = {f"mean_{bars}": terms.mean(volume, bars) for bars in periods}
-        return means | {f"deviation_{bars}": terms.deviation(volume, bars) for bars in periods}
+        means = {f"mean_{bars}": terms.mean("volume", bars) for bars in periods}
+        return means | {f"deviation_{bars}": terms.deviation("volume", bars) for bars in periods}
 
     bars = bar_series(spark.createDataFrame(made_up.arrow(CANDLE_FEED, feed)), ["volume"])
     result = frame(with_formulas(bars, statistics).rows(), "open_time")

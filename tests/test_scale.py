@@ -5,10 +5,11 @@ from unittest import mock
 
 import pytest
 
+from tests import made_up
 from tests.support import sample
 from wickline import plans, runtime
 from wickline.sources.payloads import parse_payloads, unnest_ticks
-from wickline.sources.tables import CHART_PAYLOADS
+from wickline.sources.tables import CHART_PAYLOADS, PREDICTION_RECORDS
 
 
 @pytest.fixture
@@ -45,13 +46,23 @@ def test_features_stay_in_the_jvm_and_read_only_their_columns(spark, plan_of):
     assert not re.search("Python|Arrow|received_at|num_trades", plan)
 
 
-def test_responses_are_parsed_once_and_not_shuffled(spark, plan_of):
+def test_responses_are_parsed_once_and_not_shuffled(spark, plan_of, tmp_path):
+    for core in range(spark.sparkContext.defaultParallelism):
+        made_up.land(tmp_path, PREDICTION_RECORDS, [made_up.record(core, "A", core)])
     ticks = unnest_ticks(parse_payloads(CHART_PAYLOADS.read(spark, sample("sf0.001"))), "payload_id")
-    for rows in (ticks, plans.record_consistency(spark, sample("sf0.001"))):
+    for rows in (ticks, plans.record_consistency(spark, str(tmp_path))):
         plan = plan_of(rows)
         assert (plan.count('{"items":['), shuffles(plan)) == (1, 0)
 
 
+def test_text_in_few_files_is_shared_out_before_it_is_parsed(spark, plan_of):
+    rows = plans.record_consistency(spark, sample("sf0.001"))
+    plan = plan_of(rows)
+    assert (plan.count('{"items":['), shuffles(plan)) == (1, 1)
+    assert plan.index(") Exchange") < plan.index('{"items":[')
+    assert rows.selectExpr("spark_partition_id()").distinct().count() == spark.sparkContext.defaultParallelism
+
+
 def test_the_look_back_reaches_the_scan(spark, plan_of):
     plan = plan_of(plans.candle_counts_approx(spark, sample("sf0.001")))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts.*LessThan\(ts", plan)

@@ -9,7 +9,7 @@ from wickline.functions.columns import summarise
 from wickline.operators import series as series_module
 from wickline.operators.rolling import with_formulas
 from wickline.operators.series import OWNED, Series
-from wickline.runtime import SERIES_ROWS
+from wickline.runtime import SERIES_ROWS, TASK_ROWS
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +30,13 @@ def test_only_long_series_are_split(series, layout):
     assert series.split_names == (None if layout == "whole" else {"HOT", "mid "})
 
 
+@pytest.mark.parametrize(("hot_rows", "split"), [(40_000, None), (200_000, {"HOT"})])
+def test_a_series_is_split_only_if_it_would_hold_up_its_stage(spark, limit, hot_rows, split):
+    limit(TASK_ROWS, 50_000)
+    rows = spark.range(600_000).selectExpr(f"IF(id < {hot_rows}, 'HOT', string(id % 11)) AS symbol", "id AS t")
+    assert Series.of(rows, order=["t"]).split_names == split
+
+
 def test_numbering_and_totals(series, points):
     result = frame(series.with_totals(top="max(value)").numbered("place", "size").rows(), "symbol", "t")
     groups = points.groupby("symbol").value

@@ -43,6 +43,17 @@ def test_compaction_keeps_the_rows_and_deletes_no_file(spark, table):
     assert all(Path(folder, "_SUCCESS").exists() for folder in table.obsolete_folders())
 
 
+def test_compaction_lays_a_log_out_in_time_order(spark, tmp_path):
+    log = Table(spark, str(tmp_path), {"minute": "int", "part": "int"}, sort_by=["minute"], compact_after=2)
+    for part in range(3):
+        log.add(spark.range(50).selectExpr("(id * 7) % 50 AS minute", f"{part} AS part"))
+    compacted, _ = log.live_folders()
+    files = sorted(Path(compacted).glob("*.parquet"))
+    minutes = [minute for file in files for minute in pq.read_table(file)["minute"].to_pylist()]
+    assert minutes == sorted([*range(50)] * 2)
+    assert log.read().distinct().count() == 150
+
+
 def test_a_half_written_folder_is_never_read(spark, table):
     table.replace(values(spark, "('a', 1)"))
     abandoned = Path(table.path, "00000002-full")

@@ -82,7 +82,8 @@ def _reading(hint: Any) -> dict[str, Any]:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Parse the arguments and run the command, in the given session or a new one."""
     options = vars(build_parser().parse_args(argv))
-    logging.basicConfig(level=logging.WARNING)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("wickline").setLevel(logging.INFO)
     spark, command = spark or open_session(), options.pop("command")
     if command == "folders":
         _list_folders(Table(spark, options["table"], schema={}))

@@ -27,7 +27,7 @@ def payload_ticks(
 
     Writes `payload_ticks`; an unusable response is quarantined with its status and body.
     """
-    read = files.chart_payload_files if loose_files else CHART_PAYLOADS.read
+    read = files.chart_payload_files if loose_files else CHART_PAYLOADS.read_spread
     parsed = parse_payloads(read(spark, data_dir))
     judged = extend(parsed, quarantined="prices IS NULL", body="IF(prices IS NULL, body, NULL)")
     source = ("payload_id", "symbol", "lookback_days")
@@ -56,7 +56,7 @@ def candle_csv_load(
     Writes `candle_lines` partitioned by status: `ok` is the typed table, and `bad` is the quarantine,
     which keeps the original text.
     """
-    read = files.candle_csv_files if loose_files else CANDLE_LINES.read
+    read = files.candle_csv_files if loose_files else CANDLE_LINES.read_spread
     parsed = extend(parse_lines(read(spark, data_dir)), line="IF(status = 'bad', line, NULL)")
     stored = publish(parsed, f"{output_folder(spark, output_dir)}/candle_lines", partition_by=["status"])
     return stored.selectExpr("line_id", "symbol", "status", *CANDLE)
@@ -69,7 +69,7 @@ def prediction_record_scan(
 
     Writes `records`; an invalid record is quarantined with its original text.
     """
-    read = files.prediction_record_files if loose_files else PREDICTION_RECORDS.read
+    read = files.prediction_record_files if loose_files else PREDICTION_RECORDS.read_spread
     parsed = parse_records(read(spark, data_dir))
     judged = extend(parsed, quarantined="NOT is_valid", body="IF(is_valid, NULL, body)")
     stored = publish(judged, f"{output_folder(spark, output_dir)}/records", partition_by=["quarantined"])

@@ -83,7 +83,7 @@ def fold_logistic_coefficients(
     Writes `models`, where `converged` is false for a fit that ran out of iterations.
     """
     output = output_folder(spark, output_dir)
-    models = publish(logistic.fit(folds.fold_examples(read_features(spark, data_dir)), c_value), f"{output}/models")
+    models = publish(logistic.fit_folds(read_features(spark, data_dir), c_value=c_value), f"{output}/models")
     unconverged = models.where("NOT converged").count()
     if unconverged:
         logger.warning("%d logistic fits did not converge; they are marked in %s/models.", unconverged, output)

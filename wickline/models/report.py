@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wickline.functions import clock, display
-from wickline.functions.columns import extend
+from wickline.functions.columns import extend, summarise
 from wickline.models import logistic, trees
 from wickline.models.boosting import PRIMARY, Boosting
 from wickline.operators.features import MODEL_ROW, feature_rows
 from wickline.operators.ladder import RUN, Histories
 from wickline.operators.series import Series
+from wickline.runtime import checkpoint
 from wickline.sources.records import RECORD
 from wickline.sources.tables import Schema
 
@@ -22,31 +23,51 @@ _DATA_SOURCE = "Candles resampled from price history points"
 _DISCLAIMER = "For study only, not financial advice. Expect accuracy near that of a coin flip."
 
 
-def validated_directions(bars: Series, settings: Boosting = PRIMARY, train_on_last: bool = True) -> DataFrame:
-    """Per series with a feature row, the trees' call for the next bar and the walk-forward accuracy.
+def model_rows(bars: Series) -> Series:
+    """The feature rows, computed once for the two learners."""
+    return feature_rows(bars).select(*MODEL_ROW).checkpoint().regrouped()
+
+
+def validated_directions(features: Series, settings: Boosting = PRIMARY, train_on_last: bool = True) -> DataFrame:
+    """Per series, the trees' call for the next bar and the walk-forward accuracy.
 
     The accuracy is that of the logistic model: a cheap gauge of how predictable the series is.
     `prediction` is null where the rows hold one label only.
     """
-    features = feature_rows(bars).select(*MODEL_ROW).checkpoint().regrouped()
     called = extend(
         trees.score_newest(features, settings, train_on_last),
         prediction=display.direction("probability_up"),
         confidence_pct=f"round({display.confidence('probability_up')}, 2)",
         probability_up="round(probability_up, 4)",
     )
-    return called.join(logistic.walk_forward_accuracy(features).drop("rows_used"), list(bars.keys))
+    return called.join(logistic.walk_forward_accuracy(features).drop("rows_used"), list(features.keys))
 
 
 def run_reports(histories: Histories, settings: Boosting = PRIMARY, train_on_last: bool = True) -> DataFrame:
     """One row per run: `status` is `ok` beside a complete record, or else says why there is none."""
-    directions = validated_directions(histories.candles, settings, train_on_last)
+    directions = validated_directions(model_rows(histories.candles), settings, train_on_last)
+    return _as_reports(histories.choices, extend(directions, is_trainable="prediction IS NOT NULL"), settings)
+
+
+def newest_run_reports(histories: Histories) -> DataFrame:
+    """Like `run_reports`, but of a symbol's `ok` runs only the newest is trained and gets a `prediction`.
+
+    Whether a run succeeds shows in its labels, so catching up on many runs costs one model per symbol.
+    """
+    features = model_rows(histories.candles)
+    judged = checkpoint(features.summarise(is_trainable="min(target_up) < max(target_up)"))
+    newest = summarise(judged.where("is_trainable"), ["symbol"], run_at="max(run_at)")
+    directions = validated_directions(features.join(newest, "inner"))
+    return _as_reports(histories.choices, judged.join(directions, list(RUN), "left"), PRIMARY)
+
+
+def _as_reports(choices: DataFrame, directions: DataFrame, settings: Boosting) -> DataFrame:
     reports = extend(
-        histories.choices.join(directions, list(RUN), "left"),
+        choices.join(directions, list(RUN), "left"),
         status="""CASE
             WHEN status != 'ok' THEN status
-            WHEN rows_used IS NULL THEN 'no_feature_rows'
-            WHEN prediction IS NULL THEN 'one_label'
+            WHEN is_trainable IS NULL THEN 'no_feature_rows'
+            WHEN NOT is_trainable THEN 'one_label'
             ELSE 'ok' END""",
         generated_at=clock.iso_text("run_at"),
         interval="concat(interval_minutes, 'm')",

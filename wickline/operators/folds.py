@@ -53,24 +53,42 @@ class WalkForward:
     def has_folds(self) -> str:
         return f"n_rows >= {self.first_train_end} + {self.min_test_rows}"
 
+    def train_end(self, fold: str) -> str:
+        return f"({self.first_train_end} + {fold} * {self.test_rows})"
 
-def fold_examples(features: Series, scheme: WalkForward = WalkForward(), keep_short: bool = False) -> Series:
+    def has_fold(self, fold: str) -> str:
+        """Whether the series is long enough for the fold of this number."""
+        left_to_test = f"n_rows - {self.train_end(fold)} >= {max(self.min_test_rows // 2, 1)}"
+        return f"{self.has_folds} AND {fold} < {self.folds} AND {left_to_test}"
+
+
+def fold_examples(features: Series, scheme: WalkForward = WalkForward()) -> Series:
     """Each row once for every `fold` that trains or tests on it.
 
-    The bounds follow from a row's index and the length of its series, so no join is needed. With
-    `keep_short`, a series too short for any fold keeps one row, as a test row with nothing to train on,
-    and so still reaches summaries.
+    The bounds follow from a row's index and the length of its series, so no join is needed.
     """
     repeated = features.numbered("row_index", "n_rows").extend(fold=f"explode(sequence(0, {scheme.folds - 1}))")
-    train_end = f"IF({scheme.has_folds}, {scheme.first_train_end} + fold * {scheme.test_rows}, 0)"
+    train_end = scheme.train_end("fold")
     bounded = repeated.extend(
         train_end=train_end,
         test_end=f"least({train_end} + {scheme.test_rows}, n_rows)",
         is_test=f"row_index >= {train_end}",
     )
-    in_fold = f"row_index < test_end AND test_end - train_end >= {max(scheme.min_test_rows // 2, 1)}"
-    stands_in = "fold = 0 AND row_index = 0" if keep_short else "false"
-    return bounded.where(f"IF({scheme.has_folds}, {in_fold}, {stands_in})").arranged([*features.keys, "fold"])
+    return bounded.where(f"{scheme.has_fold('fold')} AND row_index < test_end").arranged([*features.keys, "fold"])
+
+
+def with_testing_fold(features: Series, scheme: WalkForward = WalkForward()) -> Series:
+    """Each row just once, with the `fold` that tests it, if any. A fold trains on all the rows before its own.
+
+    The first row of a series too short for any fold is given to fold 0. With nothing to train on it gets no
+    score, but it carries the series into summaries.
+    """
+    fold = f"int((row_index - {scheme.first_train_end}) div {scheme.test_rows})"
+    return features.numbered("row_index", "n_rows").extend(
+        fold=f"""CASE
+            WHEN row_index >= {scheme.first_train_end} AND {scheme.has_fold(fold)} THEN {fold}
+            WHEN row_index = 0 AND NOT {scheme.has_folds} THEN 0 END"""
+    )
 
 
 def holdout_examples(features: Series, scheme: WalkForward = WalkForward()) -> Series:

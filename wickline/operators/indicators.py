@@ -19,7 +19,7 @@ def returns(terms: Terms, periods: Sequence[int] = (1, 3, 6, 12)) -> dict[str, s
 
 def sma_distance(terms: Terms, periods: Sequence[int] = (5, 10, 20, 50)) -> dict[str, str]:
     """Relative distance of the close from its simple moving averages."""
-    return {f"dist_sma_{bars}": growth("close", terms.mean(terms.column("close"), bars)) for bars in periods}
+    return {f"dist_sma_{bars}": growth("close", terms.mean("close", bars)) for bars in periods}
 
 
 def ema_distance(terms: Terms, spans: Sequence[int] = (12, 26)) -> dict[str, str]:
@@ -33,9 +33,9 @@ def ema_distance(terms: Terms, spans: Sequence[int] = (12, 26)) -> dict[str, str
 
 def rsi(terms: Terms, period: int = 14) -> dict[str, str]:
     """Relative strength from plain means of rises and falls; 50 during warm-up and without any fall."""
-    close = terms.column("close")
-    rises = terms.mean(lambda ago: f"({close(ago)} - least({close(ago)}, {close(ago + 1)}))", period)
-    falls = terms.mean(lambda ago: f"({close(ago + 1)} - least({close(ago)}, {close(ago + 1)}))", period)
+    change = f"(close - {terms.lag('close')})"
+    rises = terms.total(f"IF({change} < 0, 0D, {change})", period)
+    falls = terms.total(f"IF({change} > 0, 0D, -{change})", period)
     return {f"rsi_{period}": f"IF({falls} > 0, 100 * try_divide({rises}, {rises} + {falls}), 50)"}
 
 
@@ -66,8 +66,8 @@ def macd(terms: Terms, fast: int = 12, slow: int = 26, signal: int = 9) -> dict[
 
 def bollinger(terms: Terms, period: int = 20, deviations: float = 2) -> dict[str, str]:
     """Bands around the mean close, the close's place between them (default 0.5) and their width (default 0)."""
-    mean = terms.mean(terms.column("close"), period)
-    reach = f"({deviations}D * {terms.deviation(terms.column('close'), period)})"
+    mean = terms.mean("close", period)
+    reach = f"({deviations}D * {terms.deviation('close', period)})"
     return {
         "bb_upper": f"{mean} + {reach}",
         "bb_lower": f"{mean} - {reach}",
@@ -78,29 +78,23 @@ def bollinger(terms: Terms, period: int = 20, deviations: float = 2) -> dict[str
 
 def volatility(terms: Terms, periods: Sequence[int] = (10, 30)) -> dict[str, str]:
     """Standard deviation of one-bar returns, not annualised."""
-
-    def one_bar_return(ago: int) -> str:
-        return growth(terms.lag("close", ago), terms.lag("close", ago + 1))
-
+    one_bar_return = growth("close", terms.lag("close"))
     return {f"volatility_{bars}": terms.deviation(one_bar_return, bars) for bars in periods}
 
 
 def true_range(terms: Terms, period: int = 14) -> dict[str, str]:
     """A bar's range including any jump from the previous close, and its plain mean relative to the close."""
-
-    def spread(ago: int) -> str:
-        high, low, previous = terms.lag("high", ago), terms.lag("low", ago), terms.lag("close", ago + 1)
-        return f"greatest({high} - {low}, abs({high} - {previous}), abs({low} - {previous}))"
-
-    return {"true_range": spread(0), f"atr_{period}": f"try_divide({terms.mean(spread, period)}, close)"}
+    previous = terms.lag("close")
+    spread = f"greatest(high - low, abs(high - {previous}), abs(low - {previous}))"
+    return {"true_range": spread, f"atr_{period}": f"try_divide({terms.total(spread, period)} / {period}, close)"}
 
 
 def volume_activity(terms: Terms, period: int = 20) -> dict[str, str]:
     """Volume against the previous bar and against its recent mean, and the share that takers bought."""
-    volume = terms.column("volume")
+    mean, deviation = terms.mean("volume", period), terms.deviation("volume", period)
     return {
-        "volume_chg": growth("volume", volume(1)),
-        f"volume_z_{period}": f"try_divide(volume - {terms.mean(volume, period)}, {terms.deviation(volume, period)})",
+        "volume_chg": growth("volume", terms.lag("volume")),
+        f"volume_z_{period}": f"try_divide(volume - {mean}, {deviation})",
         "taker_buy_ratio": "try_divide(taker_buy_base, volume)",
     }
 

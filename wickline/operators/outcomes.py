@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wickline import runtime
 from wickline.functions import clock
 from wickline.functions.columns import extend, keep_greatest, summarise
+from wickline.functions.numeric import growth
 from wickline.operators import indicators
-from wickline.operators.rolling import with_formulas
+from wickline.operators.rolling import Terms, with_formulas
 from wickline.operators.series import Series, over
 
+_BAR = ["symbol", "latest_candle_time"]
 _TALLY = {"n_predictions": "count(*)", "n_settled": "count(is_hit)", "n_hits": "count_if(is_hit)"}
 
 # The two-sided 5% bound of the standard normal distribution.
@@ -22,20 +25,25 @@ def standing_predictions(records: DataFrame, *fields: str) -> DataFrame:
     return keep_greatest(narrow, ["symbol", "generated_at"], "record_id").where("prediction IN ('up', 'down')")
 
 
+def _moves(bars: Series) -> DataFrame:
+    labelled = with_formulas(bars, indicators.next_bar).where("label_known")
+    return labelled.rows(
+        "symbol",
+        "open_time AS latest_candle_time",
+        "close AS bar_close",
+        "next_open_time",
+        "next_close",
+        "IF(target_up = 1, 'up', 'down') AS actual",
+    )
+
+
+def _last_calls(predictions: DataFrame) -> DataFrame:
+    return keep_greatest(predictions, _BAR, "generated_at")
+
+
 def settle(predictions: DataFrame, bars: Series) -> DataFrame:
     """Add what the bar after each prediction's bar did; null until both bars exist."""
-    moves = (
-        with_formulas(bars, indicators.next_bar)
-        .where("label_known")
-        .rows(
-            "symbol",
-            "open_time AS latest_candle_time",
-            "close AS bar_close",
-            "next_close",
-            "IF(target_up = 1, 'up', 'down') AS actual",
-        )
-    )
-    joined = predictions.join(moves, ["symbol", "latest_candle_time"], "left")
+    joined = predictions.join(_moves(bars), _BAR, "left")
     return joined.selectExpr(*predictions.columns, "bar_close", "next_close", "actual", "prediction = actual AS is_hit")
 
 
@@ -90,9 +98,8 @@ def calibration(outcomes: DataFrame) -> DataFrame:
 
 def against_coin_flip(predictions: DataFrame, bars: Series) -> DataFrame:
     """A sign test per symbol. Reports on the same bar are not independent, so only the last is settled."""
-    last_calls = keep_greatest(predictions, ["symbol", "latest_candle_time"], "generated_at")
     tested = summarise(
-        settle(last_calls, bars).where("is_hit IS NOT NULL"),
+        settle(_last_calls(predictions), bars).where("is_hit IS NOT NULL"),
         ["symbol"],
         n_bars="count(*)",
         n_hits="count_if(is_hit)",
@@ -107,3 +114,26 @@ def against_coin_flip(predictions: DataFrame, bars: Series) -> DataFrame:
             WHEN z_score < -{_SIGNIFICANT_Z} THEN 'worse'
             ELSE 'coin_flip' END""",
     )
+
+
+def after_fees(predictions: DataFrame, bars: Series, fee: float) -> DataFrame:
+    """What a fixed stake would have earned per symbol by following the last call on each bar for one bar.
+
+    A position is kept while neighbouring bars get the same call. Opening and closing it each cost `fee`, as
+    a share of the stake; `break_even_fee` is the fee that would take the entire gain.
+    """
+
+    def position(terms: Terms) -> dict[str, str]:
+        kept = f"{terms.lag('next_open_time')} = latest_candle_time AND {terms.lag('prediction')} = prediction"
+        return {"opens": f"({kept}) IS NOT TRUE"}
+
+    gain = f"IF(prediction = 'up', 1, -1) * {growth('next_close', 'bar_close')} AS gain"
+    settled = _last_calls(predictions).join(_moves(bars), _BAR).where("bar_close > 0 AND next_close > 0")
+    held = runtime.checkpoint(settled.selectExpr(*_BAR, "next_open_time", "prediction", gain))
+    return with_formulas(Series.of(held, order=["latest_candle_time"]), position).summarise(
+        n_bars="count(*)",
+        n_positions="count_if(opens)",
+        gross_return="sum(gain)",
+        net_return=f"sum(gain) - 2 * {fee!r}D * count_if(opens)",
+        break_even_fee="sum(gain) / (2 * count_if(opens))",
+    )

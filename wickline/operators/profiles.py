@@ -36,6 +36,26 @@ def label_correlations(features: Series) -> DataFrame:
     return moments.rows(*features.keys, f"{FEATURE_NAME} AS feature", "n_rows", "mean_up", "mean_down", correlation)
 
 
+def drift(examples: Series) -> DataFrame:
+    """Per series and feature, how the test rows differ from the training rows; null for a constant feature.
+
+    `mean_shift` is the move of the mean in training deviations, and `spread_ratio` compares the deviations.
+    """
+    train, test = "IF(is_test, NULL, value)", "IF(is_test, value, NULL)"
+    moments = examples.select("is_test", ONE_ROW_PER_FEATURE).transform(
+        summarise,
+        [*examples.keys, "place"],
+        n_train=f"count({train})",
+        n_test=f"count({test})",
+        move=f"avg({test}) - avg({train})",
+        train_spread=f"stddev_pop({train})",
+        test_spread=f"stddev_pop({test})",
+    )
+    unit = f"IF(train_spread < {CONSTANT_BELOW}, NULL, train_spread)"
+    measures = (f"move / {unit} AS mean_shift", f"test_spread / {unit} AS spread_ratio")
+    return moments.rows(*examples.keys, f"{FEATURE_NAME} AS feature", "n_train", "n_test", *measures)
+
+
 def feature_quantiles(
     features: Series, percent_points: Sequence[int] = (1, 5, 25, 50, 75, 95, 99), accuracy: int = 2000
 ) -> DataFrame:

@@ -1,54 +1,24 @@
 """The window terms that indicators are made of: lags, rolling statistics and exponential averages.
 
 An indicator is a function that asks a `Terms` object for what it needs and returns named SQL formulas.
-A term that several indicators share is computed once, and `Terms` knows how far the formulas reach, which
-is what lets a long series be cut into pieces.
-
-Spark evaluates a sliding frame from scratch for every row, so rolling statistics are built from lags: each
-row first summarises the short run of rows that ends in it, and a period is then a handful of such runs.
+Spark would evaluate a window expression again for every mention, so each term becomes one column that all
+formulas share. `Terms` also knows how far they reach, which is what lets a long series be cut into pieces.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from wickline.functions.columns import named, quoted
 from wickline.operators.series import EARLIER_ROWS, OWNED, POSITION, Series, over
 
-# SQL for some quantity as it was a given number of rows ago.
-Quantity = Callable[[int], str]
-
 # A weight that is lost in double precision even on a value 10^16 times as large as the others.
 _VANISHED = 1e-32
 
-# Inside a rolling statistic NaN stands for null, which spares the generated code a null check per operand.
-_NAN = "double('NaN')"
-
-
-class _Run(NamedTuple):
-    """Consecutive rows of a quantity: their number, and SQL for their mean and sum of squared deviations."""
-
-    rows: int
-    mean: str
-    squares: str | None = None
-
-
-def _merge(runs: Sequence[_Run]) -> _Run:
-    """Combine runs relative to the first, so that nothing large cancels and equal values give exactly 0."""
-    pivot, rows = runs[0].mean, sum(run.rows for run in runs)
-    others = [(f"{run.rows}D * " if run.rows > 1 else "", f"({run.mean} - {pivot})") for run in runs[1:]]
-    excess = " + ".join(times + distance for times, distance in others) or "0D"
-    squares = [*(f"{times}pow({distance}, 2D)" for times, distance in others), *(run.squares for run in runs)]
-    return _Run(
-        rows,
-        f"{pivot} + ({excess}) * {1 / rows!r}D",
-        f"{' + '.join(filter(None, squares)) or '0D'} - pow({excess}, 2D) * {1 / rows!r}D",
-    )
-
 
 class Terms:
     """Collects window terms. Each method returns the SQL text that stands for its term."""
@@ -57,9 +27,8 @@ class Terms:
 
     def __init__(self) -> None:
         self._lags: dict[tuple[str, int], str] = {}
-        self._runs: dict[str, str] = {}
-        self._run_lags: dict[tuple[str, int], str] = {}
-        self._rolling: dict[str, str] = {}
+        self._frames: dict[tuple[str, int], str] = {}
+        self._statistics: dict[str, str] = {}
         self._gaps: dict[tuple[str, int], str] = {}
         self._smoothed: dict[tuple[str, int], str] = {}
 
@@ -71,20 +40,22 @@ class Terms:
         """The column's value `bars` rows later."""
         return self.lag(column, -bars)
 
-    def column(self, name: str) -> Quantity:
-        """A column as a quantity for `mean` and `deviation`."""
-        return lambda ago: self.lag(name, ago)
+    def mean(self, value: str, bars: int) -> str:
+        """The mean of a column, or of SQL over columns and lags; null unless the latest `bars` rows all have it.
 
-    def mean(self, quantity: Quantity, bars: int) -> str:
-        """The mean over the latest `bars` rows; null unless the quantity is there on all of them."""
-        return _name(self._rolling, self._period(quantity, bars, with_squares=False).mean, "_rolling")
+        A mean within rounding error of the row's own value is that value, so a flat stretch stays exactly flat.
+        """
+        mean = f"{self._frame(f'sum({value})', bars)} / {bars}"
+        is_flat = f"abs({mean} - ({value})) < {bars * sys.float_info.epsilon / 2!r}D * abs({value})"
+        return self._when_full(f"IF({is_flat}, {value}, {mean})", value, bars)
 
-    def deviation(self, quantity: Quantity, bars: int) -> str:
+    def deviation(self, value: str, bars: int) -> str:
         """The sample standard deviation, null like `mean` and for a single row."""
-        if bars == 1:
-            return "double(NULL)"
-        squares = self._period(quantity, bars, with_squares=True).squares
-        return _name(self._rolling, f"sqrt(({squares}) * {1 / (bars - 1)!r}D)", "_rolling")
+        return self._when_full(f"nanvl({self._frame(f'stddev_samp({value})', bars)}, NULL)", value, bars)
+
+    def total(self, value: str, bars: int) -> str:
+        """The sum, null like `mean`."""
+        return self._when_full(self._frame(f"sum({value})", bars), value, bars)
 
     def ema_gap(self, span: int) -> str:
         """The close minus its exponential average, which starts at the first close.
@@ -103,9 +74,9 @@ class Terms:
     @property
     def before(self) -> int:
         """How many earlier rows the terms can reach."""
-        near, far = (max([0, *(bars for _, bars in lags)]) for lags in (self._lags, self._run_lags))
+        lag, frame = (max([0, *(bars for _, bars in terms)]) for terms in (self._lags, self._frames))
         memory = sum(max([0, *(_block_rows(span) for _, span in sums)]) for sums in (self._gaps, self._smoothed))
-        return near + max(far, memory)
+        return lag + max(frame - 1, memory)
 
     @property
     def after(self) -> int:
@@ -120,39 +91,41 @@ class Terms:
         Each formula follows straight after the last terms it needs. All of them in one projection would
         generate a method too large for the JVM to compile.
         """
-        window = over(group, order)
-        late = {name: sql for name, sql in formulas.items() if "_ema_" in sql}
-        middle = {name: sql for name, sql in formulas.items() if "_rolling_" in sql and name not in late}
-        early = {name: sql for name, sql in formulas.items() if name not in late | middle}
+        after_averages = _using(formulas, [*self._gaps.values(), *self._smoothed.values()])
+        after_frames = _using(_without(formulas, after_averages), list(self._statistics.values()))
         steps = [
-            {name: f"lag({column}, {bars}) {window}" for (column, bars), name in self._lags.items()},
-            {name: f"coalesce({sql}, {_NAN})" for sql, name in self._runs.items()} | early,
-            {name: f"lag({run}, {bars}, {_NAN}) {window}" for (run, bars), name in self._run_lags.items()},
-            {name: f"nanvl({sql}, NULL)" for sql, name in self._rolling.items()},
-            middle,
+            {name: f"lag({column}, {bars}) {over(group, order)}" for (column, bars), name in self._lags.items()},
+            _without(formulas, after_frames | after_averages),
+            {
+                name: f"{aggregate} {over(group, order, f'ROWS {bars - 1} PRECEDING')}"
+                for (aggregate, bars), name in self._frames.items()
+            },
+            {name: sql for sql, name in self._statistics.items()},
+            after_frames,
             *_decayed_sums(self._gaps, group, order),
             *_decayed_sums(self._smoothed, group, order),
-            late,
+            after_averages,
         ]
         for step in filter(None, steps):
             rows = rows.selectExpr("*", *named(step))
         return rows
 
-    def _period(self, quantity: Quantity, bars: int, with_squares: bool) -> _Run:
+    def _frame(self, aggregate: str, bars: int) -> str:
         if bars < 1:
             raise ValueError(f"A rolling period must be at least 1, not {bars}.")
-        # Near the square root of the period, in coarse steps so that similar periods share their runs.
-        size = 5 * math.ceil(math.sqrt(bars) / 10)
-        runs = []
-        for ago in range(0, bars, size):
-            run = _merge([_Run(1, quantity(row)) for row in range(min(size, bars - ago))])
-            squares = self._run_lag(run.squares, ago) if with_squares else None
-            runs.append(_Run(run.rows, self._run_lag(run.mean, ago), squares))
-        return _merge(runs)
-
-    def _run_lag(self, summary: str, ago: int) -> str:
-        name = _name(self._runs, summary, "_run")
-        return _name(self._run_lags, (name, ago), "_earlier") if ago else name
+        return _name(self._frames, (aggregate, bars), "_frame")
+
+    def _when_full(self, statistic: str, value: str, bars: int) -> str:
+        count = self._frame(f"count({value})", bars)
+        return _name(self._statistics, f"IF({count} = {bars}, {statistic}, NULL)", "_rolling")
+
+
+def _using(formulas: dict[str, str], terms: Sequence[str]) -> dict[str, str]:
+    return {name: sql for name, sql in formulas.items() if any(term in sql for term in terms)}
+
+
+def _without(formulas: dict[str, str], others: dict[str, str]) -> dict[str, str]:
+    return {name: sql for name, sql in formulas.items() if name not in others}
 
 
 def _decayed_sums(terms: dict[tuple[str, int], str], group: Sequence[str], order: Sequence[str]) -> list[dict]:

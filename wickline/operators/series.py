@@ -2,8 +2,8 @@
 
 `Series.of` counts the rows per key, reading only the key column, and sorts the series into two kinds.
 
-* A series within the limit stays **whole**. Its rows are shuffled by key once; every later aggregate,
-  window and model fit on it runs in place.
+* A series that one task can handle in about the time of the others stays **whole**. Its rows are shuffled
+  by key once; every later aggregate, window and model fit on it runs in place.
 * A longer series is **split**. Aggregates combine its rows before they shuffle. For ordered work it is
   range-partitioned, so that pieces are even however the rows bunch in time, and only one summary row
   per piece (a count or a maximum) is ever brought together. A window gets each piece with copies of the
@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wickline import runtime
@@ -36,6 +36,12 @@ EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 # With more long series than this, all series are split instead of listing the long ones in a filter.
 _MAX_LISTED = 4096
 
+# Large enough that the neighbouring rows copied into a piece add only a few percent.
+_PIECE_ROWS = 16_384
+
+# Splitting costs two more shuffles, so it pays only for a series of more than this many tasks' fair shares.
+_MAX_SHARES = 2
+
 
 def over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
     """An SQL window clause."""
@@ -52,6 +58,14 @@ def _layout(rows: DataFrame) -> list[str]:
     return [name for name in (_PIECE, _TASK) if name in rows.columns]
 
 
+def _count(rows: DataFrame, keys: Sequence[str], above: int) -> tuple[int, list[Row]]:
+    """The number of rows, and the keys and `n_rows` of the largest series with more than `above`, in one pass."""
+    total = Observation()
+    sizes = summarise(rows, keys, n_rows="count(*)").observe(total, F.expr("sum(n_rows) AS n_rows"))
+    largest = sizes.where(f"n_rows > {above}").orderBy(F.desc("n_rows")).take(_MAX_LISTED + 1)
+    return total.get["n_rows"] or 0, largest
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows that form one series per `keys`, which are never null.
@@ -73,22 +87,24 @@ class Series:
         rows: DataFrame,
         order: Sequence[str] = ("open_time",),
         keys: Sequence[str] = ("symbol",),
-        limit: runtime.Limit = runtime.SERIES_ROWS,
+        limit: runtime.Limit | None = None,
     ) -> Series:
-        """Sort the series in `rows` into whole and split ones. `rows` should be cheap to read again."""
+        """Sort the series in `rows` into whole and split ones. `rows` should be cheap to read again.
+
+        A series is split if it would hold up its stage or exceeds `SERIES_ROWS`. With a `limit`, only that counts.
+        """
         spark = rows.sparkSession
-        total = Observation()
-        sizes = summarise(rows, keys, _size="count(*)").observe(total, F.expr("sum(_size) AS size"))
-        long = sizes.where(f"_size > {limit.get(spark)}").take(_MAX_LISTED + 1)
+        ceiling = (limit or runtime.SERIES_ROWS).get(spark)
+        total, largest = _count(rows, keys, above=ceiling if limit else min(ceiling, 2 * _PIECE_ROWS))
+        tasks = runtime.task_count(spark, total)
+        long = [row for row in largest if row.n_rows > min(ceiling, _MAX_SHARES * total / tasks)]
         if len(long) > _MAX_LISTED:
-            return cls((), rows, keys, order, runtime.task_count(spark, rows.count()))
-        size = total.get["size"] or 0
-        tasks = runtime.task_count(spark, size)
+            return cls((), rows, keys, order, tasks)
         if not long:
             return cls((rows.repartition(tasks, *keys),), None, keys, order, tasks)
         names = frozenset(row[keys[0]] for row in long)
         is_long = F.col(keys[0]).isin(sorted(names))
-        whole = (rows.where(~is_long).repartition(tasks, *keys),) if size > sum(row["_size"] for row in long) else ()
+        whole = (rows.where(~is_long).repartition(tasks, *keys),) if total > sum(row.n_rows for row in long) else ()
         return cls(whole, rows.where(is_long), keys, order, tasks, names)
 
     @classmethod
@@ -138,12 +154,16 @@ class Series:
         unordered = self._with_split(lambda rows: rows.drop(_PIECE, _TASK))
         return replace(unordered, keys=keys or self.keys, order=order or self.order)
 
+    def whole_only(self) -> Series:
+        """Just the series that one task can hold."""
+        return replace(self, split=None)
+
     def split_only(self) -> Series:
         """Just the series that are too long for one task."""
         return replace(self, whole=())
 
-    def recounted(self, limit: runtime.Limit = runtime.SERIES_ROWS) -> Series:
-        """Make whole again those split series that are now within `limit`.
+    def recounted(self, limit: runtime.Limit | None = None) -> Series:
+        """Make whole again those split series that are now short enough, or within `limit`.
 
         They are few and large, so they are placed by range, where hashing could pair them up, and start first.
         """
@@ -242,7 +262,7 @@ class Series:
         whole = tuple(step(part.selectExpr("*", *named(marks)), self.keys) for part in self.whole)
         if self.split is None:
             return replace(self, whole=whole)
-        size = max(runtime.SERIES_ROWS.get(self.spark), (before + after) // 4)
+        size = max(min(runtime.SERIES_ROWS.get(self.spark), _PIECE_ROWS), (before + after) // 4)
         first = f"greatest({POSITION} - {after}, 0) div {size}"
         last = f"least({POSITION} + {before}, {_LENGTH} - 1) div {size}"
         placed = self.split_only().numbered(POSITION, _LENGTH).split

@@ -99,3 +99,21 @@ def timing_quantiles(feed: DataFrame, accuracy: int = 2000) -> DataFrame:
         "delay[0] AS delay_p50",
         "delay[1] AS delay_p99",
     )
+
+
+def spikes(ticks: Series, factor: float) -> DataFrame:
+    """Ticks priced over `factor` times both their priced neighbours, or under both by that factor.
+
+    A real jump stays, so it differs from one neighbour only. `ratio` is the price over the nearer neighbour's.
+    """
+    if factor <= 1:
+        raise ValueError(f"A spike's factor must be above 1, not {factor}.")
+
+    def neighbours(terms: Terms) -> dict[str, str]:
+        return {"previous_price": terms.lag("price"), "next_price": terms.lead("price")}
+
+    higher, lower = "greatest(previous_price, next_price)", "least(previous_price, next_price)"
+    flanked = with_formulas(ticks.select("tick_id", "price").where("price IS NOT NULL"), neighbours)
+    judged = flanked.where("previous_price > 0 AND next_price > 0")
+    apart = judged.where(f"price > {factor!r}D * {higher} OR {factor!r}D * price < {lower}")
+    return apart.extend(ratio=f"try_divide(price, IF(price > {higher}, {higher}, {lower}))").rows()

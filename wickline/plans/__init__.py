@@ -8,6 +8,7 @@ from wickline.plans.candles import (
     resampled_vs_exchange,
 )
 from wickline.plans.features import (
+    feature_drift,
     feature_label_correlation,
     feature_quantiles_approx,
     feature_table,
@@ -49,9 +50,10 @@ from wickline.plans.monitoring import (
     quotes_with_prediction,
     record_consistency,
     refresh_gaps,
+    returns_after_fees,
 )
 from wickline.plans.prediction import last_label_bias, multi_timeframe_direction, tree_feature_importance
-from wickline.plans.quality import payload_audit, spot_quote_scan, tick_feed_health, tick_timing_approx
+from wickline.plans.quality import payload_audit, price_spikes, spot_quote_scan, tick_feed_health, tick_timing_approx
 from wickline.plans.validation import (
     baseline_fold_accuracy,
     fold_accuracy,
@@ -84,6 +86,7 @@ __all__ = [
     "coin_flip_test",
     "dashboard_view",
     "ema_distance",
+    "feature_drift",
     "feature_label_correlation",
     "feature_quantiles_approx",
     "feature_table",
@@ -106,6 +109,7 @@ __all__ = [
     "payload_audit",
     "pooled_logistic_scores",
     "prediction_outcomes",
+    "price_spikes",
     "probability_calibration",
     "quotes_with_prediction",
     "record_consistency",
@@ -113,6 +117,7 @@ __all__ = [
     "regularization_search",
     "resampled_vs_exchange",
     "return_volatility",
+    "returns_after_fees",
     "rsi",
     "series_coverage",
     "series_settings",

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.operators import indicators, profiles
+from wickline.operators import folds, indicators, profiles
 from wickline.operators.bars import read_bars
 from wickline.operators.candles import candle_series
 from wickline.operators.features import FEATURE_INPUTS, FEATURES, label_counts, newest_feature_rows, read_features
@@ -38,6 +38,11 @@ def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.label_correlations(read_features(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each symbol's features have moved since its first training slice: a sign of when to retrain."""
+    return profiles.drift(folds.holdout_examples(read_features(spark, data_dir, FEATURES)))
+
+
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's distribution over all symbols, for spotting outliers and choosing bins."""
     return profiles.feature_quantiles(read_features(spark, data_dir))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import outcomes, published
 from wickline.operators.bars import read_bars
-from wickline.sources.quotes import parse_quotes
+from wickline.sources.quotes import read_quotes
 from wickline.sources.records import read_records
-from wickline.sources.tables import DEFAULT_AS_OF, SPOT_QUOTES, WATCHLIST
+from wickline.sources.tables import DEFAULT_AS_OF, WATCHLIST
 
 
 def _settled(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
@@ -20,13 +20,13 @@ def _settled(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 
 def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest prediction and newest live quote, as the texts a dashboard shows."""
-    quotes = parse_quotes(SPOT_QUOTES.read(spark, data_dir))
+    quotes = read_quotes(spark, data_dir)
     return published.dashboard(read_records(spark, data_dir), quotes, WATCHLIST.read(spark, data_dir))
 
 
 def quotes_with_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live quote with the prediction in force at that moment, and the price move since."""
-    quotes = parse_quotes(SPOT_QUOTES.read(spark, data_dir))
+    quotes = read_quotes(spark, data_dir)
     return published.predictions_in_force(quotes, read_records(spark, data_dir), WATCHLIST.read(spark, data_dir))
 
 
@@ -59,3 +59,9 @@ def coin_flip_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each symbol's predictions beat a coin flip, with realised beside claimed accuracy."""
     predictions = outcomes.standing_predictions(read_records(spark, data_dir), "walk_forward_accuracy")
     return outcomes.against_coin_flip(predictions, read_bars(spark, data_dir, ["close"]))
+
+
+def returns_after_fees(spark: SparkSession, data_dir: str, *, fee: float = 0.001) -> DataFrame:
+    """Whether following each symbol's predictions would have paid once trading fees are counted."""
+    predictions = outcomes.standing_predictions(read_records(spark, data_dir))
+    return outcomes.after_fees(predictions, read_bars(spark, data_dir, ["close"]), fee)

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import ticks
 from wickline.sources.payloads import audit_payloads, parse_payloads
-from wickline.sources.quotes import parse_quotes
-from wickline.sources.tables import CHART_PAYLOADS, PRICE_TICKS, SPOT_QUOTES
+from wickline.sources.quotes import read_quotes
+from wickline.sources.tables import CHART_PAYLOADS, PRICE_TICKS
 
 
 def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every price history response, why it failed or how untidy its lists are."""
-    return audit_payloads(parse_payloads(CHART_PAYLOADS.read(spark, data_dir)))
+    return audit_payloads(parse_payloads(CHART_PAYLOADS.read_spread(spark, data_dir)))
 
 
 def spot_quote_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live price responses as one quote per response and asset. Bad responses give no rows."""
-    return parse_quotes(SPOT_QUOTES.read(spark, data_dir))
+    return read_quotes(spark, data_dir)
 
 
 def tick_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +28,8 @@ def tick_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_timing_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's usual tick spacing and arrival delay, for choosing its bar width and waiting time."""
     return ticks.timing_quantiles(PRICE_TICKS.read(spark, data_dir))
+
+
+def price_spikes(spark: SparkSession, data_dir: str, *, factor: float = 3.0) -> DataFrame:
+    """Lone ticks far from both their neighbours: likely bad prints, which end up as a candle's high or low."""
+    return ticks.spikes(ticks.tick_series(PRICE_TICKS.read(spark, data_dir)), factor)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -23,7 +23,7 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-SERIES_ROWS = Limit("spark.wickline.seriesRows", 32_768)
+SERIES_ROWS = Limit("spark.wickline.seriesRows", 262_144)
 LOGISTIC_ROWS = Limit("spark.wickline.logisticRows", 262_144)
 TREE_ROWS = Limit("spark.wickline.treeRows", 1_048_576)
 TASK_ROWS = Limit("spark.wickline.taskRows", 500_000)
@@ -34,14 +34,16 @@ _SALTS = 16
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Hold a setting that Spark offers only per session for the length of a block."""
-    previous = spark.conf.get(name)
-    spark.conf.set(name, value)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold settings that Spark offers only per session for the length of a block."""
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
 
 
 def task_count(spark: SparkSession, rows: int) -> int:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.columns import keep_greatest
 from wickline.functions.json_text import MARK, as_double, as_string, as_struct, mark_strings, with_object
+from wickline.sources.tables import SPOT_QUOTES
 
 
 def parse_quotes(responses: DataFrame) -> DataFrame:
@@ -33,6 +34,11 @@ def parse_quotes(responses: DataFrame) -> DataFrame:
     )
 
 
+def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes among the live price responses in `data_dir`."""
+    return parse_quotes(SPOT_QUOTES.read_spread(spark, data_dir))
+
+
 def newest_quotes(quotes: DataFrame) -> DataFrame:
     """Each asset's most recently fetched quote and how many it has. Works on a stream as well."""
     return keep_greatest(quotes, ["asset"], "struct(fetched_at, quote_id)", n_quotes="count(*)")

@@ -58,4 +58,4 @@ def valid_records(publications: DataFrame) -> DataFrame:
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid records among the publications in `data_dir`."""
-    return valid_records(PREDICTION_RECORDS.read(spark, data_dir))
+    return valid_records(PREDICTION_RECORDS.read_spread(spark, data_dir))

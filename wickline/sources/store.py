@@ -9,23 +9,26 @@ a time.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.functions.columns import keep_greatest, named, quoted
-from wickline.runtime import join_measured, measure, session_setting
+from wickline.runtime import join_measured, measure, session_settings
 from wickline.sources.tables import Schema, ddl
 
 DELETED = "_deleted"
 
-_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]xxx"
-_OPTIONS = {
+logger = logging.getLogger(__name__)
+
+_READ_OPTIONS = {
     "parquet": {},
-    "json": {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": _TIME_FORMAT.replace(" ", "'T'")},
+    "json": {},
     # Symbols may hold spaces, commas, quotes and line breaks; these options carry them through a file.
     "csv": {
         "header": "true",
@@ -34,10 +37,14 @@ _OPTIONS = {
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "timeZone": "UTC",
-        "timestampFormat": _TIME_FORMAT,
     },
 }
+# Spark reads these times without being given their format, and much faster so.
+_WRITE_OPTIONS = {
+    "parquet": {},
+    "json": {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"},
+    "csv": {**_READ_OPTIONS["csv"], "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"},
+}
 _FOLDER_NAME = re.compile(r"(\d+)-(full|delta)(?:-([\w.-]+))?")
 
 
@@ -53,13 +60,18 @@ class Commit(NamedTuple):
         return "-".join(filter(None, [f"{self.number:08d}", self.kind, self.label]))
 
 
+def _live(commits: list[Commit]) -> list[Commit]:
+    start = max((commit.number for commit in commits if commit.kind == "full"), default=0)
+    return [commit for commit in commits if commit.number >= start]
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table.
 
     `key` turns appends into upserts. `sort_by` orders the rows of each file, so that a filter on a time
-    range skips most of a large table. `compact_after` bounds the number of live folders of a small table
-    that every batch updates; large tables call `compact` when it suits them.
+    range skips most of a large table. `compact_after` bounds the number of live folders. Compaction
+    rewrites the table, so the default is a month of hourly writes; small tables can afford it more often.
     """
 
     spark: SparkSession
@@ -68,7 +80,7 @@ class Table:
     key: Sequence[str] = ()
     file_format: str = "parquet"
     sort_by: Sequence[str] = ()
-    compact_after: int | None = None
+    compact_after: int | None = 720
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
@@ -80,9 +92,7 @@ class Table:
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table now."""
-        commits = self.commits()
-        start = max((commit.number for commit in commits if commit.kind == "full"), default=0)
-        return [self._folder(commit) for commit in commits if commit.number >= start]
+        return [self._folder(commit) for commit in _live(self.commits())]
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned folders, for whoever enforces retention."""
@@ -131,31 +141,37 @@ class Table:
 
         A label is written once: a repeat stores nothing and returns the rows of the first write.
         """
-        earlier = [commit for commit in self.commits() if commit.kind == "delta" and commit.label == label]
+        commits = self.commits()
+        earlier = [commit for commit in commits if commit.kind == "delta" and commit.label == label]
         if label and earlier:
             return self.changes(earlier[0])
-        if self.compact_after and len(self.live_folders()) >= self.compact_after:
+        if self.compact_after and len(_live(commits)) >= self.compact_after:
             self.compact()
         return self.changes(self._write(rows, "delta", label))
 
     def compact(self) -> None:
-        """Fold the live folders into one, which keeps the label of the last write."""
-        if len(self.live_folders()) > 1:
-            self._write(self.read(), "full", self.commits()[-1].label)
+        """Fold the live folders into one with the last write's label, each file holding its own range of `sort_by`."""
+        live = _live(self.commits())
+        if len(live) > 1:
+            rows = self.read()
+            # The hash shares out the rows of one very busy moment.
+            ranged = rows.repartitionByRange(*self.sort_by, F.expr("hash(*)")) if self.sort_by else rows
+            self._write(ranged, "full", live[-1].label)
 
     def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> Commit:
         commit = Commit(max((started.number for started in self._started()), default=0) + 1, kind, label)
         if not _FOLDER_NAME.fullmatch(commit.name):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', not {label!r}.")
-        columns = {name: f"CAST(`{name}` AS {kind})" for name, kind in self.schema.items()}
+        columns = {name: f"CAST(`{name}` AS {data_type})" for name, data_type in self.schema.items()}
         if self.key:
             columns |= {"_commit": f"{commit.number}L", DELETED: DELETED if DELETED in rows.columns else "false"}
         rows = rows.selectExpr(*named(columns))
         writer = (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **_OPTIONS[self.file_format]}
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **_WRITE_OPTIONS[self.file_format]}
         # Spark's default encoding of timestamps has no statistics, so a time filter could skip nothing.
-        with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        with session_settings(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
             writer.save(self._folder(commit), self.file_format, partitionBy=list(partition_by) or None, **options)
+        logger.info("Wrote %s", self._folder(commit))
         return commit
 
     def _visible(self, rows: DataFrame, writes: int = 1) -> DataFrame:
@@ -168,7 +184,7 @@ class Table:
         if not folders:
             nulls = named({name: f"CAST(NULL AS {kind})" for name, kind in schema.items()})
             return self.spark.range(0).selectExpr(*nulls).where("false")
-        rows = self.spark.read.load(folders, self.file_format, ddl(schema), **_OPTIONS[self.file_format])
+        rows = self.spark.read.load(folders, self.file_format, ddl(schema), **_READ_OPTIONS[self.file_format])
         # CSV reads an empty string as null; the only text in the CSV tables is the symbol, which is never null.
         return rows.fillna("") if self.file_format == "csv" else rows
 

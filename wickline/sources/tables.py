@@ -50,11 +50,12 @@ class Deliveries(NamedTuple):
 
 @dataclass(frozen=True)
 class Landed:
-    """An input table. `arrival` names the column that says when a row came in."""
+    """An input table. `arrival` names the column that says when a row came in, and `text` any unparsed one."""
 
     name: str
     schema: Schema
     arrival: str | None = None
+    text: str | None = None
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
@@ -62,6 +63,15 @@ class Landed:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(ddl(self.schema)).parquet(self.path(data_dir))
 
+    def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Like `read`, for jobs that go on to parse the table's `text`, which costs far more than moving it.
+
+        Text compresses so well that a table of few files would keep only a few cores busy. Such a table is
+        first dealt out by its id column; one with a file for every core is parsed where it is read.
+        """
+        rows, cores = self.read(spark, data_dir), spark.sparkContext.defaultParallelism
+        return rows.repartition(cores, rows.columns[0]) if self.text and len(rows.inputFiles()) < cores else rows
+
     def deliveries_at(self, rows: DataFrame, cuts: Iterable[datetime]) -> Deliveries:
         """All the rows as consecutive deliveries; each moment in `cuts` starts a new one."""
         return self._cut(rows, cuts, rows.count())
@@ -121,18 +131,23 @@ CHART_PAYLOADS = Landed(
         "body": "string",
     },
     arrival="fetched_at",
+    text="body",
 )
 CANDLE_FEED = Landed(
     "candle_feed",
     {"candle_id": "bigint", "symbol": "string", **CANDLE, "received_at": "timestamp"},
     arrival="received_at",
 )
-CANDLE_LINES = Landed("candle_lines", {"line_id": "bigint", "symbol": "string", "line": "string"})
+CANDLE_LINES = Landed("candle_lines", {"line_id": "bigint", "symbol": "string", "line": "string"}, text="line")
 SPOT_QUOTES = Landed(
-    "spot_quotes", {"quote_id": "bigint", "fetched_at": "timestamp", "body": "string"}, arrival="fetched_at"
+    "spot_quotes",
+    {"quote_id": "bigint", "fetched_at": "timestamp", "body": "string"},
+    arrival="fetched_at",
+    text="body",
 )
 PREDICTION_RECORDS = Landed(
     "prediction_records",
     {"record_id": "bigint", "published_at": "timestamp", "body": "string"},
     arrival="published_at",
+    text="body",
 )

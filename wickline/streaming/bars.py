@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.columns import extend
-from wickline.models.report import validated_directions
+from wickline.models.report import model_rows, validated_directions
 from wickline.operators import indicators
 from wickline.operators.bars import bars_wanted, recent_bars
 from wickline.operators.features import FEATURE_INPUTS
@@ -68,7 +68,7 @@ def stream_prediction_refresh(
     def merge(rows: DataFrame, label: str) -> None:
         changed, settings = store.merge(rows, label).select("symbol").distinct(), read_settings(spark, data_dir)
         recent = recent_bars(store.newest(bars_wanted(changed, settings), FEATURE_INPUTS), settings)
-        current.refresh(changed, validated_directions(recent).where("prediction IS NOT NULL"), label)
+        current.refresh(changed, validated_directions(model_rows(recent)).where("prediction IS NOT NULL"), label)
 
     feed.run(spark, data_dir, output, [CANDLE_FEED], lambda stream: [Sink("predictions", stream, merge)])
     return current.read()

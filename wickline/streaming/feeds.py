@@ -25,9 +25,11 @@ class Sink(NamedTuple):
 
     def start(self, output: str, every: str | None, state_partitions: int | None) -> StreamingQuery:
         """Start or resume from the checkpoint in `output`."""
-        spark, setting = self.stream.sparkSession, "spark.sql.shuffle.partitions"
-        partitions = state_partitions if self.has_state and state_partitions else spark.conf.get(setting)
-        with runtime.session_setting(spark, setting, str(partitions)):
+        # Each start would otherwise get its own class loader and Python workers, and warm them all up again.
+        settings = {"spark.sql.artifact.isolation.enabled": "false"}
+        if self.has_state and state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with runtime.session_settings(self.stream.sparkSession, settings):
             return (
                 self.stream.writeStream.outputMode(self.mode)
                 .trigger(processingTime=every, availableNow=None if every else True)
@@ -89,8 +91,8 @@ class Replay:
     batches: int = 3
 
     def run(self, spark: SparkSession, data_dir: str, output: str, tables: Sequence[Landed], job: Job) -> None:
-        inboxes = [Table(spark, f"{output}/inbox/{table.name}", table.schema) for table in tables]
-        archives = [table.deliveries(table.read(spark, data_dir), self.batches) for table in tables]
+        inboxes = [Table(spark, f"{output}/inbox/{table.name}", table.schema, compact_after=None) for table in tables]
+        archives = [table.deliveries(table.read_spread(spark, data_dir), self.batches) for table in tables]
         for inbox, archive in zip(inboxes, archives):
             if any(commit.label not in archive.parts for commit in inbox.commits()):
                 raise ValueError(f"{inbox.path} holds a replay of other rows or batches. Use a new output folder.")

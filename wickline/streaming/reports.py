@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.columns import quoted, summarise
-from wickline.models.report import PUBLISHED_RECORD, RUN_REPORT, run_reports
+from wickline.models.report import PUBLISHED_RECORD, RUN_REPORT, newest_run_reports
 from wickline.operators import ladder
 from wickline.operators.stores import SymbolTable
-from wickline.runtime import output_folder
+from wickline.runtime import checkpoint, output_folder
 from wickline.sources.settings import read_settings
 from wickline.sources.store import Table
 from wickline.sources.tables import CHART_PAYLOADS
@@ -19,8 +21,8 @@ class ReportStore:
     """Each run's outcome, and from it each symbol's current record.
 
     A run's responses may land in different batches, and a late retry can even spoil a run that had
-    succeeded. So the responses are kept, a run is judged anew whenever it gets one, and every run's record
-    stays in `runs` for its symbol to fall back on. A failed run's `status` there is its reason.
+    succeeded. So the responses are kept, a run is judged anew whenever it gets one, and every run's
+    `status` stays in `runs`: `ok`, or the reason why it failed.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -31,16 +33,28 @@ class ReportStore:
         self.published = Table(spark, f"{path}/predictions", PUBLISHED_RECORD, file_format="json")
 
     def merge(self, payloads: DataFrame, settings: DataFrame, label: str) -> None:
-        """Retrain the runs that got new responses and republish."""
+        """Retrain the symbols that got new responses and republish."""
         if self.published.has(label):
             return
         touched = self.responses.add(payloads, label).select(*ladder.RUN)
-        if not self.runs.has(label):
-            runs = ladder.all_runs(self.responses.lookup(touched, "run_at"), settings)
-            self.runs.add(run_reports(ladder.run_histories(runs)), label)
-        self.current.refresh(touched, _newest_successes(self.runs.lookup(touched.select("symbol"))), label)
+        self.current.refresh(touched, self._standing_reports(touched, settings, label), label)
         self.published.replace(self.current.read(), label)
 
+    def _standing_reports(self, touched: DataFrame, settings: DataFrame, label: str) -> DataFrame:
+        """Judge the touched runs, and return the newest successful run of each of their symbols.
+
+        One pass is nearly always enough. Another follows if a symbol falls back on a run that was never trained.
+        """
+        pending = touched
+        for step in (f"{label}-pass-{number}" for number in itertools.count(1)):
+            if not self.runs.has(step):
+                runs = ladder.all_runs(self.responses.lookup(pending, "run_at"), settings)
+                self.runs.add(newest_run_reports(ladder.run_histories(runs)), step)
+            standing = checkpoint(_newest_successes(self.runs.lookup(touched.select("symbol"))))
+            pending = standing.where("prediction IS NULL").select(*ladder.RUN)
+            if pending.isEmpty():
+                return standing
+
     def failed_runs(self) -> DataFrame:
         """The log of runs that gave no record, with the reason."""
         return self.runs.read().where("status != 'ok'").selectExpr(*ladder.RUN, "status AS reason")
