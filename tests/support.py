@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wickline.sources.store import Table
+from wickline.stores.table import Table
 
 
 def sample(size: str) -> str:

@@ -68,6 +68,12 @@ def test_the_look_back_reaches_the_scan(spark, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts.*LessThan\(ts", plan)
 
 
+def test_responses_older_than_every_latest_run_are_skipped_at_the_scan(spark, plan_of):
+    plan = plan_of(plans.history_choice(spark, sample("sf0.001")))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(run_at", plan)
+    assert shuffles(plan) == 1
+
+
 def test_a_side_is_broadcast_only_if_it_measures_small(spark, plan_of, limit):
     rows = spark.range(1000).selectExpr("id", "IF(id < 900, 0, id) AS key")
     side = runtime.measure(spark.range(10).selectExpr("id AS key", "array(repeat('x', 1000)) AS texts"))

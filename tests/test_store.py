@@ -10,11 +10,14 @@ from tests.made_up import at
 from tests.support import Stopped, assert_same_rows, frame, records, run_sql, stop_before_writing
 from wickline import jobs
 from wickline.jobs.exports import candle_files, feature_files
-from wickline.jobs.merges import checked_bar_store, fetched_tick_store
-from wickline.operators.stores import CandleStore, FeatureStore
 from wickline.plain_sql import statement
-from wickline.sources.store import DELETED, Table
-from wickline.sources.tables import CANDLE, CANDLE_FEED, CHART_PAYLOADS, PRICE_TICKS, WATCHLIST
+from wickline.sources.records import valid_records
+from wickline.sources.tables import CANDLE, CANDLE_FEED, CHART_PAYLOADS, PREDICTION_RECORDS, PRICE_TICKS, WATCHLIST
+from wickline.stores.bars import FeatureStore
+from wickline.stores.candles import CandleStore
+from wickline.stores.counting import checked_bar_store, fetched_tick_store
+from wickline.stores.scores import ScoreStore
+from wickline.stores.table import DELETED, Table
 
 
 @pytest.fixture
@@ -165,6 +168,28 @@ def test_feature_store_mends_a_long_series_from_its_recent_days_alone(spark, tmp
     assert_same_rows(store.with_row_state("third").drop("row_state"), expected)
 
 
+def test_a_change_settles_only_the_report_days_that_it_bears_on(spark, tmp_path):
+    bars = made_up.bars("A", made_up.walk(240, seed=4))
+    calls = [
+        made_up.record(hour, "A", 60 * hour + 5, prediction="up", latest_candle_time=at(60 * hour).isoformat())
+        for hour in range(240)
+    ]
+    store = ScoreStore(spark, str(tmp_path / "store"))
+
+    def days_settled(label, publications, feed):
+        made_up.land(tmp_path, PREDICTION_RECORDS, publications)
+        made_up.land(tmp_path, CANDLE_FEED, feed)
+        new_records = valid_records(spark.createDataFrame(made_up.arrow(PREDICTION_RECORDS, publications)))
+        store.merge(new_records, spark.createDataFrame(made_up.arrow(CANDLE_FEED, feed)), label)
+        assert_same_rows(store.scores.read(), run_sql(statement("stream_accuracy_scoreboard"), str(tmp_path)))
+        written = frame(store.tallies.changes(store.tallies.commits()[-1]), "day")
+        return (written.day - made_up.START).dt.days.tolist()
+
+    assert days_settled("first", calls, bars[:168]) == list(range(10))
+    taken_back = made_up.record(999, "A", 60 * 30 + 5, prediction="none")
+    assert days_settled("after-a-gap", [taken_back], bars[220:]) == [1, 6, 7, 8, 9]
+
+
 def test_handoff_carries_any_symbol_through_csv_and_resumes_between_stages(spark, tmp_path):
     symbols = ["A/B", " padded ", 'say "x",y', "two\nlines", "cr\r\nlf", "back\\slash", "#1", "灯é", "", "null"]
     prices = made_up.walk(55, seed=1) / 3e7

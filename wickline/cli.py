@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline import jobs, plans, streaming
 from wickline.session import open_session
-from wickline.sources.store import Table, publish
+from wickline.stores.table import Table, publish
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:

@@ -16,8 +16,8 @@ from wickline.operators.features import FEATURE_INPUTS, FEATURE_TYPES, MODEL_ROW
 from wickline.operators.series import Series
 from wickline.operators.ticks import tick_series
 from wickline.runtime import output_folder
-from wickline.sources.store import Table, publish
 from wickline.sources.tables import CANDLE, PRICE_TICKS
+from wickline.stores.table import Table, publish
 
 
 def candle_files(spark: SparkSession, output: str) -> Table:

@@ -11,8 +11,8 @@ from wickline.operators import bars, ladder
 from wickline.operators.candles import OHLCV
 from wickline.runtime import output_folder
 from wickline.sources.settings import read_settings, with_settings
-from wickline.sources.store import publish
 from wickline.sources.tables import CANDLE_FEED, DEFAULT_AS_OF, PRICE_TICKS
+from wickline.stores.table import publish
 
 
 def _left_out(feed: DataFrame, kept: DataFrame) -> DataFrame:

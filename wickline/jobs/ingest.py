@@ -16,8 +16,8 @@ from wickline.sources import files
 from wickline.sources.candle_lines import parse_lines
 from wickline.sources.payloads import parse_payloads, unnest_ticks
 from wickline.sources.records import RECORD, parse_records
-from wickline.sources.store import publish
 from wickline.sources.tables import CANDLE, CANDLE_LINES, CHART_PAYLOADS, PREDICTION_RECORDS, PRICE_TICKS
+from wickline.stores.table import publish
 
 
 def payload_ticks(

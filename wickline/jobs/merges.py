@@ -8,87 +8,19 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions import clock
-from wickline.functions.columns import extend, keep_greatest, quoted
-from wickline.operators import bars
+from wickline.functions.columns import quoted
 from wickline.operators.candles import OHLCV
-from wickline.operators.published import current_records
-from wickline.operators.stores import CandleStore, CountingStore, FeatureStore, SymbolTable
 from wickline.runtime import output_folder
-from wickline.sources.payloads import parse_payloads, unnest_ticks
-from wickline.sources.records import RECORD, valid_records
-from wickline.sources.store import Table, publish
-from wickline.sources.tables import (
-    CANDLE,
-    CANDLE_FEED,
-    CHART_PAYLOADS,
-    DEFAULT_AS_OF,
-    PREDICTION_RECORDS,
-    PRICE_TICKS,
-    Landed,
-)
+from wickline.sources.records import RECORD
+from wickline.sources.tables import CANDLE_FEED, CHART_PAYLOADS, DEFAULT_AS_OF, PREDICTION_RECORDS, PRICE_TICKS, Landed
+from wickline.stores.bars import FeatureStore
+from wickline.stores.candles import CandleStore
+from wickline.stores.counting import CountingStore, checked_bar_store, current_record_store, fetched_tick_store
+from wickline.stores.table import publish
 
 _DAY_BEFORE = DEFAULT_AS_OF - timedelta(days=1)
 
 
-def fetched_tick_store(spark: SparkSession, path: str) -> CountingStore:
-    """The tick history from price history responses, in which the newest fetch of a tick wins."""
-    key = ["symbol", "lookback_days", "ts"]
-    schema = {
-        "symbol": "string",
-        "lookback_days": "int",
-        "ts": "timestamp",
-        "price": "double",
-        "volume": "double",
-        "payload_id": "bigint",
-        "run_at": "timestamp",
-        "n_payloads": "bigint",
-        "lowest_price": "double",
-        "highest_price": "double",
-    }
-
-    def expand(payloads: DataFrame) -> DataFrame:
-        ticks = unnest_ticks(parse_payloads(payloads), "symbol", "lookback_days", "payload_id", "run_at")
-        return extend(ticks, n_payloads="1L", lowest_price="price", highest_price="price")
-
-    def combine(ticks: DataFrame) -> DataFrame:
-        extremes = {"lowest_price": "min(lowest_price)", "highest_price": "max(highest_price)"}
-        return keep_greatest(ticks, key, "struct(run_at, payload_id)", n_payloads="sum(n_payloads)", **extremes)
-
-    table = Table(spark, f"{path}/ticks", schema, key, sort_by=["ts"])
-    return CountingStore(_ledger(spark, path, CHART_PAYLOADS), "payload_id", table, expand, combine, "ts")
-
-
-def checked_bar_store(spark: SparkSession, path: str) -> CountingStore:
-    """The newest version of every exchange bar, with a count of its versions and a validity status."""
-    schema = {"symbol": "string", "open_time": "timestamp", "candle_id": "bigint", **CANDLE}
-    schema |= {"n_versions": "bigint", "status": "string"}
-
-    def expand(feed: DataFrame) -> DataFrame:
-        return extend(feed, n_versions="1L")
-
-    def combine(versions: DataFrame) -> DataFrame:
-        return extend(bars.newest_versions(versions, n_versions="sum(n_versions)"), status=bars.BAR_STATUS)
-
-    table = Table(spark, f"{path}/bars", schema, ["symbol", "open_time"], sort_by=["open_time"])
-    return CountingStore(_ledger(spark, path, CANDLE_FEED), "candle_id", table, expand, combine, "open_time")
-
-
-def current_record_store(spark: SparkSession, path: str) -> CountingStore:
-    """Each symbol's most recently generated valid record, with a count of its valid records."""
-    schema = {"record_id": "bigint", "published_at": "timestamp", **RECORD, "n_records": "bigint"}
-    return CountingStore(
-        _ledger(spark, path, PREDICTION_RECORDS),
-        "record_id",
-        SymbolTable(spark, f"{path}/current", schema),
-        expand=lambda publications: extend(valid_records(publications), n_records="1L"),
-        combine=lambda records: current_records(records, count="sum(n_records)"),
-    )
-
-
-def _ledger(spark: SparkSession, path: str, landed: Landed) -> Table:
-    return Table(spark, f"{path}/ledger", landed.schema)
-
-
 def _load(store: CountingStore, landed: Landed, data_dir: str, deliveries: int) -> DataFrame:
     for delivery in landed.deliveries(landed.read(store.table.spark, data_dir), deliveries).parts.values():
         store.merge(delivery)

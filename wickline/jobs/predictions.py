@@ -18,8 +18,8 @@ from wickline.operators import bars, folds, ladder
 from wickline.operators.features import FEATURE_INPUTS, feature_rows, read_features
 from wickline.runtime import checkpoint, output_folder
 from wickline.sources.settings import read_settings
-from wickline.sources.store import Table, publish
 from wickline.sources.tables import CANDLE_FEED
+from wickline.stores.table import Table, publish
 
 logger = logging.getLogger(__name__)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wickline.sources.store import publish
+from wickline.stores.table import publish
 
 
 class RejectedSymbols(RuntimeError):

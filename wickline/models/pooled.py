@@ -19,7 +19,7 @@ from wickline.models.boosting import PRIMARY, Boosting
 from wickline.operators import folds
 from wickline.operators.features import FEATURES
 from wickline.operators.series import Series
-from wickline.sources.store import Table
+from wickline.stores.table import Table
 
 _SCORED = ("symbol", "open_time", "target_up", "probability_up")
 

@@ -63,32 +63,35 @@ def _rungs(ladder: Sequence[Rung], requested: int | str, extra: str = "") -> str
     return f"inline(array({', '.join(rungs)}))"
 
 
-def _last_responses(ladder: Sequence[Rung]) -> dict[str, str]:
-    response = "max_by(struct(run_at, payload_id, http_status, body), struct(run_at, payload_id))"
-    return {f"_days_{rung.days}": f"{response} FILTER (WHERE lookback_days = {rung.days})" for rung in ladder}
+def gather_runs(
+    payloads: DataFrame, wanted: DataFrame, settings: DataFrame, ladder: Sequence[Rung] = LADDER
+) -> DataFrame:
+    """One row per `wanted` run, with its symbol's settings and its last response for each look-back.
 
-
-def latest_runs(payloads: DataFrame, settings: DataFrame, ladder: Sequence[Rung] = LADDER) -> DataFrame:
-    """One row per symbol for its latest run. Older responses are discarded unparsed, before the shuffle."""
-    return with_settings(summarise(payloads, ["symbol"], **_last_responses(ladder), run_at="max(run_at)"), settings)
+    The bodies of other runs are not shuffled, and files older than every wanted run are not even read.
+    """
+    runs = runtime.measure(with_settings(wanted, settings), earliest="coalesce(unix_micros(min(run_at)), 0)")
+    recent = payloads.where(f"run_at >= timestamp_micros({runs.figures['earliest']})")
+    response = "max_by(struct(payload_id, http_status, body), payload_id)"
+    return summarise(
+        runtime.join_measured(recent, runs, RUN, "inner", ["payload_id"]),
+        RUN,
+        **{name: f"max({name})" for name in settings.columns if name not in RUN},
+        **{f"_days_{rung.days}": f"{response} FILTER (WHERE lookback_days = {rung.days})" for rung in ladder},
+    )
 
 
 def read_latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest runs among the responses in `data_dir`, with the settings of its watchlist."""
-    return latest_runs(CHART_PAYLOADS.read(spark, data_dir), read_settings(spark, data_dir))
-
-
-def all_runs(payloads: DataFrame, settings: DataFrame, ladder: Sequence[Rung] = LADDER) -> DataFrame:
-    """One row per symbol and run, with the runs of a busy symbol spread out again after the join."""
-    return with_settings(summarise(payloads, RUN, **_last_responses(ladder)), settings).repartition(*RUN)
+    """Each symbol's latest run among the responses in `data_dir`, with the settings of its watchlist."""
+    payloads = CHART_PAYLOADS.read(spark, data_dir)
+    return gather_runs(payloads, summarise(payloads, ["symbol"], run_at="max(run_at)"), read_settings(spark, data_dir))
 
 
 def try_rungs(runs: DataFrame, ladder: Sequence[Rung] = LADDER) -> DataFrame:
     """One row per run and rung with its candles' sorted `starts` and `n_candles`; null if it failed."""
-    response = ", IF(_days_{days}.run_at = run_at, _days_{days}, NULL) AS response"
     attempts = runs.selectExpr(
         *(name for name in runs.columns if not name.startswith("_days_")),
-        _rungs(ladder, "requested_minutes", response),
+        _rungs(ladder, "requested_minutes", ", _days_{days} AS response"),
     ).selectExpr("* EXCEPT (response)", "response.payload_id", "response.http_status", "response.body")
     parsed = parse_payloads(attempts)
     start = clock.bucket_start("timestamp_millis(ms)", "candle_minutes", "origin")

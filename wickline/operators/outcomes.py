@@ -13,7 +13,7 @@ from wickline.operators.rolling import Terms, with_formulas
 from wickline.operators.series import Series, over
 
 _BAR = ["symbol", "latest_candle_time"]
-_TALLY = {"n_predictions": "count(*)", "n_settled": "count(is_hit)", "n_hits": "count_if(is_hit)"}
+TALLY = {"n_predictions": "count(*)", "n_settled": "count(is_hit)", "n_hits": "count_if(is_hit)"}
 
 # The two-sided 5% bound of the standard normal distribution.
 _SIGNIFICANT_Z = 1.96
@@ -47,20 +47,9 @@ def settle(predictions: DataFrame, bars: Series) -> DataFrame:
     return joined.selectExpr(*predictions.columns, "bar_close", "next_close", "actual", "prediction = actual AS is_hit")
 
 
-def scoreboard(outcomes: DataFrame) -> DataFrame:
-    """Each symbol's record so far."""
-    return summarise(
-        outcomes,
-        ["symbol"],
-        **_TALLY,
-        accuracy="avg(int(is_hit))",
-        last_settled_at="max(IF(is_hit IS NULL, NULL, generated_at))",
-    )
-
-
 def daily_accuracy(outcomes: DataFrame) -> DataFrame:
     """Hit rate per symbol and day, over the last seven days and so far. The windows see one row a day."""
-    days = summarise(extend(outcomes, day=clock.epoch_day("generated_at")), ["symbol", "day"], **_TALLY)
+    days = summarise(extend(outcomes, day=clock.epoch_day("generated_at")), ["symbol", "day"], **TALLY)
 
     def hit_rate(frame: str) -> str:
         window = over(["symbol"], ["day"], frame)
@@ -69,7 +58,7 @@ def daily_accuracy(outcomes: DataFrame) -> DataFrame:
     return days.selectExpr(
         "symbol",
         "date_from_unix_date(day) AS report_date",
-        *_TALLY,
+        *TALLY,
         "try_divide(n_hits, n_settled) AS accuracy",
         f"{hit_rate('RANGE 6 PRECEDING')} AS accuracy_7d",
         f"{hit_rate('RANGE UNBOUNDED PRECEDING')} AS accuracy_to_date",

@@ -12,10 +12,11 @@ from wickline.operators import indicators
 from wickline.operators.bars import bars_wanted, recent_bars
 from wickline.operators.features import FEATURE_INPUTS
 from wickline.operators.rolling import at_latest_bar, reach
-from wickline.operators.stores import BarStore, SymbolTable
 from wickline.runtime import output_folder
 from wickline.sources.settings import read_settings
 from wickline.sources.tables import CANDLE_FEED, Schema
+from wickline.stores.bars import BarStore
+from wickline.stores.table import SymbolTable
 from wickline.streaming.feeds import Feed, Replay, Sink
 
 _LIVE_INDICATORS = (

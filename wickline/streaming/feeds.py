@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline import runtime
-from wickline.sources.store import Table
 from wickline.sources.tables import Landed, ddl
+from wickline.stores.table import Table
 
 
 class Sink(NamedTuple):

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.functions.columns import keep_greatest, summarise
-from wickline.operators import outcomes
+from wickline.functions.columns import keep_greatest
 from wickline.operators.published import new_alerts
-from wickline.operators.stores import BarStore, SymbolTable
 from wickline.runtime import checkpoint, output_folder
 from wickline.sources.quotes import newest_quotes, parse_quotes
 from wickline.sources.records import valid_records
-from wickline.sources.store import Table
 from wickline.sources.tables import CANDLE_FEED, PREDICTION_RECORDS, SPOT_QUOTES, Schema
+from wickline.stores.scores import ScoreStore
+from wickline.stores.table import SymbolTable, Table
 from wickline.streaming.feeds import Feed, Replay, Sink
 
 _QUOTE: Schema = {
@@ -32,18 +31,6 @@ _ALERTED_RECORD: Schema = {
     "confidence_pct": "double",
 }
 _ALERT: Schema = {**_ALERTED_RECORD, "previous_prediction": "string", "is_flip": "boolean"}
-_PREDICTION: Schema = {
-    "symbol": "string",
-    "generated_at": "timestamp",
-    "record_id": "bigint",
-    "latest_candle_time": "timestamp",
-    "prediction": "string",
-}
-_SCORE: Schema = {
-    **dict.fromkeys(("n_predictions", "n_settled", "n_hits"), "bigint"),
-    "accuracy": "double",
-    "last_settled_at": "timestamp",
-}
 
 
 def stream_latest_quotes(
@@ -86,20 +73,14 @@ def stream_accuracy_scoreboard(
     """Settle predictions from the record and bar streams, and keep each symbol's running score in `scores`.
 
     Either side may come first by any margin and may be corrected later, which a watermarked stream join
-    cannot take back. Both sides are stored, and the symbols that changed on either are settled again.
+    cannot take back. Both sides are stored, and the days that changed on either are settled again.
     """
     output = output_folder(spark, output_dir)
-    bars, predictions = BarStore(spark, output), Table(spark, f"{output}/predictions", _PREDICTION)
-    scores = SymbolTable(spark, f"{output}/scores", _SCORE)
+    store = ScoreStore(spark, output)
 
     def merge(rows: DataFrame, label: str) -> None:
-        new_records = predictions.add(valid_records(rows.where("record IS NOT NULL").select("record.*")), label)
-        new_bars = bars.merge(rows.where("bar IS NOT NULL").select("bar.*"), label)
-        changed = new_records.select("symbol").union(new_bars.select("symbol"))
-        records = checkpoint(predictions.lookup(changed))
-        spans = summarise(records, ["symbol"], since="min(latest_candle_time)")
-        settled = outcomes.settle(outcomes.standing_predictions(records), bars.series(spans, ["close"]))
-        scores.refresh(records, outcomes.scoreboard(settled), label)
+        publications, bar_feed = (rows.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("record", "bar"))
+        store.merge(valid_records(publications), bar_feed, label)
 
     def sinks(record_stream: DataFrame, bar_stream: DataFrame) -> list[Sink]:
         both = record_stream.selectExpr("struct(*) AS record").unionByName(
@@ -108,4 +89,4 @@ def stream_accuracy_scoreboard(
         return [Sink("scores", both, merge)]
 
     feed.run(spark, data_dir, output, [PREDICTION_RECORDS, CANDLE_FEED], sinks)
-    return scores.read()
+    return store.scores.read()

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from wickline.functions import clock
 from wickline.operators import candles
-from wickline.operators.stores import CandleStore
 from wickline.operators.ticks import first_ticks
 from wickline.runtime import output_folder
-from wickline.sources.store import Table
 from wickline.sources.tables import CANDLE, PRICE_TICKS
+from wickline.stores.candles import CandleStore
+from wickline.stores.table import Table
 from wickline.streaming.feeds import Feed, Replay, Sink
 
 
