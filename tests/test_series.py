@@ -37,6 +37,12 @@ def test_a_series_is_split_only_if_it_would_hold_up_its_stage(spark, limit, hot_
     assert Series.of(rows, order=["t"]).split_names == split
 
 
+@pytest.mark.parametrize("count", [0, 3])
+def test_tiny_and_empty_tables_form_series(spark, count):
+    series = Series.of(spark.range(count).selectExpr("'A' AS symbol", "id AS t"), order=["t"])
+    assert series.numbered("place", "size").rows().count() == count
+
+
 def test_numbering_and_totals(series, points):
     result = frame(series.with_totals(top="max(value)").numbered("place", "size").rows(), "symbol", "t")
     groups = points.groupby("symbol").value

@@ -77,17 +77,17 @@ def fold_examples(features: Series, scheme: WalkForward = WalkForward()) -> Seri
     return bounded.where(f"{scheme.has_fold('fold')} AND row_index < test_end").arranged([*features.keys, "fold"])
 
 
-def with_testing_fold(features: Series, scheme: WalkForward = WalkForward()) -> Series:
+def with_testing_fold(features: Series, scheme: WalkForward = WalkForward(), keep_short: bool = False) -> Series:
     """Each row just once, with the `fold` that tests it, if any. A fold trains on all the rows before its own.
 
-    The first row of a series too short for any fold is given to fold 0. With nothing to train on it gets no
-    score, but it carries the series into summaries.
+    With `keep_short`, the first row of a series too short for any fold is given to fold 0. Having nothing to
+    train on it gets no score, but it carries the series into summaries.
     """
     fold = f"int((row_index - {scheme.first_train_end}) div {scheme.test_rows})"
     return features.numbered("row_index", "n_rows").extend(
         fold=f"""CASE
             WHEN row_index >= {scheme.first_train_end} AND {scheme.has_fold(fold)} THEN {fold}
-            WHEN row_index = 0 AND NOT {scheme.has_folds} THEN 0 END"""
+            WHEN {keep_short} AND row_index = 0 AND NOT {scheme.has_folds} THEN 0 END"""
     )
 
 

@@ -58,12 +58,13 @@ def _layout(rows: DataFrame) -> list[str]:
     return [name for name in (_PIECE, _TASK) if name in rows.columns]
 
 
-def _count(rows: DataFrame, keys: Sequence[str], above: int) -> tuple[int, list[Row]]:
-    """The number of rows, and the keys and `n_rows` of the largest series with more than `above`, in one pass."""
+def _count(rows: DataFrame, keys: Sequence[str]) -> tuple[int, list[Row]]:
+    """The number of rows, and the keys and `n_rows` of the largest series, in one pass."""
     total = Observation()
     sizes = summarise(rows, keys, n_rows="count(*)").observe(total, F.expr("sum(n_rows) AS n_rows"))
-    largest = sizes.where(f"n_rows > {above}").orderBy(F.desc("n_rows")).take(_MAX_LISTED + 1)
-    return total.get["n_rows"] or 0, largest
+    largest = sizes.orderBy(F.desc("n_rows")).take(_MAX_LISTED + 1)
+    # Spark may prune an empty plan together with its observation.
+    return total.get["n_rows"] if largest else 0, largest
 
 
 @dataclass(frozen=True)
@@ -94,10 +95,11 @@ class Series:
         A series is split if it would hold up its stage or exceeds `SERIES_ROWS`. With a `limit`, only that counts.
         """
         spark = rows.sparkSession
-        ceiling = (limit or runtime.SERIES_ROWS).get(spark)
-        total, largest = _count(rows, keys, above=ceiling if limit else min(ceiling, 2 * _PIECE_ROWS))
+        total, largest = _count(rows, keys)
         tasks = runtime.task_count(spark, total)
-        long = [row for row in largest if row.n_rows > min(ceiling, _MAX_SHARES * total / tasks)]
+        tolerable = max(_MAX_SHARES * total // tasks, 2 * _PIECE_ROWS)
+        longest_whole = limit.get(spark) if limit else min(tolerable, runtime.SERIES_ROWS.get(spark))
+        long = [row for row in largest if row.n_rows > longest_whole]
         if len(long) > _MAX_LISTED:
             return cls((), rows, keys, order, tasks)
         if not long:
@@ -262,7 +264,7 @@ class Series:
         whole = tuple(step(part.selectExpr("*", *named(marks)), self.keys) for part in self.whole)
         if self.split is None:
             return replace(self, whole=whole)
-        size = max(min(runtime.SERIES_ROWS.get(self.spark), _PIECE_ROWS), (before + after) // 4)
+        size = self._piece_rows(before + after)
         first = f"greatest({POSITION} - {after}, 0) div {size}"
         last = f"least({POSITION} + {before}, {_LENGTH} - 1) div {size}"
         placed = self.split_only().numbered(POSITION, _LENGTH).split
@@ -271,6 +273,11 @@ class Series:
         ).selectExpr("*", f"{POSITION} div {size} = {_PIECE} AS {OWNED}")
         return replace(self, whole=whole, split=step(self._deal(copies), [*self.keys, _PIECE, _TASK]))
 
+    def _piece_rows(self, reach: int) -> int:
+        """A far reach takes larger pieces: copies should add a quarter at most, and never more than fourfold."""
+        wanted = min(max(_PIECE_ROWS, 4 * reach), runtime.SERIES_ROWS.get(self.spark))
+        return max(wanted, reach // 4)
+
     def _deal(self, rows: DataFrame) -> DataFrame:
         """Send a series' pieces to the tasks in turn. Hashing would give some tasks several and others none."""
         task = f"int(pmod(bigint(hash({', '.join(self.keys)})) + {_PIECE}, {self.tasks})) AS {_TASK}"

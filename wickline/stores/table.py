@@ -155,7 +155,7 @@ class Table:
         if len(live) > 1:
             rows = self.read()
             # The hash shares out the rows of one very busy moment.
-            ranged = rows.repartitionByRange(*self.sort_by, F.expr("hash(*)")) if self.sort_by else rows
+            ranged = rows.repartitionByRange(*self.sort_by, F.hash(*rows.columns)) if self.sort_by else rows
             self._write(ranged, "full", live[-1].label)
 
     def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> Commit:
