@@ -38,7 +38,7 @@ class ReportStore:
         self.published.replace(self.current.read(), label)
 
     def _standing_reports(self, touched: DataFrame, settings: DataFrame, label: str) -> DataFrame:
-        """Judge the touched runs, and return the newest successful run of each of their symbols.
+        """Assess the touched runs, and return the newest successful run of each of their symbols.
 
         One pass is nearly always enough. Another follows if a symbol falls back on a run that was never trained.
         """
