@@ -66,3 +66,9 @@ def wrapped(values: pa.Array, opening: bytes, ending: bytes) -> pa.Array:
 def places_in(values: pa.Array, known: pa.Array) -> np.ndarray:
     """The place of each value among the `known` ones, or -1."""
     return pc.index_in(values, known.cast(values.type)).fill_null(-1).to_numpy()
+
+
+def without_wide_punctuation(texts: pa.Array) -> pa.Array:
+    """The texts with spaces for the bytes of typographic quotes, dashes and spaces, so that those end words too."""
+    texts = pc.replace_substring_regex(texts, r"[\x{2000}-\x{206F}]", "   ")
+    return pc.replace_substring_regex(texts, r"[\x{A0}\x{A1}\x{AB}\x{BB}\x{BF}]", "  ")
