@@ -91,7 +91,7 @@ def spectrum(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     keys = np.repeat(np.arange(len(texts)), np.diff(offsets))
     for offset in range(LONGEST_GRAM):
         keys = keys << 8 | data[offset : offset - LONGEST_GRAM]
-    keys.sort()
+    keys = np.sort(keys[data[:-LONGEST_GRAM] != _END])
     for length in range(LONGEST_GRAM, 0, -1):
         keys = distinct_sorted(keys)
         complete, mark = keys[keys & 0xFF != _END], 1 << 8 * length
