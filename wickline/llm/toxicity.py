@@ -12,6 +12,8 @@ probability, are calibrated on texts that the dictionaries were not trained on.
 
 from __future__ import annotations
 
+from collections import Counter
+from contextlib import suppress
 from functools import partial
 from itertools import product
 from typing import NamedTuple
@@ -36,7 +38,7 @@ PASSAGE_WORDS = 128
 # Marks make a match of a whole window cheaper than one of a part. zstandard stores a few bytes as they are, so
 # every window also gets the same compressible filler.
 _OPEN, _CLOSE, _CUT, _FILLER = b"\x01\x02\x03", b"\x04\x05\x06", b"\x0e\x0f\x10", bytes(24)
-_DICTIONARY_BYTES = 96 << 10
+_TRAINED_BYTES, _DICTIONARY_BYTES = 32 << 10, 120 << 10
 _LOOK_ALIKES = 4_000
 _MIN_EVIDENCE = 8
 _THRESHOLDS = tuple(product((0, 1, 2, 3), (1, 2, 3, 4)))
@@ -88,7 +90,7 @@ def fit_sample(sample: Sample) -> ToxicityModel:
         return ToxicityModel(None)
 
     third = np.random.default_rng(0).permutation(len(is_toxic)) % 3
-    signs = np.zeros((len(_THRESHOLDS), len(is_toxic), 2))
+    signs = np.zeros((len(_THRESHOLDS), len(is_toxic), 3))
     for held_out in (third == number for number in range(3)):
         if dictionaries := _train(windows.spellings, uses[:, ~held_out[uses[0]]], is_toxic):
             excess, gain = _compare(dictionaries, windows.spellings, np.unique(uses[1, held_out[uses[0]]]))
@@ -119,20 +121,28 @@ class _Windows(NamedTuple):
         return cls(words, encoded.dictionary, encoded.indices.to_numpy().reshape(1 + len(stems), -1))
 
     def uses(self) -> np.ndarray:
-        """The distinct pairs of a text (first row) and a window in it (second row), in order of text."""
-        said = distinct_sorted(np.sort(self.words.text_numbers << 32 | self.words.codes))
+        """The distinct pairs of a text (first row) and a window in it (second row), in order of text.
+
+        A text that mostly repeats earlier ones is left out, or every rare word of a much copied text would seem typical.
+        """
+        codes, text = self.words.codes.astype(np.int64), self.words.text_numbers
+        triples = pa.array(codes << 42 ^ np.roll(codes, 1) << 21 ^ np.roll(codes, 2)).dictionary_encode().indices
+        is_new = np.diff(np.maximum.accumulate(triples.to_numpy()), prepend=-1)
+        is_original = 3 * np.bincount(text, is_new, len(self.words.lengths)) >= self.words.lengths
+        said = distinct_sorted(np.sort((text << 32 | codes)[is_original[text]]))
         pairs = distinct_sorted(np.sort(said >> 32 << 32 | self.of_word[:, said.astype(np.int32)], axis=None))
         return np.stack([(pairs >> 32).astype(np.int32), pairs.astype(np.int32)])
 
     def signs(self, flagged: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per text: measures of its worst passage and of its share of flagged words, and the number of those."""
+        """Per text: measures of its flagged words in all and in its worst passage, and the plain number of them."""
         places = np.flatnonzero(flagged[self.of_word].any(axis=0)[self.words.codes])
         text = self.words.bounds.searchsorted(places, "right") - 1
         passage_ends = np.minimum(places + PASSAGE_WORDS, self.words.bounds[text + 1])
         counts = np.bincount(text, minlength=len(self.words.lengths))
         worst = np.zeros_like(counts)
         np.maximum.at(worst, text, places.searchsorted(passage_ends) - np.arange(len(places)))
-        return np.log1p(np.column_stack([worst, 100 * counts / np.maximum(self.words.lengths, 1)])), counts
+        density = PASSAGE_WORDS * worst / self.words.lengths.clip(1, PASSAGE_WORDS)
+        return np.log1p(np.column_stack([counts, worst, density])), counts
 
 
 def _train(spellings: pa.Array, uses: np.ndarray, is_toxic: np.ndarray) -> Dictionaries | None:
@@ -151,17 +161,23 @@ def _train(spellings: pa.Array, uses: np.ndarray, is_toxic: np.ndarray) -> Dicti
     recurring = np.flatnonzero((ordinary > 1) & ~typical)
     saved = pc.binary_length(spellings).to_numpy()[recurring] - _lengths(toxic_dictionary, spellings.take(recurring))
     look_alike = np.isin(uses[1], recurring[np.argsort(-saved, kind="stable")[:_LOOK_ALIKES]])
-    usual_length = np.percentile(_lengths(toxic_dictionary, spellings.filter(typical)), 80, method="higher")
+    usual_length = np.median(_lengths(toxic_dictionary, spellings.filter(typical)))
     return Dictionaries(toxic_dictionary, _dictionary(spellings, uses[:, ~in_toxic & look_alike]), int(usual_length))
 
 
 def _dictionary(spellings: pa.Array, uses: np.ndarray) -> bytes:
-    """A dictionary trained on the given windows of each text. With too little to train on, it is those windows."""
+    """A dictionary trained on the given windows of each text.
+
+    The trainer refuses a handful of samples and cuts its segments anywhere, so windows that it did not keep whole are
+    added while there is room.
+    """
     windows = spellings.take(uses[1]).to_numpy(zero_copy_only=False)
     samples = [b"".join(part) for part in np.split(windows, np.flatnonzero(np.diff(uses[0])) + 1)]
-    if len(samples) < 10 or sum(map(len, samples)) <= _DICTIONARY_BYTES // 8:
-        return b"".join([_OPEN * 3, *dict.fromkeys(windows)])[:_DICTIONARY_BYTES]
-    return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8, f=20, split_point=1.0).as_bytes()
+    trained = _OPEN * 3
+    with suppress(zstandard.ZstdError):
+        trained = zstandard.train_dictionary(_TRAINED_BYTES, samples, k=256, d=8, f=20, split_point=1.0).as_bytes()
+    missing = (window for window, _ in Counter(windows).most_common() if window not in trained)
+    return b"".join([trained, *missing])[:_DICTIONARY_BYTES]
 
 
 def _lengths(dictionary: bytes, windows: pa.Array) -> np.ndarray:
