@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # Elements of HTML, by how they bear on text.
@@ -69,7 +70,7 @@ def page_lines(html: str) -> list[Line]:
         inside, is_headline = scope.first <= number <= scope.last, element.tag == "h1"
         in_article = inside and article is not None
         is_aside = element.is_furniture or in_article and element.article is not article or link_chars > 0.8 * len(text)
-        is_furniture = not inside or is_aside and not (is_headline and scope is not elements[0])
+        is_furniture = not inside or is_aside and not is_headline
         holder = element.holder
         lines.append(Line(text, in_article, is_furniture, is_headline, holder.path, holder.first, holder.last))
     return lines
@@ -90,7 +91,9 @@ class _Element:
         is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(_INVISIBLE.search(style))
         self.is_unseen = tag in _UNSEEN or is_hidden or is_named and tag in _INLINE or bool(parent and parent.is_unseen)
         self.is_link = tag == "a" and "href" in attributes or bool(parent and parent.is_link)
-        self.path = zlib.crc32(f"{tag}.{classes}".encode(errors="replace"), parent.path if parent else 0)
+        self.columns = count()
+        column = next(parent.columns) if tag == "td" else ""
+        self.path = zlib.crc32(f"{tag}{column}.{classes}".encode(errors="replace"), parent.path if parent else 0)
         self.block = parent.block if tag in _INLINE else self
         self.holder = parent.holder if tag in _INLINE or tag in _PARAGRAPHS else self
         self.article = self if tag == "article" else parent and parent.article
@@ -135,6 +138,10 @@ class _Reader(HTMLParser):
             if self._current.is_link:
                 self._link_chars += len(" ".join(data.split())) + 1
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """As in a browser, `<![...>` is a comment. The inherited method raises on most of them."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         while self._current.is_unseen:

@@ -80,14 +80,15 @@ def _article(lines: Sequence[Line], own: list[int]) -> list[int]:
     """
     if not own or lines[own[0]].in_article:
         return own
-    headline = next((place for place in own if lines[place].is_headline), len(lines))
     sizes = Counter()
     for place in own:
-        sizes[lines[place].container, lines[place].first] += len(lines[place].text)
-    opening = (lines[place] for place in own if place > headline)
-    enough = max(_PROSE_CHARS, max(sizes.values()) / 4)
-    kinds = (line.container for line in opening if sizes[line.container, line.first] >= enough or line.first <= headline)
-    kind = next(kinds, max(sizes, key=sizes.get)[0])
+        sizes[lines[place].container, lines[place].last] += len(lines[place].text)
+    (fullest, end), most = sizes.most_common(1)[0]
+    opening = next(place for place in own if (lines[place].container, lines[place].last) == (fullest, end))
+    headline = max((place for place in own if lines[place].is_headline and place <= opening), default=len(lines))
+    later = (lines[place] for place in own if place > headline)
+    enough = max(_PROSE_CHARS, most / 4)
+    kind = next((line.container for line in later if line.first <= headline or sizes[line.container, line.last] >= enough), fullest)
     body = [lines[place] for place in own if lines[place].container == kind]
     return [place for place in own if place == headline or body[0].first <= place <= body[-1].last]
 
