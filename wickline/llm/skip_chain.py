@@ -88,17 +88,19 @@ def build(texts: pa.Array, known: list[list[Span]], common_words: pa.Array) -> S
     cue_words = pa.array([word for group in CUES.values() for word in group])
     cue = np.repeat([*range(1, _N_CUES), 0], [*map(len, CUES.values()), 1])[places_in(folded, cue_words)][words.codes]
     place = np.arange(len(text)) - words.bounds[text]
-    cue_before, cue_earlier = (np.roll(cue * ~in_match, back) * (place >= back) for back in (1, 2))
-    node = np.flatnonzero((shape != Shape.LOWER) | (cue_before == _SECRET_CUE) & ~in_match)
+    cue *= ~in_match
+    is_link = (places_in(folded, pa.array(LINKING_WORDS)) >= 0)[words.codes]
+    node = np.flatnonzero(((shape != Shape.LOWER) | (np.roll(cue, 1) == _SECRET_CUE) & ~in_match) & (cue == 0))
 
+    cue_before, *earlier = (cue.take(node - back, mode="clip") * (place[node] >= back) for back in (1, 2, 3))
+    cue_earlier = np.where(is_link.take(node - 2, mode="clip"), earlier[1], earlier[0])
     gap = np.where(place[node] > 0, _gaps(words, ends[node - 1], words.starts[node]), Gap.LINE_BREAK)
     continues = (np.diff(node, prepend=-2) == 1) & (gap <= Gap.JOINER)
-    same_shape = shape[node] == shape[node - 1]
-    linked = (places_in(folded, pa.array(LINKING_WORDS)) >= 0)[words.codes[node - 1]]
+    same_shape, linked = shape[node] == shape[node - 1], is_link[node - 1]
     familiar = (places_in(folded, common_words) >= 0)[words.codes[node]]
     familiar |= places_in(pa.array(word_in_text[node]), pa.array(word_in_text[(shape == Shape.LOWER) & ~in_match])) >= 0
 
-    shape, cue_before, cue_earlier = shape[node], cue_before[node], cue_earlier[node]
+    shape = shape[node]
     evidence = (shape >= Shape.MAILBOX, cue_before > 0, (cue_earlier > 0) & (linked | continues & same_shape))
     # One or two characters are too little to recognise a word by.
     hub = _hubs(np.where(end[node] - start[node] > 2, word_in_text[node], -1 - node), np.any(evidence, axis=0))
