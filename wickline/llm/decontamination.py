@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wickline import runtime
-from wickline.functions.columns import summarise
+from wickline.functions.columns import quoted, summarise
 from wickline.llm.positional_index import PositionalIndex
 
 WINDOW_WORDS = 10
@@ -48,4 +48,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     matches = PositionalIndex.build(docs).search(benchmark, window, slop)
     quoting = runtime.measure(matches.select("doc_id").distinct(), n_unnamed="count_if(doc_id IS NULL)")
     named = docs.dropna(subset="doc_id") if quoting.figures["n_unnamed"] else docs
-    return runtime.join_measured(named, quoting, ["doc_id"], "left_anti")
+    return runtime.join_measured(named, quoting, ["doc_id"], "left_anti").selectExpr(*quoted(docs.columns))
