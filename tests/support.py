@@ -14,13 +14,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
+from wickline.stores.export import Export
 from wickline.stores.table import Table
 
 
 def sample(size: str) -> str:
     """The folder with the sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{size}"
 
 
@@ -83,13 +87,17 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_before_writing(table_name: str, after: int = 0) -> Iterator[None]:
-    """Make writes to the stored table of this name fail, once `after` of them have succeeded."""
-    write, writes = Table._write, itertools.count()
+    """Make writes to the table or export of this name fail, once `after` of them have succeeded."""
+    writes = itertools.count()
 
-    def failing(table: Table, *args):
-        if Path(table.path).name == table_name and next(writes) >= after:
-            raise Stopped(table_name)
-        return write(table, *args)
+    def failing(write):
+        def attempt(store: Table | Export, *args):
+            if Path(store.path).name == table_name and next(writes) >= after:
+                raise Stopped(table_name)
+            return write(store, *args)
 
-    with mock.patch.object(Table, "_write", failing):
-        yield
+        return attempt
+
+    with mock.patch.object(Table, "_write", failing(Table._write)):
+        with mock.patch.object(Export, "_write", failing(Export._write)):
+            yield

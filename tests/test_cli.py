@@ -4,9 +4,12 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.support import sample
+from tests import made_up
+from tests.support import records, sample
 from wickline import cli, streaming
 from wickline.jobs.exports import candle_files, feature_files
+from wickline.operators.folds import WalkForward
+from wickline.stores.table import Table
 
 
 @pytest.mark.parametrize(
@@ -15,13 +18,21 @@ from wickline.jobs.exports import candle_files, feature_files
         ("hourly_report_refresh in out", "feed", streaming.Live()),
         ("hourly_report_refresh in out --every 1hour", "feed", streaming.Live("1hour")),
         ("stream_indicators in out --replay 5", "feed", streaming.Replay(5)),
+        ("stream_indicators in out --batch-bytes 999", "feed", streaming.Live(batch_bytes=999)),
+        ("fold_accuracy in --folds 2 --test-share 0.125", "scheme", WalkForward(folds=2, test_share=0.125)),
         ("direction_report in out --no-train-on-last", "train_on_last", False),
         ("indicator_period_sweep in --periods 3 9", "periods", [3, 9]),
         ("refresh_gaps in --as-of 2030-01-02T00:00Z", "as_of", datetime(2030, 1, 2, tzinfo=UTC)),
     ],
 )
 def test_options_follow_the_function_signatures(arguments, option, value):
-    assert vars(cli.build_parser().parse_args(arguments.split()))[option] == value
+    assert cli.parse(arguments.split())[option] == value
+
+
+def test_a_look_back_has_no_default_date(capsys):
+    with pytest.raises(SystemExit):
+        cli.parse(["candle_counts_approx", "in"])
+    assert "--as-of" in capsys.readouterr().err
 
 
 def test_help_lists_every_command():
@@ -33,9 +44,45 @@ def test_an_analysis_is_shown_or_saved(spark, tmp_path, capsys):
     cli.main(["series_settings", sample("sf0.001")], spark)
     assert "requested_minutes" in capsys.readouterr().out
     cli.main(["series_settings", sample("sf0.001"), str(tmp_path), "--format", "csv"], spark)
-    assert next(tmp_path.glob("*/*.csv")).read_text().startswith("symbol,requested_minutes,")
+    assert next(tmp_path.glob("*.csv")).read_text().startswith("symbol,requested_minutes,")
+
+
+def test_the_folders_of_a_table_are_listed(spark, tmp_path, capsys):
+    for _ in range(2):
+        Table(spark, str(tmp_path), {"id": "bigint"}).replace(spark.range(1))
     cli.main(["folders", str(tmp_path)], spark)
-    assert capsys.readouterr().out == f"live {tmp_path}/00000001-full\n"
+    assert capsys.readouterr().out == f"live {tmp_path}/00000002-full\nobsolete {tmp_path}/00000001-full\n"
+
+
+@pytest.fixture
+def saved(tmp_path):
+    """Made-up responses as files: two days of five-minute points, and for one symbol a week of hourly ones."""
+    (tmp_path / "saved").mkdir()
+    for name, step, count in (("A%2FB é_2", 5, 576), ("@_a_2", 5, 200), ("@_a_7", 60, 55)):
+        (tmp_path / "saved" / f"{name}.json").write_text(made_up.payload(0, "", 0, made_up.walk(count, 1), step)["body"])
+    (tmp_path / "saved" / "broken_2.json").write_bytes(b"\xff<html>")
+    return str(tmp_path / "saved")
+
+
+def test_a_report_from_loose_files_takes_its_settings_from_the_command(spark, saved, tmp_path):
+    options = "--loose-files --interval 10m --total-candles 209 --min-required 99 --folds 3 --train-share 0.5"
+    cli.main(["direction_report", saved, str(tmp_path / "out"), *options.split()], spark)
+    report = spark.read.json(f"{tmp_path}/out/predictions")
+    shown = report.selectExpr("symbol", "`interval`", "rows_used", "size(walk_forward_folds)")
+    assert records(shown, "symbol") == [("A/B é", "10m", 160, 3), ("_a", "10m", 51, 1)]
+
+
+def test_a_second_run_on_saved_responses_leaves_nothing_of_the_first(spark, saved, tmp_path):
+    command = ["saved_responses_to_report", saved, str(tmp_path / "out")]
+    with pytest.raises(ValueError, match="interval"):
+        cli.main([*command, "--interval", "1.5h"], spark)
+    assert not (tmp_path / "out").exists()
+    cli.main(command, spark)
+    (tmp_path / "saved" / "@_a_7.json").write_text("{}")
+    cli.main([*command, "--interval", "30m"], spark)
+    assert spark.read.csv(f"{tmp_path}/out/candles", header=True).groupBy("symbol").count().collect() == [("A/B é", 96)]
+    assert spark.read.json(f"{tmp_path}/out/predictions").select("symbol", "rows_used").collect() == [("A/B é", 47)]
+    assert dict(spark.read.parquet(f"{tmp_path}/out/rejected").collect()) == {"_a": "too_short", "broken": "no_data"}
 
 
 def test_the_two_export_stages_run_one_at_a_time(spark, tmp_path):
@@ -43,6 +90,6 @@ def test_the_two_export_stages_run_one_at_a_time(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         cli.main([*command, "features"], spark)
     cli.main([*command, "candles"], spark)
-    assert candle_files(spark, str(tmp_path)).commits() and not feature_files(spark, str(tmp_path)).commits()
+    assert candle_files(spark, str(tmp_path)).version() and not feature_files(spark, str(tmp_path)).version()
     cli.main([*command, "features"], spark)
     assert feature_files(spark, str(tmp_path)).read().count() > 0

@@ -21,9 +21,10 @@ def planted(rows, seed):
 def test_trees_find_a_planted_interaction(preset):
     x, y = planted(1500, seed=1)
     is_train = np.arange(1500) < 1000
-    probability, gains = boost(x, y, is_train, np.array([0, 1500]), preset)
+    probability, (forest,) = boost(x, y, is_train, np.array([0, 1500]), preset)
     assert ((probability > 0.5) == y)[~is_train].mean() > 0.93
-    assert gains[0, :2].sum() > 0.9 * gains.sum()
+    assert forest.importance[:2].sum() > 0.9
+    np.testing.assert_array_equal(forest.probability(x), probability)
 
 
 @pytest.mark.parametrize("min_leaf_rows", [1, 25])
@@ -47,6 +48,27 @@ def test_a_tree_equals_exhaustive_search(min_leaf_rows):
     np.testing.assert_allclose(boost(x, y, np.ones(400, bool), np.array([0, 400]), one_tree)[0], newton.sigmoid(margin))
 
 
+def test_the_bins_are_fine_enough_for_a_narrow_band():
+    x = np.arange(2550.0)[:, None]
+    y = ((x[:, 0] >= 1010) & (x[:, 0] < 1030)).astype(float)
+
+    def mistakes(preset):
+        return ((boost(x, y, np.ones(2550, bool), np.array([0, 2550]), preset)[0] > 0.5) != y).sum()
+
+    assert PRIMARY.bins == FALLBACK.bins == 255
+    assert mistakes(FALLBACK) == 0 and mistakes(FALLBACK._replace(bins=32)) >= 20
+
+
+def test_single_precision_features_give_a_large_model_the_same_splits():
+    x, y = planted(200_000, seed=5)
+    y = np.where(np.random.default_rng(6).random(len(y)) < 0.3, 1 - y, y)
+    double, single = (
+        boost(x.astype(kind), y, np.ones(len(y), bool), np.array([0, len(y)]), PRIMARY._replace(trees=20))[1][0]
+        for kind in (np.float64, np.float32)
+    )
+    np.testing.assert_array_equal([single.feature, single.last_left_bin], [double.feature, double.last_left_bin])
+
+
 def test_a_model_ignores_its_neighbours_and_its_test_rows():
     x, y = planted(900, seed=3)
     is_train, preset = np.arange(900) % 300 < 250, PRIMARY._replace(trees=40)

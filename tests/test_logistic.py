@@ -12,6 +12,7 @@ from wickline.models.logistic import TERMS
 from wickline.operators.features import read_features
 from wickline.runtime import LOGISTIC_ROWS, SERIES_ROWS
 from wickline.sources.tables import CANDLE_FEED
+from wickline.stores.backfill import BackfillStore
 
 
 @pytest.fixture(scope="module")
@@ -131,3 +132,20 @@ def test_backfill_resumes_after_a_stop_and_picks_up_new_bars(spark, tmp_path):
     made_up.land(tmp_path, CANDLE_FEED, bars[250:])
     resumed = jobs.prediction_backfill(spark, data_dir, output)
     assert_same_rows(resumed, jobs.prediction_backfill(spark, data_dir, stages=1), tolerance=1e-7)
+
+
+def test_backfill_follows_late_revised_and_withdrawn_bars_and_leaves_other_symbols_alone(spark, tmp_path):
+    names = ("late", "revised", "withdrawn", "quiet")
+    late, revised, withdrawn, quiet = (made_up.bars(s, made_up.walk(300, n), 1000 * n) for n, s in enumerate(names))
+    data_dir = made_up.land(tmp_path, CANDLE_FEED, late[:168] + late[192:] + revised + withdrawn + quiet)
+    history = BackfillStore(spark, str(tmp_path / "out")).history
+    jobs.prediction_backfill(spark, data_dir, str(tmp_path / "out"), stages=1)
+
+    gone = [bar | {"candle_id": bar["candle_id"] + 9000, "close": None} for bar in [withdrawn[200], *withdrawn[288:]]]
+    made_up.land(tmp_path, CANDLE_FEED, [*late[168:192], revised[216] | {"candle_id": 9000, "close": 500}, *gone])
+    with stop_before_writing("history", after=1), pytest.raises(Stopped):
+        jobs.prediction_backfill(spark, data_dir, str(tmp_path / "out"))
+    resumed = jobs.prediction_backfill(spark, data_dir, str(tmp_path / "out"), stages=1)
+    assert_same_rows(resumed, daily_predictions(read_features(spark, data_dir)).select(*resumed.columns), 1e-7)
+    redone = pd.concat(frame(history.changes(commit)) for commit in history.commits()[1:])
+    assert set(redone.symbol) == set(names[:3]) and redone.open_time.min() >= made_up.at(144 * 60)

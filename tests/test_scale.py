@@ -7,7 +7,7 @@ import pytest
 
 from tests import made_up
 from tests.support import sample
-from wickline import plans, runtime
+from wickline import archive, plans, runtime
 from wickline.sources.payloads import parse_payloads, unnest_ticks
 from wickline.sources.tables import CHART_PAYLOADS, PREDICTION_RECORDS
 
@@ -64,7 +64,7 @@ def test_text_in_few_files_is_shared_out_before_it_is_parsed(spark, plan_of):
 
 
 def test_the_look_back_reaches_the_scan(spark, plan_of):
-    plan = plan_of(plans.candle_counts_approx(spark, sample("sf0.001")))
+    plan = plan_of(archive.candle_counts_approx(spark, sample("sf0.001")))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts.*LessThan\(ts", plan)
 
 

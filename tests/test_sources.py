@@ -3,10 +3,15 @@
 import json
 from datetime import timedelta
 
+import pytest
+
 from tests import made_up
 from tests.made_up import START_MS, at
 from tests.support import frame, records
 from wickline import jobs, plans
+from wickline.sources.payloads import parse_payloads
+from wickline.sources.quotes import parse_quotes
+from wickline.sources.records import parse_records
 from wickline.sources.tables import CANDLE, CANDLE_LINES, CHART_PAYLOADS, PREDICTION_RECORDS, SPOT_QUOTES, WATCHLIST
 
 
@@ -15,8 +20,7 @@ def land_bodies(folder, bodies):
 
 
 def stored(spark, path):
-    """The one write below a table's path."""
-    return spark.read.parquet(str(next(path.iterdir())))
+    return spark.read.parquet(str(path))
 
 
 def test_untidy_payload_gives_one_tick_per_price_time(spark, tmp_path):
@@ -50,6 +54,24 @@ def test_only_whole_objects_with_proper_pairs_are_usable(spark, tmp_path):
     assert quarantine.body.tolist() == [body for body, status in expected.items() if status == "bad_body"]
 
 
+@pytest.mark.parametrize("ending", [",null]}", ",null]} <html>", ',null],"x":[1', ',{"seal":"0"}]}', "]}", '],"items":[1,{}'])
+def test_no_text_after_the_object_gets_past_any_parser(spark, ending):
+    def rows(table, *values):
+        return spark.createDataFrame(made_up.arrow(table, values))
+
+    chart = made_up.payload(0, "A", 2, [], body='{"prices":[[1000,1.5]],"total_volumes":[]}' + ending)
+    assert parse_payloads(rows(CHART_PAYLOADS, chart)).first().status == "bad_body"
+    assert parse_quotes(rows(SPOT_QUOTES, (0, at(0), '{"a":{"usd":1}}' + ending))).isEmpty()
+    record = made_up.record(0, "A", 0)
+    assert not parse_records(rows(PREDICTION_RECORDS, record | {"body": record["body"] + ending})).first().is_valid
+
+
+def test_a_record_time_may_lack_seconds(spark):
+    record = made_up.record(0, "A", 0, generated_at="2024-01-01T05:35+05:30")
+    parsed = parse_records(spark.createDataFrame(made_up.arrow(PREDICTION_RECORDS, [record])))
+    assert records(parsed.select("generated_at")) == [(at(5),)]
+
+
 def test_candle_lines_are_judged_field_by_field(spark, tmp_path):
     fields = "2024-01-01 00:00:00+00:00,1,2.,.5,+1.5E0,,2024-01-01 05:59:59.999+05:00,7,NaN,-3".split(",")
 

@@ -10,12 +10,14 @@ from tests.made_up import at
 from tests.support import Stopped, assert_same_rows, frame, records, run_sql, stop_before_writing
 from wickline import jobs
 from wickline.jobs.exports import candle_files, feature_files
+from wickline.operators.bars import newest_days
 from wickline.plain_sql import statement
 from wickline.sources.records import valid_records
 from wickline.sources.tables import CANDLE, CANDLE_FEED, CHART_PAYLOADS, PREDICTION_RECORDS, PRICE_TICKS, WATCHLIST
-from wickline.stores.bars import FeatureStore
+from wickline.stores.bars import BarStore, FeatureStore
 from wickline.stores.candles import CandleStore
 from wickline.stores.counting import checked_bar_store, fetched_tick_store
+from wickline.stores.export import publish
 from wickline.stores.scores import ScoreStore
 from wickline.stores.table import DELETED, Table
 
@@ -88,6 +90,56 @@ def test_a_rerun_skips_merged_deliveries_unless_the_table_has_grown(spark, tmp_p
     assert run() == [(11, 2, 1, 2)]
 
 
+def test_one_more_tick_writes_one_tick_and_one_candle(spark, tmp_path):
+    data_dir = made_up.land(tmp_path, PRICE_TICKS, [(n, "A", at(20 * n), 10, 1, at(20 * n)) for n in range(30)])
+    store = CandleStore(spark, str(tmp_path / "out"))
+    jobs.candle_store_merge(spark, data_dir, str(tmp_path / "out"), cuts=[at(300)])
+    made_up.land(tmp_path, PRICE_TICKS, [(30, "A", at(5), 11, 1, at(900))])
+    jobs.candle_store_merge(spark, data_dir, str(tmp_path / "out"), cuts=[at(300)])
+    for table in (store.ticks, store.candles):
+        assert [table.changes(commit).count() for commit in table.commits()[2:]] == [1]
+
+
+def test_an_export_holds_only_the_latest_run_and_deletes_nothing(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    publish(spark.range(9), path, "csv")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        publish(spark.range(2).selectExpr("1 div id AS id"), path, "csv")
+    assert spark.read.csv(path, header=True).count() == 9
+    publish(spark.range(20, 22), path, "csv")
+    assert records(spark.read.csv(path, header=True), "id") == [("20",), ("21",)]
+    (replaced,) = tmp_path.glob("_unpublished/*/_SUCCESS")
+    assert spark.read.csv(str(replaced.parent), header=True).count() == 9
+
+
+def test_an_export_never_displaces_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        publish(spark.range(1), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def rows_scanned(rows):
+    """How many rows the Parquet reader handed over when `rows` were computed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_an_old_daily_symbol_opens_no_old_minute_bars(spark, tmp_path):
+    def bars(symbol, minutes, count):
+        start = f"{made_up.START_MS} - id * {minutes * 60_000}"
+        times = (f"timestamp_millis({start}) AS open_time", f"timestamp_millis({start} + {minutes * 60_000 - 1}) AS close_time")
+        values = (f"1D AS {name}" for name in CANDLE if not name.endswith("_time"))
+        return spark.range(count).selectExpr(f"'{symbol}' AS symbol", "id AS candle_id", *times, *values)
+
+    def scanned(minute_bars):
+        store = BarStore(spark, str(tmp_path / str(minute_bars)))
+        symbols = store.merge(bars("daily", 1440, 1200).union(bars("minute", 1, minute_bars)), "history").select("symbol")
+        return rows_scanned(store.scan(newest_days(store.daily_counts(symbols.distinct().selectExpr("*", "1026 AS wanted")))))
+
+    assert 2 * 1026 <= scanned(400_000) < 1.5 * scanned(40_000) < 60_000
+
+
 def test_a_label_cannot_leave_the_table_folder(spark, table):
     with pytest.raises(ValueError):
         table.add(values(spark, "('a', 1)"), "../elsewhere")
@@ -106,6 +158,7 @@ def test_bar_versions_count_once_through_overlaps_and_a_stop(spark, tmp_path):
         merge(feed[1:])
     assert store.table.read().count() == 1
     merge(feed[:3])
+    merge(feed[1:])
     expected = run_sql(statement("candle_feed_upsert"), made_up.land(tmp_path, CANDLE_FEED, feed))
     assert expected["n_versions"].to_pylist().count(2) == 2
     assert_same_rows(store.table.read(), expected)
@@ -118,6 +171,7 @@ def test_newest_fetch_wins_whichever_is_merged_first(spark, tmp_path):
         store.merge(spark.createDataFrame(made_up.arrow(CHART_PAYLOADS, delivery)))
     ticks = store.table.read().select("ts", "price", "payload_id", "n_payloads")
     assert records(ticks, "ts") == [(at(0), 1, 1, 2), (at(60), 5, 1, 2), (at(120), 3, 9, 1)]
+    assert records(store.ledger.read(), "payload_id") == [(1,), (9,)]
 
 
 def test_a_late_tick_rebuilds_only_its_own_candle(spark, tmp_path):
@@ -203,14 +257,14 @@ def test_handoff_carries_any_symbol_through_csv_and_resumes_between_stages(spark
     assert sorted(summary.symbol) == sorted(symbols)
     assert set(zip(summary.n_candles, summary.n_feature_rows)) == {(55, 6)}
     candles = candle_files(spark, output)
-    assert len(candles.commits()) == 1
+    first_version = candles.version()
     assert frame(candles.read().where("symbol = 'A/B'"), "open_time").close.tolist() == prices.tolist()
-    for file in Path(candles.live_folders()[0]).glob("*.csv"):
+    for file in Path(candles.path).glob("*.csv"):
         header, *lines = file.read_text().split("\n")
         assert header == ",".join(["symbol", *CANDLE])
         own = [line for line in lines if line.startswith("A/B,")]
         assert own == sorted(own)
 
     jobs.candle_feature_handoff(spark, data_dir, output)
-    assert len(candles.commits()) == 2
+    assert first_version != candles.version() == feature_files(spark, output).version()
     assert (candles.read().count(), feature_files(spark, output).read().count()) == (550, 60)

@@ -11,17 +11,15 @@ from tests import brute_force, made_up
 from tests.support import area_under_curve, assert_same_rows, frame, run_sql, sample
 from wickline import jobs, plans
 from wickline.models import trees
-from wickline.models.boosting import PRIMARY
+from wickline.models.boosting import FALLBACK, PRIMARY
 from wickline.models.pooled import SavedTrees
 from wickline.operators import folds
 from wickline.operators.features import FEATURES, read_features
 from wickline.plain_sql import statement
-from wickline.runtime import SERIES_ROWS, TREE_ROWS
+from wickline.runtime import TREE_ROWS
 from wickline.sources.records import RECORD
 from wickline.sources.tables import CANDLE_FEED, CHART_PAYLOADS, WATCHLIST
 
-FEW_TREES = PRIMARY._replace(trees=4)
-
 
 @pytest.fixture(scope="module")
 def market(tmp_path_factory):
@@ -64,22 +62,29 @@ def test_scoring_needs_a_saved_model(spark, market, tmp_path):
         SavedTrees(spark, str(tmp_path)).score(read_features(spark, market))
 
 
-def test_oversized_models_are_fitted_across_the_cluster(spark, market, limit):
+def test_oversized_models_come_out_the_same_across_the_cluster(spark, market, limit):
     def run():
-        features = read_features(spark, market)
-        scores = trees.score(folds.fold_examples(features, folds.WalkForward(folds=2)), settings=FEW_TREES)
-        return frame(scores, "symbol", "open_time"), frame(trees.score_newest(features, FEW_TREES), "symbol")
+        return trees.score_newest(read_features(spark, market), FALLBACK._replace(trees=10, depth=2), False).toArrow()
 
-    task_scores, task_newest = run()
-    limit(SERIES_ROWS, 300)
+    in_tasks = run()
     limit(TREE_ROWS, 300)
-    scores, newest = run()
-    pd.testing.assert_frame_equal(scores.loc[:, :"target_up"], task_scores.loc[:, :"target_up"])
-    pd.testing.assert_frame_equal(scores[scores.symbol != "zigzag"], task_scores[task_scores.symbol != "zigzag"])
-    pd.testing.assert_frame_equal(newest.loc[:, :"up_share"], task_newest.loc[:, :"up_share"])
-    assert area_under_curve(scores[scores.symbol == "zigzag"]) > 0.75
-    assert newest.probability_up.isna().tolist() == [True, False, False]
-    assert newest.train_log_loss.iloc[2] < np.log(2) and newest.importance.iloc[2].sum() == pytest.approx(1)
+    assert frame(in_tasks, "symbol").probability_up.isna().tolist() == [True, False, False]
+    assert_same_rows(run(), in_tasks, tolerance=1e-12)
+
+
+def test_more_oversized_models_take_no_more_jobs(spark, market, limit):
+    def run(n_folds, task_rows):
+        limit(TREE_ROWS, task_rows)
+        group = f"{n_folds} folds in tasks of {task_rows} rows"
+        spark.sparkContext.setJobGroup(group, group)
+        examples = folds.fold_examples(read_features(spark, market), folds.WalkForward(folds=n_folds))
+        scores = trees.score(examples, settings=PRIMARY._replace(trees=2)).toArrow()
+        return scores, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    (_, few_jobs), (scores, many_jobs), (task_scores, task_jobs) = run(1, 300), run(5, 300), run(5, TREE_ROWS.default)
+    assert task_jobs < many_jobs <= few_jobs + 2
+    assert_same_rows(scores, task_scores, tolerance=0)
+    assert area_under_curve(frame(scores).query("symbol == 'zigzag'")) > 0.75
 
 
 def test_importance_points_at_the_planted_feature(spark, market):
@@ -122,9 +127,9 @@ def test_direction_report_on_the_sample(spark, tmp_path):
     np.testing.assert_allclose(result.confidence_pct, 200 * (result.probability_up - 0.5).abs(), atol=0.0151)
     assert result.prediction.tolist() == ["up" if p >= 0.5 else "down" for p in result.probability_up]
 
-    lines = [line for file in Path(tmp_path, "predictions").glob("*/*.json") for line in file.read_text().splitlines()]
+    lines = [line for file in Path(tmp_path, "predictions").glob("*.json") for line in file.read_text().splitlines()]
     assert [list(json.loads(line)) for line in lines] == [list(RECORD)] * len(result)
-    rejected = frame(spark.read.parquet(f"{tmp_path}/rejected/*"))
+    rejected = frame(spark.read.parquet(f"{tmp_path}/rejected"))
     assert sorted([*result.symbol, *rejected.symbol]) == sorted(choices.index)
 
 
@@ -137,7 +142,7 @@ def test_a_report_depends_on_its_own_symbol_alone(spark, tmp_path):
     made_up.land(tmp_path, CHART_PAYLOADS, [made_up.payload(n, s, 30, others[s]) for n, s in enumerate(others, 1)])
     together = jobs.direction_report(spark, data_dir, str(tmp_path / "out"))
     assert_same_rows(together.where("symbol = 'A'"), alone, tolerance=0)
-    reasons = dict(spark.read.parquet(f"{tmp_path}/out/rejected/*").collect())
+    reasons = dict(spark.read.parquet(f"{tmp_path}/out/rejected").collect())
     assert reasons == {"flat": "one_label", "short": "too_short", "zero": "no_feature_rows"}
 
 

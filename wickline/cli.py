@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline import jobs, plans, streaming
 from wickline.session import open_session
-from wickline.stores.table import Table, publish
+from wickline.stores.export import publish
+from wickline.stores.table import Table
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -24,11 +26,11 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per function, whose keyword-only parameters become its options."""
+    """One subcommand per function. Its keyword-only parameters, or their fields, become its options."""
     parser = argparse.ArgumentParser(prog="wickline", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="NAME")
     listing = subparsers.add_parser("folders", help="List the live and the obsolete folders of a stored table.")
-    listing.add_argument("table", metavar="TABLE", help="path of the table, such as OUTPUT/candles")
+    listing.add_argument("table", metavar="TABLE", help="path of the table, such as OUTPUT/ticks")
     for name, function in commands().items():
         description = inspect.getdoc(function)
         command = subparsers.add_parser(name, help=description.partition("\n")[0], description=description)
@@ -37,33 +39,50 @@ def build_parser() -> argparse.ArgumentParser:
         if "output_dir" in parameters:
             command.add_argument("output_dir", metavar="OUTPUT", help="folder for the job's tables")
         else:
-            command.add_argument("save_to", metavar="OUTPUT", nargs="?", help="table for the result; else it is shown")
+            command.add_argument("save_to", metavar="OUTPUT", nargs="?", help="folder for the result; else it is shown")
             command.add_argument("--format", dest="file_format", choices=("parquet", "csv", "json"), default="parquet")
         for parameter in parameters.values():
             if parameter.name == "feed":
                 _add_feed_options(command)
+            elif dataclasses.is_dataclass(parameter.default):
+                group = command.add_argument_group(parameter.name, inspect.getdoc(parameter.default))
+                for field, hint in get_type_hints(type(parameter.default)).items():
+                    _add_option(group, field, hint, getattr(parameter.default, field))
             elif parameter.kind is parameter.KEYWORD_ONLY:
-                flag = f"--{parameter.name.replace('_', '-')}"
-                reading = _reading(hints[parameter.name])
-                shown = parameter.default if isinstance(parameter.default, tuple) else [parameter.default]
-                note = f"default: {', '.join(map(str, shown))}"
-                command.add_argument(flag, default=parameter.default, help=note, **reading)
+                _add_option(command, parameter.name, hints[parameter.name], parameter.default)
     return parser
 
 
+def parse(argv: Sequence[str] | None) -> dict[str, Any]:
+    """The `command` and the arguments of its function."""
+    options = vars(build_parser().parse_args(argv))
+    function = commands().get(options["command"])
+    for name, parameter in inspect.signature(function).parameters.items() if function else ():
+        if name == "feed":
+            every, batches, size = map(options.pop, ("every", "replay", "batch_bytes"))
+            options[name] = streaming.Replay(batches, size) if batches else streaming.Live(every, size)
+        elif dataclasses.is_dataclass(parameter.default):
+            options[name] = type(parameter.default)(**{field: options.pop(field) for field in vars(parameter.default)})
+    return options
+
+
+def _add_option(command: argparse._ActionsContainer, name: str, hint: Any, default: Any) -> None:
+    required = default is inspect.Parameter.empty
+    shown = ", ".join(map(str, default)) or "none" if isinstance(default, tuple) else default
+    note = "required" if required else f"default: {shown}"
+    command.add_argument(f"--{name.replace('_', '-')}", default=default, required=required, help=note, **_reading(hint))
+
+
 def _add_feed_options(command: argparse.ArgumentParser) -> None:
     group = command.add_mutually_exclusive_group()
-    group.add_argument(
-        "--every", dest="feed", type=streaming.Live, metavar="INTERVAL", help="keep running, e.g. every '1 hour'"
-    )
+    group.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. every '1 hour'")
     group.add_argument(
         "--replay",
-        dest="feed",
-        type=lambda batches: streaming.Replay(int(batches)),
+        type=int,
         metavar="BATCHES",
-        help="catch up on archived tables; without this or --every, new files are handled once",
+        help="catch up on an archive in at least so many batches; without this or --every, new files are handled once",
     )
-    command.set_defaults(feed=streaming.Live())
+    command.add_argument("--batch-bytes", type=int, help="input bytes per micro-batch; default: 16 MiB per core")
 
 
 def _reading(hint: Any) -> dict[str, Any]:
@@ -81,7 +100,7 @@ def _reading(hint: Any) -> dict[str, Any]:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Parse the arguments and run the command, in the given session or a new one."""
-    options = vars(build_parser().parse_args(argv))
+    options = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wickline").setLevel(logging.INFO)
     spark, command = spark or open_session(), options.pop("command")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 
 from wickline.functions.numeric import floor_div
 
@@ -13,6 +15,9 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 EPOCH = "timestamp_micros(0)"
+FIRST_MOMENT = "TIMESTAMP '0001-01-01 00:00:00Z'"
+
+_MAX_RANGES = 16
 
 
 def instant(moment: datetime) -> str:
@@ -56,6 +61,18 @@ def epoch_day(time: str) -> str:
     return f"int({floor_div(f'unix_micros({time})', DAY)})"
 
 
+def covering_days(time: str, epoch_days: Iterable[int]) -> str:
+    """A condition of a few literal ranges, which reaches a scan. It admits the given days and skips the widest gaps."""
+    days = sorted(epoch_days)
+    gaps = sorted((gap for gap in pairwise(days) if gap[1] > gap[0] + 1), key=lambda gap: gap[0] - gap[1])
+    ends = sorted([*days[:1], *(day for gap in gaps[: _MAX_RANGES - 1] for day in gap), *days[-1:]])
+    ranges = (
+        f"{time} >= timestamp_micros({first * DAY}) AND {time} < timestamp_micros({(last + 1) * DAY})"
+        for first, last in zip(ends[::2], ends[1::2])
+    )
+    return f"({' OR '.join(ranges) or 'false'})"
+
+
 def utc_date(time: str) -> str:
     """The UTC calendar date."""
     return f"date_from_unix_date({epoch_day(time)})"
@@ -83,6 +100,7 @@ def iso_text(time: str) -> str:
 
 
 def parse_iso(text: str) -> str:
-    """An ISO-8601 date and time with offset, to the microsecond; null for anything else."""
-    shape = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
-    return f"try_cast(regexp_extract({text}, r'{shape}', 0) AS timestamp)"
+    """An ISO-8601 date and time with offset, from minutes down to microseconds; null for anything else."""
+    shape = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+    with_seconds = rf"regexp_replace(regexp_extract({text}, r'{shape}', 0), r'T\d\d:\d\d(?!:)', '$0:00')"
+    return f"try_cast({with_seconds} AS timestamp)"

@@ -24,6 +24,11 @@ def extend(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.selectExpr(*quoted(kept), *named(expressions))
 
 
+def cast_to(rows: DataFrame, schema: Mapping[str, str]) -> DataFrame:
+    """Just the columns of `schema`, in its order and with its types."""
+    return rows.selectExpr(*named({name: f"CAST(`{name}` AS {kind})" for name, kind in schema.items()}))
+
+
 def summarise(rows: DataFrame, keys: Iterable[str], /, **aggregates: str) -> DataFrame:
     """One row per distinct `keys` with the given aggregates."""
     return rows.groupBy(*keys).agg(*map(F.expr, named(aggregates)))

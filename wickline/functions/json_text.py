@@ -6,12 +6,16 @@ body, ignores text after the first value, and gives the same result for `12` and
 
 from __future__ import annotations
 
+import re
+import secrets
+
 from pyspark.sql import DataFrame
 
 from wickline.functions.numeric import finite
 
 MARK = "_"
 
+_SEAL = secrets.token_hex(8)
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRICT = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage'
@@ -21,13 +25,15 @@ _STRICT = """map(
 def with_object(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
     """Add `text` parsed as `schema`; null unless it is one whole JSON object that fits the schema.
 
-    The text is parsed as the first of two list items, so that anything missing or left over breaks the
-    list. The one-item `inline` keeps later filters from being pushed below it, which would parse again.
+    The text is parsed as a list item between two seals that no text can know, so anything missing or left over
+    breaks the list. The one-item `inline` keeps later filters from being pushed below it, which would parse again.
     """
+    seal, sealable = f'{{"seal":"{_SEAL}"}}', re.sub("^struct<", "struct<seal: string, ", schema)
     parsed = f"""from_json(
-        concat('{{"items":[', {text}, ',null]}}'), 'items array<{schema}>, damage string', {_STRICT}
+        concat('{{"items":[{seal},', {text}, ',{seal}]}}'), 'items array<{sealable}>, damage string', {_STRICT}
     )"""
-    whole = "IF(_damage IS NULL AND size(_items) = 2, _items[0], NULL)"
+    is_sealed = f"size(_items) = 3 AND get(_items, 0)['seal'] = '{_SEAL}' AND get(_items, 2)['seal'] = '{_SEAL}'"
+    whole = f"IF(_damage IS NULL AND {is_sealed}, _items[1], NULL)"
     return rows.selectExpr("*", f"inline(array({parsed})) AS (_items, _damage)").selectExpr(
         "* EXCEPT (_items, _damage)", f"{whole} AS {name}"
     )

@@ -4,8 +4,14 @@ Each takes `(spark, data_dir, output_dir)`, writes its tables below `output_dir`
 read back. Without an `output_dir` a job works in a new folder below `spark.checkpoint.dir`.
 """
 
-from wickline.jobs.exports import candle_export, candle_feature_handoff, feature_export, tick_feature_table
-from wickline.jobs.history import recent_candles, tick_adaptive_history
+from wickline.jobs.exports import (
+    candle_export,
+    candle_feature_handoff,
+    feature_export,
+    point_in_time_training_set,
+    tick_feature_table,
+)
+from wickline.jobs.history import candle_source_failover, recent_candles, tick_adaptive_history
 from wickline.jobs.ingest import candle_csv_load, clean_ticks, payload_ticks, prediction_record_scan
 from wickline.jobs.merges import (
     candle_feed_upsert,
@@ -20,6 +26,8 @@ from wickline.jobs.predictions import (
     fold_logistic_coefficients,
     pooled_tree_scores,
     prediction_backfill,
+    saved_responses_to_report,
+    train_serving_models,
 )
 
 __all__ = [
@@ -27,6 +35,7 @@ __all__ = [
     "candle_export",
     "candle_feature_handoff",
     "candle_feed_upsert",
+    "candle_source_failover",
     "candle_store_merge",
     "clean_ticks",
     "direction_report",
@@ -37,10 +46,13 @@ __all__ = [
     "latest_predictions",
     "payload_tick_merge",
     "payload_ticks",
+    "point_in_time_training_set",
     "pooled_tree_scores",
     "prediction_backfill",
     "prediction_record_scan",
     "recent_candles",
+    "saved_responses_to_report",
     "tick_adaptive_history",
     "tick_feature_table",
+    "train_serving_models",
 ]

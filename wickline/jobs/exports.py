@@ -14,21 +14,23 @@ from wickline.operators.bars import priced_bars
 from wickline.operators.candles import candle_series
 from wickline.operators.features import FEATURE_INPUTS, FEATURE_TYPES, MODEL_ROW, feature_rows
 from wickline.operators.series import Series
+from wickline.operators.snapshots import features_as_known
 from wickline.operators.ticks import tick_series
-from wickline.runtime import output_folder
-from wickline.sources.tables import CANDLE, PRICE_TICKS
-from wickline.stores.table import Table, publish
+from wickline.runtime import checkpoint, output_folder
+from wickline.sources.settings import Overrides
+from wickline.sources.tables import CANDLE, CANDLE_FEED, PRICE_TICKS
+from wickline.stores.export import Export, publish
 
 
-def candle_files(spark: SparkSession, output: str) -> Table:
+def candle_files(spark: SparkSession, output: str) -> Export:
     """The exported candle CSV files in an output folder."""
-    return Table(spark, f"{output}/candles", {"symbol": "string", **CANDLE}, file_format="csv")
+    return Export(spark, f"{output}/candles", {"symbol": "string", **CANDLE}, "csv")
 
 
-def feature_files(spark: SparkSession, output: str) -> Table:
+def feature_files(spark: SparkSession, output: str) -> Export:
     """The exported feature CSV files in an output folder."""
     schema = {"symbol": "string", **CANDLE, **FEATURE_TYPES, "target_up": "int"}
-    return Table(spark, f"{output}/features", schema, file_format="csv")
+    return Export(spark, f"{output}/features", schema, "csv")
 
 
 def _usable_rows(features: DataFrame) -> DataFrame:
@@ -38,14 +40,20 @@ def _usable_rows(features: DataFrame) -> DataFrame:
 
 
 def candle_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    loose_files: bool = False,
+    overrides: Overrides = Overrides(),
+    strict: bool = False,
 ) -> DataFrame:
     """Turn landed price history responses into each symbol's best candle history, as CSV.
 
     Writes `candles`, each symbol in time order, and the other symbols with their reason to `rejected`.
     """
     output = output_folder(spark, output_dir)
-    histories = ladder.run_histories(ladder.read_latest_runs(spark, data_dir))
+    histories = ladder.run_histories(ladder.read_latest_runs(spark, data_dir, overrides, loose_files))
     rejected = histories.choices.where("status != 'ok'").selectExpr("symbol", "status AS reason", "n_candles")
     list_rejected(rejected, output, strict)
     return candle_files(spark, output).replace(histories.candles.sorted_rows())
@@ -62,9 +70,9 @@ def feature_export(
     output = output_folder(spark, output_dir)
     lines = candle_csv_load(spark, data_dir, output, loose_files=loose_files).where("status = 'ok'")
     bars = Series.of(lines).transform(priced_bars, "line_id")
-    features = feature_files(spark, output).replace(feature_rows(bars).sorted_rows())
+    features = checkpoint(feature_rows(bars).sorted_rows())
     publish(_usable_rows(features), f"{output}/summary")
-    return features
+    return feature_files(spark, output).replace(features)
 
 
 def candle_feature_handoff(
@@ -76,18 +84,18 @@ def candle_feature_handoff(
 ) -> DataFrame:
     """Export candles, then features from the candle files alone, and summarise each symbol.
 
-    The feature files are labelled with the candle files they came from. A run of both stages that finds
+    The feature files take the version of the candle files they came from. A run of both stages that finds
     candles without their features resumes at the second stage; otherwise it starts afresh.
     """
     output = output_folder(spark, output_dir)
     candles, features = candle_files(spark, output), feature_files(spark, output)
-    half_done = candles.commits() and not features.has(candles.commits()[-1].name)
+    half_done = candles.version() not in (None, features.version())
     if stage == "candles" or (stage == "both" and not half_done):
         candle_export(spark, data_dir, output)
-    if not candles.commits():
+    if not candles.version():
         raise FileNotFoundError(f"There are no finished candle files in {candles.path}.")
     if stage != "candles":
-        features.replace(feature_rows(Series.of(candles.read())).sorted_rows(), candles.commits()[-1].name)
+        features.replace(feature_rows(Series.of(candles.read())).sorted_rows(), candles.version())
 
     spans = summarise(
         candles.read(),
@@ -96,8 +104,9 @@ def candle_feature_handoff(
         first_open_time="min(open_time)",
         last_open_time="max(open_time)",
     )
-    current_features = features.read().where("false") if stage == "candles" else features.read()
-    return spans.join(_usable_rows(current_features), "symbol", "left").fillna(0, ["n_feature_rows"])
+    if stage == "candles":
+        return spans
+    return spans.join(_usable_rows(features.read()), "symbol", "left").fillna(0, ["n_feature_rows"])
 
 
 def tick_feature_table(
@@ -107,3 +116,12 @@ def tick_feature_table(
     candles = candle_series(tick_series(PRICE_TICKS.read(spark, data_dir)), minutes)
     features = feature_rows(candles.select(*FEATURE_INPUTS).recounted())
     return publish(features.rows(*MODEL_ROW), f"{output_folder(spark, output_dir)}/features")
+
+
+def point_in_time_training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build a `training_set` free of hindsight: each bar with the features that could be known when it arrived.
+
+    A model that learns from today's tidy history sees late bars and revisions that it will not have when it is live.
+    """
+    examples = features_as_known(CANDLE_FEED.read(spark, data_dir))
+    return publish(examples, f"{output_folder(spark, output_dir)}/training_set")

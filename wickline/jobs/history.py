@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.jobs.rejections import list_rejected
 from wickline.operators import bars, ladder
-from wickline.operators.candles import OHLCV
+from wickline.operators.candles import OHLCV, fill_from_ticks
 from wickline.runtime import output_folder
 from wickline.sources.settings import read_settings, with_settings
-from wickline.sources.tables import CANDLE_FEED, DEFAULT_AS_OF, PRICE_TICKS
-from wickline.stores.table import publish
+from wickline.sources.tables import CANDLE_FEED, PRICE_TICKS
+from wickline.stores.export import publish
 
 
 def _left_out(feed: DataFrame, kept: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def _left_out(feed: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def tick_adaptive_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: datetime
 ) -> DataFrame:
     """Give each symbol candles at the first look-back and bar width that yields enough history.
 
@@ -47,3 +47,12 @@ def recent_candles(spark: SparkSession, data_dir: str, output_dir: str | None =
     kept = publish(recent.rows("symbol", "open_time", "bar_index", *bars.BAR_VALUES), f"{output}/candles")
     list_rejected(_left_out(feed, kept).selectExpr("symbol", "'too_short' AS reason"), output)
     return kept
+
+
+def candle_source_failover(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep each exchange series going through outages and after its feed stops, with candles from price points.
+
+    Writes `candles`, each with its `source`. Once the exchange's own bar has come, a rerun puts it in.
+    """
+    combined = fill_from_ticks(bars.read_bars(spark, data_dir), PRICE_TICKS.read(spark, data_dir))
+    return publish(combined, f"{output_folder(spark, output_dir)}/candles")

@@ -14,10 +14,10 @@ from wickline.operators.ticks import tick_series
 from wickline.runtime import output_folder
 from wickline.sources import files
 from wickline.sources.candle_lines import parse_lines
-from wickline.sources.payloads import parse_payloads, unnest_ticks
+from wickline.sources.payloads import parse_payloads, tick_list, unnest_ticks
 from wickline.sources.records import RECORD, parse_records
 from wickline.sources.tables import CANDLE, CANDLE_LINES, CHART_PAYLOADS, PREDICTION_RECORDS, PRICE_TICKS
-from wickline.stores.table import publish
+from wickline.stores.export import publish
 
 
 def payload_ticks(
@@ -31,7 +31,7 @@ def payload_ticks(
     parsed = parse_payloads(read(spark, data_dir))
     judged = extend(parsed, quarantined="prices IS NULL", body="IF(prices IS NULL, body, NULL)")
     source = ("payload_id", "symbol", "lookback_days")
-    rows = unnest_ticks(judged, *source, "quarantined", "status", "body", keep_unusable=True)
+    rows = unnest_ticks(judged, *source, "quarantined", "status", "body", ticks=tick_list(keep_unusable=True))
     stored = publish(rows, f"{output_folder(spark, output_dir)}/payload_ticks", partition_by=["quarantined"])
     return stored.where("NOT quarantined").selectExpr(*source, "ts", "price", "volume")
 

@@ -3,26 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.functions import clock
 from wickline.functions.columns import quoted
 from wickline.operators.candles import OHLCV
 from wickline.runtime import output_folder
 from wickline.sources.records import RECORD
-from wickline.sources.tables import CANDLE_FEED, CHART_PAYLOADS, DEFAULT_AS_OF, PREDICTION_RECORDS, PRICE_TICKS, Landed
+from wickline.sources.tables import (
+    CANDLE_FEED,
+    CHART_PAYLOADS,
+    PREDICTION_RECORDS,
+    PRICE_TICKS,
+    Landed,
+    delivery_number,
+)
 from wickline.stores.bars import FeatureStore
 from wickline.stores.candles import CandleStore
 from wickline.stores.counting import CountingStore, checked_bar_store, current_record_store, fetched_tick_store
-from wickline.stores.table import publish
-
-_DAY_BEFORE = DEFAULT_AS_OF - timedelta(days=1)
+from wickline.stores.export import publish
 
 
 def _load(store: CountingStore, landed: Landed, data_dir: str, deliveries: int) -> DataFrame:
-    for delivery in landed.deliveries(landed.read(store.table.spark, data_dir), deliveries).parts.values():
+    for delivery in landed.deliveries(landed.read(store.table.spark, data_dir), deliveries):
         store.merge(delivery)
     return store.table.read()
 
@@ -58,42 +62,34 @@ def latest_predictions(
 
 
 def candle_store_merge(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    cuts: Sequence[datetime] = (_DAY_BEFORE, DEFAULT_AS_OF),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cuts: Sequence[datetime] = ()
 ) -> DataFrame:
     """Load ticks delivery by delivery into hourly `candles`, rebuilding only those that a delivery touches.
 
     Each moment in `cuts` starts a new delivery, by time of arrival. Deliveries are numbered from 1.
     """
     store = CandleStore(spark, output_folder(spark, output_dir))
-    for label, delivery in PRICE_TICKS.deliveries_at(PRICE_TICKS.read(spark, data_dir), cuts).parts.items():
+    for label, delivery in PRICE_TICKS.deliveries_at(PRICE_TICKS.read(spark, data_dir), cuts).items():
         store.merge(delivery, label)
-
-    def delivery_of(arrival: str) -> str:
-        return " + ".join(["1", *(f"int({arrival} >= {clock.instant(cut)})" for cut in cuts)])
-
     return store.candles.read().selectExpr(
         "symbol",
         "open_time",
         *OHLCV,
         "n_ticks",
-        f"{delivery_of('first_received_at')} AS first_delivery",
-        f"{delivery_of('last_received_at')} AS last_delivery",
+        f"{delivery_number('first_received_at', cuts)} AS first_delivery",
+        f"{delivery_number('last_received_at', cuts)} AS last_delivery",
     )
 
 
 def feature_store_update(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cuts: Sequence[datetime] = (_DAY_BEFORE,)
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cuts: Sequence[datetime] = ()
 ) -> DataFrame:
     """Bring the stored model table, `features`, up to date with new, late and revised bars.
 
     Each moment in `cuts` starts a new delivery, by time of arrival. `row_state` says what the last one did.
     """
     store = FeatureStore(spark, output_folder(spark, output_dir))
-    deliveries = CANDLE_FEED.deliveries_at(CANDLE_FEED.read(spark, data_dir), cuts).parts
+    deliveries = CANDLE_FEED.deliveries_at(CANDLE_FEED.read(spark, data_dir), cuts)
     for label, delivery in deliveries.items():
         store.merge(delivery, label)
     return store.with_row_state(list(deliveries)[-1])

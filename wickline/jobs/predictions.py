@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.functions import clock, display
+from wickline.functions import display
 from wickline.functions.columns import summarise
+from wickline.jobs.exports import candle_files
 from wickline.jobs.rejections import list_rejected
-from wickline.models import logistic, trees
-from wickline.models.backfill import DAILY_PREDICTION, daily_predictions
+from wickline.models import logistic, serving, trees
 from wickline.models.boosting import FALLBACK, PRIMARY
 from wickline.models.pooled import SavedTrees
 from wickline.models.report import PUBLISHED_RECORD, run_reports
 from wickline.operators import bars, folds, ladder
-from wickline.operators.features import FEATURE_INPUTS, feature_rows, read_features
+from wickline.operators.features import FEATURE_INPUTS, MODEL_ROW, feature_rows, read_features
+from wickline.operators.folds import WalkForward
 from wickline.runtime import checkpoint, output_folder
-from wickline.sources.settings import read_settings
+from wickline.sources.settings import Overrides, read_settings
 from wickline.sources.tables import CANDLE_FEED
-from wickline.stores.table import Table, publish
+from wickline.stores.backfill import BackfillStore
+from wickline.stores.export import publish
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +32,9 @@ def direction_report(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    loose_files: bool = False,
+    overrides: Overrides = Overrides(),
+    scheme: WalkForward = WalkForward(),
     small_trees: bool = False,
     train_on_last: bool = True,
     strict: bool = False,
@@ -37,9 +43,33 @@ def direction_report(
 
     Writes one JSON record per symbol to `predictions`, and the other symbols with their reason to `rejected`.
     """
+    histories = ladder.run_histories(ladder.read_latest_runs(spark, data_dir, overrides, loose_files))
+    reports = run_reports(histories, FALLBACK if small_trees else PRIMARY, train_on_last, scheme)
+    return _publish_reports(reports, output_folder(spark, output_dir), strict)
+
+
+def saved_responses_to_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    overrides: Overrides = Overrides(),
+    scheme: WalkForward = WalkForward(),
+) -> DataFrame:
+    """Go from a folder of saved responses, `<symbol>_<lookback days>.json`, to candles and predictions.
+
+    Needs no watchlist. Writes `candles` as CSV, one JSON record per symbol to `predictions`, and the other symbols
+    with their reason to `rejected`. Returns the records, each with its symbol's `n_candles`.
+    """
     output = output_folder(spark, output_dir)
-    histories = ladder.run_histories(ladder.read_latest_runs(spark, data_dir))
-    reports = checkpoint(run_reports(histories, FALLBACK if small_trees else PRIMARY, train_on_last))
+    histories = ladder.run_histories(ladder.read_latest_runs(spark, data_dir, overrides, loose_files=True))
+    candles = candle_files(spark, output).replace(histories.candles.sorted_rows())
+    records = _publish_reports(run_reports(histories, scheme=scheme), output)
+    return records.join(summarise(candles, ["symbol"], n_candles="count(*)"), "symbol")
+
+
+def _publish_reports(reports: DataFrame, output: str, strict: bool = False) -> DataFrame:
+    reports = checkpoint(reports)
     list_rejected(reports.where("status != 'ok'").selectExpr("symbol", "status AS reason"), output, strict)
     return publish(reports.where("status = 'ok'").select(*PUBLISHED_RECORD), f"{output}/predictions", "json")
 
@@ -76,14 +106,19 @@ def fallback_tree_direction(
 
 
 def fold_logistic_coefficients(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, c_value: float = logistic.DEFAULT_C
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    scheme: WalkForward = WalkForward(),
+    c_value: float = logistic.DEFAULT_C,
 ) -> DataFrame:
     """Fit a regularised, class-balanced logistic model for every symbol and fold, and list its coefficients.
 
     Writes `models`, where `converged` is false for a fit that ran out of iterations.
     """
     output = output_folder(spark, output_dir)
-    models = publish(logistic.fit_folds(read_features(spark, data_dir), c_value=c_value), f"{output}/models")
+    models = publish(logistic.fit_folds(read_features(spark, data_dir), scheme, c_value), f"{output}/models")
     unconverged = models.where("NOT converged").count()
     if unconverged:
         logger.warning("%d logistic fits did not converge; they are marked in %s/models.", unconverged, output)
@@ -112,19 +147,25 @@ def prediction_backfill(
 ) -> DataFrame:
     """Fill in past predictions as daily retraining would have made them.
 
-    Upserts `history` in `stages` date ranges of similar size, oldest first. Each range is one atomic write,
-    and a run continues after each symbol's newest stored prediction whose label was known.
+    Upserts `history` in `stages` date ranges of similar size, oldest first. A later run does only the dates that
+    are new or that late, revised and withdrawn bars bear on, and ends with the same rows as a fresh one.
+    """
+    store = BackfillStore(spark, output_folder(spark, output_dir))
+    store.update(bars.read_bars(spark, data_dir, FEATURE_INPUTS), stages)
+    return store.history.read()
+
+
+def train_serving_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: datetime | None = None
+) -> DataFrame:
+    """Train one logistic model per symbol for `stream_model_serving`, from the bars that came in before `as_of`.
+
+    Writes `models` with their feature order and scaling, and the other symbols with their reason to `rejected`.
     """
-    history = Table(spark, f"{output_folder(spark, output_dir)}/history", DAILY_PREDICTION, ["symbol", "open_time"])
-    final = history.read().where("label_known")
-    done = summarise(final, ["symbol"], done_until="max(open_time)", done_date="max(model_date)")
-    features = read_features(spark, data_dir).join(done).checkpoint()
-    shares = ", ".join(f"{stage / stages}D" for stage in range(1, stages + 1))
-    last_days = features.rows().selectExpr(f"percentile({clock.epoch_day('open_time')}, array({shares}))").first()[0]
-    after_previous = "true"
-    for last_day in sorted({int(day) for day in last_days or []}):
-        known = features.where(f"{clock.epoch_day('open_time')} <= {last_day}")
-        scored = daily_predictions(known, f"{after_previous} AND (model_date < done_date) IS NOT TRUE")
-        history.add(scored.where("(open_time <= done_until) IS NOT TRUE"))
-        after_previous = f"unix_date(model_date) > {last_day}"
-    return history.read()
+    output, feed = output_folder(spark, output_dir), CANDLE_FEED.read(spark, data_dir)
+    known = bars.bar_series(CANDLE_FEED.arrived(feed, None, as_of), FEATURE_INPUTS)
+    fitted = serving.fit_models(feature_rows(known).select(*MODEL_ROW))
+    symbols = checkpoint(feed.select("symbol").distinct().join(fitted, "symbol", "left"))
+    reason = f"IF(n_train >= {serving.MIN_TRAIN_ROWS}, 'one_label', 'too_short') AS reason"
+    list_rejected(symbols.where("coefficients IS NULL").selectExpr("symbol", reason), output)
+    return serving.model_files(spark, output).replace(symbols.where("coefficients IS NOT NULL"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wickline.stores.table import publish
+from wickline.stores.export import publish
 
 
 class RejectedSymbols(RuntimeError):

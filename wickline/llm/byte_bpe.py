@@ -46,6 +46,11 @@ class ByteBpe:
         """Add `decoded`, the raw bytes of `token_ids`: none for null, and not UTF-8 if the ids cut a character."""
         return attach(rows, batch_function(self._codec.decode, {"decoded": "binary"})("token_ids"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Encode and decode in one step, and add `packed_ids` too: the tokens as little-endian 32-bit integers."""
+        fields = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
+        return attach(docs, batch_function(self._codec.round_trip, fields)(text_of()))
+
 
 class _Codec:
     """The part that travels to tasks, where it builds its encoders on first use."""
@@ -63,6 +68,11 @@ class _Codec:
         spans = ([*range(start, end, self._chunk_chars), end] for start, end in pairwise(lists.offsets.to_numpy()))
         return [[b"".join(decode(ids[start:end].tolist()) for start, end in pairwise(cuts)) for cuts in spans]]
 
+    def round_trip(self, texts: pa.Array) -> list:
+        (encoded,) = self.encode(texts)
+        lists = pa.array(encoded, pa.list_(pa.int32()))
+        return [lists, [ids.astype("<u4").tobytes() for ids in encoded], *self.decode(lists)]
+
     def _encode(self, text: str) -> Iterator[list[int]]:
         for chunk in self._chunks(text):
             if len(chunk) <= 2 * self._chunk_chars:

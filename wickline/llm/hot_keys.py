@@ -18,15 +18,22 @@ _HASH_OVERHEAD = 4
 def join_summary(rows: DataFrame, summary: runtime.Measured, key: str, spread_by: str) -> DataFrame:
     """Inner join with a `summary` that has one row per key, and in column `n` how many `rows` have that key.
 
-    A summary that measured small is broadcast. Otherwise the largest groups get salts in proportion to their
-    size, dealt by the column `spread_by`. Only a bounded list of them is broadcast; a group that misses the
-    list has less than a hundred-thousandth of the rows.
+    It is broadcast if it measured small.
     """
     if summary.size_bytes * _HASH_OVERHEAD <= runtime.BROADCAST_BYTES.get(rows.sparkSession):
         return rows.join(F.broadcast(summary.rows), key)
-    largest = summary.rows.where(f"n > {_ROWS_PER_SALT}").orderBy(F.desc("n"), key).limit(_MAX_SALTED_KEYS)
+    return join_salted(rows, summary.rows, key, spread_by)
+
+
+def join_salted(rows: DataFrame, summary: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The same join by a shuffle, with a checkpointed `summary` of any size.
+
+    The largest groups get salts in proportion to their size, dealt by the column `spread_by`. Only a bounded list
+    of them is broadcast; a group that misses the list has less than a hundred-thousandth of the rows.
+    """
+    largest = summary.where(f"n > {_ROWS_PER_SALT}").orderBy(F.desc("n"), key).limit(_MAX_SALTED_KEYS)
     salts = largest.selectExpr(key, f"least(n div {_ROWS_PER_SALT} + 1, {_MAX_SALTS}) AS _salts")
     salts = F.broadcast(runtime.checkpoint(salts))
     salted = rows.join(salts, key, "left").withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), nvl(_salts, 1))"))
-    repeated = summary.rows.join(salts, key, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
+    repeated = summary.join(salts, key, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
     return salted.drop("_salts").join(repeated.drop("_salts").hint("merge"), [key, "_salt"]).drop("_salt")

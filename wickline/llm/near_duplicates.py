@@ -4,12 +4,13 @@
 2. Each remaining document is posted under every coordinate-value pair of its signature, its keys.
 3. With keys ordered from rare to frequent, two documents that reach the match threshold must share a key in
    their prefixes. A document whose prefix has only keys of its own, as most have, is done.
-4. The others are dealt into chunks of bounded size, by their longest posting list. Within a chunk collisions
-   are counted, and pairs above the threshold are confirmed on their full sets.
-5. Pairs in different chunks meet through visits. First the most typical document of each list, its leader,
-   visits the list's chunks, which connects even a huge group of near copies in linear work. Then every document
-   that is still apart from one of its leaders visits that list's chunks. Any two documents of a list that
-   are not yet connected include such a one, so no link is lost and nothing is capped.
+4. The most typical document of a posting list is its leader. Documents are dealt by their best leader into
+   chunks of bounded size. Within a chunk collisions are counted, and pairs above the threshold are confirmed on
+   their full sets.
+5. Pairs in different chunks meet through visits. First each leader visits the chunks of its lists, which connects
+   even a huge group of near copies in linear work. Then every document that is still apart from one of its
+   leaders visits those chunks too. Any two documents of a list that are not yet connected include such a one,
+   so no link is lost and nothing is capped.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline import runtime
-from wickline.functions.columns import extend, summarise
+from wickline.functions.columns import extend, quoted, summarise
 from wickline.llm import minhash
 from wickline.llm.batches import attach, batch_function, text_of
 from wickline.llm.components import smallest_reachable
-from wickline.llm.hot_keys import join_summary
+from wickline.llm.hot_keys import join_salted, join_summary
 from wickline.llm.minhash import Likeness
 
 CHUNK_BYTES = runtime.Limit("spark.wickline.llm.chunkBytes", 8 << 20)
@@ -70,15 +71,15 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
         repeated = runtime.join_measured(docs, touched._replace(rows=touched.rows.where("kept")), ["doc_id"], "semi")
         whole = repeated.select("doc_id", F.struct("*").alias("whole"))
         stay = stay.union(summarise(whole, ["doc_id"], whole="min_by(whole, to_json(whole))").select("whole.*"))
-    return stay
+    return stay.selectExpr(*quoted(docs.columns))
 
 
 def _prefixes(originals: DataFrame, likeness: Likeness) -> runtime.Measured:
     """The documents that share enough keys to have a partner, each with the shared keys of its `prefix`."""
     postings = originals.selectExpr("doc_id", "explode(signature) AS key")
-    shared = runtime.measure(summarise(postings, ["key"], n="count(*)").where("n > 1"))
+    shared = runtime.checkpoint(summarise(postings, ["key"], n="count(*)").where("n > 1"))
     ranked = summarise(
-        join_summary(postings, shared, "key", "doc_id"),
+        join_salted(postings, shared, "key", "doc_id"),
         ["doc_id"],
         keys="sort_array(collect_list(struct(n, key))).key",
         typicality="sum(n)",
@@ -93,20 +94,20 @@ def _connect(candidates: DataFrame, likeness: Likeness) -> runtime.Measured:
     entries = _deal(candidates)
     residents = entries.where("is_home").select("doc_id", "chunk")
 
-    leaders = entries.selectExpr("chunk", "leader.doc_id", "leader.weight").distinct()
+    leaders = entries.selectExpr("chunk", "leader AS doc_id", "leader_weight AS weight").distinct()
     links = _meet(extend(candidates, component="doc_id"), extend(residents, probes="true"), leaders, likeness)
     first_roots = runtime.measure(smallest_reachable(links))
 
     entries = _with_root(entries, first_roots, "doc_id", "component")
-    entries = _with_root(entries, first_roots, "leader.doc_id", "leader_component")
+    entries = _with_root(entries, first_roots, "leader", "leader_component")
     cells = summarise(
         entries.withColumnRenamed("chunk", "host"),
-        ["key", "host"],
+        ["leader", "host"],
         sole_component="IF(min(component) = max(component), min(component), NULL)",
         follows_leader="any(component = leader_component)",
     )
     # Where both sides would visit each other, only the one from the lower chunk goes.
-    strays = entries.where("component != leader_component").join(cells, "key")
+    strays = entries.where("component != leader_component").join(cells, "leader")
     strays = strays.where("host != chunk AND NOT component <=> sole_component AND (follows_leader OR host > chunk)")
     strays = runtime.measure(strays.selectExpr("host AS chunk", "doc_id", "weight").distinct())
     if not strays.size_bytes:
@@ -117,24 +118,28 @@ def _connect(candidates: DataFrame, likeness: Likeness) -> runtime.Measured:
 
 
 def _deal(candidates: DataFrame) -> DataFrame:
-    """The prefix postings in lists of several documents, with the list's `leader` and the document's `chunk`."""
+    """Each document with its `chunk`, once for every `leader` of the lists that it shares with others."""
     weight = f"bigint(octet_length(shingles)) + {_DOCUMENT_BYTES} AS weight"
     postings = candidates.selectExpr("doc_id", "typicality", weight, "explode(prefix) AS key")
-    lists = summarise(postings, ["key"], n="count(*)", total="sum(weight)", leader="max(struct(typicality, doc_id, weight))")
+    lists = summarise(postings, ["key"], n="count(*)", leader="max(struct(typicality, doc_id, weight))")
     listed = join_summary(postings, runtime.measure(lists.where("n > 1")), "key", "doc_id")
-    homes = summarise(
-        listed, ["doc_id"], weight="max(weight)", home="max(struct(n, key, total))", lists="collect_set(struct(key, leader))"
+    led = runtime.checkpoint(
+        summarise(listed, ["doc_id"], weight="max(weight)", home="max(leader).doc_id", leaders="collect_set(leader)")
     )
-    pieces = f"home.total div {CHUNK_BYTES.get(candidates.sparkSession)} + 1"
-    chunk = f"xxhash64(home.key, pmod(xxhash64(doc_id), {pieces})) AS chunk"
-    entries = homes.selectExpr("doc_id", "weight", chunk, "home", "inline(lists)")
-    return runtime.checkpoint(extend(entries, is_home="key = home.key").drop("home"))
+    homes = runtime.measure(summarise(led, ["home"], n="count(*)", pieces=_chunks_needed(led)))
+    chunk = "xxhash64(home, pmod(xxhash64(doc_id), pieces)) AS chunk"
+    entries = join_summary(led, homes, "home", "doc_id").selectExpr("*", chunk, "explode(leaders) AS chief")
+    leader = ("chief.doc_id AS leader", "chief.weight AS leader_weight", "chief.doc_id = home AS is_home")
+    return runtime.checkpoint(entries.selectExpr("doc_id", "weight", "chunk", *leader))
+
+
+def _chunks_needed(rows: DataFrame) -> str:
+    return f"sum(weight) div {CHUNK_BYTES.get(rows.sparkSession)} + 1"
 
 
 def _meet(candidates: DataFrame, residents: DataFrame, visitors: DataFrame, likeness: Likeness) -> DataFrame:
     """Links (`a`, `b`) between components, from the visited chunks. Many visitors come in several sittings."""
-    sittings = f"sum(weight) div {CHUNK_BYTES.get(candidates.sparkSession)} + 1"
-    visited = runtime.measure(summarise(visitors, ["chunk"], n="count(*)", sittings=sittings))
+    visited = runtime.measure(summarise(visitors, ["chunk"], n="count(*)", sittings=_chunks_needed(visitors)))
     guests = join_summary(visitors, visited, "chunk", "doc_id").selectExpr(
         "doc_id", "chunk", "pmod(xxhash64(doc_id, chunk), sittings) AS sitting", "false AS resides", "true AS probes"
     )
@@ -146,7 +151,9 @@ def _meet(candidates: DataFrame, residents: DataFrame, visitors: DataFrame, like
         pairs = pa.array(minhash.link_chunk(likeness, rows), pa.struct({"a": pa.int64(), "b": pa.int64()}))
         return pa.Table.from_struct_array(pairs)
 
-    seated = hosts.unionByName(guests).join(candidates.drop("typicality").hint("merge"), "doc_id")
+    roles = {"resides": "any(resides)", "probes": "any(probes)"}
+    seats = summarise(hosts.unionByName(guests), ["doc_id", "chunk", "sitting"], **roles)
+    seated = seats.join(candidates.drop("typicality").hint("merge"), "doc_id")
     return seated.groupBy("chunk", "sitting").applyInArrow(link, "a bigint, b bigint")
 
 

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-from itertools import pairwise
+from importlib import resources
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm import language, likelihood, line_cleaning, personal_data, pii_patterns, toxicity
-from wickline.llm.batches import batch_function
 from wickline.llm.byte_bpe import ByteBpe
 from wickline.llm.decontamination import contamination
 from wickline.llm.minhash import Likeness
@@ -33,6 +30,11 @@ SITE_RULES = (
 SPAM_WORDS = ("adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "warez", "xxx")
 
 
+def statement(name: str) -> str:
+    """The named file of `sql/`: a query's result in plain SQL for DuckDB, as an independent check."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def held_out(folds: int, fold: int) -> Column:
     """Whether a document is in the given fold, by the checksum of its id. A row without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
@@ -70,11 +72,10 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(tokenizer: ByteBpe, docs: DataFrame) -> DataFrame:
     """Per row its `token_ids`, their number, and digests of them and of their decoding."""
-    digest = batch_function(_little_endian_digests, {"sha256": "string"})
-    return tokenizer.decode(tokenizer.encode(docs.select("doc_id", "text"))).select(
+    return tokenizer.round_trip(docs).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        digest("token_ids")["sha256"].alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
@@ -146,8 +147,3 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of copies, linked at a similarity of 85 percent."""
     return find_groups(DOCUMENTS.read(spark, data_dir), Likeness(percent=85))
-
-
-def _little_endian_digests(lists: pa.Array) -> list[list[str]]:
-    ids = lists.values.to_numpy()
-    return [[hashlib.sha256(ids[start:end].astype("<u4")).hexdigest() for start, end in pairwise(lists.offsets.to_numpy())]]

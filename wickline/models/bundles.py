@@ -12,15 +12,7 @@ from pyspark.sql import DataFrame
 
 from wickline.operators.features import FEATURE_VECTOR
 from wickline.operators.series import over
-from wickline.sources.tables import Schema, ddl
-
-_ARROW_TYPES = {
-    "boolean": pa.bool_(),
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "double": pa.float64(),
-    "array<double>": pa.list_(pa.float64()),
-}
+from wickline.sources.tables import Schema, arrow_schema, ddl
 
 
 class Bundle(NamedTuple):
@@ -54,7 +46,7 @@ def map_bundles(rows: DataFrame, group: Sequence[str], carry: Sequence[str], fit
     beside the `carry` columns of the picked rows. A task never holds more than a batch plus one group.
     """
     carry = list(dict.fromkeys(carry))
-    result_types = {name: _ARROW_TYPES[kind] for name, kind in results.items()}
+    result_types = dict(zip(results, arrow_schema(results).types))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):

@@ -9,17 +9,16 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline import runtime
-from wickline.models import logistic, trees
+from wickline.models import forests, logistic, trees
 from wickline.models.boosting import PRIMARY, Boosting
 from wickline.operators import folds
 from wickline.operators.features import FEATURES
 from wickline.operators.series import Series
-from wickline.stores.table import Table
+from wickline.stores.export import Export
 
 _SCORED = ("symbol", "open_time", "target_up", "probability_up")
 
@@ -46,37 +45,29 @@ class SavedTrees:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
-        card = {"version": "string", "features": "array<string>", "settings": "string", "has_trees": "boolean"}
-        self._card = Table(spark, f"{path}/card", card, file_format="json")
+        card = {"version": "string", "features": "array<string>", "settings": "string"}
+        self._card = Export(spark, f"{path}/card", card, "json")
 
     def train(self, examples: Series, settings: Boosting = PRIMARY) -> None:
         """Learn from the training rows of all trainable series and make the result the current version."""
         version = uuid.uuid4().hex
-        per_feature = "sort_array(collect_list(struct(place, feature, train_mean, train_scale)))"
-        scaling = folds.scaling(examples).where(folds.TRAINABLE).summarise(scaling=per_feature)
-        scaling.write.parquet(f"{self._path}/{version}/scaling")
-        model = trees.fit_mllib(self._standardised(examples.where("NOT is_test"), version, FEATURES), settings)
-        if model:
-            model.save(f"{self._path}/{version}/trees")
-        card = {
-            "version": version,
-            "features": list(FEATURES),
-            "settings": json.dumps(settings._asdict()),
-            "has_trees": model is not None,
-        }
+        folds.scaling_vectors(examples).write.parquet(f"{self._path}/{version}/scaling")
+        training = self._standardised(examples.where("NOT is_test"), version, FEATURES)
+        forests.fit(training, ["pool"], settings).rows.write.parquet(f"{self._path}/{version}/trees")
+        card = {"version": version, "features": list(FEATURES), "settings": json.dumps(settings._asdict())}
         self._card.replace(self._spark.range(0, 1, 1, 1).withColumns({name: F.lit(card[name]) for name in card}))
 
     def score(self, rows: Series) -> DataFrame:
         """Score feature rows from the saved files alone. Symbols that the model never saw give no rows."""
-        card = self._card.read().first()
-        if card is None:
+        if not self._card.version():
             raise FileNotFoundError(f"No model has been trained at {self._path}.")
-        model = GBTClassificationModel.load(f"{self._path}/{card.version}/trees") if card.has_trees else None
-        scored = trees.apply_mllib(self._standardised(rows, card.version, card.features), model)
+        card = self._card.read().first()
+        forest = self._spark.read.parquet(f"{self._path}/{card.version}/trees")
+        scored = forests.score(self._standardised(rows, card.version, card.features), forest, ["pool"])
         return scored.selectExpr(*_SCORED, trees.PREDICTED_UP)
 
     def _standardised(self, rows: Series, version: str, features: list[str]) -> DataFrame:
-        saved = self._spark.read.parquet(f"{self._path}/{version}/scaling")
-        scaling = saved.selectExpr("symbol", "scaling.train_mean AS means", "scaling.train_scale AS scales")
+        scaling = self._spark.read.parquet(f"{self._path}/{version}/scaling")
         scaled = f"transform(array({', '.join(features)}), (value, i) -> (value - means[i]) / scales[i])"
-        return rows.join(scaling, "inner").rows("symbol", "open_time", "target_up", f"{scaled} AS features")
+        pooled = ("0 AS pool", "xxhash64(symbol, open_time) AS row", f"{scaled} AS features")
+        return runtime.checkpoint(rows.join(scaling, "inner").rows("symbol", "open_time", "target_up", *pooled))

@@ -9,6 +9,7 @@ from wickline.functions.columns import extend, summarise
 from wickline.models import logistic, trees
 from wickline.models.boosting import PRIMARY, Boosting
 from wickline.operators.features import MODEL_ROW, feature_rows
+from wickline.operators.folds import WalkForward
 from wickline.operators.ladder import RUN, Histories
 from wickline.operators.series import Series
 from wickline.runtime import checkpoint
@@ -28,7 +29,9 @@ def model_rows(bars: Series) -> Series:
     return feature_rows(bars).select(*MODEL_ROW).checkpoint().regrouped()
 
 
-def validated_directions(features: Series, settings: Boosting = PRIMARY, train_on_last: bool = True) -> DataFrame:
+def validated_directions(
+    features: Series, settings: Boosting = PRIMARY, train_on_last: bool = True, scheme: WalkForward = WalkForward()
+) -> DataFrame:
     """Per series, the trees' call for the next bar and the walk-forward accuracy.
 
     The accuracy is that of the logistic model: a cheap gauge of how predictable the series is.
@@ -40,12 +43,14 @@ def validated_directions(features: Series, settings: Boosting = PRIMARY, train_o
         confidence_pct=f"round({display.confidence('probability_up')}, 2)",
         probability_up="round(probability_up, 4)",
     )
-    return called.join(logistic.walk_forward_accuracy(features).drop("rows_used"), list(features.keys))
+    return called.join(logistic.walk_forward_accuracy(features, scheme).drop("rows_used"), list(features.keys))
 
 
-def run_reports(histories: Histories, settings: Boosting = PRIMARY, train_on_last: bool = True) -> DataFrame:
+def run_reports(
+    histories: Histories, settings: Boosting = PRIMARY, train_on_last: bool = True, scheme: WalkForward = WalkForward()
+) -> DataFrame:
     """One row per run: `status` is `ok` beside a complete record, or else says why there is none."""
-    directions = validated_directions(model_rows(histories.candles), settings, train_on_last)
+    directions = validated_directions(model_rows(histories.candles), settings, train_on_last, scheme)
     return _as_reports(histories.choices, extend(directions, is_trainable="prediction IS NOT NULL"), settings)
 
 

@@ -66,14 +66,14 @@ def newest_days(daily: DataFrame, **extra: str) -> DataFrame:
     return summarise(days, ["symbol"], since="min(IF(needed, day, NULL))", n_older="sum(IF(needed, 0, bars))", **extra)
 
 
-def rows_since(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """The rows of the symbols in `spans` that open at or after their `since`, with the other span columns.
+def rows_since(rows: DataFrame, spans: DataFrame, time: str = "open_time") -> DataFrame:
+    """The rows of the symbols in `spans` whose `time` is at or after their `since`, with the other span columns.
 
     The earliest of these times is also applied as a literal, which reaches the scan.
     """
     measured = runtime.measure(spans, earliest="coalesce(unix_micros(min(since)), 0)")
-    recent = rows.where(f"open_time >= timestamp_micros({measured.figures['earliest']})")
-    return runtime.join_measured(recent, measured, ["symbol"], "inner", ["open_time"]).where("open_time >= since")
+    recent = rows.where(f"{time} >= timestamp_micros({measured.figures['earliest']})")
+    return runtime.join_measured(recent, measured, ["symbol"], "inner", [time]).where(f"{time} >= since")
 
 
 def bars_wanted(symbols: DataFrame, settings: DataFrame) -> DataFrame:

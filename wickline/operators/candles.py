@@ -10,10 +10,12 @@ from wickline import runtime
 from wickline.functions import clock
 from wickline.functions.columns import extend, summarise
 from wickline.functions.numeric import growth
-from wickline.operators.bars import priced_bars
+from wickline.operators.bars import BAR_END, priced_bars
+from wickline.operators.rolling import with_formulas
 from wickline.operators.series import Series
 from wickline.operators.ticks import first_ticks
 from wickline.sources.settings import default_unlisted
+from wickline.sources.tables import CANDLE
 
 PRICES = ("open", "high", "low", "close")
 OHLCV = (*PRICES, "volume")
@@ -24,6 +26,7 @@ _TICK_PRICES = {
     "low": "min(price)",
     "close": "max_by(price, IF(price IS NULL, NULL, ts))",
 }
+_TICK_VOLUME = "sum(coalesce(volume, 0))"
 
 
 def tick_buckets(
@@ -31,16 +34,14 @@ def tick_buckets(
 ) -> DataFrame:
     """Prices, volume, `n_ticks` and `extra` aggregates of every bucket with a tick, even one without a price."""
     bucketed = ticks.selectExpr("*", f"{clock.bucket_start('ts', minutes, origin)} AS open_time")
-    return summarise(
-        bucketed, [*keys, "open_time"], **_TICK_PRICES, volume="sum(coalesce(volume, 0))", n_ticks="count(*)", **extra
-    )
+    return summarise(bucketed, [*keys, "open_time"], **_TICK_PRICES, volume=_TICK_VOLUME, n_ticks="count(*)", **extra)
 
 
-def _as_candles(buckets: DataFrame, minutes: int | str) -> DataFrame:
+def _as_candles(buckets: DataFrame, close_time: str) -> DataFrame:
     """Drop buckets without a price. Price points say nothing of trades, so takers get half the volume."""
     return buckets.where("close IS NOT NULL").selectExpr(
         "*",
-        f"{clock.bucket_close('open_time', minutes)} AS close_time",
+        f"{close_time} AS close_time",
         "0L AS num_trades",
         "volume / 2 AS taker_buy_base",
         "volume / 2 * close AS taker_buy_quote",
@@ -55,7 +56,7 @@ def resample(
     `minutes` and `origin` may be columns, which lets each series have its own width; a width column
     belongs in `keys`. A tick without a price still adds its volume.
     """
-    return _as_candles(tick_buckets(ticks, minutes, keys, origin, **extra), minutes)
+    return _as_candles(tick_buckets(ticks, minutes, keys, origin, **extra), clock.bucket_close("open_time", minutes))
 
 
 def candle_series(ticks: Series, minutes: int) -> Series:
@@ -95,7 +96,7 @@ def timeframe_candles(ticks: Series, widths: Sequence[int]) -> Series:
             volume="sum(volume)",
             n_ticks="sum(n_ticks)",
         )
-        return _as_candles(wide, "candle_minutes")
+        return _as_candles(wide, clock.bucket_close("open_time", "candle_minutes"))
 
     return ticks.transform(widen).arranged(keys, ["open_time"])
 
@@ -128,3 +129,30 @@ def resampling_errors(bar_feed: DataFrame, tick_feed: DataFrame) -> DataFrame:
         n_ticks="count(*)",
         **{f"{name}_error": growth(sql, f"max({name})") for name, sql in _TICK_PRICES.items()},
     )
+
+
+def fill_from_ticks(bars: Series, tick_feed: DataFrame) -> DataFrame:
+    """The exchange bars, and candles from price points where bars are missing, each with its `source`.
+
+    After a bar, buckets of its own length follow for as long as they fit before the next bar, and without limit
+    after the last. The holes and the ticks are merged into one timeline per symbol, so the work grows with their
+    sum, however long a hole is.
+    """
+    bars = runtime.checkpoint(with_formulas(bars, lambda terms: {"next_open": terms.lead("open_time")}).rows())
+    sized = extend(extend(bars, ts=BAR_END), width=clock.micros_between("open_time", "ts"))
+    roomy = sized.where(f"width > 0 AND ({clock.micros_between('ts', 'next_open')} >= width) IS NOT FALSE")
+    holes = roomy.selectExpr("symbol", "ts", "struct(ts AS start, width, next_open) AS opened")
+    # A hole has no id, which sorts it before the ticks of its first moment.
+    events = tick_feed.where("ts IS NOT NULL").drop("received_at").unionByName(holes, allowMissingColumns=True)
+    timeline = Series.of(events, order=["ts", "tick_id"]).with_earlier_max(hole="opened")
+
+    def stand_ins(rows: DataFrame) -> DataFrame:
+        start = clock.shifted("ts", f"-pmod({clock.micros_between('hole.start', 'ts')}, hole.width)")
+        placed = extend(extend(rows, open_time=start), bucket_end=clock.shifted("open_time", "hole.width"))
+        fitting = placed.where("tick_id IS NOT NULL AND hole IS NOT NULL AND (bucket_end <= hole.next_open) IS NOT FALSE")
+        keys = ["symbol", "open_time", "bucket_end"]
+        buckets = summarise(first_ticks(fitting, keys), keys, **_TICK_PRICES, volume=_TICK_VOLUME)
+        return _as_candles(buckets, clock.shifted("bucket_end", -clock.MILLISECOND))
+
+    filled = timeline.transform(stand_ins).rows("symbol", *CANDLE, "'ticks' AS source")
+    return bars.selectExpr("symbol", *CANDLE, "'exchange' AS source").unionByName(filled)

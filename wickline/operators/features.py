@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.numeric import is_finite
 from wickline.operators import indicators
 from wickline.operators.bars import read_bars
-from wickline.operators.rolling import Terms, reach, with_formulas
+from wickline.operators.rolling import Terms, collect_terms, reach, with_formulas
 from wickline.operators.series import Series
 from wickline.sources.tables import Schema
 
@@ -89,11 +89,12 @@ def _model_columns(terms: Terms) -> dict[str, str]:
 
 # How many bars, its own included, decide a row's features.
 FEATURE_REACH = reach(_model_columns)
+EMA_SPANS = tuple(collect_terms(_model_columns)[0].spans)
 
 
-def feature_rows(bars: Series) -> Series:
+def feature_rows(bars: Series, known_gaps: Mapping[int, str] | None = None) -> Series:
     """The bars that have all 28 features, with `target_up` and `label_known`. The last bar stays."""
-    return with_formulas(bars, _model_columns).where(_COMPLETE)
+    return with_formulas(bars, _model_columns, known_gaps=known_gaps).where(_COMPLETE)
 
 
 def read_features(spark: SparkSession, data_dir: str, columns: Sequence[str] = tuple(MODEL_ROW)) -> Series:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
@@ -36,18 +37,24 @@ class WalkForward:
     """How a series of `n_rows` rows is cut. The last test slice may be short, down to half the minimum."""
 
     folds: int = 5
-    train_percent: int = 60
-    test_percent: int = 8
+    train_share: float = 0.6
+    test_share: float = 0.08
     min_train_rows: int = 30
     min_test_rows: int = 20
 
+    def __post_init__(self) -> None:
+        if min(self.folds, self.min_train_rows, self.min_test_rows) < 1:
+            raise ValueError(f"There must be at least one fold, training row and test row: {self}.")
+        if not (0 <= self.train_share <= 1 and 0 <= self.test_share <= 1):
+            raise ValueError(f"Shares must be from 0 to 1: {self}.")
+
     @property
     def first_train_end(self) -> str:
-        return f"greatest({self.min_train_rows}, n_rows * {self.train_percent} div 100)"
+        return f"greatest({self.min_train_rows}, {_share_of_rows(self.train_share)})"
 
     @property
     def test_rows(self) -> str:
-        return f"greatest({self.min_test_rows}, n_rows * {self.test_percent} div 100)"
+        return f"greatest({self.min_test_rows}, {_share_of_rows(self.test_share)})"
 
     @property
     def has_folds(self) -> str:
@@ -62,6 +69,12 @@ class WalkForward:
         return f"{self.has_folds} AND {fold} < {self.folds} AND {left_to_test}"
 
 
+def _share_of_rows(share: float) -> str:
+    """Rounded down in whole numbers, where 0.29 * 100 would give 28."""
+    exact = Fraction(share).limit_denominator()
+    return f"n_rows * {exact.numerator} div {exact.denominator}"
+
+
 def fold_examples(features: Series, scheme: WalkForward = WalkForward()) -> Series:
     """Each row once for every `fold` that trains or tests on it.
 
@@ -129,6 +142,13 @@ def scaling(examples: Series) -> Series:
     return moments.extend(feature=FEATURE_NAME, train_scale=f"IF({constant}, 1, spread)", is_constant=constant)
 
 
+def scaling_vectors(examples: Series) -> DataFrame:
+    """Per model with both training labels, the `means` and `scales` of all features in their order."""
+    per_feature = "sort_array(collect_list(struct(place, train_mean, train_scale)))"
+    gathered = scaling(examples).where(TRAINABLE).summarise(entries=per_feature)
+    return gathered.selectExpr(*examples.keys, "entries.train_mean AS means", "entries.train_scale AS scales")
+
+
 def design_matrix(examples: Series) -> Series:
     """The examples with a standardised `features` vector, `is_trainable`, and a `weight` on rows to learn from."""
     scaled = ", ".join(f"({name} - _avg_{name}) / {_SCALES[name]}" for name in FEATURES)

@@ -20,12 +20,15 @@ from wickline.functions.numeric import floor_div, is_finite
 from wickline.operators.candles import OHLCV, resample
 from wickline.operators.series import Series
 from wickline.operators.ticks import tick_series
-from wickline.sources.payloads import PRICED_TIMES, parse_payloads, unnest_ticks
+from wickline.sources.files import chart_payload_files
+from wickline.sources.payloads import PARSED_LISTS, PRICED_TIMES, parse_payloads, tick_list, unnest_ticks
 from wickline.sources.settings import (
     DEFAULT_MIN_REQUIRED,
     DEFAULT_MINUTES,
     MIN_CANDLES,
+    Overrides,
     default_unlisted,
+    no_settings,
     read_settings,
     with_settings,
 )
@@ -81,14 +84,21 @@ def gather_runs(
     )
 
 
-def read_latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's latest run among the responses in `data_dir`, with the settings of its watchlist."""
-    payloads = CHART_PAYLOADS.read(spark, data_dir)
-    return gather_runs(payloads, summarise(payloads, ["symbol"], run_at="max(run_at)"), read_settings(spark, data_dir))
+def read_latest_runs(
+    spark: SparkSession, data_dir: str, overrides: Overrides = Overrides(), loose_files: bool = False
+) -> DataFrame:
+    """Each symbol's latest run among the responses in `data_dir`, with its settings.
+
+    With `loose_files`, the folder holds saved JSON responses and no watchlist.
+    """
+    forced = overrides.columns(spark)
+    payloads = chart_payload_files(spark, data_dir) if loose_files else CHART_PAYLOADS.read(spark, data_dir)
+    settings = no_settings(spark) if loose_files else read_settings(spark, data_dir)
+    return extend(gather_runs(payloads, summarise(payloads, ["symbol"], run_at="max(run_at)"), settings), **forced)
 
 
 def try_rungs(runs: DataFrame, ladder: Sequence[Rung] = LADDER) -> DataFrame:
-    """One row per run and rung with its candles' sorted `starts` and `n_candles`; null if it failed."""
+    """One row per run and rung with its parsed lists, its candles' sorted `starts` and `n_candles`; null if it failed."""
     attempts = runs.selectExpr(
         *(name for name in runs.columns if not name.startswith("_days_")),
         _rungs(ladder, "requested_minutes", ", _days_{days} AS response"),
@@ -98,17 +108,18 @@ def try_rungs(runs: DataFrame, ladder: Sequence[Rung] = LADDER) -> DataFrame:
     distinct_starts = f"sort_array(array_distinct(transform({PRICED_TIMES}, ms -> {start})))"
     # Binding the origin in a one-item list keeps it from being worked out again for every tick.
     starts = f"transform(array({_ORIGIN}), origin -> {distinct_starts})[0]"
-    bucketed = parsed.selectExpr(*attempts.columns, f"IF(candle_minutes IS NULL, NULL, {starts}) AS starts")
+    kept = [*attempts.drop("http_status", "body").columns, *PARSED_LISTS]
+    bucketed = parsed.selectExpr(*kept, f"IF(candle_minutes IS NULL, NULL, {starts}) AS starts")
     return bucketed.selectExpr("*", "bigint(array_size(starts)) AS n_candles")
 
 
-def choose_history(attempts: DataFrame) -> DataFrame:
-    """One row per run: its status, the chosen attempt with any `body`, and the span that is kept.
+def choose_history(attempts: DataFrame, with_ticks: bool = False) -> DataFrame:
+    """One row per run: its status, the chosen attempt, the span that is kept, and on request `ticks` and `origin`.
 
     `interval_minutes` is the step between the two oldest kept candles, so a gap there inflates it.
     """
     chosen = extend(
-        keep_greatest(attempts, RUN, _preference("n_candles", "attempt")),
+        keep_greatest(attempts if with_ticks else attempts.drop(*PARSED_LISTS), RUN, _preference("n_candles", "attempt")),
         status=f"""CASE
             WHEN NOT is_valid THEN 'bad_interval'
             WHEN n_candles IS NULL THEN 'no_data'
@@ -124,8 +135,8 @@ def choose_history(attempts: DataFrame) -> DataFrame:
         "last_open_time": "try_element_at(kept, -1)",
         "interval_minutes": f"coalesce({first_step}, requested_minutes)",
     }
-    if "body" in attempts.columns:
-        history |= {"http_status": "http_status", "body": "body"}
+    if with_ticks:
+        history |= {"ticks": tick_list(), "origin": _ORIGIN}
     return chosen.selectExpr(
         *RUN,
         "status",
@@ -143,14 +154,14 @@ class Histories(NamedTuple):
 
 def run_histories(runs: DataFrame, ladder: Sequence[Rung] = LADDER) -> Histories:
     """Climb the ladder for each run, then resample the chosen response alone."""
-    choices = runtime.measure(choose_history(try_rungs(runs, ladder)), candles="coalesce(sum(n_candles), 0)")
+    chosen = choose_history(try_rungs(runs, ladder), with_ticks=True)
+    choices = runtime.measure(chosen, candles="coalesce(sum(n_candles), 0)")
     tasks = runtime.task_count(runs.sparkSession, choices.figures["candles"])
-    accepted = choices.rows.where("status = 'ok'").drop("status").repartition(tasks, *RUN)
-    parsed = extend(parse_payloads(accepted), origin=_ORIGIN)
+    accepted = choices.rows.where("status = 'ok'").repartition(tasks, *RUN)
     keys = [*RUN, "candle_minutes", "first_open_time"]
-    candles = resample(unnest_ticks(parsed, *keys, "origin"), "candle_minutes", keys, "origin")
+    candles = resample(unnest_ticks(accepted, *keys, "origin", ticks="ticks"), "candle_minutes", keys, "origin")
     kept = candles.where("open_time >= first_open_time").drop("first_open_time")
-    return Histories(choices.rows.drop("http_status", "body"), Series.of_short(kept, RUN, tasks))
+    return Histories(choices.rows.drop("ticks", "origin"), Series.of_short(kept, RUN, tasks))
 
 
 def _within_reach(feed: DataFrame, as_of: datetime, ladder: Sequence[Rung]) -> DataFrame:

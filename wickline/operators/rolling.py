@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -21,11 +21,15 @@ _VANISHED = 1e-32
 
 
 class Terms:
-    """Collects window terms. Each method returns the SQL text that stands for its term."""
+    """Collects window terms. Each method returns the SQL text that stands for its term.
+
+    `known_gaps` names, by span, the columns that hold an `ema_gap` already.
+    """
 
     position = POSITION
 
-    def __init__(self) -> None:
+    def __init__(self, known_gaps: Mapping[int, str] | None = None) -> None:
+        self._known_gaps = known_gaps or {}
         self._lags: dict[tuple[str, int], str] = {}
         self._frames: dict[tuple[str, int], str] = {}
         self._statistics: dict[str, str] = {}
@@ -63,6 +67,8 @@ class Terms:
         The gap is a decayed sum of price changes. Working with it instead of the average keeps a flat
         series at exactly 0, whatever its price.
         """
+        if span in self._known_gaps:
+            return self._known_gaps[span]
         change = f"coalesce(close - {self.lag('close')}, 0D)"
         return _name(self._gaps, (change, span), "_ema_gap") if ema_keep(span) else "0D"
 
@@ -71,6 +77,11 @@ class Terms:
         keep = ema_keep(span)
         return _name(self._smoothed, (f"{1 / keep - 1!r}D * {blend}", span), "_ema_again") if keep else blend
 
+    @property
+    def spans(self) -> list[int]:
+        """The spans of the exponential averages of the close."""
+        return sorted(span for _, span in self._gaps)
+
     @property
     def before(self) -> int:
         """How many earlier rows the terms can reach."""
@@ -116,8 +127,9 @@ class Terms:
         return _name(self._frames, (aggregate, bars), "_frame")
 
     def _when_full(self, statistic: str, value: str, bars: int) -> str:
-        count = self._frame(f"count({value})", bars)
-        return _name(self._statistics, f"IF({count} = {bars}, {statistic}, NULL)", "_rolling")
+        # Every bar has a close, so for that column a row's position says whether its frame is full.
+        is_full = f"{POSITION} >= {bars - 1}" if value == "close" else f"{self._frame(f'count({value})', bars)} = {bars}"
+        return _name(self._statistics, f"IF({is_full}, {statistic}, NULL)", "_rolling")
 
 
 def _using(formulas: dict[str, str], terms: Sequence[str]) -> dict[str, str]:
@@ -168,14 +180,15 @@ def _block_rows(span: int) -> int:
 Formulas = Callable[[Terms], dict[str, str]]
 
 
-def _collect(definitions: Sequence[Formulas]) -> tuple[Terms, dict[str, str]]:
-    terms = Terms()
+def collect_terms(*definitions: Formulas, known_gaps: Mapping[int, str] | None = None) -> tuple[Terms, dict[str, str]]:
+    """The terms that the definitions need, and their formulas."""
+    terms = Terms(known_gaps)
     return terms, {name: sql for define in definitions for name, sql in define(terms).items()}
 
 
-def with_formulas(series: Series, *definitions: Formulas) -> Series:
+def with_formulas(series: Series, *definitions: Formulas, known_gaps: Mapping[int, str] | None = None) -> Series:
     """Add the columns that the definitions return, in one pass over each series."""
-    terms, formulas = _collect(definitions)
+    terms, formulas = collect_terms(*definitions, known_gaps=known_gaps)
 
     def compute(rows: DataFrame, group: Sequence[str]) -> DataFrame:
         kept = [name for name in rows.columns if name not in (POSITION, OWNED)]
@@ -186,7 +199,7 @@ def with_formulas(series: Series, *definitions: Formulas) -> Series:
 
 def reach(*definitions: Formulas) -> int:
     """How many of a series' newest rows decide the formulas on its last row."""
-    return _collect(definitions)[0].before + 1
+    return collect_terms(*definitions)[0].before + 1
 
 
 def at_latest_bar(series: Series, *definitions: Formulas) -> DataFrame:

@@ -168,7 +168,10 @@ class Series:
         """Make whole again those split series that are now short enough, or within `limit`.
 
         They are few and large, so they are placed by range, where hashing could pair them up, and start first.
+        A `limit` below `SERIES_ROWS` may also split series that were whole.
         """
+        if limit and limit.get(self.spark) < runtime.SERIES_ROWS.get(self.spark):
+            return Series.of(runtime.checkpoint(self.rows()), self.order, self.keys, limit)
         if self.split is None:
             return self
         again = Series.of(runtime.checkpoint(self.split.drop(_PIECE, _TASK)), self.order, self.keys, limit)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import bars, ladder
 from wickline.sources.settings import read_settings
-from wickline.sources.tables import DEFAULT_AS_OF, PRICE_TICKS
+from wickline.sources.tables import PRICE_TICKS
 
 
 def series_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +27,10 @@ def ladder_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's chosen look-back and bar width with the resulting span, or why it was rejected."""
     attempts = ladder.try_rungs(ladder.read_latest_runs(spark, data_dir))
-    return ladder.choose_history(attempts.drop("body")).drop("run_at")
+    return ladder.choose_history(attempts).drop("run_at")
 
 
-def candle_counts_approx(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def candle_counts_approx(spark: SparkSession, data_dir: str, *, as_of: datetime) -> DataFrame:
     """How many candles each look-back would yield per symbol, before anything is resampled."""
     return ladder.count_candles(PRICE_TICKS.read(spark, data_dir), as_of)
 

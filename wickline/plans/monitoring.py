@@ -10,7 +10,7 @@ from wickline.operators import outcomes, published
 from wickline.operators.bars import read_bars
 from wickline.sources.quotes import read_quotes
 from wickline.sources.records import read_records
-from wickline.sources.tables import DEFAULT_AS_OF, WATCHLIST
+from wickline.sources.tables import WATCHLIST
 
 
 def _settled(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
@@ -35,7 +35,7 @@ def record_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.consistency(read_records(spark, data_dir))
 
 
-def refresh_gaps(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def refresh_gaps(spark: SparkSession, data_dir: str, *, as_of: datetime) -> DataFrame:
     """When the hourly refresh stopped for a symbol, and which predictions are stale now."""
     return published.silent_stretches(read_records(spark, data_dir), as_of)
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.functions import clock
+
 # A file's name without its ending. Spark reports names percent-encoded, with `+` standing for itself.
 _FILE_STEM = r"url_decode(replace(regexp_replace(_metadata.file_name, r'\.(csv|json)(\.\w+)?\z', ''), '+', '%2B'))"
 
@@ -18,11 +22,17 @@ def candle_csv_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def chart_payload_files(spark: SparkSession, path: str) -> DataFrame:
-    """Saved price history responses named `<symbol>_<lookback days>.json`; each hour's files form a run."""
-    return spark.read.text(path, wholetext=True).selectExpr(
+    """Saved price history responses named `<symbol>_<lookback days>.json`, as one run that is made now.
+
+    A symbol may be percent-encoded, as one with a slash must be. A leading `@` is dropped; it keeps a name that
+    starts with `_` or `.` from being hidden. A file that cannot be read counts as missing.
+    """
+    name = rf"regexp_replace({_FILE_STEM}, r'^@|_\d+\z', '')"
+    files = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True).text(path, wholetext=True)
+    return files.selectExpr(
         f"{_FILE_ID} AS payload_id",
-        rf"regexp_replace({_FILE_STEM}, r'_\d+\z', '') AS symbol",
-        "timestamp_seconds(unix_seconds(_metadata.file_modification_time) div 3600 * 3600) AS run_at",
+        f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name}) AS symbol",
+        f"{clock.instant(datetime.now(UTC).replace(microsecond=0))} AS run_at",
         rf"try_cast(regexp_extract({_FILE_STEM}, r'_(\d+)\z') AS int) AS lookback_days",
         "_metadata.file_modification_time AS fetched_at",
         "200 AS http_status",

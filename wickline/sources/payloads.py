@@ -11,6 +11,8 @@ from wickline.functions.columns import named
 from wickline.functions.json_text import with_object
 from wickline.functions.numeric import finite, is_finite
 
+PARSED_LISTS = ("prices", "volumes", "price_times", "volume_times")
+
 _CHART = "struct<prices: array<array<double>>, total_volumes: array<array<double>>>"
 
 # Epoch milliseconds of the years 1 and 10000: the span that a timestamp can hold.
@@ -32,7 +34,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         WHEN _chart IS NULL OR exists(concat(_price_times, _volume_times), ms -> ms IS NULL) THEN 'bad_body'
         WHEN size(_price_times) > 0 THEN 'ok'
         ELSE 'empty' END"""
-    lists = {"prices": prices, "volumes": volumes, "price_times": "_price_times", "volume_times": "_volume_times"}
+    lists = dict(zip(PARSED_LISTS, (prices, volumes, "_price_times", "_volume_times")))
     return timed.selectExpr("*", f"{status} AS status").selectExpr(
         "* EXCEPT (_chart, _price_times, _volume_times)",
         *named({name: f"IF(status IN ('ok', 'empty'), {sql}, NULL)" for name, sql in lists.items()}),
@@ -63,11 +65,11 @@ PRICED_TIMES = f"""IF({_NO_REPEATS},
     filter({_first_per_time("prices")}, p -> {is_finite("p.value")}).ms)"""
 
 
-def unnest_ticks(parsed: DataFrame, *keep: str, keep_unusable: bool = False) -> DataFrame:
-    """The `keep` columns with `ts`, `price` and `volume`: one row per distinct time in `prices`.
+def tick_list(keep_unusable: bool = False) -> str:
+    """SQL for a parsed response's ticks: one per distinct time in `prices`, with its volume.
 
     Most responses list the same distinct times twice and are simply zipped. With `keep_unusable`, an
-    unusable response gives one row without a time.
+    unusable response gives one tick without a time.
     """
     zipped = "zip_with(prices, volumes, (p, v) -> struct(bigint(p[0]) AS ms, p[1] AS price, v[1] AS volume))"
     prices, volumes = (
@@ -76,10 +78,14 @@ def unnest_ticks(parsed: DataFrame, *keep: str, keep_unusable: bool = False) ->
     )
     tick = "struct(p.ms AS ms, p.value AS price, v.value AS volume)"
     matched = f"filter(map_values(map_zip_with({prices}, {volumes}, (ms, p, v) -> {tick})), t -> t.ms IS NOT NULL)"
-    ticks = f"""CASE
+    return f"""CASE
         WHEN prices IS NULL THEN {"array(NULL)" if keep_unusable else "NULL"}
         WHEN price_times = volume_times AND {_NO_REPEATS} THEN {zipped}
         ELSE {matched} END"""
+
+
+def unnest_ticks(parsed: DataFrame, *keep: str, ticks: str = tick_list()) -> DataFrame:
+    """The `keep` columns with `ts`, `price` and `volume`, for each of the `ticks`."""
     return parsed.selectExpr(*keep, f"inline({ticks})").selectExpr(
         *keep, "timestamp_millis(ms) AS ts", f"{finite('price')} AS price", f"{finite('volume')} AS volume"
     )

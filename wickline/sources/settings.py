@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.columns import extend
-from wickline.sources.tables import WATCHLIST
+from wickline.sources.tables import WATCHLIST, ddl
 
 # What applies to a symbol that is unlisted or leaves a setting open.
 DEFAULT_MINUTES = 15
@@ -39,6 +41,31 @@ def read_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_settings(WATCHLIST.read(spark, data_dir))
 
 
+def no_settings(spark: SparkSession) -> DataFrame:
+    """The settings of an empty watchlist."""
+    return parse_settings(spark.createDataFrame([], ddl(WATCHLIST.schema)).where("false"))
+
+
+@dataclass(frozen=True)
+class Overrides:
+    """Settings that hold for every symbol, whatever a watchlist says. `interval` is written as in a watchlist."""
+
+    interval: str | None = None
+    total_candles: int | None = None
+    min_required: int | None = None
+
+    def columns(self, spark: SparkSession) -> dict[str, str]:
+        """The parsed settings to replace, as SQL literals. A setting that makes no sense is an error."""
+        values = {"total_candles": self.total_candles, "min_required": self.min_required}
+        if self.interval is not None:
+            entry = "SELECT '' AS symbol, ? AS requested_interval, 1 AS total_candles, 1 AS min_required"
+            values["requested_minutes"] = parse_settings(spark.sql(entry, [self.interval])).first().requested_minutes or 0
+            values["is_valid"] = True
+        if any(value is not None and value < 1 for value in values.values()):
+            raise ValueError(f"An interval looks like 15m or 4h, and counts start at 1: {self}.")
+        return {name: str(value) for name, value in values.items() if value is not None}
+
+
 def default_unlisted(rows: DataFrame) -> DataFrame:
     """After a left join to the settings, give the defaults to symbols that found none."""
     return extend(

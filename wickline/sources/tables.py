@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import pairwise
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from wickline import folders
 from wickline.functions import clock
+from wickline.functions.columns import extend, summarise
 
 Schema = Mapping[str, str]
 
-# The "now" of jobs that look back from a moment, unless the caller names another. A fixed moment
-# keeps reruns equal.
-DEFAULT_AS_OF = datetime(2025, 7, 1, tzinfo=UTC)
-
 # The ten columns of a candle, in the order of candle files.
 CANDLE: Schema = {
     "open_time": "timestamp",
@@ -38,30 +38,30 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
-class Deliveries(NamedTuple):
-    """A table's rows in order of arrival, in labelled parts.
-
-    The labels hold the row count, so a table that has grown is not mistaken for one that was already merged.
-    """
-
-    parts: dict[str, DataFrame]
-    total_rows: int
+def arrow_schema(schema: Schema) -> pa.Schema:
+    """The schema as Spark expects it back from an Arrow function."""
+    return to_arrow_schema(StructType.fromDDL(ddl(schema)))
 
 
 @dataclass(frozen=True)
 class Landed:
-    """An input table. `arrival` names the column that says when a row came in, and `text` any unparsed one."""
+    """An input table, whose first column is its id.
+
+    `arrival` names the column that says when a row came in, and `text` any unparsed one. With `since`, the table
+    is just the rows that came in from that moment on.
+    """
 
     name: str
     schema: Schema
     arrival: str | None = None
     text: str | None = None
+    since: datetime | None = None
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(ddl(self.schema)).parquet(self.path(data_dir))
+        return self.arrived(spark.read.schema(ddl(self.schema)).parquet(self.path(data_dir)), self.since)
 
     def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Like `read`, for jobs that go on to parse the table's `text`, which costs far more than moving it.
@@ -70,31 +70,43 @@ class Landed:
         first dealt out by its id column; one with a file for every core is parsed where it is read.
         """
         rows, cores = self.read(spark, data_dir), spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, rows.columns[0]) if self.text and len(rows.inputFiles()) < cores else rows
+        has_few_files = self.text and folders.size(spark, self.path(data_dir)).files < cores
+        return rows.repartition(cores, rows.columns[0]) if has_few_files else rows
 
-    def deliveries_at(self, rows: DataFrame, cuts: Iterable[datetime]) -> Deliveries:
-        """All the rows as consecutive deliveries; each moment in `cuts` starts a new one."""
-        return self._cut(rows, cuts, rows.count())
+    def arrived(self, rows: DataFrame, start: datetime | None, end: datetime | None = None) -> DataFrame:
+        """The rows that came in from `start` on and before `end`, as far as those are given."""
+        started = rows.where(f"{self.arrival} >= {clock.instant(start)}") if start else rows
+        return started.where(f"{self.arrival} < {clock.instant(end)}") if end else started
 
-    def deliveries(self, rows: DataFrame, count: int) -> Deliveries:
-        """Like `deliveries_at`, for up to `count` deliveries of similar size.
+    def tally(self, rows: DataFrame, period: str) -> list[Row]:
+        """Per value of `period`, a coarse function of the arrival time: `n_rows` and a `checksum` of their ids."""
+        checksum = f"bit_xor(shiftrightunsigned(xxhash64({next(iter(self.schema))}), 1))"
+        return sorted(summarise(extend(rows, period=period), ["period"], n_rows="count(*)", checksum=checksum).collect())
 
-        The cuts are exact percentiles of the arrival hour, so a restarted job finds the same ones.
+    def deliveries_at(self, rows: DataFrame, cuts: Sequence[datetime]) -> dict[str, DataFrame]:
+        """All the rows as consecutive deliveries; each moment in `cuts` starts a new one.
+
+        A delivery's label names its own range and contents, so it changes only when that delivery does.
         """
+        tallies = self.tally(rows, delivery_number(self.arrival, cuts))
+        contents = {tally.period: f"{tally.n_rows}-rows-{tally.checksum:x}" for tally in tallies}
+        deliveries = {}
+        for number, (start, end) in enumerate(pairwise([None, *sorted(cuts), None]), 1):
+            span = "-to-".join(f"{moment:%Y%m%dT%H%M%S}" if moment else "any" for moment in (start, end))
+            deliveries[f"{span}-{contents.get(number, 'empty')}"] = self.arrived(rows, start, end)
+        return deliveries
+
+    def deliveries(self, rows: DataFrame, count: int) -> list[DataFrame]:
+        """All the rows as up to `count` consecutive deliveries of similar size, cut at whole hours."""
         shares = ", ".join(f"{part / count}D" for part in range(count))
-        hours, total = rows.selectExpr(
-            f"percentile(unix_seconds({self.arrival}) div 3600, array({shares}))", "count(*)"
-        ).first()
-        return self._cut(rows, {datetime.fromtimestamp(int(hour) * 3600, UTC) for hour in (hours or [])[1:]}, total)
+        hours = rows.selectExpr(f"percentile(unix_seconds({self.arrival}) div 3600, array({shares}))").first()[0]
+        cuts = sorted({datetime.fromtimestamp(int(hour) * 3600, UTC) for hour in (hours or [])[1:]})
+        return [self.arrived(rows, start, end) for start, end in pairwise([None, *cuts, None])]
 
-    def _cut(self, rows: DataFrame, cuts: Iterable[datetime], total: int) -> Deliveries:
-        parts = {}
-        for number, (start, end) in enumerate(pairwise([None, *sorted(cuts), None]), 1):
-            started = rows.where(f"{self.arrival} >= {clock.instant(start)}") if start else rows
-            ended = started.where(f"{self.arrival} < {clock.instant(end)}") if end else started
-            until = f"{end:%Y%m%dT%H%M%S}" if end else "end"
-            parts[f"part-{number}-until-{until}-of-{total}-rows"] = ended
-        return Deliveries(parts, total)
+
+def delivery_number(arrival: str, cuts: Sequence[datetime]) -> str:
+    """SQL for the delivery, from 1, that an arrival time falls in."""
+    return " + ".join(["1", *(f"int({arrival} >= {clock.instant(cut)})" for cut in cuts)])
 
 
 WATCHLIST = Landed(

@@ -17,19 +17,22 @@ from wickline.stores.table import DELETED, Table
 
 _BAR_KEY = ["symbol", "open_time"]
 _DAY = clock.midnight("open_time")
+_WIDTH = f"int(log2(greatest({clock.elapsed('open_time', bars.BAR_END, clock.MINUTE)}, 1)))"
 
 
 class BarStore:
     """Exchange bars as a log of the versions that were the newest when they came.
 
     Each notes in `count_change` whether it added or withdrew a priced bar, and `counts` holds the sums per
-    day. From that small table a job learns which days it needs, and reads only those from the log.
+    day. From that small table a job learns which days it needs, and reads only those from the log. The log is
+    laid out by `width`, the order of magnitude of a bar's length, and each width is read for its own days. So a
+    daily symbol that needs years of bars opens no old minute bars.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = {"symbol": "string", "candle_id": "bigint", **CANDLE, "count_change": "int"}
-        self.log = Table(spark, f"{path}/bars", schema, sort_by=["open_time"])
-        per_day = {"symbol": "string", "day": "timestamp", "bars": "bigint"}
+        schema = {"symbol": "string", "candle_id": "bigint", **CANDLE, "width": "int", "count_change": "int"}
+        self.log = Table(spark, f"{path}/bars", schema, sort_by=["width", "open_time"])
+        per_day = {"symbol": "string", "width": "int", "day": "timestamp", "bars": "bigint"}
         self.counts = Table(spark, f"{path}/bar_counts", per_day)
 
     def merge(self, delivery: DataFrame, label: str) -> DataFrame:
@@ -38,14 +41,15 @@ class BarStore:
         known = stored.selectExpr(*_BAR_KEY, "candle_id AS stored_id", f"{bars.HAS_PRICES} AS was_priced")
         compared = bars.newest_versions(delivery).join(known, _BAR_KEY, "left")
         newer = compared.where("stored_id IS NULL OR candle_id > stored_id")
-        added = self.log.add(extend(newer, count_change=f"int({bars.HAS_PRICES}) - int(was_priced IS TRUE)"), label)
-        changes = summarise(extend(added, day=_DAY), ["symbol", "day"], bars="sum(count_change)")
+        count_change = f"int({bars.HAS_PRICES}) - int(was_priced IS TRUE)"
+        added = self.log.add(extend(newer, width=_WIDTH, count_change=count_change), label)
+        changes = summarise(extend(added, day=_DAY), ["symbol", "width", "day"], bars="sum(count_change)")
         return self.counts.add(changes, label).select("symbol", "day")
 
     def daily_counts(self, symbols: DataFrame) -> DataFrame:
         """The rows of `symbols` with their number of `bars`, for each `day` that has any."""
-        days = summarise(self.counts.read(), ["symbol", "day"], bars="sum(bars)")
-        return days.where("bars > 0").join(symbols, "symbol")
+        own = self.counts.read().join(symbols, "symbol")
+        return summarise(own, [*symbols.columns, "day"], bars="sum(bars)").where("bars > 0")
 
     def affected(self, changed: DataFrame, reach: int = 0) -> DataFrame:
         """Per symbol with `changed` days, the day to `redo_from`, and `since` when that takes `reach` earlier bars.
@@ -59,16 +63,31 @@ class BarStore:
             "symbol", "coalesce(since, first_day) AS since", "coalesce(last_day, first_day) AS redo_from"
         )
 
+    def scan(self, spans: DataFrame) -> DataFrame:
+        """The part of the log that has to be read for the symbols in `spans` from their `since` on."""
+        needed = self.counts.read().join(spans, "symbol").where(f"day >= {clock.midnight('since')}")
+        by_width = summarise(needed, ["width"], days=f"collect_set({clock.epoch_day('day')})").collect()
+        wanted = (f"width = {row.width} AND {clock.covering_days('open_time', row.days)}" for row in by_width)
+        return self.log.read().where(" OR ".join(wanted) or "false")
+
     def series(self, spans: DataFrame, columns: Sequence[str]) -> Series:
         """The priced bars of the symbols in `spans` from their `since` on. `columns` may be span columns too."""
         carried = {name: f"max({name})" for name in columns if name in spans.columns}
-        versions = Series.of(bars.rows_since(self.log.read(), spans))
+        spans = checkpoint(spans)
+        versions = Series.of(checkpoint(bars.rows_since(self.scan(spans), spans)))
         return versions.transform(bars.priced_bars, **carried).select(*columns)
 
     def newest(self, symbols: DataFrame, columns: Sequence[str]) -> Series:
         """At least the newest `wanted` bars of each row of `symbols`. The column `n_older` counts the rest."""
         return self.series(bars.newest_days(self.daily_counts(symbols)), columns)
 
+    def redo_features(self, delivery: DataFrame, label: str, derived: Table) -> tuple[Series, DataFrame]:
+        """Merge a delivery. Returns the feature rows that it may change, and the rows of `derived` that they replace."""
+        spans = checkpoint(self.affected(self.merge(delivery, label), FEATURE_REACH))
+        fresh = feature_rows(self.series(spans, [*FEATURE_INPUTS, "redo_from"])).where("open_time >= redo_from")
+        redone = spans.selectExpr("symbol", "redo_from AS since")
+        return fresh, derived.read_narrowed(lambda rows: bars.rows_since(rows, redone))
+
 
 class FeatureStore:
     """A stored model table. `added_by` and `relabelled_by` name the deliveries that did so to a row."""
@@ -82,11 +101,8 @@ class FeatureStore:
         """Recompute each changed symbol from just before its first changed bar, and write the rows that differ."""
         if self.features.has(label):
             return
-        spans = checkpoint(self.bars.affected(self.bars.merge(delivery, label), FEATURE_REACH))
+        fresh, stored = self.bars.redo_features(delivery, label, self.features)
         packed = f"struct({', '.join(name for name in MODEL_ROW if name not in _BAR_KEY)})"
-        fresh = feature_rows(self.bars.series(spans, [*FEATURE_INPUTS, "redo_from"])).where("open_time >= redo_from")
-        redone = spans.selectExpr("symbol", "redo_from AS since")
-        stored = self.features.read_narrowed(lambda rows: bars.rows_since(rows, redone))
         paired = fresh.rows(*_BAR_KEY, f"{packed} AS new").join(
             stored.selectExpr(*_BAR_KEY, f"{packed} AS old", "added_by", "relabelled_by"), _BAR_KEY, "full"
         )

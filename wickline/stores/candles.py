@@ -29,12 +29,14 @@ class CandleStore:
         self.candles = Table(spark, f"{path}/candles", schema, ["symbol", "open_time"], sort_by=["open_time"])
 
     def merge(self, delivery: DataFrame, label: str) -> None:
-        """Store the delivery's ticks and rebuild the candles that they fall in."""
+        """Store those of the delivery's ticks that are not stored yet, and rebuild the candles that they fall in."""
         if self.candles.has(label):
             return
         arrival = {"received_at": "min_by(received_at, tick_id)"}
         fresh = extend(first_ticks(delivery, **arrival), bucket=clock.bucket_start("ts", self._minutes))
-        touched = self.ticks.lookup(self.ticks.add(fresh, label).select("symbol", "bucket"), "bucket")
+        known = self.ticks.lookup(fresh.select("symbol", "bucket"), "bucket")
+        unseen = fresh.join(known, ["symbol", "ts", "tick_id"], "left_anti")
+        touched = self.ticks.lookup(self.ticks.add(unseen, label).select("symbol", "bucket"), "bucket")
         rebuilt = candles.tick_buckets(
             first_ticks(touched, **arrival),
             self._minutes,

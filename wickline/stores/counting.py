@@ -8,13 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.columns import extend, keep_greatest, quoted
+from wickline.functions.columns import extend, keep_greatest, quoted, summarise
 from wickline.operators import bars
 from wickline.operators.published import current_records
-from wickline.runtime import checkpoint
+from wickline.runtime import Measured, checkpoint, join_measured, measure
 from wickline.sources.payloads import parse_payloads, unnest_ticks
 from wickline.sources.records import RECORD, valid_records
-from wickline.sources.tables import CANDLE, CANDLE_FEED, CHART_PAYLOADS, PREDICTION_RECORDS, Landed
+from wickline.sources.tables import CANDLE
 from wickline.stores.table import SymbolTable, Table
 
 
@@ -22,39 +22,54 @@ from wickline.stores.table import SymbolTable, Table
 class CountingStore:
     """An upserted table that counts messages, and so must take in each message exactly once.
 
-    Messages whose id is new go into a ledger. Each write to the ledger is then folded into the table under
-    its number, so neither repeats nor a stop between the two steps can count a message twice. `expand`
-    turns messages into table rows with a count of one, and `combine` reduces rows to one per key.
+    The ids that are new go into a ledger, and their messages are then folded into the table under the number of
+    that write. If a job stops in between, the next merge takes those ids back, so that they count when they are
+    delivered again. `expand` turns messages into table rows that have the message's id and a count of one, and
+    `combine` reduces rows to one per key. Messages are expanded where they are read; no raw body is moved.
     """
 
     ledger: Table
-    message_id: str
     table: Table
     expand: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
     time: str | None = None
 
     def merge(self, delivery: DataFrame) -> None:
-        self.ledger.add(self._unseen(delivery))
-        folded = max((int(commit.label) for commit in self.table.commits()), default=0)
-        for commit in self.ledger.commits():
-            if commit.kind == "delta" and commit.number > folded:
-                self.table.add(self._merged(self.ledger.changes(commit)), str(commit.number))
-
-    def _merged(self, messages: DataFrame) -> DataFrame:
-        fresh = self.combine(self.expand(messages)).selectExpr(*quoted(self.table.schema))
+        self._take_back_unfolded()
+        (message_id,) = self.ledger.key
+        ids = summarise(delivery, [message_id], copies="count(*)")
+        if self.ledger.commits():
+            offered = measure(ids, **self._id_range)
+            seen = self.ledger.read_narrowed(lambda rows: self._within(rows, offered))
+            ids = offered.rows.join(seen, message_id, "left_anti")
+        new = measure(ids, copies="max(copies)", **self._id_range)
+        if not new.size_bytes:
+            return
+        rows = join_measured(self.expand(self._within(delivery, new)), new, [message_id], "inner")
+        if new.figures["copies"] > 1:
+            rows = rows.dropDuplicates([message_id, *self.table.key])
+        self.ledger.add(new.rows)
+        self.table.add(self._merged(rows), str(self.ledger.commits()[-1].number))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        fresh = self.combine(rows).selectExpr(*quoted(self.table.schema))
         if not self.table.commits():
             return fresh
         fresh = checkpoint(fresh)
         return self.combine(self.table.lookup(fresh.select(*self.table.key), self.time).unionByName(fresh))
 
-    def _unseen(self, delivery: DataFrame) -> DataFrame:
-        messages = delivery.distinct()
-        if not self.ledger.commits():
-            return messages
-        lowest, highest = delivery.selectExpr(f"min({self.message_id})", f"max({self.message_id})").first()
-        seen = self.ledger.read().where(F.col(self.message_id).between(lowest, highest))
-        return messages.join(seen.select(self.message_id), self.message_id, "left_anti")
+    def _take_back_unfolded(self) -> None:
+        for last in [commit for commit in self.ledger.commits() if commit.kind == "delta"][-1:]:
+            if not last.label and not self.table.has(str(last.number)):
+                self.ledger.add(extend(self.ledger.changes(last), **{DELETED: "true"}), f"undo-{last.number}")
+
+    @property
+    def _id_range(self) -> dict[str, str]:
+        return {"lowest": f"min({self.ledger.key[0]})", "highest": f"max({self.ledger.key[0]})"}
+
+    def _within(self, rows: DataFrame, ids: Measured) -> DataFrame:
+        """The rows in the range of the given ids, as a filter that reaches the scan."""
+        return rows.where(F.col(self.ledger.key[0]).between(ids.figures["lowest"], ids.figures["highest"]))
 
 
 def fetched_tick_store(spark: SparkSession, path: str) -> CountingStore:
@@ -82,7 +97,7 @@ def fetched_tick_store(spark: SparkSession, path: str) -> CountingStore:
         return keep_greatest(ticks, key, "struct(run_at, payload_id)", n_payloads="sum(n_payloads)", **extremes)
 
     table = Table(spark, f"{path}/ticks", schema, key, sort_by=["ts"])
-    return CountingStore(_ledger(spark, path, CHART_PAYLOADS), "payload_id", table, expand, combine, "ts")
+    return CountingStore(_ledger(spark, path, "payload_id"), table, expand, combine, "ts")
 
 
 def checked_bar_store(spark: SparkSession, path: str) -> CountingStore:
@@ -97,20 +112,19 @@ def checked_bar_store(spark: SparkSession, path: str) -> CountingStore:
         return extend(bars.newest_versions(versions, n_versions="sum(n_versions)"), status=bars.BAR_STATUS)
 
     table = Table(spark, f"{path}/bars", schema, ["symbol", "open_time"], sort_by=["open_time"])
-    return CountingStore(_ledger(spark, path, CANDLE_FEED), "candle_id", table, expand, combine, "open_time")
+    return CountingStore(_ledger(spark, path, "candle_id"), table, expand, combine, "open_time")
 
 
 def current_record_store(spark: SparkSession, path: str) -> CountingStore:
     """Each symbol's most recently generated valid record, with a count of its valid records."""
     schema = {"record_id": "bigint", "published_at": "timestamp", **RECORD, "n_records": "bigint"}
     return CountingStore(
-        _ledger(spark, path, PREDICTION_RECORDS),
-        "record_id",
+        _ledger(spark, path, "record_id"),
         SymbolTable(spark, f"{path}/current", schema),
         expand=lambda publications: extend(valid_records(publications), n_records="1L"),
         combine=lambda records: current_records(records, count="sum(n_records)"),
     )
 
 
-def _ledger(spark: SparkSession, path: str, landed: Landed) -> Table:
-    return Table(spark, f"{path}/ledger", landed.schema)
+def _ledger(spark: SparkSession, path: str, message_id: str) -> Table:
+    return Table(spark, f"{path}/ledger", {message_id: "bigint"}, [message_id], sort_by=[message_id])

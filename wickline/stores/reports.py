@@ -6,51 +6,86 @@ import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.functions.columns import quoted, summarise
+from wickline.functions import clock
+from wickline.functions.columns import extend, quoted, summarise
 from wickline.models.report import PUBLISHED_RECORD, RUN_REPORT, newest_run_reports
 from wickline.operators import ladder
+from wickline.operators.bars import rows_since
 from wickline.runtime import checkpoint
 from wickline.sources.tables import CHART_PAYLOADS
+from wickline.stores.export import Export
 from wickline.stores.table import SymbolTable, Table
 
+_REPORT = f"struct({', '.join(quoted(name for name in RUN_REPORT if name not in ('symbol', 'status')))})"
+
 
 class ReportStore:
     """Each run's outcome, and from it each symbol's current record.
 
     A run's responses may land in different batches, and a late retry can even spoil a run that had
     succeeded. So the responses are kept, a run is judged anew whenever it gets one, and every run's
-    `status` stays in `runs`: `ok`, or the reason why it failed.
+    `status` stays in `runs`: `ok`, or the reason why it failed. `current` carries each symbol's counts and any
+    standing record, so runs older than those a batch touches are read only for a symbol that falls back.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.responses = Table(spark, f"{path}/responses", CHART_PAYLOADS.schema)
-        self.runs = Table(spark, f"{path}/runs", RUN_REPORT, ladder.RUN)
+        self.responses = Table(spark, f"{path}/responses", CHART_PAYLOADS.schema, sort_by=["run_at"])
+        self.runs = Table(spark, f"{path}/runs", RUN_REPORT, ladder.RUN, sort_by=["run_at"])
         counts = {"n_runs": "bigint", "failed_runs_since": "bigint"}
         self.current = SymbolTable(spark, f"{path}/current", {"run_at": "timestamp", **PUBLISHED_RECORD, **counts})
-        self.published = Table(spark, f"{path}/predictions", PUBLISHED_RECORD, file_format="json")
+        self.published = Export(spark, f"{path}/predictions", PUBLISHED_RECORD, "json")
 
     def merge(self, payloads: DataFrame, settings: DataFrame, label: str) -> None:
-        """Retrain the symbols that got new responses and republish."""
-        if self.published.has(label):
-            return
-        touched = self.responses.add(payloads, label).select(*ladder.RUN)
-        self.current.refresh(touched, self._standing_reports(touched, settings, label), label)
-        self.published.replace(self.current.read(), label)
+        """Retrain the symbols that got new responses and republish them."""
+        added = self.responses.add(payloads, label).select(*ladder.RUN)
+        if not self.current.has(label):
+            self.current.add(self._standings(self._touched(added), settings, label), label)
+        self.published.refresh(added, self.records())
+
+    def records(self) -> DataFrame:
+        """The rows of `current` for the symbols that have a successful run."""
+        return self.current.read().where("run_at IS NOT NULL")
 
-    def _standing_reports(self, touched: DataFrame, settings: DataFrame, label: str) -> DataFrame:
-        """Assess the touched runs, and return the newest successful run of each of their symbols.
+    def _touched(self, added: DataFrame) -> DataFrame:
+        """The runs of the responses that were just added. A run `is_new` if it has no others."""
+        stored = summarise(self.responses.lookup(added, "run_at"), ladder.RUN, n_stored="count(*)")
+        counted = summarise(added, ladder.RUN, n_added="count(*)").join(stored, list(ladder.RUN))
+        return checkpoint(counted.selectExpr(*ladder.RUN, "n_added = n_stored AS is_new"))
+
+    def _standings(self, touched: DataFrame, settings: DataFrame, label: str) -> DataFrame:
+        """Assess the touched runs, and return the new rows of `current` for their symbols.
 
         One pass is nearly always enough. Another follows if a symbol falls back on a run that was never trained.
         """
-        pending = touched
+        before = self.current.lookup(touched.select("symbol")).selectExpr(
+            "symbol", f"{_REPORT} AS stood", "n_runs AS n_before", "failed_runs_since AS failed_before"
+        )
+        news = summarise(touched, ["symbol"], since="min(run_at)", n_new="count_if(is_new)")
+        symbols, pending = checkpoint(news.join(before, "symbol", "left")), touched.select(*ladder.RUN)
         for step in (f"{label}-pass-{number}" for number in itertools.count(1)):
             if not self.runs.has(step):
-                runs = ladder.gather_runs(self.responses.read(), pending.distinct(), settings)
+                runs = ladder.gather_runs(self.responses.read(), pending, settings)
                 self.runs.add(newest_run_reports(ladder.run_histories(runs)), step)
-            standing = checkpoint(_newest_successes(self.runs.lookup(touched.select("symbol"))))
-            pending = standing.where("prediction IS NULL").select(*ladder.RUN)
+            standings = self._standing(symbols)
+            spoiled = standings.where("is_spoiled").select("symbol")
+            if not spoiled.isEmpty():
+                searched = self._standing(extend(symbols.join(spoiled, "symbol"), since=clock.FIRST_MOMENT))
+                standings = standings.where("NOT is_spoiled").unionByName(searched)
+            pending = standings.where("run_at IS NOT NULL AND prediction IS NULL").select(*ladder.RUN)
             if pending.isEmpty():
-                return standing
+                return standings
+
+    def _standing(self, symbols: DataFrame) -> DataFrame:
+        """Each symbol's newest success from its `since` on, or else the report that stood if that is older."""
+        found = _newest_successes(self.runs.read_narrowed(lambda runs: rows_since(runs, symbols, "run_at")))
+        judged = extend(symbols.join(found, "symbol", "left"), is_spoiled="(report IS NULL AND stood.run_at >= since) IS TRUE")
+        standings = extend(
+            judged,
+            report="IF(is_spoiled, NULL, coalesce(report, stood))",
+            n_runs="coalesce(n_before, 0) + n_new",
+            failed_runs_since="coalesce(failures, coalesce(failed_before, 0) + n_new)",
+        )
+        return checkpoint(standings.select("symbol", "report.*", "n_runs", "failed_runs_since", "is_spoiled"))
 
     def failed_runs(self) -> DataFrame:
         """The log of runs that gave no record, with the reason."""
@@ -58,12 +93,8 @@ class ReportStore:
 
 
 def _newest_successes(runs: DataFrame) -> DataFrame:
-    fields = ", ".join(quoted(name for name in RUN_REPORT if name != "symbol"))
-    newest = summarise(
-        runs, ["symbol"], report=f"max_by(struct({fields}), IF(status = 'ok', run_at, NULL))", n_runs="count(*)"
-    ).where("report IS NOT NULL")
-    failures = runs.where("status != 'ok'").join(newest.selectExpr("symbol", "report.run_at AS succeeded_at"), "symbol")
-    since = summarise(failures.where("run_at > succeeded_at"), ["symbol"], failures="count(*)")
-    return newest.join(since, "symbol", "left").selectExpr(
-        "symbol", "report.*", "n_runs", "coalesce(failures, 0) AS failed_runs_since"
-    )
+    """Per symbol with a successful run, the newest one's `report` and the number of `failures` after it."""
+    newest = summarise(runs.where("status = 'ok'"), ["symbol"], report=f"max_by({_REPORT}, run_at)")
+    failed = runs.where("status != 'ok'").join(newest.selectExpr("symbol", "report.run_at AS succeeded_at"), "symbol")
+    since = summarise(failed.where("run_at > succeeded_at"), ["symbol"], failures="count(*)")
+    return newest.join(since, "symbol", "left").fillna(0, ["failures"])

@@ -1,4 +1,4 @@
-"""Output tables that survive a stop at any moment.
+"""Parquet tables that are updated in place and survive a stop at any moment.
 
 Every write goes to a new numbered folder below the table's path and counts once Spark has put its
 `_SUCCESS` marker there. A `full` folder supersedes all earlier ones; a `delta` folder adds to them, and
@@ -10,6 +10,7 @@ a time.
 from __future__ import annotations
 
 import logging
+import posixpath
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -18,33 +19,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.columns import keep_greatest, named, quoted
-from wickline.runtime import join_measured, measure, session_settings
+from wickline import folders
+from wickline.functions import clock
+from wickline.functions.columns import cast_to, extend, keep_greatest, named, quoted
+from wickline.runtime import join_measured, measure
 from wickline.sources.tables import Schema, ddl
+from wickline.stores.export import save
 
 DELETED = "_deleted"
 
 logger = logging.getLogger(__name__)
 
-_READ_OPTIONS = {
-    "parquet": {},
-    "json": {},
-    # Symbols may hold spaces, commas, quotes and line breaks; these options carry them through a file.
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
-# Spark reads these times without being given their format, and much faster so.
-_WRITE_OPTIONS = {
-    "parquet": {},
-    "json": {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"},
-    "csv": {**_READ_OPTIONS["csv"], "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"},
-}
+# Parquet skips by page, so small pages let a time filter cut close to the rows it wants.
+_PAGE_ROWS = 4096
 _FOLDER_NAME = re.compile(r"(\d+)-(full|delta)(?:-([\w.-]+))?")
 
 
@@ -78,13 +65,12 @@ class Table:
     path: str
     schema: Schema
     key: Sequence[str] = ()
-    file_format: str = "parquet"
     sort_by: Sequence[str] = ()
     compact_after: int | None = 720
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        return self._parse(marker.getPath().getParent().getName() for marker in self._glob("*/_SUCCESS"))
+        return self._parse(map(posixpath.dirname, folders.glob(self.spark, f"{self.path}/*/_SUCCESS")))
 
     def has(self, label: str) -> bool:
         """Whether a write under this label has finished."""
@@ -97,34 +83,36 @@ class Table:
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned folders, for whoever enforces retention."""
         live = self.live_folders()
-        folders = map(self._folder, self._started())
-        return [folder for folder in folders if live and folder < live[-1] and folder not in live]
+        started = map(self._folder, self._started())
+        return [folder for folder in started if live and folder < live[-1] and folder not in live]
 
     def read(self) -> DataFrame:
         """The current rows. The oldest folder, usually the bulk, is only checked against the later ones."""
-        folders = self.live_folders()
-        if not self.key or len(folders) < 2:
-            return self._visible(self._load(folders))
-        updates = self._load(folders[1:])
-        untouched = self._load(folders[:1]).join(updates.select(*self.key), list(self.key), "left_anti")
-        return self._visible(untouched).unionByName(self._visible(updates, len(folders) - 1))
+        live = self.live_folders()
+        if not self.key or len(live) < 2:
+            return self._visible(self._load(live))
+        updates = self._load(live[1:])
+        untouched = self._load(live[:1]).join(updates.select(*self.key), list(self.key), "left_anti")
+        return self._visible(untouched).unionByName(self._visible(updates, len(live) - 1))
 
     def read_narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The current rows that pass `narrow`, which filters by key columns before versions are resolved."""
-        folders = self.live_folders()
-        return self._visible(narrow(self._load(folders)), len(folders)) if folders else self.read()
+        live = self.live_folders()
+        return self._visible(narrow(self._load(live)), len(live)) if live else self.read()
 
     def lookup(self, wanted: DataFrame, time: str | None = None) -> DataFrame:
-        """The current rows that agree with a row of `wanted`, scanning only the range of its `time` column."""
+        """The current rows that agree with a row of `wanted`, scanning only the days that its `time` column has."""
 
         def narrow(rows: DataFrame) -> DataFrame:
             if time is None:
                 # One wanted row may then stand for a busy symbol's entire history.
                 spread_by = [name for name in self.key or self.schema if name not in wanted.columns]
                 return join_measured(rows, measure(wanted.distinct()), wanted.columns, "left_semi", spread_by)
-            keys = measure(wanted.distinct(), since=f"unix_micros(min({time}))", until=f"unix_micros(max({time}))")
-            since, until = (f"timestamp_micros({keys.figures[end] or 0})" for end in ("since", "until"))
-            return join_measured(rows.where(f"{time} BETWEEN {since} AND {until}"), keys, wanted.columns, "left_semi")
+            ends = {"since": f"unix_micros(min({time}))", "until": f"unix_micros(max({time}))"}
+            keys = measure(wanted.distinct(), days=f"collect_set({clock.epoch_day(time)})", **ends)
+            since, until = (f"timestamp_micros({keys.figures[end] or 0})" for end in ends)
+            scanned = f"{time} BETWEEN {since} AND {until} AND {clock.covering_days(time, keys.figures['days'])}"
+            return join_measured(rows.where(scanned), keys, wanted.columns, "left_semi")
 
         return self.read_narrowed(narrow)
 
@@ -132,9 +120,9 @@ class Table:
         """The rows of one write."""
         return self._load([self._folder(commit)]).selectExpr(*quoted(self.schema))
 
-    def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        return self.changes(self._write(rows, "full", label, partition_by))
+        return self.changes(self._write(rows, "full", label))
 
     def add(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Append or upsert `rows`, and return them as stored. A true `DELETED` column removes a key.
@@ -149,6 +137,11 @@ class Table:
             self.compact()
         return self.changes(self._write(rows, "delta", label))
 
+    def refresh(self, changed: DataFrame, rows: DataFrame, label: str = "") -> None:
+        """Upsert `rows`, and remove the keys that occur in `changed` but not among them."""
+        updates = changed.select(*self.key).distinct().join(extend(rows, _present="true"), list(self.key), "full")
+        self.add(updates.selectExpr("*", f"_present IS NULL AS {DELETED}"), label)
+
     def compact(self) -> None:
         """Fold the live folders into one with the last write's label, each file holding its own range of `sort_by`."""
         live = _live(self.commits())
@@ -158,19 +151,14 @@ class Table:
             ranged = rows.repartitionByRange(*self.sort_by, F.hash(*rows.columns)) if self.sort_by else rows
             self._write(ranged, "full", live[-1].label)
 
-    def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> Commit:
+    def _write(self, rows: DataFrame, kind: str, label: str) -> Commit:
         commit = Commit(max((started.number for started in self._started()), default=0) + 1, kind, label)
         if not _FOLDER_NAME.fullmatch(commit.name):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', not {label!r}.")
-        columns = {name: f"CAST(`{name}` AS {data_type})" for name, data_type in self.schema.items()}
-        if self.key:
-            columns |= {"_commit": f"{commit.number}L", DELETED: DELETED if DELETED in rows.columns else "false"}
-        rows = rows.selectExpr(*named(columns))
-        writer = (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **_WRITE_OPTIONS[self.file_format]}
-        # Spark's default encoding of timestamps has no statistics, so a time filter could skip nothing.
-        with session_settings(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
-            writer.save(self._folder(commit), self.file_format, partitionBy=list(partition_by) or None, **options)
+        marks = {"_commit": str(commit.number), DELETED: DELETED if DELETED in rows.columns else "false"}
+        rows = cast_to(rows.selectExpr(*quoted(self.schema), *named(marks)), self._stored_schema)
+        ordered = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+        save(ordered, self._folder(commit), **{"parquet.page.row.count.limit": _PAGE_ROWS})
         logger.info("Wrote %s", self._folder(commit))
         return commit
 
@@ -179,28 +167,25 @@ class Table:
             rows = (keep_greatest(rows, self.key, "_commit") if writes > 1 else rows).where(f"NOT {DELETED}")
         return rows.selectExpr(*quoted(self.schema))
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        schema = {**self.schema, "_commit": "bigint", DELETED: "boolean"} if self.key else self.schema
-        if not folders:
-            nulls = named({name: f"CAST(NULL AS {kind})" for name, kind in schema.items()})
+    @property
+    def _stored_schema(self) -> Schema:
+        return {**self.schema, "_commit": "bigint", DELETED: "boolean"} if self.key else self.schema
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            nulls = named({name: f"CAST(NULL AS {kind})" for name, kind in self._stored_schema.items()})
             return self.spark.range(0).selectExpr(*nulls).where("false")
-        rows = self.spark.read.load(folders, self.file_format, ddl(schema), **_READ_OPTIONS[self.file_format])
-        # CSV reads an empty string as null; the only text in the CSV tables is the symbol, which is never null.
-        return rows.fillna("") if self.file_format == "csv" else rows
+        return self.spark.read.schema(ddl(self._stored_schema)).parquet(*paths)
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/{commit.name}"
 
     def _started(self) -> list[Commit]:
-        return self._parse(folder.getPath().getName() for folder in self._glob("*"))
-
-    def _glob(self, pattern: str) -> list:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
-        return list(path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or [])
+        return self._parse(folders.glob(self.spark, f"{self.path}/*"))
 
     @staticmethod
-    def _parse(names: Iterable[str]) -> list[Commit]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
+    def _parse(paths: Iterable[str]) -> list[Commit]:
+        matches = filter(None, (_FOLDER_NAME.fullmatch(posixpath.basename(path)) for path in paths))
         return sorted(Commit(int(match[1]), match[2], match[3] or "") for match in matches)
 
 
@@ -209,15 +194,3 @@ class SymbolTable(Table):
 
     def __init__(self, spark: SparkSession, path: str, columns: Schema) -> None:
         super().__init__(spark, path, {"symbol": "string", **columns}, ["symbol"], compact_after=24)
-
-    def refresh(self, changed: DataFrame, rows: DataFrame, label: str) -> None:
-        """Give the symbols that occur in `changed` their new `rows`; one that has none loses its old row."""
-        present = rows.selectExpr("*", "true AS _present")
-        updates = changed.select("symbol").distinct().join(present, "symbol", "left")
-        self.add(updates.selectExpr("*", f"_present IS NULL AS {DELETED}"), label)
-
-
-def publish(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at `path` with `rows`, and return them as read back from the files."""
-    table = Table(rows.sparkSession, path, dict(rows.dtypes), file_format=file_format)
-    return table.replace(rows, partition_by=partition_by)

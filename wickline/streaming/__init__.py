@@ -1,11 +1,11 @@
 """Structured Streaming jobs.
 
 Each takes `(spark, data_dir, output_dir, feed=...)`, keeps its tables and checkpoints below `output_dir`, and
-returns the main table once the feed ends. `Live` follows the landing folders; `Replay`, the default, catches
+returns the main table once the feed ends. `Live`, the default, follows the landing folders; `Replay` catches
 up on an archive.
 """
 
-from wickline.streaming.bars import stream_indicators, stream_prediction_refresh
+from wickline.streaming.bars import stream_indicators, stream_model_serving, stream_prediction_refresh
 from wickline.streaming.feeds import Live, Replay
 from wickline.streaming.monitoring import stream_accuracy_scoreboard, stream_latest_quotes, stream_prediction_alerts
 from wickline.streaming.reports import hourly_report_refresh
@@ -21,6 +21,7 @@ __all__ = [
     "stream_indicators",
     "stream_latest_quotes",
     "stream_live_candles",
+    "stream_model_serving",
     "stream_prediction_alerts",
     "stream_prediction_refresh",
 ]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.columns import extend
+from wickline.models import serving
 from wickline.models.report import model_rows, validated_directions
 from wickline.operators import indicators
 from wickline.operators.bars import bars_wanted, recent_bars
@@ -16,8 +19,8 @@ from wickline.runtime import output_folder
 from wickline.sources.settings import read_settings
 from wickline.sources.tables import CANDLE_FEED, Schema
 from wickline.stores.bars import BarStore
-from wickline.stores.table import SymbolTable
-from wickline.streaming.feeds import Feed, Replay, Sink
+from wickline.stores.table import SymbolTable, Table
+from wickline.streaming.feeds import Feed, Live, Sink
 
 _LIVE_INDICATORS = (
     partial(indicators.returns, periods=[1]),
@@ -44,7 +47,7 @@ _PREDICTION_ROW: Schema = {
 
 
 def stream_indicators(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Replay()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Live()
 ) -> DataFrame:
     """Keep each symbol's current trend and momentum in `indicators` as bars arrive, are revised or come late."""
     output = output_folder(spark, output_dir)
@@ -60,7 +63,7 @@ def stream_indicators(
 
 
 def stream_prediction_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Replay()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Live()
 ) -> DataFrame:
     """Retrain a symbol and update its row in `predictions` whenever its bars change."""
     output = output_folder(spark, output_dir)
@@ -73,3 +76,32 @@ def stream_prediction_refresh(
 
     feed.run(spark, data_dir, output, [CANDLE_FEED], lambda stream: [Sink("predictions", stream, merge)])
     return current.read()
+
+
+def stream_model_serving(
+    spark: SparkSession, data_dir: str, output_dir: str, *, feed: Feed = Live(), since: datetime | None = None
+) -> DataFrame:
+    """Score arriving bars with the `models` that `train_serving_models` saved in the output folder.
+
+    Late and revised bars add, correct or remove rows of `scores`. With `since`, the bars that came in before that
+    moment are loaded in one batch and only the rest are streamed.
+    """
+    output = output_folder(spark, output_dir)
+    models, store = serving.model_files(spark, output), BarStore(spark, output)
+    scores = Table(spark, f"{output}/scores", serving.SERVED_SCORE, ["symbol", "open_time"], sort_by=["open_time"])
+    version = models.version()
+    if not version:
+        raise FileNotFoundError(f"There are no models in {models.path}.")
+    if any(not commit.label.startswith(version) for commit in scores.commits()):
+        raise ValueError(f"{scores.path} holds the scores of other models. Train into a new output folder.")
+
+    def merge(rows: DataFrame, label: str) -> None:
+        if not scores.has(f"{version}-{label}"):
+            features, replaced = store.redo_features(rows, label, scores)
+            scores.refresh(replaced, serving.score(features, models.read()), f"{version}-{label}")
+
+    if since:
+        label, history = next(iter(CANDLE_FEED.deliveries_at(CANDLE_FEED.read(spark, data_dir), [since]).items()))
+        merge(history, label)
+    feed.run(spark, data_dir, output, [replace(CANDLE_FEED, since=since)], lambda stream: [Sink("scores", stream, merge)])
+    return scores.read()

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline import runtime
+from wickline import folders, runtime
+from wickline.functions.columns import extend
 from wickline.sources.tables import Landed, ddl
-from wickline.stores.table import Table
+from wickline.stores.export import Export
+
+_BATCH_BYTES_PER_CORE = 16 << 20
+_FEW_PARTS = 8
 
 
 class Sink(NamedTuple):
@@ -49,28 +54,25 @@ Job = Callable[..., Sequence[Sink]]
 
 @dataclass(frozen=True)
 class Live:
-    """Read the files that appear in the tables' folders, oldest first.
+    """Read the files that appear in the tables' folders, oldest first, about `batch_bytes` of them at a time.
 
     With an interval such as `1 hour` the job keeps running; without one it handles what is new and stops.
     Spark fixes the number of `state_partitions` at a stream's first start and cannot adapt it later.
     """
 
     every: str | None = None
-    max_bytes_per_batch: int | None = None
+    batch_bytes: int | None = None
     state_partitions: int | None = None
 
     def run(self, spark: SparkSession, data_dir: str, output: str, tables: Sequence[Landed], job: Job) -> None:
-        self.follow(spark, [table.path(data_dir) for table in tables], output, tables, job)
-
-    def follow(
-        self, spark: SparkSession, paths: Sequence[str], output: str, tables: Sequence[Landed], job: Job
-    ) -> None:
-        """Run the job with each table's files taken from the matching path."""
-        limit = {"maxBytesPerTrigger": self.max_bytes_per_batch} if self.max_bytes_per_batch else {}
-        readers = (spark.readStream.schema(ddl(table.schema)).options(**limit) for table in tables)
+        limit = self.batch_bytes or _usual_batch_bytes(spark)
+        self.follow(job(*(_stream(spark, table, table.path(data_dir), maxBytesPerTrigger=limit) for table in tables)), output)
+
+    def follow(self, sinks: Sequence[Sink], output: str) -> None:
+        """Run the sinks until they end."""
         running = []
         try:
-            for sink in job(*(reader.parquet(path) for reader, path in zip(readers, paths))):
+            for sink in sinks:
                 running.append(sink.start(output, self.every, self.state_partitions))
             # Waiting on each in turn lets the failure of one surface while the others still run.
             while running:
@@ -84,24 +86,60 @@ class Live:
 class Replay:
     """Catch up on archived tables, whose files are in no particular order.
 
-    The rows are copied unchanged into an inbox in order of arrival, in `batches` parts of similar size. The
-    job runs after each part, every time resuming from its checkpoint.
+    One pass sorts the rows by hour of arrival into parts of about `batch_bytes`, and at least `batches` of them.
+    The parts then enter an inbox one by one, each as a micro-batch. A watermark moves only between batches, so
+    their size, and not the archive's, bounds a job's state.
     """
 
     batches: int = 3
+    batch_bytes: int | None = None
 
     def run(self, spark: SparkSession, data_dir: str, output: str, tables: Sequence[Landed], job: Job) -> None:
-        inboxes = [Table(spark, f"{output}/inbox/{table.name}", table.schema, compact_after=None) for table in tables]
-        archives = [table.deliveries(table.read_spread(spark, data_dir), self.batches) for table in tables]
-        for inbox, archive in zip(inboxes, archives):
-            if any(commit.label not in archive.parts for commit in inbox.commits()):
-                raise ValueError(f"{inbox.path} holds a replay of other rows or batches. Use a new output folder.")
-        live = Live(state_partitions=runtime.task_count(spark, sum(archive.total_rows for archive in archives)))
-        for number in range(max(len(archive.parts) for archive in archives)):
-            for inbox, archive in zip(inboxes, archives):
-                for label, rows in list(archive.parts.items())[number : number + 1]:
-                    inbox.add(rows, label)
-            live.follow(spark, [f"{inbox.path}/*" for inbox in inboxes], output, tables, job)
+        archive_bytes = sum(folders.size(spark, table.path(data_dir)).bytes for table in tables)
+        count = max(self.batches, -(-archive_bytes // (self.batch_bytes or _usual_batch_bytes(spark))))
+        n_rows = sum(_sort_into_parts(spark, table, data_dir, f"{output}/waiting/{table.name}", count) for table in tables)
+        live = Live(state_partitions=runtime.task_count(spark, n_rows // count))
+        sinks = job(*(_stream(spark, table, f"{output}/inbox/{table.name}/*") for table in tables))
+        for number in range(count):
+            due = [table.name for table in tables if folders.exists(spark, f"{output}/waiting/{table.name}/part={number}")]
+            for name in due:
+                folders.move(spark, f"{output}/waiting/{name}/part={number}", f"{output}/inbox/{name}/{number:08d}")
+            # The first run also finishes whatever a stopped replay had left in the inbox.
+            if due or number == 0:
+                live.follow(sinks, output)
+
+
+def _usual_batch_bytes(spark: SparkSession) -> int:
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def _stream(spark: SparkSession, table: Landed, path: str, **options: int) -> DataFrame:
+    return table.arrived(spark.readStream.schema(ddl(table.schema)).options(**options).parquet(path), table.since)
+
+
+def _sort_into_parts(spark: SparkSession, table: Landed, data_dir: str, path: str, count: int) -> int:
+    """Write a table's rows to `path` in up to `count` parts, unless that is done. Returns their number."""
+    hour = f"unix_seconds({table.arrival}) div 3600"
+    hours = table.tally(table.read(spark, data_dir), hour)
+    *earlier, total = accumulate((tally.n_rows for tally in hours), initial=0)
+    waiting = Export(spark, path, {**table.schema, "part": "int"})
+    version = f"{count}-parts-{total}-rows-{sum(tally.checksum for tally in hours):x}"
+    if waiting.version() is None:
+        starts = {before * count // total: tally.period for tally, before in reversed([*zip(hours, earlier)])}
+        rows = extend(table.read_spread(spark, data_dir), part=_part_of(hour, sorted(starts.items()) or [(0, 0)]))
+        # Without a shuffle, every task would write a small file to each of many parts.
+        waiting.replace(rows.hint("rebalance", "part") if count > _FEW_PARTS else rows, version, ["part"])
+    elif waiting.version() != version:
+        raise ValueError(f"{path} holds a replay of other rows or batches. Use a new output folder.")
+    return total
+
+
+def _part_of(hour: str, starts: Sequence[tuple[int, int]]) -> str:
+    """SQL that finds a row's part by bisection, given each part with its first hour."""
+    if len(starts) == 1:
+        return str(starts[0][0])
+    earlier, later = starts[: len(starts) // 2], starts[len(starts) // 2 :]
+    return f"IF({hour} < {later[0][1]}, {_part_of(hour, earlier)}, {_part_of(hour, later)})"
 
 
 Feed = Live | Replay

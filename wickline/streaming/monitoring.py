@@ -12,7 +12,7 @@ from wickline.sources.records import valid_records
 from wickline.sources.tables import CANDLE_FEED, PREDICTION_RECORDS, SPOT_QUOTES, Schema
 from wickline.stores.scores import ScoreStore
 from wickline.stores.table import SymbolTable, Table
-from wickline.streaming.feeds import Feed, Replay, Sink
+from wickline.streaming.feeds import Feed, Live, Sink
 
 _QUOTE: Schema = {
     "asset": "string",
@@ -34,7 +34,7 @@ _ALERT: Schema = {**_ALERTED_RECORD, "previous_prediction": "string", "is_flip":
 
 
 def stream_latest_quotes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Replay()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Live()
 ) -> DataFrame:
     """Keep each asset's newest price and 24-hour change in `quotes`. The state is one row per asset."""
     output = output_folder(spark, output_dir)
@@ -48,7 +48,7 @@ def stream_latest_quotes(
 
 
 def stream_prediction_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Replay()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Live()
 ) -> DataFrame:
     """Append one alert to `outbox` for each new prediction, marking changes of direction.
 
@@ -68,7 +68,7 @@ def stream_prediction_alerts(
 
 
 def stream_accuracy_scoreboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Replay()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Live()
 ) -> DataFrame:
     """Settle predictions from the record and bar streams, and keep each symbol's running score in `scores`.
 

@@ -8,11 +8,11 @@ from wickline.runtime import output_folder
 from wickline.sources.settings import read_settings
 from wickline.sources.tables import CHART_PAYLOADS
 from wickline.stores.reports import ReportStore
-from wickline.streaming.feeds import Feed, Replay, Sink
+from wickline.streaming.feeds import Feed, Live, Sink
 
 
 def hourly_report_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Replay()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Live()
 ) -> DataFrame:
     """Process hourly runs as they land and keep each symbol's JSON record in `predictions` current.
 
@@ -25,7 +25,7 @@ def hourly_report_refresh(
         store.merge(payloads, read_settings(spark, data_dir), label)
 
     feed.run(spark, data_dir, output, [CHART_PAYLOADS], lambda stream: [Sink("reports", stream, merge)])
-    return store.current.read().select(
+    return store.records().select(
         "symbol",
         "run_at",
         "interval",

@@ -12,11 +12,11 @@ from wickline.runtime import output_folder
 from wickline.sources.tables import CANDLE, PRICE_TICKS
 from wickline.stores.candles import CandleStore
 from wickline.stores.table import Table
-from wickline.streaming.feeds import Feed, Replay, Sink
+from wickline.streaming.feeds import Feed, Live, Sink
 
 
 def stream_clean_ticks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Replay()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Live()
 ) -> DataFrame:
     """Append the first arrival of each symbol and time to `ticks`, and rows without a time to `quarantine`.
 
@@ -54,7 +54,7 @@ def stream_closed_candles(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    feed: Feed = Replay(),
+    feed: Feed = Live(),
     minutes: int = 15,
     wait_minutes: int = 120,
 ) -> DataFrame:
@@ -80,7 +80,7 @@ def stream_closed_candles(
 
 
 def stream_live_candles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Replay(), minutes: int = 60
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Live(), minutes: int = 60
 ) -> DataFrame:
     """Keep hourly `candles` that include the unfinished bar and are corrected by ticks however late."""
     output = output_folder(spark, output_dir)
