@@ -15,17 +15,17 @@ _MAX_SALTED_KEYS = 100_000
 _HASH_OVERHEAD = 4
 
 
-def join_summary(rows: DataFrame, summary: runtime.Measured, key: str, spread_by: str) -> DataFrame:
-    """Inner join with a `summary` that has one row per key, and in column `n` how many `rows` have that key.
+def join_summary(rows: DataFrame, summary: runtime.Measured, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Inner or left join with a `summary` that has one row per key, and in column `n` how many `rows` have that key.
 
     It is broadcast if it measured small.
     """
     if summary.size_bytes * _HASH_OVERHEAD <= runtime.BROADCAST_BYTES.get(rows.sparkSession):
-        return rows.join(F.broadcast(summary.rows), key)
-    return join_salted(rows, summary.rows, key, spread_by)
+        return rows.join(F.broadcast(summary.rows), key, how)
+    return join_salted(rows, summary.rows, key, spread_by, how)
 
 
-def join_salted(rows: DataFrame, summary: DataFrame, key: str, spread_by: str) -> DataFrame:
+def join_salted(rows: DataFrame, summary: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """The same join by a shuffle, with a checkpointed `summary` of any size.
 
     The largest groups get salts in proportion to their size, dealt by the column `spread_by`. Only a bounded list
@@ -36,4 +36,4 @@ def join_salted(rows: DataFrame, summary: DataFrame, key: str, spread_by: str) -
     salts = F.broadcast(runtime.checkpoint(salts))
     salted = rows.join(salts, key, "left").withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), nvl(_salts, 1))"))
     repeated = summary.join(salts, key, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
-    return salted.drop("_salts").join(repeated.drop("_salts").hint("merge"), [key, "_salt"]).drop("_salt")
+    return salted.drop("_salts").join(repeated.drop("_salts").hint("merge"), [key, "_salt"], how).drop("_salt")

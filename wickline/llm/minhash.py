@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from wickline.llm.batches import distinct_sorted
+from wickline.llm.batches import distinct_sorted, slices
 from wickline.llm.words import WHITE_SPACE, split_words
 
 # An odd 64-bit multiplier with well spread bits: 2 ** 64 divided by the golden ratio.
@@ -75,12 +75,6 @@ def sketch(likeness: Likeness, texts: pa.Array) -> tuple[list, list, list]:
     return [*map(len, sets)], [*map(xxhash.xxh3_128_digest, sets)], signatures(sets, likeness.coordinates)
 
 
-def full_sets(likeness: Likeness, texts: pa.Array) -> tuple[list, list]:
-    """Per text, the bytes of its whole set and of its signature."""
-    sets = shingle_sets(texts, likeness.shingle_words)
-    return [each.tobytes() for each in sets], [each.tobytes() for each in signatures(sets, likeness.coordinates)]
-
-
 def link_chunk(likeness: Likeness, rows: pa.Table) -> list[tuple[int, int]]:
     """Pairs of `component` values that connect everything a `probes` row and a `resides` row link.
 
@@ -89,8 +83,10 @@ def link_chunk(likeness: Likeness, rows: pa.Table) -> list[tuple[int, int]]:
     to it are skipped too, so a group of near copies costs one comparison of full sets per text.
     """
     components, group = np.unique(rows["component"].to_numpy(), return_inverse=True)
-    sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in rows["shingles"]]
-    signed = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.int64).reshape(len(sets), -1)
+    # Texts travel instead of their sets, which are larger and do not compress.
+    parts = (rows["text"][part].combine_chunks() for part in slices(rows["text"]))
+    sets = [shingles for texts in parts for shingles in shingle_sets(texts, likeness.shingle_words)]
+    signed = np.array([np.resize(keys, likeness.coordinates) for keys in signatures(sets, likeness.coordinates)])
     prefixes = rows["prefix"].combine_chunks()
     keys = prefixes.values.to_numpy().tolist()
     prefixes = [keys[start:end] for start, end in pairwise(prefixes.offsets.to_numpy())]
@@ -120,7 +116,7 @@ def link_chunk(likeness: Likeness, rows: pa.Table) -> list[tuple[int, int]]:
 
 
 def _alike(first: np.ndarray, second: np.ndarray, percent: int) -> bool:
-    if 100 * min(len(first), len(second)) < percent * max(len(first), len(second)):
+    if 100 * min(len(first), len(second)) < percent * max(len(first), len(second), 1):
         return False
     shared = np.count_nonzero(second.take(second.searchsorted(first), mode="clip") == first)
     return 100 * shared >= percent * (len(first) + len(second) - shared)

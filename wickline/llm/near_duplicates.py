@@ -31,11 +31,10 @@ from wickline.llm.minhash import Likeness
 
 CHUNK_BYTES = runtime.Limit("spark.wickline.llm.chunkBytes", 8 << 20)
 
-# What a document weighs on top of its shingles, which bounds the number of short ones in a chunk.
+# What a document weighs on top of its text, which bounds the number of short ones in a chunk.
 _DOCUMENT_BYTES = 16 << 10
 
 _SKETCH = {"n_shingles": "bigint", "fingerprint": "binary", "signature": "array<bigint>"}
-_FULL_SET = {"shingles": "binary", "signature": "binary"}
 
 
 def find_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -46,18 +45,15 @@ def find_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
     sketch = batch_function(partial(minhash.sketch, likeness), _SKETCH)
-    sketches = runtime.checkpoint(attach(docs, sketch("text")).drop("text"))
+    sketches = attach(docs, sketch("text")).drop("text")
+    sketches = runtime.checkpoint(sketches.withColumn("row", F.monotonically_increasing_id()))
     linkable = "doc_id IS NOT NULL AND n_shingles > 0"
-    worded = sketches.where(linkable)
+    members = _with_original(sketches.where(linkable))
 
-    originals = summarise(worded, ["fingerprint"], doc_id="min(doc_id)", signature="any_value(signature)")
-    candidates = runtime.join_measured(docs, _prefixes(originals, likeness), ["doc_id"], "inner")
-    full_set = batch_function(partial(minhash.full_sets, likeness), _FULL_SET)
-    roots = _connect(runtime.checkpoint(attach(candidates, full_set("text")).drop("text")), likeness)
+    prefixes = _prefixes(members.where("row = original.row"), likeness)
+    roots = _connect(runtime.checkpoint(runtime.join_measured(docs, prefixes, ["doc_id"], "inner")), likeness)
 
-    copies = runtime.measure(summarise(worded, ["fingerprint"], n="count(*)", original="min(doc_id)"))
-    members = join_summary(worded.drop("signature"), copies, "fingerprint", "doc_id")
-    grouped = _with_root(members, roots, "original", "component_id").select("doc_id", "n_shingles", "component_id")
+    grouped = _with_root(members, roots, "original.doc_id", "component_id").select("doc_id", "n_shingles", "component_id")
     alone = sketches.where(f"NOT ({linkable})").selectExpr("doc_id", "n_shingles", "doc_id AS component_id")
     return extend(grouped.unionByName(alone), kept="doc_id <=> component_id")
 
@@ -74,6 +70,14 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return stay.selectExpr(*quoted(docs.columns))
 
 
+def _with_original(sketches: DataFrame) -> DataFrame:
+    """Add `original`: the `doc_id` and `row` of the first document with the same set. Only fingerprints are grouped."""
+    sets = summarise(sketches, ["fingerprint"], n="count(*)", original="min(struct(doc_id, row))")
+    copied = runtime.measure(sets.where("n > 1"))
+    members = join_summary(sketches, copied, "fingerprint", "row", "left")
+    return extend(members, original="nvl(original, struct(doc_id, row))").drop("n")
+
+
 def _prefixes(originals: DataFrame, likeness: Likeness) -> runtime.Measured:
     """The documents that share enough keys to have a partner, each with the shared keys of its `prefix`."""
     postings = originals.selectExpr("doc_id", "explode(signature) AS key")
@@ -119,7 +123,7 @@ def _connect(candidates: DataFrame, likeness: Likeness) -> runtime.Measured:
 
 def _deal(candidates: DataFrame) -> DataFrame:
     """Each document with its `chunk`, once for every `leader` of the lists that it shares with others."""
-    weight = f"bigint(octet_length(shingles)) + {_DOCUMENT_BYTES} AS weight"
+    weight = f"bigint(octet_length(text)) + {_DOCUMENT_BYTES} AS weight"
     postings = candidates.selectExpr("doc_id", "typicality", weight, "explode(prefix) AS key")
     lists = summarise(postings, ["key"], n="count(*)", leader="max(struct(typicality, doc_id, weight))")
     listed = join_summary(postings, runtime.measure(lists.where("n > 1")), "key", "doc_id")
@@ -152,8 +156,8 @@ def _meet(candidates: DataFrame, residents: DataFrame, visitors: DataFrame, like
         return pa.Table.from_struct_array(pairs)
 
     roles = {"resides": "any(resides)", "probes": "any(probes)"}
-    seats = summarise(hosts.unionByName(guests), ["doc_id", "chunk", "sitting"], **roles)
-    seated = seats.join(candidates.drop("typicality").hint("merge"), "doc_id")
+    seats = runtime.measure(summarise(hosts.unionByName(guests), ["doc_id", "chunk", "sitting"], **roles))
+    seated = runtime.join_measured(candidates.drop("typicality"), seats, ["doc_id"], "inner")
     return seated.groupBy("chunk", "sitting").applyInArrow(link, "a bigint, b bigint")
 
 
