@@ -42,7 +42,9 @@ class BarStore:
         compared = bars.newest_versions(delivery).join(known, _BAR_KEY, "left")
         newer = compared.where("stored_id IS NULL OR candle_id > stored_id")
         count_change = f"int({bars.HAS_PRICES}) - int(was_priced IS TRUE)"
-        added = self.log.add(extend(newer, width=_WIDTH, count_change=count_change), label)
+        logged = extend(newer, width=_WIDTH, count_change=count_change)
+        # Dealt by hash, a long history would leave a few of the newest bars in every one of its files.
+        added = self.log.add(logged.repartitionByRange(*self.log.sort_by, "symbol"), label)
         changes = summarise(extend(added, day=_DAY), ["symbol", "width", "day"], bars="sum(count_change)")
         return self.counts.add(changes, label).select("symbol", "day")
 

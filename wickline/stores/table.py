@@ -31,7 +31,7 @@ DELETED = "_deleted"
 logger = logging.getLogger(__name__)
 
 # Parquet skips by page, so small pages let a time filter cut close to the rows it wants.
-_PAGE_ROWS = 4096
+_PAGE_ROWS = 2048
 _FOLDER_NAME = re.compile(r"(\d+)-(full|delta)(?:-([\w.-]+))?")
 
 
