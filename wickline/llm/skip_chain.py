@@ -96,12 +96,17 @@ def build(texts: pa.Array, known: list[list[Span]], common_words: pa.Array) -> S
     cue_earlier = np.where(is_link.take(node - 2, mode="clip"), earlier[1], earlier[0])
     gap = np.where(place[node] > 0, _gaps(words, ends[node - 1], words.starts[node]), Gap.LINE_BREAK)
     continues = (np.diff(node, prepend=-2) == 1) & (gap <= Gap.JOINER)
-    same_shape, linked = shape[node] == shape[node - 1], is_link[node - 1]
+    own, previous = (np.where(shape[each] == Shape.MANY_DIGITS, Shape.DIGITS, shape[each]) for each in (node, node - 1))
+    same_shape, linked = own == previous, is_link[node - 1]
+    # A cue speaks for a whole run of like words, such as the groups of an account number.
+    in_run = continues & same_shape
+    run_start = np.maximum.accumulate(np.arange(len(node)) * ~in_run)
+    cue_earlier = np.where(in_run, np.where(cue_before > 0, cue_before, cue_earlier * linked)[run_start], cue_earlier)
     familiar = (places_in(folded, common_words) >= 0)[words.codes[node]]
     familiar |= places_in(pa.array(word_in_text[node]), pa.array(word_in_text[(shape == Shape.LOWER) & ~in_match])) >= 0
 
     shape = shape[node]
-    evidence = (shape >= Shape.MAILBOX, cue_before > 0, (cue_earlier > 0) & (linked | continues & same_shape))
+    evidence = (shape >= Shape.MAILBOX, cue_before > 0, (cue_earlier > 0) & (linked | in_run))
     # One or two characters are too little to recognise a word by.
     hub = _hubs(np.where(end[node] - start[node] > 2, word_in_text[node], -1 - node), np.any(evidence, axis=0))
     share = 1 / np.bincount(hub)[hub]
