@@ -37,7 +37,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path):
     stages = [frame(spark.read.parquet(str(tmp_path / name)), "doc_id") for name, _ in corpus_pipeline.STAGES[:-1]]
     clean = [n for n in range(100) if n % 4]
     assert [kept.doc_id.tolist() for kept in stages] == [
-        [*clean, *survivors, 104, 105, 106, 107] for survivors in ([101, 102, 103], [101, 103], [101], [101])
+        [*clean, *survivors, 105, 106, 107]
+        for survivors in ([101, 102, 103, 104, 105], [101, 103, 104], [101, 104], [101, 104])
     ]
     assert all(list(kept) == list(DOCUMENTS.schema) for kept in stages)
     before, redacted = (kept.text.fillna("") for kept in stages[2:])
