@@ -28,12 +28,12 @@ def join_summary(rows: DataFrame, summary: runtime.Measured, key: str, spread_by
 def join_salted(rows: DataFrame, summary: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """The same join by a shuffle, with a checkpointed `summary` of any size.
 
-    The largest groups get salts in proportion to their size, dealt by the column `spread_by`. Only a bounded list
-    of them is broadcast; a group that misses the list has less than a hundred-thousandth of the rows.
+    Groups with more than a hundred-thousandth of the rows get salts in proportion to their size, dealt by the column
+    `spread_by`. There cannot be more than a hundred thousand of those, so their list is broadcast.
     """
-    largest = summary.where(f"n > {_ROWS_PER_SALT}").orderBy(F.desc("n"), key).limit(_MAX_SALTED_KEYS)
-    salts = largest.selectExpr(key, f"least(n div {_ROWS_PER_SALT} + 1, {_MAX_SALTS}) AS _salts")
-    salts = F.broadcast(runtime.checkpoint(salts))
+    total = summary.selectExpr("nvl(sum(n), 0)").first()[0]
+    largest = summary.where(f"n > {max(_ROWS_PER_SALT, total // _MAX_SALTED_KEYS)}")
+    salts = F.broadcast(largest.selectExpr(key, f"least(n div {_ROWS_PER_SALT} + 1, {_MAX_SALTS}) AS _salts"))
     salted = rows.join(salts, key, "left").withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), nvl(_salts, 1))"))
     repeated = summary.join(salts, key, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
     return salted.drop("_salts").join(repeated.drop("_salts").hint("merge"), [key, "_salt"], how).drop("_salt")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 from math import log10
 from typing import NamedTuple
 
@@ -84,8 +85,7 @@ def fit(docs: DataFrame, shape: Shape = Shape(), rates: Sequence[float] = LEARNI
     docs = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(len(rates))).alias("share"), text_of().alias("text"))
     partial_counts = docs.select("text").mapInArrow(_count, "word binary, n bigint")
     counts = runtime.checkpoint(summarise(partial_counts, ["word"], n="sum(n)"))
-    n_common = max(COMMON_WORDS.get(docs.sparkSession), shape.n_words)
-    common = counts.orderBy(F.length("word") > 0, F.desc("n"), "word").limit(n_common).toArrow().combine_chunks()
+    common = _most_common(counts, max(COMMON_WORDS.get(docs.sparkSession), shape.n_words))
     by_prefix = counts.withColumn("prefix", F.substring("word", 1, _PREFIX_BYTES))
     by_prefix = summarise(by_prefix, ["prefix"], n="sum(n)", n_distinct="count(*)").toArrow().sort_by("prefix")
     symbols, masses = _classify(shape, common[: shape.n_words], by_prefix)
@@ -124,6 +124,16 @@ def score(docs: DataFrame, model: RecurrentModel) -> DataFrame:
     )
 
 
+def _most_common(counts: DataFrame, size: int) -> pa.Table:
+    """The end mark and then the most frequent words. A histogram of the counts first rules out nearly all others."""
+    by_octave = counts.withColumn("octave", F.expr("length(bin(n))"))
+    histogram = sorted(by_octave.groupBy("octave").count().collect(), reverse=True)
+    totals = accumulate(n_words for _, n_words in histogram)
+    lowest = next((octave for (octave, _), total in zip(histogram, totals) if total >= size), 0)
+    contenders = by_octave.where(f"octave >= {lowest} OR length(word) = 0").drop("octave")
+    return contenders.orderBy(F.length("word") > 0, F.desc("n"), "word").limit(size).toArrow().combine_chunks()
+
+
 def _prefixes(words: pa.Array) -> pa.Array:
     return pc.binary_slice(words, 0, _PREFIX_BYTES)
 
