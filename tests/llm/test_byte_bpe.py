@@ -46,7 +46,11 @@ def test_tokens_that_cut_a_character_decode_to_raw_bytes(spark, plain):
 def test_the_digests_of_the_sample(spark, plain):
     def digests(doc_id, text):
         ids = plain(text)
-        return doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        return doc_id, len(ids), *(
+            hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode())
+        )
 
     docs = sample_table(DOCUMENTS)
-    assert records(queries.token_round_trip(spark, sample("sf0.01")), "doc_id") == sorted(map(digests, docs.doc_id, docs.text))
+    assert records(
+        queries.token_round_trip(spark, sample("sf0.01")), "doc_id"
+    ) == sorted(map(digests, docs.doc_id, docs.text))

@@ -42,10 +42,14 @@ def test_search_finds_what_a_scan_finds(spark, tmp_path, limit, slop, block_byte
 
 
 def test_words_ignore_signs_and_only_ascii_case(spark):
-    benchmark = table(spark, BENCHMARK, [(10, "Élan, X9!"), (9, "x9 end"), (9, "x9 end"), (None, "secret"), (1, None), (2, "?")])
+    benchmark = table(
+        spark, BENCHMARK, [(10, "Élan, X9!"), (9, "x9 end"), (9, "x9 end"), (None, "secret"), (1, None), (2, "?")]
+    )
     docs = documents(spark, ["so_Élan\n[x9]END", "élan x9", "end a secret", None])
     report = contamination(PositionalIndex.build(docs), benchmark).drop("spans")
-    assert records(report, "doc_id") == [(0, 4, 3, ["10", "9"], True), (1, 2, 0, [], False), (2, 3, 1, [], True), (3, 0, 0, [], False)]
+    assert records(report, "doc_id") == [
+        (0, 4, 3, ["10", "9"], True), (1, 2, 0, [], False), (2, 3, 1, [], True), (3, 0, 0, [], False)
+    ]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 4
 
 

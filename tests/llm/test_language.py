@@ -30,10 +30,14 @@ def test_the_spectrum_has_each_n_gram_of_a_text_once(texts):
 
 def test_rare_languages_short_texts_and_texts_without_letters(spark):
     names = ["open"] * 90 + ["shut"] * 6 + ["wide"] * 4
-    labelled = [(n, prose(40, n, SYLLABLES[name]), name) for n, name in enumerate(names)] + [(100, "x", None), (101, None, "open")]
+    labelled = [
+        (n, prose(40, n, SYLLABLES[name]), name) for n, name in enumerate(names)
+    ] + [(100, "x", None), (101, None, "open")]
     model = language.fit(table(spark, DOCUMENTS, labelled))
     mostly_shut = prose(2, 1, SYLLABLES["open"]) + " " + prose(50_000, 1, SYLLABLES["shut"])
-    texts = [*(prose(3, 999, syllables).upper() for syllables in SYLLABLES.values()), mostly_shut, None, "", "12 + 3 = … €"]
+    texts = [
+        *(prose(3, 999, syllables).upper() for syllables in SYLLABLES.values()), mostly_shut, None, "", "12 + 3 = … €"
+    ]
     result = frame(language.identify(documents(spark, texts), model), "doc_id")
     assert result.lang_pred.tolist() == [*SYLLABLES, "shut", "und", "und", "und"]
     assert result.score[:4].between(0.5, 1).all() and (result.score[4:] == 0).all()

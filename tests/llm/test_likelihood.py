@@ -69,7 +69,9 @@ def test_joined_counts_give_the_same_scores_as_those_sent_to_tasks(spark, limit)
 
 def test_the_probabilities_of_a_next_token_sum_to_one(spark):
     model = likelihood.fit(documents(spark, ["a a a b b c c dda ddb ddb e"]), SMALL, rates=[0])
-    nothing, *one_word = column(likelihood.score(documents(spark, ["", *"a b c dda ddb e dd? ?".split()]), model), "score")
+    nothing, *one_word = column(
+        likelihood.score(documents(spark, ["", *"a b c dda ddb e dd? ?".split()]), model), "score"
+    )
     assert 10**nothing + sum(10 ** (score - nothing) for score in one_word) == pytest.approx(1, abs=1e-5)
 
 

@@ -37,7 +37,9 @@ def test_a_document_that_loses_too_much_is_rejected(spark):
 
 
 def test_filtering_on_the_verdict_stays_linear_and_in_the_jvm(spark, tmp_path, capsys):
-    data_dir = made_up.land(tmp_path, DOCUMENTS, [(0, prose(200_000, 1)), (1, "again " * 200_000), (2, "Yes.\n" * 50_000)])
+    data_dir = made_up.land(
+        tmp_path, DOCUMENTS, [(0, prose(200_000, 1)), (1, "again " * 200_000), (2, "Yes.\n" * 50_000)]
+    )
     kept = clean(DOCUMENTS.read(spark, data_dir)).where("kept").select("doc_id", "n_words")
     kept.explain()
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)

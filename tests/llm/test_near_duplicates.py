@@ -41,7 +41,9 @@ def test_no_link_is_lost_however_the_work_is_cut(spark, tmp_path, limit, chunk_b
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
-    texts = [" ".join(f"{name}{n}" for n in range(4 + size)) for name, size in [("a", 100), ("a", 85), ("b", 100), ("b", 84)]]
+    texts = [
+        " ".join(f"{name}{n}" for n in range(4 + size)) for name, size in [("a", 100), ("a", 85), ("b", 100), ("b", 84)]
+    ]
     assert column(find_groups(documents(spark, texts), Likeness(percent=85)), "component_id") == [0, 0, 2, 3]
 
 

@@ -14,12 +14,16 @@ from wickline.llm.positional_index import PositionalIndex
 from wickline.llm.tables import DOCUMENTS
 from wickline.llm.url_filter import judge_pages
 
-ROWS = [(1, prose(60, 1), "x")] * 2 + [(2, None, "x"), (3, "", None), (4, prose(60_000, 2), "y"), (5, "\0 \n"), (None, "no id"), ()]
+ROWS = [(1, prose(60, 1), "x")] * 2 + [
+    (2, None, "x"), (3, "", None), (4, prose(60_000, 2), "y"), (5, "\0 \n"), (None, "no id"), ()
+]
 CLASHING = "score Kept n label place row key chunk word host rule spans share lang_pred token_ids n_words a.b".split()
 
 
 def as_pages(docs):
-    return docs.withColumns({"page_id": F.col("doc_id"), "url": F.concat(F.lit("http://a/"), "text"), "html": F.col("text")})
+    return docs.withColumns(
+        {"page_id": F.col("doc_id"), "url": F.concat(F.lit("http://a/"), "text"), "html": F.col("text")}
+    )
 
 
 OPERATORS = {
@@ -29,12 +33,18 @@ OPERATORS = {
     ).select("doc_id", "n_hit"),
     "language": lambda docs: language.identify(docs, language.fit(docs)).select("doc_id", "lang_pred"),
     "tokens": lambda docs: ByteBpe().encode(docs).selectExpr("doc_id", "size(token_ids)"),
-    "toxicity": lambda docs: toxicity.score(docs, toxicity.fit(docs, docs.withColumn("toxic", F.col("doc_id") % 2))).select(
+    "toxicity": lambda docs: toxicity.score(
+        docs, toxicity.fit(docs, docs.withColumn("toxic", F.col("doc_id") % 2))
+    ).select(
         "doc_id", "toxicity"
     ),
-    "personal data": lambda docs: personal_data.find_spans(docs, personal_data.fit(docs)).selectExpr("doc_id", "size(spans)"),
+    "personal data": lambda docs: personal_data.find_spans(
+        docs, personal_data.fit(docs)
+    ).selectExpr("doc_id", "size(spans)"),
     "likelihood": lambda docs: likelihood.score(docs, likelihood.fit(docs)).select("doc_id", "score"),
-    "urls": lambda docs: judge_pages(as_pages(docs).withColumn("bad", F.col("doc_id") > 2)).select("page_id", "verdict"),
+    "urls": lambda docs: judge_pages(
+        as_pages(docs).withColumn("bad", F.col("doc_id") > 2)
+    ).select("page_id", "verdict"),
     "quality": lambda docs: line_cleaning.clean(docs).select("doc_id", "kept"),
     "duplicates": lambda docs: find_groups(docs).select("doc_id", "kept"),
 }

@@ -50,7 +50,9 @@ def sites(spark):
 
 
 def test_only_the_article_is_left_in_every_layout(sites):
-    assert column(extract_text(sites), "text", "page_id") == ["\n".join(article(seed)) for seed in range(8)] * len(LAYOUTS)
+    assert column(extract_text(sites), "text", "page_id") == [
+        "\n".join(article(seed)) for seed in range(8)
+    ] * len(LAYOUTS)
 
 
 def test_the_cuts_between_blocks_change_nothing(sites, limit):
@@ -62,7 +64,9 @@ def test_the_cuts_between_blocks_change_nothing(sites, limit):
 
 def test_lines_are_shared_only_within_a_host_and_never_with_a_copy(spark):
     urls = ["http://a.example/1", "http://A.EXAMPLE/2", "http://b.example/1", "http://b.example/1?again", None, "c"]
-    pages = table(spark, PAGES, [(n, url, page("flat", seed)) for n, (url, seed) in enumerate(zip(urls, [0, 3, 0, 0, 0, 3]))])
+    pages = table(
+        spark, PAGES, [(n, url, page("flat", seed)) for n, (url, seed) in enumerate(zip(urls, [0, 3, 0, 0, 0, 3]))]
+    )
     assert records(extract_text(pages).select("page_id", "n_neighbours", "n_shared_lines"), "page_id") == [
         (0, 1, 3),
         (1, 1, 3),

@@ -22,7 +22,9 @@ def plain_spans(text):
         return [int(digit) for digit in re.sub("[^0-9]", "", match)]
 
     def luhn(match):
-        return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(match)[::-1])) % 10 == 0
+        return sum(
+            sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(match)[::-1])
+        ) % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -56,11 +58,15 @@ def test_very_long_runs_take_linear_time(tagger):
 
 def test_belief_propagation_is_exact_on_a_tree():
     random = np.random.default_rng(0)
-    graph = crf.Graph(np.arange(5)[None], np.ones((1, 5)), np.array([[0, 1, 1, 3], [1, 2, 3, 4]]), np.array([0, 1, 0, 1]))
+    graph = crf.Graph(
+        np.arange(5)[None], np.ones((1, 5)), np.array([[0, 1, 1, 3], [1, 2, 3, 4]]), np.array([0, 1, 0, 1])
+    )
     potentials = crf.Potentials(random.normal(size=(3, 5)), np.array([1.5, -0.7]))
     labellings = np.array([*product(range(3), repeat=5)])
     agree = labellings[:, graph.ends[0]] == labellings[:, graph.ends[1]]
-    weights = np.exp(potentials.node[labellings, np.arange(5)].sum(axis=1) + agree @ potentials.agreement[graph.edge_kinds])
+    weights = np.exp(
+        potentials.node[labellings, np.arange(5)].sum(axis=1) + agree @ potentials.agreement[graph.edge_kinds]
+    )
     beliefs, agreeing = crf.marginals(graph, potentials)
     np.testing.assert_allclose(beliefs, [weights @ (labellings == label) / weights.sum() for label in range(3)])
     np.testing.assert_allclose(agreeing, weights @ agree / weights.sum())
@@ -101,6 +107,8 @@ def test_the_sample(spark):
     for row in result.itertuples():
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_spans(row.text))
         assert row.spans.startswith(listed) and row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
-        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [*map(listed.count, ("email", "ip", "card", "phone"))]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [
+            *map(listed.count, ("email", "ip", "card", "phone"))
+        ]
         assert row.spans.count("secret") == row.text.count('token = "')
     assert set(result.spans[~result.text.str.contains("[0-9]")]) == {""}

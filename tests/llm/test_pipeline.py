@@ -27,7 +27,9 @@ PLANTED = {
 def corpus(tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     texts = {n: prose(80, n) if n % 4 else f"{prose(80, n)} {INSULT}" for n in range(100)} | PLANTED
-    made_up.land(folder, DOCUMENTS, [(n, text, None, "made up", len(text or "")) for n, text in [*texts.items(), (105, "")]])
+    made_up.land(
+        folder, DOCUMENTS, [(n, text, None, "made up", len(text or "")) for n, text in [*texts.items(), (105, "")]]
+    )
     made_up.land(folder, LABELS, [(n, None, int(n % 4 == 0)) for n in range(100)])
     return made_up.land(folder, BENCHMARK, [(1, QUESTION)])
 
@@ -50,5 +52,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_no_rows_null_rows_and_extra_columns(spark, corpus, name, stage):
     for rows in ([], [(), (1, prose(60, 1))]):
-        docs = table(spark, DOCUMENTS, rows).withColumns({extra: F.lit(1) for extra in ("kept", "toxicity", "n_tokens")})
+        docs = table(spark, DOCUMENTS, rows).withColumns(
+            {extra: F.lit(1) for extra in ("kept", "toxicity", "n_tokens")}
+        )
         assert len(frame(stage(spark, docs, corpus))) == len(rows)

@@ -41,13 +41,17 @@ def test_without_both_labels_nothing_is_toxic(labelled, kept):
 
 def test_a_sample_keeps_its_bounds_and_stands_for_all_rows(labelled):
     docs, labels = labelled[0], labelled[1].withColumnRenamed("toxic", "label")
-    by_rows, by_bytes = (labelled_sample(docs, labels, size) for size in (SampleSize(20, 1 << 20), SampleSize(99, 9000)))
+    by_rows, by_bytes = (
+        labelled_sample(docs, labels, size) for size in (SampleSize(20, 1 << 20), SampleSize(99, 9000))
+    )
     assert sorted(by_rows.weights) == [6] * 10 + [24] * 10
     assert 7000 < sum(map(len, by_bytes.texts.to_pylist())) <= 9000
     assert labelled_sample(docs.repartition(5), labels.repartition(2), SampleSize(20, 1 << 20)).texts == by_rows.texts
 
 
 def test_held_out_accuracy_on_the_sample(spark):
-    result = frame(queries.toxicity_scores(spark, sample("sf0.1"))).merge(sample_table(LABELS, "sf0.1")).query("held_out")
+    result = frame(
+        queries.toxicity_scores(spark, sample("sf0.1"))
+    ).merge(sample_table(LABELS, "sf0.1")).query("held_out")
     assert result.predicted[result.toxic == 1].mean() > 0.85
     assert result.predicted[result.toxic == 0].mean() < 0.01

@@ -13,7 +13,9 @@ from wickline.runtime import BROADCAST_BYTES
 
 
 def pages(spark, rows):
-    return spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], "page_id long, url string, bad boolean")
+    return spark.createDataFrame(
+        [(number, *row) for number, row in enumerate(rows)], "page_id long, url string, bad boolean"
+    )
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -35,8 +37,12 @@ def test_the_longest_fitting_rule_decides(spark):
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
 def test_little_evidence_is_shrunk_towards_the_registered_domain(spark, limit, broadcast_bytes):
     limit(BROADCAST_BYTES, broadcast_bytes)
-    outcomes = {f"h{n}.{site}.co.uk": [site == "bad"] * 19 + [site != "bad"] for site in ("bad", "good") for n in range(6)}
-    outcomes |= {"new.bad.co.uk:8080": [None], "lucky.bad.co.uk": [False], "unlucky.good.co.uk": [True], "other.co.uk": [None]}
+    outcomes = {
+        f"h{n}.{site}.co.uk": [site == "bad"] * 19 + [site != "bad"] for site in ("bad", "good") for n in range(6)
+    }
+    outcomes |= {
+        "new.bad.co.uk:8080": [None], "lucky.bad.co.uk": [False], "unlucky.good.co.uk": [True], "other.co.uk": [None]
+    }
     outcomes |= {"hot.good.co.uk": [False] * 570 + [True] * 30}
     rows = [(f"http://{host}/", bad) for host in outcomes for bad in outcomes[host]]
     result = frame(judge_pages(pages(spark, rows)))

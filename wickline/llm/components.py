@@ -19,7 +19,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     while True:
         edges = runtime.checkpoint(edges.distinct())
         ends = edges.selectExpr("stack(2, node, root, root, node) AS (root, other)")
-        around = summarise(ends, ["root"], n="count(*)", n_lower="count_if(other < root)", low="least(root, min(other))")
+        lower = {"n_lower": "count_if(other < root)", "low": "least(root, min(other))"}
+        around = summarise(ends, ["root"], n="count(*)", **lower)
         around = runtime.measure(around, unsettled="count_if(n_lower > 0 AND n > 1)")
         if not around.figures["unsettled"]:
             return edges
@@ -28,4 +29,5 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         lifted = join_summary(edges, around, "root", "node").selectExpr("node", "low AS root")
         # Small star: a node hands itself and its lower neighbours to the lowest of them.
         below = runtime.measure(summarise(lifted, ["node"], n="count(*)", low="min(root)"))
-        edges = join_summary(lifted, below, "node", "root").selectExpr("IF(root = low, node, root) AS node", "low AS root")
+        handed = join_summary(lifted, below, "node", "root")
+        edges = handed.selectExpr("IF(root = low, node, root) AS node", "low AS root")

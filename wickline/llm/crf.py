@@ -48,7 +48,13 @@ def marginals(graph: Graph, potentials: Potentials) -> tuple[np.ndarray, np.ndar
 
 
 def train(
-    graph: Graph, labels: np.ndarray, n_labels: int, n_features: int, n_edge_kinds: int, steps: int = 80, penalty: float = 0.2
+    graph: Graph,
+    labels: np.ndarray,
+    n_labels: int,
+    n_features: int,
+    n_edge_kinds: int,
+    steps: int = 80,
+    penalty: float = 0.2,
 ) -> Potentials:
     """Maximise the likelihood of `labels` under a Gaussian prior, with propagated marginals in the gradient."""
     flat = np.zeros(n_labels * n_features + n_edge_kinds)

@@ -104,7 +104,8 @@ class Network:
         state = np.zeros((self.shape.hidden, lanes), np.float32)
         for step in range(0, length, self.shape.window):
             places = length * np.arange(lanes) + np.arange(step, min(step + self.shape.window, length))[:, None]
-            gradient, state = self.gradient(stream.take(places - 1, mode="wrap"), stream.take(places, mode="wrap"), state)
+            inputs, targets = stream.take(places - 1, mode="wrap"), stream.take(places, mode="wrap")
+            gradient, state = self.gradient(inputs, targets, state)
             optimiser.step(gradient / places.size, rate)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,8 +15,17 @@ _INLINE = set(
     " rp rt ruby s samp script select small source span strike strong style sub sup svg time tt u var wbr".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
-_SELF_ENDING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
+_SELF_ENDING = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
 _PARAGRAPHS = set("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 
 # Elements, and words in a role, class or id, that mark a page's furniture.
@@ -57,11 +66,13 @@ def page_lines(html: str) -> list[Line]:
 
     # A wrapper around the content is no furniture, whatever it is called.
     for element in elements[1:]:
-        is_wrapper = element.has_main or (element.has_headline or element.tag == "form") and 2 * element.size > elements[0].size
+        has_most_text = 2 * element.size > elements[0].size
+        is_wrapper = element.has_main or has_most_text and (element.has_headline or element.tag == "form")
         element.is_furniture = element.parent.is_furniture or element.is_furniture and not is_wrapper
     content = [element for element in elements if element.size and not element.is_furniture]
     article = max((e for e in content if e.tag == "article"), key=lambda e: (e.has_headline, e.size), default=None)
-    if article and not article.has_headline and 2 * article.size < sum(len(b.text) for b in blocks if not b.element.is_furniture):
+    content_size = sum(len(block.text) for block in blocks if not block.element.is_furniture)
+    if article and not article.has_headline and 2 * article.size < content_size:
         article = None
     scope = article or next((element for element in content if element.is_main), elements[0])
 
@@ -76,6 +87,10 @@ def page_lines(html: str) -> list[Line]:
     return lines
 
 
+def _is_ended_by(block: str, next_block: str) -> bool:
+    return block == "p" or next_block in _SELF_ENDING.get(block, ())
+
+
 class _Element:
     """`size` counts the characters outside links, and `holder` is the nearest element that groups paragraphs."""
 
@@ -118,8 +133,8 @@ class _Reader(HTMLParser):
             self._end_block()
         if tag in _VOID:
             return
-        while tag not in _INLINE and ((around := self._current.block.tag) == "p" or tag in _SELF_ENDING.get(around, ())):
-            self.handle_endtag(around)
+        while tag not in _INLINE and _is_ended_by(self._current.block.tag, tag):
+            self.handle_endtag(self._current.block.tag)
         self._current = _Element(tag, dict(attrs), self._current, len(self.blocks))
         self.elements.append(self._current)
         self._open[tag] += 1

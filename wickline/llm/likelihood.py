@@ -115,11 +115,12 @@ def score(docs: DataFrame, model: RecurrentModel) -> DataFrame:
     # No rare word has a large share of the training tokens, so none can crowd a task of this join.
     rare = rows.selectExpr("row", "inline(rare)").join(model.counts.hint("shuffle_hash"), "word")
     found = summarise(rare, ["row"], n_rare="sum(repeats)", rare_logs="sum(repeats * log10(n + 1))")
+    log_total = log10(model.n_tokens + model.n_distinct + 1)
     return rows.drop("rare").join(found, "row", "left").selectExpr(
         "doc_id",
         "n_tokens",
         "n_common + nvl(n_rare, 0) AS n_known",
-        f"common_logs + nvl(rare_logs, 0) - n_tokens * {log10(model.n_tokens + model.n_distinct + 1)!r}D AS unigram_score",
+        f"common_logs + nvl(rare_logs, 0) - n_tokens * {log_total!r}D AS unigram_score",
         "by_network + within_classes + nvl(rare_logs, 0) AS score",
     )
 
@@ -164,7 +165,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": [_END_WORD], "n": [len(words.lengths)]})
 
 
-def _train(symbols: Symbols, weights: np.ndarray, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _train(
+    symbols: Symbols, weights: np.ndarray, rate: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     network, n_tokens = Network(symbols.shape, weights.copy()), 0
     optimiser = Adam(network.weights)
     for batch in batches:

@@ -87,7 +87,8 @@ def _named(**fields: Column) -> Column:
 
 def _count(text: Column, marks: tuple[str, ...] | str) -> Column:
     """How often the given strings occur. Plain replacement is several times as fast as a pattern."""
-    sizes = ((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))) / len(mark.encode()) for mark in marks)
+    size = F.octet_length(text)
+    sizes = ((size - F.octet_length(F.replace(text, F.lit(mark)))) / len(mark.encode()) for mark in marks)
     return reduce(operator.add, sizes).cast("bigint")
 
 
@@ -138,7 +139,8 @@ def _with_twin(items: Column, identity: Callable[[Column], Column]) -> Column:
 
 
 def _words_covered(starts: Column) -> Column:
-    new_words = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(_REPEAT_WINDOW)))
+    window = F.lit(_REPEAT_WINDOW)
+    new_words = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), window))
     return F.aggregate(new_words, F.lit(0).cast("bigint"), lambda total, n: total + n)
 
 
@@ -146,11 +148,12 @@ def _line_measures(lines: Column, rules: Rules) -> Column:
     def measures(judged: Column) -> Column:
         worded = F.filter(lines, lambda line: line.rlike(_WORD))
         removed = F.filter(judged, lambda entry: entry["broken"].isNotNull())
+        lost, total = (F.length(F.array_join(each, "")) for each in (removed["line"], lines))
         return _named(
             n_dup_lines=(F.size(worded) - F.size(F.array_distinct(worded))).cast("bigint"),
             clean_text=F.array_join(F.filter(judged, lambda entry: entry["broken"].isNull())["line"], "\n"),
             removed=removed["broken"],
-            lost_share=F.length(F.array_join(removed["line"], "")) / F.greatest(F.length(F.array_join(lines, "")), F.lit(1)),
+            lost_share=lost / F.greatest(total, F.lit(1)),
         )
 
     return _let(F.transform(lines, lambda line: _named(line=line, broken=_broken_rule(line, rules))), measures)

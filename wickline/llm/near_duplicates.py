@@ -53,9 +53,9 @@ def find_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     prefixes = _prefixes(members.where("row = original.row"), likeness)
     roots = _connect(runtime.checkpoint(runtime.join_measured(docs, prefixes, ["doc_id"], "inner")), likeness)
 
-    grouped = _with_root(members, roots, "original.doc_id", "component_id").select("doc_id", "n_shingles", "component_id")
+    grouped = _with_root(members, roots, "original.doc_id", "component_id")
     alone = sketches.where(f"NOT ({linkable})").selectExpr("doc_id", "n_shingles", "doc_id AS component_id")
-    return extend(grouped.unionByName(alone), kept="doc_id <=> component_id")
+    return extend(grouped.select(*alone.columns).union(alone), kept="doc_id <=> component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -163,5 +163,6 @@ def _meet(candidates: DataFrame, residents: DataFrame, visitors: DataFrame, like
 
 def _with_root(rows: DataFrame, roots: runtime.Measured, node: str, name: str) -> DataFrame:
     """Add column `name`: the root of the document that the expression `node` gives, or else that document."""
-    joined = runtime.join_measured(extend(rows, node=node), roots, ["node"], "left", [] if node == "doc_id" else ["doc_id"])
+    spread_by = [] if node == "doc_id" else ["doc_id"]
+    joined = runtime.join_measured(extend(rows, node=node), roots, ["node"], "left", spread_by)
     return extend(joined, **{name: "nvl(root, node)"}).drop("node", "root")

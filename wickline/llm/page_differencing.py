@@ -39,7 +39,14 @@ _PROSE_CHARS = 80
 # Text inside a page's own article is deleted only if all its neighbours have it, and at least this many.
 _ARTICLE_WITNESSES = 3
 
-_PARSED = {"block": "int", "key": "binary", "is_own": "boolean", "page_id": "bigint", "url": "string", "lines": "binary"}
+_PARSED = {
+    "block": "int",
+    "key": "binary",
+    "is_own": "boolean",
+    "page_id": "bigint",
+    "url": "string",
+    "lines": "binary",
+}
 _EXTRACTED = {"page_id": "bigint", "url": "string", "text": "string", "n_neighbours": "int", "n_shared_lines": "int"}
 
 
@@ -88,13 +95,14 @@ def _article(lines: Sequence[Line], own: list[int]) -> list[int]:
     headline = max((place for place in own if lines[place].is_headline and place <= opening), default=len(lines))
     later = (lines[place] for place in own if place > headline)
     enough = max(_PROSE_CHARS, most / 4)
-    kind = next((line.container for line in later if line.first <= headline or sizes[line.container, line.last] >= enough), fullest)
+    prose = (line for line in later if line.first <= headline or sizes[line.container, line.last] >= enough)
+    kind = next((line.container for line in prose), fullest)
     body = [lines[place] for place in own if lines[place].container == kind]
     return [place for place in own if place == headline or body[0].first <= place <= body[-1].last]
 
 
 class _Blocks(NamedTuple):
-    """Block `i + 1` owns the keys from `starts[i]` on. Keys from `lows[i]` to `highs[i]` go to both it and block `i`."""
+    """Block `i + 1` owns the keys from `starts[i]` on. Both it and block `i` read `lows[i]` to `highs[i]`."""
 
     starts: list[bytes]
     lows: list[bytes]
@@ -104,7 +112,8 @@ class _Blocks(NamedTuple):
     def of(cls, keys: DataFrame, reach: int) -> _Blocks:
         """Sorts the keys alone, and fetches only those at the edges of a bounded number of ranges."""
         spark = keys.sparkSession
-        count = min(max(keys.count() // BLOCK_PAGES.get(spark) + 1, 2 * spark.sparkContext.defaultParallelism), _MAX_BLOCKS)
+        needed = keys.count() // BLOCK_PAGES.get(spark) + 1
+        count = min(max(needed, 2 * spark.sparkContext.defaultParallelism), _MAX_BLOCKS)
         ordered = keys.repartitionByRange(count, "key").sortWithinPartitions("key")
         edges = ordered.mapInArrow(partial(_edges, reach), "key binary, opens boolean").toArrow()
         edges = edges.sort_by([("key", "ascending"), ("opens", "descending")]).to_pydict()

@@ -38,7 +38,8 @@ class Tagger(NamedTuple):
 
 def fit(docs: DataFrame, annotated: Sequence[Annotated] = (), sample: SampleSize = SAMPLE) -> Tagger:
     """Train on a `sample` of `docs` with made-up personal data put in, and on any `annotated` texts of your own."""
-    return fit_texts(labelled_sample(docs, docs.selectExpr("doc_id", "0 AS label"), sample).texts, sample.rows, annotated)
+    drawn = labelled_sample(docs, docs.selectExpr("doc_id", "0 AS label"), sample)
+    return fit_texts(drawn.texts, sample.rows, annotated)
 
 
 def find_spans(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -67,7 +68,8 @@ def fit_texts(texts: pa.Array, n_planted: int, annotated: Sequence[Annotated] =
         numbers = [match._replace(kind="number") for match in matches if match.kind in ("card", "phone")]
         for span in [*numbers, *example.spans]:
             labels[chain.nodes_in(number, span)] = LABELS.index(span.kind)
-    return Tagger(crf.train(chain.graph, labels, len(LABELS), skip_chain.N_FEATURES, skip_chain.N_EDGE_KINDS), common_words)
+    potentials = crf.train(chain.graph, labels, len(LABELS), skip_chain.N_FEATURES, skip_chain.N_EDGE_KINDS)
+    return Tagger(potentials, common_words)
 
 
 def tag_texts(tagger: Tagger, texts: pa.Array) -> list[list[Span]]:
@@ -82,7 +84,8 @@ def tag_texts(tagger: Tagger, texts: pa.Array) -> list[list[Span]]:
 
     opens = ~(chain.continues & (labels == np.roll(labels, 1)))
     first, last = np.flatnonzero(opens & (labels > 0)), np.flatnonzero(np.roll(opens, -1) & (labels > 0))
-    added = zip(*(values.tolist() for values in (labels[first], chain.text[first], chain.start[first], chain.end[last])))
+    columns = (labels[first], chain.text[first], chain.start[first], chain.end[last])
+    added = zip(*(values.tolist() for values in columns))
     for label, number, start, end in sorted(added):
         spans[number].append(Span(LABELS[label], start, end))
     return spans

@@ -45,7 +45,8 @@ def _person(random: Random) -> list[Mention]:
     first, last = _word(random).title(), _word(random).title()
     name = random.choice([last, f"{first} {last}", f"{first} {last}", f"{first}-{last}"])
     title, naming = random.choice(CUES["title"]), random.choice(CUES["name"])
-    lead = random.choice([f"{title} ", f"{title}. ", f"{naming} ", f"{naming}: ", f"{naming} {random.choice(LINKING_WORDS)} "])
+    link = random.choice(LINKING_WORDS)
+    lead = random.choice([f"{title} ", f"{title}. ", f"{naming} ", f"{naming}: ", f"{naming} {link} "])
     repeats = _repeats(random, name, last, last, last.upper())
     if random.random() < 0.25:
         return [("", f"{first}.{last}".lower(), "@example.org"), ("", name, ""), *repeats]
@@ -59,7 +60,8 @@ def _secret(random: Random) -> list[Mention]:
         before, after = random.choice(assignments)
         return [(before, random.choice([_word(random), _digits(random, 6)]), after)]
     before, after = random.choice([*assignments, (f"{cue} ", ""), (f"{cue} {random.choice(LINKING_WORDS)} ", "")])
-    return [("", value, "") if len(value) > 16 and random.random() < 0.7 else (before, value, after), *_repeats(random, value)]
+    stands_alone = len(value) > 16 and random.random() < 0.7
+    return [("", value, "") if stands_alone else (before, value, after), *_repeats(random, value)]
 
 
 def _number(random: Random) -> list[Mention]:
@@ -72,7 +74,8 @@ def _number(random: Random) -> list[Mention]:
 def _decoys(random: Random) -> list[Mention]:
     group = random.choice(list(CUES))
     cue, place = random.choice(CUES[group]), _word(random).title()
-    plain = [place, f"{place} {_word(random).title()}", place.upper(), _code(random, 4), _digits(random, random.randint(1, 7))]
+    plain = [place, f"{place} {_word(random).title()}", place.upper()]
+    plain += [_code(random, 4), _digits(random, random.randint(1, 7))]
     unfit = _digits(random, 2) if group in ("title", "name") else place
     cued = [cue, f"{cue} {unfit}", f"{cue} {random.choice(LINKING_WORDS)} {unfit}", f"{cue}\n{place}"]
     if group != "title":

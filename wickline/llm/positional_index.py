@@ -183,7 +183,9 @@ class _Postings:
         return self._keys[self._keys.searchsorted(term << 32 | position)] - (term << 32)
 
 
-def _search(block: Broadcast, slop: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(
+    block: Broadcast, slop: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     phrases = _Phrases(*block.value)
     for batch in batches:
         for row in range(len(batch)):

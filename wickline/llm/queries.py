@@ -1,4 +1,4 @@
-"""Each operator applied to the whole tables of a corpus folder. Long results come as digests that are easy to compare."""
+"""Each operator applied to the whole tables of a corpus folder. Long results come as digests."""
 
 from __future__ import annotations
 
@@ -27,7 +27,9 @@ SITE_RULES = (
 )
 
 # Words in an address that label a page as bad without anyone having read it.
-SPAM_WORDS = ("adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "warez", "xxx")
+SPAM_WORDS = (
+    "adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "warez", "xxx"
+)
 
 
 def statement(name: str) -> str:
@@ -43,7 +45,9 @@ def held_out(folds: int, fold: int) -> Column:
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
     extracted = extract_text(PAGES.read(spark, data_dir))
-    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_neighbours", "n_shared_lines")
+    return extracted.selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_neighbours", "n_shared_lines"
+    )
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +105,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     return personal_data.find_spans(docs, personal_data.fit(docs)).select(
         "doc_id",
@@ -141,7 +146,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document, and whether enough of it survives line cleaning."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return line_cleaning.clean(DOCUMENTS.read(spark, data_dir)).select("doc_id", *measures, "base_failed", "kept", "lost_share")
+    cleaned = line_cleaning.clean(DOCUMENTS.read(spark, data_dir))
+    return cleaned.select("doc_id", *measures, "base_failed", "kept", "lost_share")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

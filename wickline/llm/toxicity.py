@@ -123,7 +123,7 @@ class _Windows(NamedTuple):
     def uses(self) -> np.ndarray:
         """The distinct pairs of a text (first row) and a window in it (second row), in order of text.
 
-        A text that mostly repeats earlier ones is left out, or every rare word of a much copied text would seem typical.
+        A text that mostly repeats earlier ones is left out, or all rare words of a much copied text would seem typical.
         """
         codes, text = self.words.codes.astype(np.int64), self.words.text_numbers
         triples = pa.array(codes << 42 ^ np.roll(codes, 1) << 21 ^ np.roll(codes, 2)).dictionary_encode().indices

@@ -20,7 +20,9 @@ from wickline.llm.hot_keys import join_summary
 from wickline.llm.urls import host_of, path_of
 
 # Common public suffixes of two labels; any other host's suffix is its last label.
-COMPOUND_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "org.uk")
+COMPOUND_SUFFIXES = (
+    "ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "org.uk"
+)
 
 # A prior is worth at least this few and at most this many labelled pages.
 _WEAKEST, _FIRMEST = 2.0, 1_000.0
@@ -62,7 +64,9 @@ def host_reputation(
     return level.selectExpr("host", "n", "n_judged", "n_bad", "bad_rate", bound)
 
 
-def judge_pages(pages: DataFrame, rules: Sequence[Rule] = (), max_bad_rate: float = 0.5, confidence: float = 0.95) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, rules: Sequence[Rule] = (), max_bad_rate: float = 0.5, confidence: float = 0.95
+) -> DataFrame:
     """For `pages` (`page_id`, `url`, `bad`): `host`, `path`, the fitting `rule`, `verdict` and the host's rates.
 
     The longest rule that fits decides, and `block` wins a tie. Without one, a page is blocked if its host's rate
@@ -83,7 +87,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule] = (), max_bad_rate: floa
         for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule.verdict), reverse=True)
     ]
     by_reputation = decided(F.lit(None), F.when(F.col("bad_rate_low") > max_bad_rate, "block").otherwise("allow"))
-    judged = join_summary(parts, reputation, "host", "page_id").withColumn("decision", F.coalesce(*fitting, by_reputation))
+    judged = join_summary(parts, reputation, "host", "page_id")
+    judged = judged.withColumn("decision", F.coalesce(*fitting, by_reputation))
     return judged.select("page_id", "host", "path", "decision.*", "bad_rate", "bad_rate_low")
 
 
@@ -93,7 +98,8 @@ def _ancestors(host: Column, suffixes: Sequence[str]) -> dict[str, Column]:
     is_address, is_compound = name.rlike(r"^([0-9.]+|\[.*\])$"), F.substring_index(name, ".", -2).isin(*suffixes)
 
     def last_labels(count: int) -> Column:
-        return F.when(is_compound, F.substring_index(name, ".", -count - 1)).otherwise(F.substring_index(name, ".", -count))
+        plain, compound = (F.substring_index(name, ".", -labels) for labels in (count, count + 1))
+        return F.when(is_compound, compound).otherwise(plain)
 
     return {
         "domain": F.when(is_address, name).otherwise(last_labels(2)),
@@ -117,4 +123,5 @@ def _shrink(members: DataFrame) -> DataFrame:
     correlation = excess / room if room else 1
     strength = max(1 / max(correlation, 1 / (_FIRMEST + 1)) - 1, _WEAKEST)
     rate = f"(n_bad + {strength!r}D * prior_rate) / (n_judged + {strength!r}D)"
-    return extend(measured.rows, bad_rate=f"least(greatest({rate}, 1E-9), 1 - 1E-9)", weight=f"n_judged + {strength!r}D")
+    bounded = f"least(greatest({rate}, 1E-9), 1 - 1E-9)"
+    return extend(measured.rows, bad_rate=bounded, weight=f"n_judged + {strength!r}D")
