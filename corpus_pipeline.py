@@ -7,6 +7,8 @@ empty text passes every filter, stays as it is and has no tokens. Of rows that s
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from wickline.llm import decontamination, near_duplicates, personal_data, querie
 from wickline.llm.batches import text_of
 from wickline.llm.byte_bpe import ByteBpe
 from wickline.llm.tables import BENCHMARK, DOCUMENTS
+from wickline.session import open_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
 def _length() -> Column:
     return F.length(text_of())
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("sf_dir", metavar="INPUT", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", metavar="OUTPUT", help="new folder for the stages' results")
+    options = parser.parse_args()
+    run(open_session(), options.sf_dir, options.output_dir)
