@@ -18,7 +18,9 @@ DAY = 1440
 
 def ticks(folder, *points):
     """Land `(symbol, time, price)` as ticks of volume 1 that arrive at once."""
-    return made_up.land(folder, PRICE_TICKS, [(n, s, time, price, 1, time) for n, (s, time, price) in enumerate(points)])
+    return made_up.land(
+        folder, PRICE_TICKS, [(n, s, time, price, 1, time) for n, (s, time, price) in enumerate(points)]
+    )
 
 
 def call(record_id, symbol, generated, bar, prediction, **members):
@@ -52,7 +54,9 @@ def test_the_first_look_back_with_enough_candles_is_taken(spark, tmp_path):
     made_up.land(tmp_path, WATCHLIST, settings)
     reach = [*range(51), 168, 169]
     data_dir = ticks(
-        tmp_path, *hourly("enough", reach), *hourly("wanting", reach), *hourly("typo", reach), *hourly("short", range(50))
+        tmp_path, *hourly("enough", reach), *hourly("wanting", reach), *hourly("typo", reach), *hourly(
+            "short", range(50)
+        )
     )
     result = frame(jobs.tick_adaptive_history(spark, data_dir, str(tmp_path / "out"), as_of=at(0)))
     spans = result.groupby(["symbol", "attempt", "candle_minutes"]).open_time.agg(["count", "min", "max"])
@@ -60,7 +64,9 @@ def test_the_first_look_back_with_enough_candles_is_taken(spark, tmp_path):
         ["enough", 2, 60, 3, at(-180), at(-60)],
         ["wanting", 3, 60, 52, at(-169 * 60), at(-60)],
     ]
-    assert dict(spark.read.parquet(f"{tmp_path}/out/rejected").collect()) == {"short": "too_short", "typo": "bad_interval"}
+    assert dict(
+        spark.read.parquet(f"{tmp_path}/out/rejected").collect()
+    ) == {"short": "too_short", "typo": "bad_interval"}
 
 
 def test_a_look_back_includes_its_start_and_excludes_now(spark, tmp_path):
@@ -177,7 +183,9 @@ def test_a_wider_candle_counts_from_the_moment_it_closes(spark, tmp_path):
 
 
 def test_seasonality_counts_a_tie_as_down_and_leaves_out_zero_closes(spark, tmp_path):
-    feed = [bar for n, closes in enumerate([(4, 6), (4, 4), (0, 1), (7,)]) for bar in made_up.bars(str(n), closes, 9 * n)]
+    feed = [
+        bar for n, closes in enumerate([(4, 6), (4, 4), (0, 1), (7,)]) for bar in made_up.bars(str(n), closes, 9 * n)
+    ]
     result = plans.intraday_seasonality(spark, made_up.land(tmp_path, CANDLE_FEED, feed))
     assert records(result) == [(60, 0, 0, 3, 3, approx(2 / 3), 0.25)]
 
@@ -186,8 +194,12 @@ def test_a_prediction_is_settled_by_the_next_bar_unless_it_was_taken_back(spark,
     made_up.land(tmp_path, CANDLE_FEED, made_up.bars("A", [5, 5, 6]))
     calls = [(0, 0, "up"), (1, 1, "down"), (1, 1, "up"), (2, 2, "up"), (3, 0, "down"), (3, 0, "Down")]
     data_dir = made_up.land(tmp_path, PREDICTION_RECORDS, [call(n, "A", *each) for n, each in enumerate(calls)])
-    result = plans.prediction_outcomes(spark, data_dir).select("record_id", "bar_close", "next_close", "actual", "is_hit")
-    assert records(result, "record_id") == [(0, 5, 5, "down", False), (2, 5, 6, "up", True), (3, None, None, None, None)]
+    result = plans.prediction_outcomes(spark, data_dir).select(
+        "record_id", "bar_close", "next_close", "actual", "is_hit"
+    )
+    assert records(result, "record_id") == [
+        (0, 5, 5, "down", False), (2, 5, 6, "up", True), (3, None, None, None, None)
+    ]
 
 
 def test_a_week_of_accuracy_is_seven_calendar_dates(spark, tmp_path):
@@ -213,7 +225,9 @@ def test_a_probability_on_an_edge_belongs_to_the_upper_band(spark, tmp_path):
 
 
 def test_four_hits_on_different_bars_beat_a_coin_and_three_do_not(spark, tmp_path):
-    made_up.land(tmp_path, CANDLE_FEED, [bar for n, s in enumerate("ABC") for bar in made_up.bars(s, range(5, 10), 9 * n)])
+    made_up.land(
+        tmp_path, CANDLE_FEED, [bar for n, s in enumerate("ABC") for bar in made_up.bars(s, range(5, 10), 9 * n)]
+    )
     named = {"A": ("up", [0, 1, 2, 3]), "B": ("up", [0, 1, 2, 2]), "C": ("down", [0, 1, 2, 3])}
     calls = [(symbol, n, bar, side) for symbol, (side, bars) in named.items() for n, bar in enumerate(bars)]
     rows = [call(n, *each, walk_forward_accuracy=0.75 if n else None) for n, each in enumerate(calls)]
@@ -227,14 +241,18 @@ def test_four_hits_on_different_bars_beat_a_coin_and_three_do_not(spark, tmp_pat
 def test_a_silence_must_last_longer_than_two_hours(spark, tmp_path):
     reports = [made_up.record(n, "A", minute) for n, minute in enumerate([0, 120, 120, 240.5])]
     gaps = plans.refresh_gaps(spark, made_up.land(tmp_path, PREDICTION_RECORDS, reports), as_of=at(480.5))
-    assert records(gaps, "gap_start") == [("A", at(120), at(240.5), 120, 1, False), ("A", at(240.5), at(480.5), 240, 3, True)]
+    assert records(gaps, "gap_start") == [
+        ("A", at(120), at(240.5), 120, 1, False), ("A", at(240.5), at(480.5), 240, 3, True)
+    ]
 
 
 def test_a_record_is_in_force_from_its_publication_until_a_newer_one(spark, tmp_path):
     made_up.land(tmp_path, WATCHLIST, [("A", "a")])
     made_up.land(tmp_path, SPOT_QUOTES, [(n, time, '{"a": {"usd": 3}}') for n, time in enumerate([at(10) - MS, at(10), at(20), at(30)])])
     published = [(5, 10, 2), (4, 20, 1), (5, 30, 0)]
-    rows = [made_up.record(n, "A", made, sent, latest_close_price=close) for n, (made, sent, close) in enumerate(published)]
+    rows = [
+        made_up.record(n, "A", made, sent, latest_close_price=close) for n, (made, sent, close) in enumerate(published)
+    ]
     result = plans.quotes_with_prediction(spark, made_up.land(tmp_path, PREDICTION_RECORDS, rows))
     assert records(result.select("quote_id", "record_id", "age_seconds", "price_move"), "quote_id") == [
         (0, None, None, None),

@@ -59,7 +59,9 @@ def saved(tmp_path):
     """Made-up responses as files: two days of five-minute points, and for one symbol a week of hourly ones."""
     (tmp_path / "saved").mkdir()
     for name, step, count in (("A%2FB é_2", 5, 576), ("@_a_2", 5, 200), ("@_a_7", 60, 55)):
-        (tmp_path / "saved" / f"{name}.json").write_text(made_up.payload(0, "", 0, made_up.walk(count, 1), step)["body"])
+        (tmp_path / "saved" / f"{name}.json").write_text(
+            made_up.payload(0, "", 0, made_up.walk(count, 1), step)["body"]
+        )
     (tmp_path / "saved" / "broken_2.json").write_bytes(b"\xff<html>")
     return str(tmp_path / "saved")
 

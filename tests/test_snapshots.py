@@ -18,17 +18,23 @@ def assert_as_in_snapshots(result, feed, bars, folder):
         own = [row for row in feed if row["symbol"] == symbol]
         finished = (row for row in own if row["open_time"] == open_time and row["received_at"] > row["close_time"])
         known_at = min(row["received_at"] for row in finished)
-        snapshot = made_up.land(folder / str(number), CANDLE_FEED, [row for row in own if row["received_at"] <= known_at])
+        snapshot = made_up.land(
+            folder / str(number), CANDLE_FEED, [row for row in own if row["received_at"] <= known_at]
+        )
         expected, actual = (
             rows[(rows.symbol == symbol) & (rows.open_time == open_time)].reset_index()
             for rows in (brute_force.feature_rows(snapshot), result)
         )
         assert actual.known_at.tolist() == [known_at] * len(expected)
-        pd.testing.assert_frame_equal(actual[["close", *FEATURES]], expected[["close", *FEATURES]], rtol=1e-9, atol=1e-9)
+        pd.testing.assert_frame_equal(
+            actual[["close", *FEATURES]], expected[["close", *FEATURES]], rtol=1e-9, atol=1e-9
+        )
 
 
 def test_a_tidy_feed_gives_the_model_table(spark, tmp_path):
-    data_dir = made_up.land(tmp_path, CANDLE_FEED, made_up.bars("A", made_up.walk(1300, 1)) + made_up.bars("B", [1], 2000))
+    data_dir = made_up.land(
+        tmp_path, CANDLE_FEED, made_up.bars("A", made_up.walk(1300, 1)) + made_up.bars("B", [1], 2000)
+    )
     result = jobs.point_in_time_training_set(spark, data_dir).drop("known_at")
     assert_same_rows(result, plans.feature_table(spark, data_dir).select(*result.columns))
 

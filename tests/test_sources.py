@@ -54,7 +54,9 @@ def test_only_whole_objects_with_proper_pairs_are_usable(spark, tmp_path):
     assert quarantine.body.tolist() == [body for body, status in expected.items() if status == "bad_body"]
 
 
-@pytest.mark.parametrize("ending", [",null]}", ",null]} <html>", ',null],"x":[1', ',{"seal":"0"}]}', "]}", '],"items":[1,{}'])
+@pytest.mark.parametrize(
+    "ending", [",null]}", ",null]} <html>", ',null],"x":[1', ',{"seal":"0"}]}', "]}", '],"items":[1,{}']
+)
 def test_no_text_after_the_object_gets_past_any_parser(spark, ending):
     def rows(table, *values):
         return spark.createDataFrame(made_up.arrow(table, values))

@@ -134,8 +134,12 @@ def test_an_old_daily_symbol_opens_no_old_minute_bars(spark, tmp_path):
 
     def scanned(minute_bars):
         store = BarStore(spark, str(tmp_path / str(minute_bars)))
-        symbols = store.merge(bars("daily", 1440, 1200).union(bars("minute", 1, minute_bars)), "history").select("symbol")
-        return rows_scanned(store.scan(newest_days(store.daily_counts(symbols.distinct().selectExpr("*", "1026 AS wanted")))))
+        symbols = store.merge(
+            bars("daily", 1440, 1200).union(bars("minute", 1, minute_bars)), "history"
+        ).select("symbol")
+        return rows_scanned(
+            store.scan(newest_days(store.daily_counts(symbols.distinct().selectExpr("*", "1026 AS wanted"))))
+        )
 
     assert 2 * 1026 <= scanned(400_000) < 1.5 * scanned(40_000) < 60_000
 

@@ -149,7 +149,9 @@ def fill_from_ticks(bars: Series, tick_feed: DataFrame) -> DataFrame:
     def stand_ins(rows: DataFrame) -> DataFrame:
         start = clock.shifted("ts", f"-pmod({clock.micros_between('hole.start', 'ts')}, hole.width)")
         placed = extend(extend(rows, open_time=start), bucket_end=clock.shifted("open_time", "hole.width"))
-        fitting = placed.where("tick_id IS NOT NULL AND hole IS NOT NULL AND (bucket_end <= hole.next_open) IS NOT FALSE")
+        fitting = placed.where(
+            "tick_id IS NOT NULL AND hole IS NOT NULL AND (bucket_end <= hole.next_open) IS NOT FALSE"
+        )
         keys = ["symbol", "open_time", "bucket_end"]
         buckets = summarise(first_ticks(fitting, keys), keys, **_TICK_PRICES, volume=_TICK_VOLUME)
         return _as_candles(buckets, clock.shifted("bucket_end", -clock.MILLISECOND))

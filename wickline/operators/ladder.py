@@ -98,7 +98,7 @@ def read_latest_runs(
 
 
 def try_rungs(runs: DataFrame, ladder: Sequence[Rung] = LADDER) -> DataFrame:
-    """One row per run and rung with its parsed lists, its candles' sorted `starts` and `n_candles`; null if it failed."""
+    """One row per run and rung with its parsed lists, sorted candle `starts` and `n_candles`; null if it failed."""
     attempts = runs.selectExpr(
         *(name for name in runs.columns if not name.startswith("_days_")),
         _rungs(ladder, "requested_minutes", ", _days_{days} AS response"),
@@ -119,7 +119,9 @@ def choose_history(attempts: DataFrame, with_ticks: bool = False) -> DataFrame:
     `interval_minutes` is the step between the two oldest kept candles, so a gap there inflates it.
     """
     chosen = extend(
-        keep_greatest(attempts if with_ticks else attempts.drop(*PARSED_LISTS), RUN, _preference("n_candles", "attempt")),
+        keep_greatest(
+            attempts if with_ticks else attempts.drop(*PARSED_LISTS), RUN, _preference("n_candles", "attempt")
+        ),
         status=f"""CASE
             WHEN NOT is_valid THEN 'bad_interval'
             WHEN n_candles IS NULL THEN 'no_data'

@@ -128,7 +128,8 @@ class Terms:
 
     def _when_full(self, statistic: str, value: str, bars: int) -> str:
         # Every bar has a close, so for that column a row's position says whether its frame is full.
-        is_full = f"{POSITION} >= {bars - 1}" if value == "close" else f"{self._frame(f'count({value})', bars)} = {bars}"
+        never_null = value == "close"
+        is_full = f"{POSITION} >= {bars - 1}" if never_null else f"{self._frame(f'count({value})', bars)} = {bars}"
         return _name(self._statistics, f"IF({is_full}, {statistic}, NULL)", "_rolling")
 
 

@@ -121,7 +121,8 @@ def _replay(bars: pa.Table) -> pa.Table:
 
 def _histories(bars: pa.Table, versions: pa.Table, bar_of: np.ndarray) -> Iterator[np.ndarray]:
     """For each own bar as it becomes known, the versions that then stand for it and the priced bars before it."""
-    received, ids, known_at = versions["received_at"].to_numpy(), versions["candle_id"].to_numpy(), bars["known_at"].to_numpy()
+    received, ids = versions["received_at"].to_numpy(), versions["candle_id"].to_numpy()
+    known_at = bars["known_at"].to_numpy()
     is_priced = ~np.isnan([versions[name].to_numpy() for name in PRICES]).any(axis=0)
     targets = np.flatnonzero(bars[OWNED].to_numpy() & ~np.isnat(known_at))
     waiting = np.argsort(received)[::-1].tolist()

@@ -59,7 +59,8 @@ class Overrides:
         values = {"total_candles": self.total_candles, "min_required": self.min_required}
         if self.interval is not None:
             entry = "SELECT '' AS symbol, ? AS requested_interval, 1 AS total_candles, 1 AS min_required"
-            values["requested_minutes"] = parse_settings(spark.sql(entry, [self.interval])).first().requested_minutes or 0
+            parsed = parse_settings(spark.sql(entry, [self.interval])).first()
+            values["requested_minutes"] = parsed.requested_minutes or 0
             values["is_valid"] = True
         if any(value is not None and value < 1 for value in values.values()):
             raise ValueError(f"An interval looks like 15m or 4h, and counts start at 1: {self}.")

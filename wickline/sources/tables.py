@@ -81,7 +81,8 @@ class Landed:
     def tally(self, rows: DataFrame, period: str) -> list[Row]:
         """Per value of `period`, a coarse function of the arrival time: `n_rows` and a `checksum` of their ids."""
         checksum = f"bit_xor(shiftrightunsigned(xxhash64({next(iter(self.schema))}), 1))"
-        return sorted(summarise(extend(rows, period=period), ["period"], n_rows="count(*)", checksum=checksum).collect())
+        tallies = summarise(extend(rows, period=period), ["period"], n_rows="count(*)", checksum=checksum)
+        return sorted(tallies.collect())
 
     def deliveries_at(self, rows: DataFrame, cuts: Sequence[datetime]) -> dict[str, DataFrame]:
         """All the rows as consecutive deliveries; each moment in `cuts` starts a new one.

@@ -41,7 +41,8 @@ class BackfillStore:
         )
         if due.figures["n_redone"]:
             self.dates.add(extend(due.rows.where("done IS NOT NULL"), **{DELETED: "true"}))
-        features = feature_rows(bars.join(due.rows.select("symbol").distinct(), "inner")).select(*MODEL_ROW).checkpoint()
+        changed = bars.join(due.rows.select("symbol").distinct(), "inner")
+        features = feature_rows(changed).select(*MODEL_ROW).checkpoint()
         remaining = due.rows
         for last_day in sorted({int(day) for day in due.figures["last_days"] or []}):
             self._redo(features, remaining.where(f"unix_date(model_date) <= {last_day}"), last_day)

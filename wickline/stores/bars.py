@@ -84,7 +84,7 @@ class BarStore:
         return self.series(bars.newest_days(self.daily_counts(symbols)), columns)
 
     def redo_features(self, delivery: DataFrame, label: str, derived: Table) -> tuple[Series, DataFrame]:
-        """Merge a delivery. Returns the feature rows that it may change, and the rows of `derived` that they replace."""
+        """Merge a delivery. Returns the feature rows that it may change, and the `derived` rows that they replace."""
         spans = checkpoint(self.affected(self.merge(delivery, label), FEATURE_REACH))
         fresh = feature_rows(self.series(spans, [*FEATURE_INPUTS, "redo_from"])).where("open_time >= redo_from")
         redone = spans.selectExpr("symbol", "redo_from AS since")

@@ -78,7 +78,9 @@ class ReportStore:
     def _standing(self, symbols: DataFrame) -> DataFrame:
         """Each symbol's newest success from its `since` on, or else the report that stood if that is older."""
         found = _newest_successes(self.runs.read_narrowed(lambda runs: rows_since(runs, symbols, "run_at")))
-        judged = extend(symbols.join(found, "symbol", "left"), is_spoiled="(report IS NULL AND stood.run_at >= since) IS TRUE")
+        judged = extend(
+            symbols.join(found, "symbol", "left"), is_spoiled="(report IS NULL AND stood.run_at >= since) IS TRUE"
+        )
         standings = extend(
             judged,
             report="IF(is_spoiled, NULL, coalesce(report, stood))",

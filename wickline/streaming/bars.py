@@ -103,5 +103,6 @@ def stream_model_serving(
     if since:
         label, history = next(iter(CANDLE_FEED.deliveries_at(CANDLE_FEED.read(spark, data_dir), [since]).items()))
         merge(history, label)
-    feed.run(spark, data_dir, output, [replace(CANDLE_FEED, since=since)], lambda stream: [Sink("scores", stream, merge)])
+    later = replace(CANDLE_FEED, since=since)
+    feed.run(spark, data_dir, output, [later], lambda stream: [Sink("scores", stream, merge)])
     return scores.read()

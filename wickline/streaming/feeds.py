@@ -66,7 +66,8 @@ class Live:
 
     def run(self, spark: SparkSession, data_dir: str, output: str, tables: Sequence[Landed], job: Job) -> None:
         limit = self.batch_bytes or _usual_batch_bytes(spark)
-        self.follow(job(*(_stream(spark, table, table.path(data_dir), maxBytesPerTrigger=limit) for table in tables)), output)
+        streams = (_stream(spark, table, table.path(data_dir), maxBytesPerTrigger=limit) for table in tables)
+        self.follow(job(*streams), output)
 
     def follow(self, sinks: Sequence[Sink], output: str) -> None:
         """Run the sinks until they end."""
@@ -97,11 +98,15 @@ class Replay:
     def run(self, spark: SparkSession, data_dir: str, output: str, tables: Sequence[Landed], job: Job) -> None:
         archive_bytes = sum(folders.size(spark, table.path(data_dir)).bytes for table in tables)
         count = max(self.batches, -(-archive_bytes // (self.batch_bytes or _usual_batch_bytes(spark))))
-        n_rows = sum(_sort_into_parts(spark, table, data_dir, f"{output}/waiting/{table.name}", count) for table in tables)
+        n_rows = sum(
+            _sort_into_parts(spark, table, data_dir, f"{output}/waiting/{table.name}", count) for table in tables
+        )
         live = Live(state_partitions=runtime.task_count(spark, n_rows // count))
         sinks = job(*(_stream(spark, table, f"{output}/inbox/{table.name}/*") for table in tables))
         for number in range(count):
-            due = [table.name for table in tables if folders.exists(spark, f"{output}/waiting/{table.name}/part={number}")]
+            due = [
+                table.name for table in tables if folders.exists(spark, f"{output}/waiting/{table.name}/part={number}")
+            ]
             for name in due:
                 folders.move(spark, f"{output}/waiting/{name}/part={number}", f"{output}/inbox/{name}/{number:08d}")
             # The first run also finishes whatever a stopped replay had left in the inbox.
