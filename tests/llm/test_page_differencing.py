@@ -31,6 +31,7 @@ LAYOUTS = {
         <td>{noise}<tr><td>Printed on recycled bytes</table>""",
     "flat": "<p>Welcome to our site<h1>{title}</h1>{body}<p>Thank you for reading<p>Come again",
 }
+SCRAPS = "<p> </p> <b> </b> <li> <td> <svg> </svg> <nav> <article> </article> <h1> <![ < & x </>".split()
 
 
 def article(seed):
@@ -76,8 +77,8 @@ def test_lines_are_shared_only_within_a_host_and_never_with_a_copy(spark):
 
 def test_references_white_space_and_broken_markup():
     source = """<title>Tab</title><script>var t = "</p>";</script><style>p {}</style><!-- <p>no --><article>
-        <p> One \n\t<b>t<i>w</b>o</i>&nbsp;&amp;&#233;&#x1F600; 1 < 2<br>Three<p hidden>no<div>Four <button>no</button>five
-        </div></span><ul><li>Six<li><a href=/x>Seven</a> and more"""
+        <p> One \n\t<b>t<i>w</b>o</i>&nbsp;&amp;&#233;&#x1F600; 1 < 2<br>Three<p hidden>no<div>Four
+        <button>no</button>five </div></span><ul><li>Six<li><a href=/x>Seven</a> and more"""
     assert main_text(page_lines(source), [])[0] == "One two &é\U0001f600 1 < 2\nThree\nFour five\nSix\nSeven and more"
 
 
@@ -87,7 +88,7 @@ def test_deep_nesting_and_many_lines():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <td> <svg> </svg> <nav> <article> </article> <h1> <![ < & x </>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_is_accepted(parts):
     assert "<p>" not in main_text(page_lines("".join(parts)), [page_lines("".join(parts[::2]))])[0]
 

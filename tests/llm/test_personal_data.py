@@ -32,7 +32,12 @@ def plain_spans(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and luhn(match)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (pattern, passes) in kinds.items() for m in re.finditer(pattern, text) if passes(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, passes) in kinds.items()
+        for match in re.finditer(pattern, text)
+        if passes(match[0])
+    ]
 
 
 @pytest.fixture(scope="module")
