@@ -73,7 +73,8 @@ def test_a_look_back_includes_its_start_and_excludes_now(spark, tmp_path):
     edges = [("A", time, 1) for time in (at(0), at(0) - MS, at(-15), at(-15) - MS, at(-2 * DAY), at(-2 * DAY) - MS)]
     full = [(symbol, at(-60 * hour), 1) for symbol, count in (("B", 400), ("C", 399)) for hour in range(1, count + 1)]
     counts = plans.candle_counts_approx(spark, ticks(tmp_path, *edges, ("A", at(-99), None), *full), as_of=at(0))
-    assert records(counts.where("symbol = 'A' AND lookback_days < 30 OR symbol > 'A' AND lookback_days = 30"), "symbol", "lookback_days") == [
+    telling = counts.where("symbol = 'A' AND lookback_days < 30 OR symbol > 'A' AND lookback_days = 30")
+    assert records(telling, "symbol", "lookback_days") == [
         ("A", 2, 15, 4, 3, False),
         ("A", 7, 60, 5, 3, False),
         ("B", 30, 60, 400, 400, True),
@@ -248,7 +249,8 @@ def test_a_silence_must_last_longer_than_two_hours(spark, tmp_path):
 
 def test_a_record_is_in_force_from_its_publication_until_a_newer_one(spark, tmp_path):
     made_up.land(tmp_path, WATCHLIST, [("A", "a")])
-    made_up.land(tmp_path, SPOT_QUOTES, [(n, time, '{"a": {"usd": 3}}') for n, time in enumerate([at(10) - MS, at(10), at(20), at(30)])])
+    fetched = [at(10) - MS, at(10), at(20), at(30)]
+    made_up.land(tmp_path, SPOT_QUOTES, [(n, time, '{"a": {"usd": 3}}') for n, time in enumerate(fetched)])
     published = [(5, 10, 2), (4, 20, 1), (5, 30, 0)]
     rows = [
         made_up.record(n, "A", made, sent, latest_close_price=close) for n, (made, sent, close) in enumerate(published)

@@ -8,7 +8,7 @@ import pytest
 from tests import made_up
 from tests.made_up import at
 from tests.support import assert_same_rows, records, run_sql
-from wickline import plans
+from wickline import archive, plans
 from wickline.plain_sql import statement
 from wickline.sources.tables import CANDLE_FEED, PREDICTION_RECORDS, SPOT_QUOTES, WATCHLIST
 
@@ -79,6 +79,6 @@ def test_scores_of_tangled_records(spark, tangle, name):
     assert_same_rows(getattr(plans, name)(spark, tangle), run_sql(statement(name), tangle))
 
 
-@pytest.mark.parametrize("name", ["quotes_with_prediction", "refresh_gaps", "prediction_outcomes"])
-def test_timelines_of_tangled_records(spark, tangle, layout, name):
-    assert_same_rows(getattr(plans, name)(spark, tangle), run_sql(statement(name), tangle))
+@pytest.mark.parametrize("query", [plans.quotes_with_prediction, archive.refresh_gaps, plans.prediction_outcomes])
+def test_timelines_of_tangled_records(spark, tangle, layout, query):
+    assert_same_rows(query(spark, tangle), run_sql(statement(query.__name__), tangle))

@@ -128,7 +128,8 @@ def rows_scanned(rows):
 def test_an_old_daily_symbol_opens_no_old_minute_bars(spark, tmp_path):
     def bars(symbol, minutes, count):
         start = f"{made_up.START_MS} - id * {minutes * 60_000}"
-        times = (f"timestamp_millis({start}) AS open_time", f"timestamp_millis({start} + {minutes * 60_000 - 1}) AS close_time")
+        end = f"{start} + {minutes * 60_000 - 1}"
+        times = (f"timestamp_millis({start}) AS open_time", f"timestamp_millis({end}) AS close_time")
         values = (f"1D AS {name}" for name in CANDLE if not name.endswith("_time"))
         return spark.range(count).selectExpr(f"'{symbol}' AS symbol", "id AS candle_id", *times, *values)
 
