@@ -79,6 +79,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write `rows` to a table in the shared folder and read them back, for loops that join their own results.
+
+    A checkpoint keeps the optimiser's size estimate, which every join multiplies. Round after round that number gains
+    digits exponentially, until planning takes longer than the work. A table starts again from its real size.
+    """
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Measured(NamedTuple):
     """Checkpointed rows with their size and any other figures taken while they were written."""
 
