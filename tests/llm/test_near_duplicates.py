@@ -55,9 +55,9 @@ def test_one_row_of_each_group_and_of_each_id_stays(spark):
 
 
 def test_components_of_a_long_path_and_a_star(spark):
-    path = Random(1).sample(range(40), 40)
-    links = [*zip(path, path[1:]), *((900, leaf) for leaf in range(100, 900)), (1000, 1000)]
-    expected = [(node, 0) for node in range(1, 40)] + [(node, 100) for node in range(101, 901)]
+    path = Random(1).sample(range(5000), 5000)
+    links = [*zip(path, path[1:]), *((6900, leaf) for leaf in range(6100, 6900)), (7000, 7000)]
+    expected = [(node, 0) for node in range(1, 5000)] + [(node, 6100) for node in range(6101, 6901)]
     assert records(smallest_reachable(spark.createDataFrame(links, "a long, b long")), "node") == expected
 
 

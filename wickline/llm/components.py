@@ -13,11 +13,11 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """For links (`a`, `b`), each `node` that can reach a smaller one, with the smallest as its `root`.
 
     The steps keep the components as they are and flatten them into stars, in a number of rounds that grows
-    with the logarithm of their diameter. Every round ends in a checkpoint.
+    with the logarithm of their diameter. Every round ends in a stored table.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     while True:
-        edges = runtime.checkpoint(edges.distinct())
+        edges = runtime.stored(edges.distinct())
         ends = edges.selectExpr("stack(2, node, root, root, node) AS (root, other)")
         lower = {"n_lower": "count_if(other < root)", "low": "least(root, min(other))"}
         around = summarise(ends, ["root"], n="count(*)", **lower)
