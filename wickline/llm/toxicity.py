@@ -84,6 +84,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def fit_sample(sample: Sample) -> ToxicityModel:
     """Calibrate on each third of the sample with dictionaries from the rest, then train dictionaries on all."""
     is_toxic, windows = sample.labels == 1, _Windows.of(sample.texts)
+    # Arrow would hold on to the space of its hash tables, which the array code below cannot reuse.
+    pa.default_memory_pool().release_unused()
     uses = windows.uses()
     final = _train(windows.spellings, uses, is_toxic)
     if final is None:
@@ -125,13 +127,17 @@ class _Windows(NamedTuple):
 
         A text that mostly repeats earlier ones is left out, or all rare words of a much copied text would seem typical.
         """
-        codes, text = self.words.codes.astype(np.int64), self.words.text_numbers
-        triples = pa.array(codes << 42 ^ np.roll(codes, 1) << 21 ^ np.roll(codes, 2)).dictionary_encode().indices
-        is_new = np.diff(np.maximum.accumulate(triples.to_numpy()), prepend=-1)
-        is_original = 3 * np.bincount(text, is_new, len(self.words.lengths)) >= self.words.lengths
-        said = distinct_sorted(np.sort((text << 32 | codes)[is_original[text]]))
-        pairs = distinct_sorted(np.sort(said >> 32 << 32 | self.of_word[:, said.astype(np.int32)], axis=None))
-        return np.stack([(pairs >> 32).astype(np.int32), pairs.astype(np.int32)])
+        originals, texts = self._originals(), np.split(self.words.codes, self.words.bounds[1:-1])
+        windows = [distinct_sorted(np.sort(self.of_word[:, texts[number]], axis=None)) for number in originals]
+        numbers = np.repeat(originals, np.fromiter(map(len, windows), int))
+        return np.stack([numbers, np.concatenate([numbers[:0], *windows])])
+
+    def _originals(self) -> np.ndarray:
+        """The texts in which at least a third of the runs of three words appear for the first time."""
+        codes, lengths = self.words.codes, self.words.lengths
+        triples = (codes.astype(np.int64) << 21 ^ np.roll(codes, 1)) << 21 ^ np.roll(codes, 2)
+        first_seen = np.sort(np.unique(triples, return_index=True)[1])
+        return np.flatnonzero(3 * np.diff(first_seen.searchsorted(self.words.bounds)) >= lengths).astype(np.int32)
 
     def signs(self, flagged: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per text: measures of its flagged words in all and in its worst passage, and the plain number of them."""
