@@ -85,6 +85,12 @@ def test_a_side_is_broadcast_only_if_it_measures_small(spark, plan_of, limit):
     assert salted.count() == 900
 
 
+@pytest.mark.parametrize("value", ["binary(text)", "map(text, 1)", "map(1, array(text))", "struct(binary(text))"])
+def test_values_of_any_length_are_measured_in_full(spark, value):
+    rows = spark.range(10).selectExpr("repeat('x', 1000) AS text").selectExpr(f"{value} AS value")
+    assert 10_000 < runtime.measure(rows).size_bytes < 11_000
+
+
 def test_tasks_grow_with_the_data(spark):
     assert runtime.task_count(spark, 10) == spark.sparkContext.defaultParallelism
     assert runtime.task_count(spark, 10**10) == 20_000

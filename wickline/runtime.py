@@ -10,7 +10,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 
 class Limit(NamedTuple):
@@ -109,8 +109,11 @@ def measure(rows: DataFrame, **figures: str) -> Measured:
 
 
 def _bytes(value: str, kind: DataType) -> str:
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, MapType):
+        halves = {"map_keys": kind.keyType, "map_values": kind.valueType}
+        return " + ".join(_bytes(f"{half}({value})", ArrayType(item)) for half, item in halves.items())
     if isinstance(kind, ArrayType):
         return f"coalesce(aggregate({value}, 16L, (n, item) -> n + {_bytes('item', kind.elementType)}), 8)"
     if isinstance(kind, StructType):
