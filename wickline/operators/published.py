@@ -89,7 +89,8 @@ def predictions_in_force(quotes: DataFrame, records: DataFrame, watchlist: DataF
     Quotes and publications are merged into one timeline per symbol, publications first on a tie, so the
     work grows with their sum and not their product.
     """
-    seen = quotes.join(watchlist.select("symbol", "asset"), "asset").selectExpr(
+    listed = runtime.measure(watchlist.select("symbol", "asset"))
+    seen = runtime.join_measured(quotes, listed, ["asset"], "inner", ["quote_id"]).selectExpr(
         "symbol", "fetched_at AS moment", "true AS is_quote", "quote_id AS id", "usd"
     )
     published = records.selectExpr(

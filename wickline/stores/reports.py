@@ -11,7 +11,7 @@ from wickline.functions.columns import extend, quoted, summarise
 from wickline.models.report import PUBLISHED_RECORD, RUN_REPORT, newest_run_reports
 from wickline.operators import ladder
 from wickline.operators.bars import rows_since
-from wickline.runtime import checkpoint
+from wickline.runtime import checkpoint, join_measured, measure
 from wickline.sources.tables import CHART_PAYLOADS
 from wickline.stores.export import Export
 from wickline.stores.table import SymbolTable, Table
@@ -96,7 +96,7 @@ class ReportStore:
 
 def _newest_successes(runs: DataFrame) -> DataFrame:
     """Per symbol with a successful run, the newest one's `report` and the number of `failures` after it."""
-    newest = summarise(runs.where("status = 'ok'"), ["symbol"], report=f"max_by({_REPORT}, run_at)")
-    failed = runs.where("status != 'ok'").join(newest.selectExpr("symbol", "report.run_at AS succeeded_at"), "symbol")
-    since = summarise(failed.where("run_at > succeeded_at"), ["symbol"], failures="count(*)")
-    return newest.join(since, "symbol", "left").fillna(0, ["failures"])
+    newest = measure(summarise(runs.where("status = 'ok'"), ["symbol"], report=f"max_by({_REPORT}, run_at)"))
+    failed = join_measured(runs.where("status != 'ok'"), newest, ["symbol"], "inner", ["run_at"])
+    since = summarise(failed.where("run_at > report.run_at"), ["symbol"], failures="count(*)")
+    return newest.rows.join(since, "symbol", "left").fillna(0, ["failures"])
