@@ -66,9 +66,7 @@ class Export:
     file_format: str = "parquet"
 
     def version(self) -> str | None:
-        """What the run that wrote the folder called it. None before the first one has finished."""
-        markers = folders.glob(self.spark, f"{self.path}/{_VERSION_MARKER}*")
-        return markers[0].rpartition(_VERSION_MARKER)[2] if markers else None
+        return published_version(self.spark, self.path)
 
     def read(self) -> DataFrame:
         rows = self.spark.read.load(self.path, self.file_format, ddl(self.schema), **_READ_OPTIONS[self.file_format])
@@ -111,6 +109,18 @@ class Export:
         return posixpath.join(parent, "_unpublished", f"{name}-{uuid.uuid4().hex}")
 
 
-def publish(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    version: str | None = None,
+) -> DataFrame:
     """Replace the export at `path` with `rows`, and return them as read back from the files."""
-    return Export(rows.sparkSession, path, dict(rows.dtypes), file_format).replace(rows, partition_by=partition_by)
+    return Export(rows.sparkSession, path, dict(rows.dtypes), file_format).replace(rows, version, partition_by)
+
+
+def published_version(spark: SparkSession, path: str) -> str | None:
+    """What the run that wrote the export at `path` called it. None before the first one has finished."""
+    markers = folders.glob(spark, f"{path}/{_VERSION_MARKER}*")
+    return markers[0].rpartition(_VERSION_MARKER)[2] if markers else None
