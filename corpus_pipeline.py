@@ -18,6 +18,7 @@ from wickline.llm.batches import text_of
 from wickline.llm.byte_bpe import ByteBpe
 from wickline.llm.tables import BENCHMARK, DOCUMENTS
 from wickline.session import open_session
+from wickline.stores.export import publish, published_version
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,13 +57,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`. Each writes Parquet to a new folder below `output_dir`, which the next reads."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each publishes Parquet in its folder below `output_dir`, which the next reads.
+
+    A run that is started again under the same `run_id` skips the stages that it has finished. Any other run
+    replaces them all, so a changed corpus needs a new id or none.
+    """
     folder, docs = runtime.output_folder(spark, output_dir), DOCUMENTS.read(spark, sf_dir)
+    resuming = run_id is not None
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        resuming = resuming and published_version(spark, path) == run_id
+        if not resuming:
+            publish(stage(spark, docs, sf_dir), path, version=run_id)
+        docs = spark.read.parquet(path)
     return docs
 
 
@@ -73,6 +81,7 @@ def _length() -> Column:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("sf_dir", metavar="INPUT", help="folder with the tables documents, labels and benchmark")
-    parser.add_argument("output_dir", metavar="OUTPUT", help="new folder for the stages' results")
+    parser.add_argument("output_dir", metavar="OUTPUT", help="folder for the stages' results")
+    parser.add_argument("--run-id", help="a name for this run, by which it can be resumed after a failure")
     options = parser.parse_args()
-    run(open_session(), options.sf_dir, options.output_dir)
+    run(open_session(), options.sf_dir, options.output_dir, options.run_id)
