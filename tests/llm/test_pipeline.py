@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests import made_up
 from tests.llm.corpus import prose, table
-from tests.support import frame
+from tests.support import Stopped, frame, stop_before_writing
 from wickline.llm.byte_bpe import ByteBpe
 from wickline.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 
@@ -49,6 +49,28 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path):
     assert frame(ByteBpe().decode(tokens), "doc_id").decoded.tolist() == redacted.str.encode("utf-8").tolist()
 
 
+def test_a_stopped_run_resumes_under_its_id_and_any_other_starts_afresh(spark, corpus, tmp_path, monkeypatch):
+    ran = []
+
+    def dropping(divisor):
+        def stage(spark, docs, sf_dir):
+            ran.append(divisor)
+            return docs.where(f"doc_id % {divisor} != 0")
+
+        return stage
+
+    def run(run_id):
+        ran.clear()
+        return sorted(frame(corpus_pipeline.run(spark, corpus, str(tmp_path), run_id)).doc_id)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", dropping(2)), ("second", dropping(3))])
+    kept = [n for n in range(108) if n % 2 and n % 3]
+    with pytest.raises(Stopped), stop_before_writing("second"):
+        run("monday")
+    for run_id, stages in [("monday", [3]), ("monday", []), ("tuesday", [2, 3]), (None, [2, 3])]:
+        assert (run(run_id), ran) == (kept, stages)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_no_rows_null_rows_and_extra_columns(spark, corpus, name, stage):
     for rows in ([], [(), (1, prose(60, 1))]):
