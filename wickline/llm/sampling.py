@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.functions.columns import summarise
 from wickline.llm.batches import text_of
 
 
@@ -32,7 +33,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: SampleSize) -> Sam
     """Draw from the documents that have a row in `labels` (`doc_id`, `label`), by a hash of their ids.
 
     Ids are drawn first and then looked up, so no text outside the sample is moved. Null ids and labels are
-    left out, and so is a text that alone would take more than a quarter of its label's bytes.
+    left out, and so is a text that alone would take more than a quarter of its label's bytes. Rows that share an
+    id are reduced to one before they move, so a much repeated id fills neither a task nor the sample.
     """
     labels = labels.select("doc_id", "label").dropna()
     counted = labels.groupBy("label").count().limit(size.rows + 1).toArrow().sort_by("label")
@@ -48,10 +50,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: SampleSize) -> Sam
     thinned = thinned.where(draw * F.col("count") <= 2 * rows_each + 20).distinct()
     drawn = thinned.withColumn("place", F.row_number().over(in_drawn_order)).where(f"place <= {rows_each}")
     texts = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(drawn), "doc_id")
-    taken = texts.where(f"4 * bigint(octet_length(text)) <= {bytes_each}").withColumns(
-        {"n_rows": F.row_number().over(in_drawn_order), "n_bytes": F.sum(F.octet_length("text")).over(in_drawn_order)}
-    )
-    table = taken.where(f"n_rows <= {rows_each} AND n_bytes <= {bytes_each}").select("place", "label", "text").toArrow()
+    fitting = texts.where(f"4 * bigint(octet_length(text)) <= {bytes_each}")
+    taken = summarise(fitting, ["doc_id", "label", "place"], text="max(text)")
+    taken = taken.withColumn("n_bytes", F.sum(F.octet_length("text")).over(in_drawn_order))
+    table = taken.where(f"n_bytes <= {bytes_each}").select("place", "label", "text").toArrow()
     table = table.sort_by([(name, "ascending") for name in table.column_names])
 
     numbers = np.array([names.index(label) for label in table["label"].to_pylist()], int)
