@@ -33,6 +33,15 @@ def test_insults_count_in_any_case_and_however_deep_in_a_text(spark, labelled):
     assert frame(toxicity.drop_toxic(docs, model), "doc_id").doc_id.tolist() == [3, 4, 5, 6, 7]
 
 
+def test_a_stem_is_learned_from_few_texts_that_use_it_in_several_forms(spark):
+    forms = [f"krazzle{ending}" for ending in "abcdefghijkl"]
+    inflected = [f"{prose(100, 500 + number)} {' '.join(forms[number::3])}" for number in range(3)]
+    texts = [*inflected, *map(insulting, range(30)), *(prose(100, seed) for seed in range(30, 200))]
+    labels = table(spark, LABELS, [(number, None, int(number < 33)) for number in range(len(texts))])
+    unseen = documents(spark, [f"{prose(100, 999)} krazzlex krazzley krazzlez", prose(100, 999)])
+    assert column(toxicity.score(unseen, toxicity.fit(documents(spark, texts), labels)), "n_flagged") == [3, 0]
+
+
 @pytest.mark.parametrize("kept", ["toxic = 0", "toxic = 1", "false"])
 def test_without_both_labels_nothing_is_toxic(labelled, kept):
     docs, labels = labelled

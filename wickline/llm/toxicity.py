@@ -117,18 +117,24 @@ class _Windows(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array) -> _Windows:
         words = split_words(without_wide_punctuation(texts), NOT_ALPHANUMERIC)
-        folded = pc.utf8_lower(words.vocabulary.view(pa.large_string())).view(pa.large_binary())
+        cases = pc.utf8_lower(words.vocabulary.view(pa.large_string())).view(pa.large_binary()).dictionary_encode()
+        folded = cases.dictionary
+        words = words._replace(vocabulary=folded, codes=cases.indices.to_numpy()[words.codes])
         stems = [wrapped(pc.binary_slice(folded, 0, size), _OPEN, _CUT) for size in STEM_BYTES]
         encoded = pa.concat_arrays([wrapped(folded, _OPEN, _CLOSE), *stems]).dictionary_encode()
         return cls(words, encoded.dictionary, encoded.indices.to_numpy().reshape(1 + len(stems), -1))
 
     def uses(self) -> np.ndarray:
-        """The distinct pairs of a text (first row) and a window in it (second row), in order of text.
+        """Pairs of a text (first row) and a window (second row), one for each distinct word of the text that has it.
 
-        A text that mostly repeats earlier ones is left out, or all rare words of a much copied text would seem typical.
+        Repeating a word is therefore no further evidence, but using a stem in another form is. A text that mostly
+        repeats earlier ones is left out, or all rare words of a much copied text would seem typical.
         """
         originals, texts = self._originals(), np.split(self.words.codes, self.words.bounds[1:-1])
-        windows = [distinct_sorted(np.sort(self.of_word[:, texts[number]], axis=None)) for number in originals]
+        # The stems of a short word are all the same window.
+        is_new = np.diff(self.of_word, axis=0, prepend=-1) != 0
+        forms = (distinct_sorted(np.sort(texts[number])) for number in originals)
+        windows = [self.of_word[:, codes][is_new[:, codes]] for codes in forms]
         numbers = np.repeat(originals, np.fromiter(map(len, windows), int))
         return np.stack([numbers, np.concatenate([numbers[:0], *windows])])
 
