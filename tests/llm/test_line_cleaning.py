@@ -28,6 +28,15 @@ def test_failing_lines_go_and_the_rest_stays_as_it_is(spark):
     assert records(result) == [(kept, [*filter(None, lines.values())], True)]
 
 
+def test_a_line_is_judged_by_its_words_however_they_are_spaced(spark):
+    lines = {
+        "Read" + " " * 20 + "more": ["punctuation"],
+        "Home      |      News      |      Shop.": ["navigation"],
+        prose(20, 1).rstrip(".").replace(" ", "\t"): [],
+    }
+    assert column(clean(documents(spark, list(lines))), "removed") == list(lines.values())
+
+
 def test_a_document_that_loses_too_much_is_rejected(spark):
     body = prose(200, 1)[:699] + "."
     texts = [f"{body}\n{'x' * 300}", f"{body}\n{'x' * 301}", prose(50, 1), prose(49, 1), "", None]

@@ -161,14 +161,17 @@ def _line_measures(lines: Column, rules: Rules) -> Column:
 
 def _broken_rule(line: Column, rules: Rules) -> Column:
     """The first rule that a line breaks. Null for prose and for a blank line."""
+    # Counting words is the costly part of a rule, so it comes last and ordinary prose never gets there.
+    n_words = F.regexp_count(line, F.lit(_WORD))
 
-    def by_length(n_words: Column) -> Column:
-        is_menu = _count(line, _MENU_SEPARATORS) > F.greatest(rules.max_separators_per_word * n_words, F.lit(1))
-        is_notice = (F.length(line) <= rules.max_notice_chars) & _let(
-            F.lower(line), lambda lower: reduce(operator.or_, map(lower.contains, rules.boilerplate), F.lit(False))
-        )
-        is_fragment = (n_words < rules.long_line_words) & ~line.rlike(_SENTENCE_END)
-        is_noisy = _count(line, _SYMBOLS + "!") > F.greatest(rules.max_marks_per_word * n_words, F.lit(1))
-        return F.when(is_menu, "navigation").when(is_notice, "boilerplate").when(is_fragment | is_noisy, "punctuation")
+    def is_crowded(marks: tuple[str, ...] | str, per_word: float) -> Column:
+        return _let(_count(line, marks), lambda n_marks: (n_marks > 1) & (n_marks > per_word * n_words))
 
-    return F.when(line.rlike(_WORD), _let(_count(F.trim(line), " ") + 1, by_length))
+    is_menu = is_crowded(_MENU_SEPARATORS, rules.max_separators_per_word)
+    is_notice = (F.length(line) <= rules.max_notice_chars) & _let(
+        F.lower(line), lambda lower: reduce(operator.or_, map(lower.contains, rules.boilerplate), F.lit(False))
+    )
+    is_fragment = ~line.rlike(_SENTENCE_END) & (n_words < rules.long_line_words)
+    is_noisy = is_crowded(_SYMBOLS + "!", rules.max_marks_per_word)
+    broken = F.when(is_menu, "navigation").when(is_notice, "boilerplate").when(is_fragment | is_noisy, "punctuation")
+    return F.when(line.rlike(_WORD), broken)
