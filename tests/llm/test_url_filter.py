@@ -2,13 +2,15 @@
 
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import sample_table
 from tests.support import frame, records, sample
 from wickline.llm import queries
 from wickline.llm.tables import PAGES
-from wickline.llm.url_filter import judge_pages
+from wickline.llm.url_filter import beta_lower_bound, judge_pages
 from wickline.runtime import BROADCAST_BYTES
 
 
@@ -52,6 +54,22 @@ def test_little_evidence_is_shrunk_towards_the_registered_domain(spark, limit, b
     assert rates["hot.good.co.uk"] == pytest.approx(0.05, abs=0.005) and 0.05 < rates["unlucky.good.co.uk"] < 0.3
 
 
+def test_the_bound_is_close_to_that_of_a_simulated_posterior(spark):
+    shapes = [(4.0, 1.0), (1.0, 4.0), (2.0, 2.0), (0.01, 3.0), (9.0, 0.5), (30.0, 10.0), (5000.0, 4000.0)]
+    posteriors = spark.createDataFrame(shapes, "a double, b double")
+    bounds = posteriors.withColumn("low", beta_lower_bound(F.expr("a / (a + b)"), F.expr("a + b"), 0.95))
+    for a, b, low in records(bounds):
+        assert low == pytest.approx(np.quantile(np.random.default_rng(0).beta(a, b, 200_000), 0.05), abs=0.02)
+
+
+def test_sites_below_a_listed_suffix_do_not_share_a_reputation(spark):
+    sites = {"bad.k12.ca.us": True, "good.k12.ca.us": False, "fine.k12.ca.us": False}
+    rows = [(f"http://www.{site}/", bad) for site, bad in sites.items() for _ in range(30)]
+    rows += [(f"http://new.{site}/", None) for site in sites]
+    rates = frame(judge_pages(pages(spark, rows), suffixes=["ca.us", "k12.ca.us"])).groupby("host").bad_rate.max()
+    assert rates["new.good.k12.ca.us"] < 0.1 and rates["new.bad.k12.ca.us"] > 0.9
+
+
 def test_the_sample_is_judged_without_python(spark, capsys):
     verdicts = queries.url_verdicts(spark, sample("sf0.1"))
     verdicts.explain()

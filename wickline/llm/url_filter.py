@@ -42,8 +42,9 @@ def host_reputation(
     """Per `host` of `outcomes` (`url`, and `bad`, which is null for a page that nobody judged), its posterior.
 
     Gives its number of pages `n`, `n_judged`, `n_bad`, the posterior mean `bad_rate`, and `bad_rate_low`, which the
-    true rate exceeds with the given `confidence` by the normal approximation. A host without judged pages keeps
-    its prior; with no judged page at all, every rate is a half.
+    true rate exceeds with the given `confidence`. A host without judged pages keeps its prior; with no judged page
+    at all, every rate is a half. A host's public suffix is the longest of `suffixes` that it ends in, or else its
+    last label.
     """
     pages = outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("boolean"))
     hosts = summarise(pages, ["host"], n="count(*)", n_judged="count(bad)", n_bad="count_if(bad)")
@@ -59,20 +60,36 @@ def host_reputation(
         placed = join_summary(members.withColumnRenamed("n", "own_n"), priors, parent, name)
         level = _shrink(extend(placed, n="own_n"))
 
-    margin = f"{NormalDist().inv_cdf(confidence)!r}D * sqrt(bad_rate * (1 - bad_rate) / (weight + 1))"
-    bound = f"greatest(bad_rate - {margin}, 0D) AS bad_rate_low"
-    return level.selectExpr("host", "n", "n_judged", "n_bad", "bad_rate", bound)
+    bound = beta_lower_bound(F.col("bad_rate"), F.col("weight"), confidence)
+    return level.select("host", "n", "n_judged", "n_bad", "bad_rate", bound.alias("bad_rate_low"))
+
+
+def beta_lower_bound(mean: Column, weight: Column, confidence: float) -> Column:
+    """What a beta variable whose two parameters sum to `weight` exceeds with the given `confidence`, above a half.
+
+    This is the Cornish-Fisher expansion up to the skewness. A posterior from a few bad pages has a long lower tail,
+    and the plain normal approximation would block its host too early.
+    """
+    z = NormalDist().inv_cdf(confidence)
+    deviation = F.sqrt(mean * (1 - mean) / (weight + 1))
+    skew = (1 - 2 * mean) / (weight + 2)
+    return F.greatest(F.least(mean - z * deviation + (z * z - 1) / 3 * skew, mean), F.lit(0.0))
 
 
 def judge_pages(
-    pages: DataFrame, rules: Sequence[Rule] = (), max_bad_rate: float = 0.5, confidence: float = 0.95
+    pages: DataFrame,
+    rules: Sequence[Rule] = (),
+    max_bad_rate: float = 0.5,
+    confidence: float = 0.95,
+    suffixes: Sequence[str] = COMPOUND_SUFFIXES,
 ) -> DataFrame:
     """For `pages` (`page_id`, `url`, `bad`): `host`, `path`, the fitting `rule`, `verdict` and the host's rates.
 
     The longest rule that fits decides, and `block` wins a tie. Without one, a page is blocked if its host's rate
     of bad pages exceeds `max_bad_rate` with the given `confidence`. Pages without a host share the empty one.
     """
-    reputation = runtime.measure(host_reputation(pages, confidence).select("host", "n", "bad_rate", "bad_rate_low"))
+    hosts = host_reputation(pages, confidence, suffixes)
+    reputation = runtime.measure(hosts.select("host", "n", "bad_rate", "bad_rate_low"))
     host, path = F.col("host"), F.col("path")
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
 
@@ -95,15 +112,19 @@ def judge_pages(
 def _ancestors(host: Column, suffixes: Sequence[str]) -> dict[str, Column]:
     """A host's registered domain and public suffix, whatever user name, port or final dot it is written with."""
     name = F.regexp_replace(host, r"^.*@|\.?(:[0-9]*)?$", "")
-    is_address, is_compound = name.rlike(r"^([0-9.]+|\[.*\])$"), F.substring_index(name, ".", -2).isin(*suffixes)
+    is_address = name.rlike(r"^([0-9.]+|\[.*\])$")
+    depths = sorted({suffix.count(".") + 1 for suffix in suffixes}, reverse=True)
 
     def last_labels(count: int) -> Column:
-        plain, compound = (F.substring_index(name, ".", -labels) for labels in (count, count + 1))
-        return F.when(is_compound, compound).otherwise(plain)
+        return F.substring_index(name, ".", -count)
+
+    def suffix_with(more: int) -> Column:
+        listed = (F.when(last_labels(depth).isin(*suffixes), last_labels(depth + more)) for depth in depths)
+        return F.coalesce(*listed, last_labels(1 + more))
 
     return {
-        "domain": F.when(is_address, name).otherwise(last_labels(2)),
-        "suffix": F.when(is_address, "").otherwise(last_labels(1)),
+        "domain": F.when(is_address, name).otherwise(suffix_with(1)),
+        "suffix": F.when(is_address, "").otherwise(suffix_with(0)),
     }
 
 
