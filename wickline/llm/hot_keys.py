@@ -1,4 +1,4 @@
-"""Joining rows back to their group's summary when one group may hold a large share of them."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline import runtime
+from wickline.functions.columns import summarise
 
 _ROWS_PER_SALT = 256
 _MAX_SALTS = 16_384
@@ -37,3 +38,22 @@ def join_salted(rows: DataFrame, summary: DataFrame, key: str, spread_by: str, h
     salted = rows.join(salts, key, "left").withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), nvl(_salts, 1))"))
     repeated = summary.join(salts, key, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
     return salted.drop("_salts").join(repeated.drop("_salts").hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner join in which a key may have very many rows on both sides.
+
+    Each side of such a key is cut into bands of a few hundred rows, and every two bands meet as a key of their own.
+    Adaptive execution cannot do this, since it goes by what a task reads and not by what it makes of that.
+    """
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    tile = {"_left": "is_left", "_right": "NOT is_left"}
+    bands = {name: f"count_if({side}) div {_ROWS_PER_SALT} + 1" for name, side in tile.items()}
+    large = runtime.measure(summarise(sides, [key], n="count(*)", **bands).where("_left > 1 OR _right > 1"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        counted = join_summary(rows.selectExpr(key, "struct(*) AS _row"), large, key, "_row", "left")
+        own_band = f"pmod(xxhash64(_row), nvl({own}, 1)) AS {own}"
+        return counted.selectExpr("_row.*", own_band, f"explode(sequence(0, nvl({other}, 1) - 1)) AS {other}")
+
+    return tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), [key, *tile]).drop(*tile)

@@ -26,7 +26,7 @@ from wickline.functions.columns import extend, quoted, summarise
 from wickline.llm import minhash
 from wickline.llm.batches import attach, batch_function, text_of
 from wickline.llm.components import smallest_reachable
-from wickline.llm.hot_keys import join_salted, join_summary
+from wickline.llm.hot_keys import join_in_tiles, join_salted, join_summary
 from wickline.llm.minhash import Likeness
 
 CHUNK_BYTES = runtime.Limit("spark.wickline.llm.chunkBytes", 8 << 20)
@@ -110,8 +110,8 @@ def _connect(candidates: DataFrame, likeness: Likeness) -> runtime.Measured:
         sole_component="IF(min(component) = max(component), min(component), NULL)",
         follows_leader="any(component = leader_component)",
     )
+    strays = join_in_tiles(entries.where("component != leader_component"), cells, "leader")
     # Where both sides would visit each other, only the one from the lower chunk goes.
-    strays = entries.where("component != leader_component").join(cells, "leader")
     strays = strays.where("host != chunk AND NOT component <=> sole_component AND (follows_leader OR host > chunk)")
     strays = runtime.measure(strays.selectExpr("host AS chunk", "doc_id", "weight").distinct())
     if not strays.size_bytes:
