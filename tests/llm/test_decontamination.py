@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from tests.llm.corpus import documents, table
+from tests.llm.corpus import documents, prose, table
 from tests.support import assert_same_rows, records, run_sql, sample
 from wickline.llm import queries
 from wickline.llm.decontamination import contamination, drop_contaminated
@@ -60,6 +60,24 @@ def test_a_quote_at_the_end_of_a_very_long_text_drops_it(spark):
     assert records(kept.select("doc_id")) == [(1,)]
 
 
+def test_a_template_that_many_items_and_documents_share_is_one_match_for_each_pair(spark):
+    template = prose(40, 1)
+    docs = documents(spark, [f"{'intro ' * number}{template}" for number in range(100)])
+    items = [(number, f"{template} question{number}") for number in range(400)]
+    matches = PositionalIndex.build(docs).search(table(spark, BENCHMARK, items), window=10)
+    expected = [(doc_id, str(item_id), doc_id, doc_id + 40) for doc_id in range(100) for item_id in range(400)]
+    assert records(matches.select("doc_id", "item_id", "start", "end"), "doc_id", "item_id") == sorted(expected)
+
+
+def test_a_much_repeated_item_takes_one_pass_over_the_index(spark, limit, capsys):
+    limit(QUERY_BLOCK_BYTES, 10_000)
+    benchmark = table(spark, BENCHMARK, [(1, "the same question")] * 1_000)
+    matches = PositionalIndex.build(documents(spark, ["ask the same question"])).search(benchmark, window=10)
+    matches.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert records(matches.select("item_id", "start", "end")) == [("1", 1, 4)]
+
+
 def test_the_sample_matches_plain_sql(spark):
     expected = run_sql(queries.statement("benchmark_overlap"), sample("sf0.01"))
     assert any(expected["contaminated"].to_pylist())

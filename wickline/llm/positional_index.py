@@ -83,9 +83,9 @@ class PositionalIndex:
         A window is `window` consecutive words of an item, or all of a shorter item. It occurs where its words
         stand in order with at most `slop` other words among them, and is `exact` with none. Overlapping
         occurrences of one item that agree in `exact` come as one row. Items are sent to the segments in blocks
-        of measured size, so there may be any number of them.
+        of measured size, so there may be any number of them. A repeated item counts once.
         """
-        items = runtime.measure(items.select(F.col("item_id").cast("string"), text_of().alias("text")))
+        items = runtime.measure(items.select(F.col("item_id").cast("string"), text_of().alias("text")).distinct())
         n_blocks = items.size_bytes // QUERY_BLOCK_BYTES.get(self._spark) + 1
 
         def search_block(number: int) -> DataFrame:
@@ -137,6 +137,20 @@ class _Phrases(NamedTuple):
         bounds = (owned >> 32).searchsorted(np.arange(len(phrases) + 1))
         return cls(words.vocabulary, phrases, owned & _LOW_BITS, bounds, ids.dictionary)
 
+    def with_owners(self, occurring: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each place in the ascending phrases `occurring`, paired with each item that has its phrase.
+
+        Thousands of items may share a phrase that is frequent in the corpus, so a batch has only some whole items.
+        """
+        phrase, first, counts = np.unique(occurring, return_index=True, return_counts=True)
+        n_owners = self.bounds[phrase + 1] - self.bounds[phrase]
+        item = self.owners[ranges(self.bounds[phrase], n_owners)]
+        order = np.argsort(item)
+        item, first, counts = item[order], np.repeat(first, n_owners)[order], np.repeat(counts, n_owners)[order]
+        for items in stretches(np.bincount(item, counts), _CANDIDATES_AT_ONCE):
+            part = slice(*item.searchsorted([items.start, items.stop]))
+            yield ranges(first[part], counts[part]), np.repeat(item[part], counts[part])
+
 
 class _Postings:
     """The lists of one segment, as one ascending array of `term << 32 | position`."""
@@ -198,24 +212,30 @@ def _search(
             postings = _Postings(segment["frequencies"].as_buffer(), segment["gaps"].as_buffer())
             phrase, start, end = np.concatenate([*postings.find(local[possible], slop)], axis=1)
             bounds = np.append(0, np.cumsum(segment["lengths"].values.to_numpy()))
-            slot, item, exact, start, end = _passages(phrases, bounds, possible[phrase], start, end)
-            ids = (np.full(len(slot), segment["segment"].as_py()), slot, segment["doc_ids"].values.take(slot))
-            yield pa.record_batch([*ids, phrases.item_ids.take(item), exact, start, end], schema)
+            for slot, item, *passage in _passages(phrases, bounds, possible[phrase], start, end):
+                ids = (np.full(len(slot), segment["segment"].as_py()), slot, segment["doc_ids"].values.take(slot))
+                yield pa.record_batch([*ids, phrases.item_ids.take(item), *passage], schema)
 
 
 def _passages(
     phrases: _Phrases, bounds: np.ndarray, phrase: np.ndarray, start: np.ndarray, end: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Slot, item, exactness, start and end of the merged occurrences that lie within one document."""
-    slot = bounds.searchsorted(start, "right") - 1
-    n_owners = np.diff(phrases.bounds)[phrase] * (end <= bounds[slot + 1])
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """In batches: slot, item, exactness, start and end of the merged occurrences that lie within one document."""
+    inside = end <= bounds[bounds.searchsorted(start, "right")]
+    phrase, start, end = phrase[inside], start[inside], end[inside]
     exact = end - start == (phrases.words[phrase] >= 0).sum(axis=1)
-    found = np.repeat(np.arange(len(phrase)), n_owners)
-    # Each item and exactness gets its own stretch of one axis, so one running maximum merges them all.
-    track = (2 * phrases.owners[ranges(phrases.bounds[phrase], n_owners)] + exact[found]) << 32
-    order = np.argsort(track | start[found])
-    opens, reach = (track | start[found])[order], np.maximum.accumulate((track | end[found])[order])
-    is_first = opens >= np.append(0, reach)[:-1]
-    opens, reach, slot = opens[is_first], reach[np.roll(is_first, -1)], slot[found][order][is_first]
-    start, end = (opens & _LOW_BITS) - bounds[slot], (reach & _LOW_BITS) - bounds[slot]
-    return slot.astype(np.int32), opens >> 33, (opens >> 32) % 2 == 1, start, end
+    for found, item in phrases.with_owners(phrase):
+        # Each item and exactness gets its own stretch of one axis, so one running maximum merges them all.
+        track = (2 * item + exact[found]) << 32
+        opens, closes = _merged(track | start[found], track | end[found])
+        slot = bounds.searchsorted(opens & _LOW_BITS, "right") - 1
+        within_document = ((edge & _LOW_BITS) - bounds[slot] for edge in (opens, closes))
+        yield slot.astype(np.int32), opens >> 33, (opens >> 32) % 2 == 1, *within_document
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given ranges in ascending order, with those that overlap made one."""
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    is_first = starts >= np.append(0, reach)[:-1]
+    return starts[is_first], reach[np.roll(is_first, -1)]
