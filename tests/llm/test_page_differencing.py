@@ -82,6 +82,16 @@ def test_references_white_space_and_broken_markup():
     assert main_text(page_lines(source), [])[0] == "One two &é\U0001f600 1 < 2\nThree\nFour five\nSix\nSeven and more"
 
 
+def test_linked_prose_anchored_headings_and_highlighted_code_stay_in_an_article():
+    def lines(topic):
+        return page_lines(f"""<article><h2><a href=#one>On {topic}</a></h2><p><a href=/paper>The {topic} paper</a>
+            <h2 id=related-work>Work on {topic}</h2><pre>{topic}() <span class=comment># runs it</span></pre>
+            <ul><li><a href=/next>After {topic}</a></ul><p><a href=#top>Back to top</a></article>""")
+
+    text, *_ = main_text(lines("sort"), [*map(lines, ["join", "scan", "hash"])])
+    assert text == "On sort\nThe sort paper\nWork on sort\nsort() # runs it"
+
+
 def test_deep_nesting_and_many_lines():
     lines = [f"line {number}" for number in range(20_000)]
     assert main_text(page_lines("<div><b>" * 20_000 + "<br>".join(lines)), [])[0] == "\n".join(lines)

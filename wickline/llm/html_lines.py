@@ -26,7 +26,9 @@ _SELF_ENDING = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
-_PARAGRAPHS = set("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | set("blockquote p pre".split())
+_PARAGRAPHS = _PROSE | set("dd dl dt li ol ul".split())
 
 # Elements, and words in a role, class or id, that mark a page's furniture.
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
@@ -71,7 +73,7 @@ def page_lines(html: str) -> list[Line]:
         element.is_furniture = element.parent.is_furniture or element.is_furniture and not is_wrapper
     content = [element for element in elements if element.size and not element.is_furniture]
     article = max((e for e in content if e.tag == "article"), key=lambda e: (e.has_headline, e.size), default=None)
-    content_size = sum(len(block.text) for block in blocks if not block.element.is_furniture)
+    content_size = sum(block.size for block in blocks if not block.element.is_furniture)
     if article and not article.has_headline and 2 * article.size < content_size:
         article = None
     scope = article or next((element for element in content if element.is_main), elements[0])
@@ -80,7 +82,8 @@ def page_lines(html: str) -> list[Line]:
     for number, (text, element, link_chars) in enumerate(blocks):
         inside, is_headline = scope.first <= number <= scope.last, element.tag == "h1"
         in_article = inside and article is not None
-        is_aside = element.is_furniture or in_article and element.article is not article or link_chars > 0.8 * len(text)
+        is_menu = link_chars > 0.8 * len(text) and not (in_article and element.tag in _PROSE)
+        is_aside = element.is_furniture or is_menu or in_article and element.article is not article
         is_furniture = not inside or is_aside and not is_headline
         holder = element.holder
         lines.append(Line(text, in_article, is_furniture, is_headline, holder.path, holder.first, holder.last))
@@ -97,7 +100,10 @@ class _Element:
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: _Element | None, first: int) -> None:
         self.tag, self.parent, self.first, self.last, self.size = tag, parent, first, first, 0
         role, classes, name, style = (attributes.get(key) or "" for key in ("role", "class", "id", "style"))
-        words = _NAME_PARTS.findall(_DESCRIBES_CONTENT.sub("", f"{role} {classes} {name}")) if attributes else ()
+        # A heading's id only repeats its words, and the classes in code name its syntax.
+        self.is_code = tag in ("code", "pre") or bool(parent and parent.is_code)
+        names = f"{role} {classes}" if tag in _HEADINGS else f"{role} {classes} {name}"
+        words = _NAME_PARTS.findall(_DESCRIBES_CONTENT.sub("", names)) if attributes and not self.is_code else ()
         is_named = tag not in ("html", "body") and not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
         self.is_furniture = tag in _FURNITURE_TAGS or is_named
         self.is_main = self.has_main = tag == "main" or role == "main"
@@ -119,6 +125,10 @@ class _Block(NamedTuple):
     element: _Element
     link_chars: int
 
+    @property
+    def size(self) -> int:
+        return max(len(self.text) - self.link_chars, 0)
+
 
 class _Reader(HTMLParser):
     def __init__(self) -> None:
@@ -176,6 +186,6 @@ class _Reader(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             block = self._current.block
             self.blocks.append(_Block(text, block, self._link_chars))
-            block.size += max(len(text) - self._link_chars, 0)
+            block.size += self.blocks[-1].size
             block.has_headline |= block.tag == "h1"
         self._parts, self._link_chars = [], 0
