@@ -43,6 +43,12 @@ def test_tokens_that_cut_a_character_decode_to_raw_bytes(spark, plain):
     assert column(ByteBpe().decode(rows), "decoded") == ["\U0001f600".encode()[:3], b""]
 
 
+def test_null_ids_decode_to_nothing(spark, plain):
+    lists = [[*plain("one"), None, *plain(" two")], [None], []]
+    rows = spark.createDataFrame([*enumerate(lists)], "doc_id int, token_ids array<bigint>")
+    assert column(ByteBpe().decode(rows), "decoded") == [b"one two", b"", b""]
+
+
 def test_the_digests_of_the_sample(spark, plain):
     def digests(doc_id, text):
         ids = plain(text)

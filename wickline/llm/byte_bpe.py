@@ -12,6 +12,7 @@ import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wickline.llm.batches import attach, batch_function, text_of
 
@@ -43,8 +44,11 @@ class ByteBpe:
         return attach(docs, batch_function(self._codec.encode, {"token_ids": "array<int>"})(text_of()))
 
     def decode(self, rows: DataFrame) -> DataFrame:
-        """Add `decoded`, the raw bytes of `token_ids`: none for null, and not UTF-8 if the ids cut a character."""
-        return attach(rows, batch_function(self._codec.decode, {"decoded": "binary"})("token_ids"))
+        """Add `decoded`, the raw bytes of `token_ids`, which are not UTF-8 if the ids cut a character.
+
+        A null list or id gives no bytes. An id that the vocabulary lacks fails the job, as the ids are of another one.
+        """
+        return attach(rows, batch_function(self._codec.decode, {"decoded": "binary"})(F.array_compact("token_ids")))
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """Encode and decode in one step, and add `packed_ids` too: the tokens as little-endian 32-bit integers."""
