@@ -30,7 +30,6 @@ SAMPLE = SampleSize(rows=2_400, text_bytes=12 << 20)
 # ASCII characters other than letters all count as a space. 0xFF, which UTF-8 never uses, ends a text.
 _END = 0xFF
 _FOLDED = np.array([code if code > 127 or chr(code).isalpha() else 32 for code in range(256)], np.int64)
-_LANDMARK_CHARS = 2_000
 _SHORT_CHARS = 60
 _SLICE_BYTES = 1 << 18
 _CELLS_AT_ONCE = 1 << 21
@@ -44,8 +43,18 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
 
 
-def fit(labelled: DataFrame, landmarks: int = 256, ridge: float = 0.01, sample: SampleSize = SAMPLE) -> LanguageModel:
-    """Learn from a `sample` of the documents whose `lang` is not null, in which all languages count alike."""
+def fit(
+    labelled: DataFrame,
+    landmarks: int = 256,
+    ridge: float = 0.01,
+    sample: SampleSize = SAMPLE,
+    landmark_chars: int = 2_000,
+) -> LanguageModel:
+    """Learn from a `sample` of the documents whose `lang` is not null, in which all languages count alike.
+
+    A landmark is the first `landmark_chars` characters of a sampled text, which bounds the size of the model. The
+    texts that are compared with the landmarks, in training and in scoring, are read whole.
+    """
     drawn = labelled_sample(labelled, labelled.selectExpr("doc_id", "string(lang) AS label"), sample)
     readable = np.flatnonzero(_has_letter(drawn.texts))
     if not len(readable):
@@ -53,7 +62,7 @@ def fit(labelled: DataFrame, landmarks: int = 256, ridge: float = 0.01, sample:
     whole, labels = drawn.texts.take(readable), drawn.labels[readable]
 
     # The sample takes the languages in turn, so its first texts are an even choice of landmarks.
-    basis = pc.utf8_slice_codeunits(whole[: max(landmarks, 2 * len(drawn.names))], 0, _LANDMARK_CHARS)
+    basis = pc.utf8_slice_codeunits(whole[: max(landmarks, 2 * len(drawn.names))], 0, landmark_chars)
     landmark, gram = map(np.concatenate, zip(*spectrum(basis)))
     grams, column = np.unique(gram, return_inverse=True)
     presence = np.zeros((len(grams), len(basis)), np.uint8)
