@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import sample_table
+from tests import made_up
+from tests.llm.corpus import column, sample_table
 from tests.support import frame, records, sample
 from wickline.llm import queries
-from wickline.llm.tables import PAGES
+from wickline.llm.tables import LABELS, PAGES
 from wickline.llm.url_filter import beta_lower_bound, judge_pages
 from wickline.runtime import BROADCAST_BYTES
 
@@ -70,6 +71,14 @@ def test_sites_below_a_listed_suffix_do_not_share_a_reputation(spark):
     assert rates["new.good.k12.ca.us"] < 0.1 and rates["new.bad.k12.ca.us"] > 0.9
 
 
+def test_every_page_that_names_one_document_gets_its_label(spark, tmp_path, limit):
+    limit(BROADCAST_BYTES, -1)
+    urls = [*["http://poor.example/1"] * 30, *["http://fine.example/1/2"] * 300, "http://fine.example/", None]
+    made_up.land(tmp_path, LABELS, [(1, 0, 0), (2, 1, 0)])
+    verdicts = queries.url_verdicts(spark, made_up.land(tmp_path, PAGES, [*enumerate(urls)]))
+    assert column(verdicts, "verdict", "page_id") == ["block"] * 30 + ["allow"] * 302
+
+
 def test_the_sample_is_judged_without_python(spark, capsys):
     verdicts = queries.url_verdicts(spark, sample("sf0.1"))
     verdicts.explain()

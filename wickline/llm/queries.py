@@ -7,6 +7,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline import runtime
 from wickline.llm import language, likelihood, line_cleaning, personal_data, pii_patterns, toxicity
 from wickline.llm.byte_bpe import ByteBpe
 from wickline.llm.decontamination import contamination
@@ -135,9 +136,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = PAGES.read(spark, data_dir).select("page_id", "url")
     shown = F.regexp_extract(path_of(F.col("url")), "(?<![0-9])([0-9]++)[^0-9]*+$", 1).try_cast("bigint")
     labels = LABELS.read(spark, data_dir).groupBy("doc_id").agg(F.expr("any(toxic = 1 OR quality = 0) AS poor"))
-    # Pages that name no document would otherwise all meet in one task of the join.
+    # Very many paths may end in the same number, or in none.
     pages = pages.withColumn("doc_id", shown)
-    labelled = pages.where("doc_id IS NOT NULL").join(labels, "doc_id", "left")
+    numbered = pages.where("doc_id IS NOT NULL")
+    labelled = runtime.join_measured(numbered, runtime.measure(labels), ["doc_id"], "left", spread_by=["page_id"])
     labelled = labelled.unionByName(pages.where("doc_id IS NULL"), allowMissingColumns=True)
     is_spam = F.col("url").rlike(f"(?i)(?<![a-z])({'|'.join(SPAM_WORDS)})(?![a-z])")
     return judge_pages(labelled.withColumn("bad", F.when(is_spam, True).otherwise(F.col("poor"))), SITE_RULES)
