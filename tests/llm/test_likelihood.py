@@ -67,6 +67,15 @@ def test_joined_counts_give_the_same_scores_as_those_sent_to_tasks(spark, limit)
     assert frame(usual, "doc_id")[["n_tokens", "n_known"]].tail(3).to_numpy().tolist() == [[1, 1], [1, 1], [3, 1]]
 
 
+def test_rare_and_unknown_words_that_fill_another_corpus_score_as_they_do_once(spark, limit):
+    limit(likelihood.COMMON_WORDS, 0)
+    model = likelihood.fit(documents(spark, ["a a b b c c d d seldom"]), SMALL, rates=[0.01])
+    once, often = (frame(likelihood.score(documents(spark, ["a seldom never"] * n), model)) for n in (1, 3_000))
+    assert often.n_known.tolist() == [3] * 3_000
+    np.testing.assert_allclose(often.unigram_score, once.unigram_score[0])
+    np.testing.assert_allclose(often.score, once.score[0], rtol=1e-6)
+
+
 def test_the_probabilities_of_a_next_token_sum_to_one(spark):
     model = likelihood.fit(documents(spark, ["a a a b b c c dda ddb ddb e"]), SMALL, rates=[0])
     nothing, *one_word = column(

@@ -26,14 +26,18 @@ def join_summary(rows: DataFrame, summary: runtime.Measured, key: str, spread_by
     return join_salted(rows, summary.rows, key, spread_by, how)
 
 
-def join_salted(rows: DataFrame, summary: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def join_salted(
+    rows: DataFrame, summary: DataFrame, key: str, spread_by: str, how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
     """The same join by a shuffle, with a checkpointed `summary` of any size.
 
     Groups with more than a hundred-thousandth of the rows get salts in proportion to their size, dealt by the column
     `spread_by`. There cannot be more than a hundred thousand of those, so their list is broadcast.
+    If the summary does not count `rows`, `sizes` gives `n` per key. An estimate will do, as it changes no result.
     """
-    total = summary.selectExpr("nvl(sum(n), 0)").first()[0]
-    largest = summary.where(f"n > {max(_ROWS_PER_SALT, total // _MAX_SALTED_KEYS)}")
+    sizes = summary if sizes is None else sizes
+    total = sizes.selectExpr("nvl(sum(n), 0)").first()[0]
+    largest = sizes.where(f"n > {max(_ROWS_PER_SALT, total // _MAX_SALTED_KEYS)}")
     salts = F.broadcast(largest.selectExpr(key, f"least(n div {_ROWS_PER_SALT} + 1, {_MAX_SALTS}) AS _salts"))
     salted = rows.join(salts, key, "left").withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), nvl(_salts, 1))"))
     repeated = summary.join(salts, key, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))

@@ -25,6 +25,7 @@ from wickline.functions.columns import summarise
 from wickline.llm.adam import Adam
 from wickline.llm.batches import attach, batch_function, slices, text_of
 from wickline.llm.gru import END, Network, Shape
+from wickline.llm.hot_keys import join_salted
 from wickline.llm.words import WHITE_SPACE, Words, places_in, split_words
 
 # The counts of this many words travel to the tasks. Rarer words are joined with the table of all counts.
@@ -34,6 +35,7 @@ LEARNING_RATES = (0.02, 0.01, 0.004)
 # The end mark is counted as the empty word, which no text can contain.
 _END_WORD = b""
 _PREFIX_BYTES = 2
+_ROWS_PER_PROBE = 64
 _SLICE_BYTES = 4 << 20
 _STREAM_BYTES = 32 << 20
 _SCORED = {
@@ -112,8 +114,10 @@ def score(docs: DataFrame, model: RecurrentModel) -> DataFrame:
     rows = attach(docs.select("doc_id", text_of().alias("text")), read("text")).drop("text")
     rows = runtime.checkpoint(rows.withColumn("row", F.monotonically_increasing_id()))
 
-    # No rare word has a large share of the training tokens, so none can crowd a task of this join.
-    rare = rows.selectExpr("row", "inline(rare)").join(model.counts.hint("shuffle_hash"), "word")
+    # A word that was rare in training may fill the texts that are scored. Some rows are enough to tell which to salt.
+    probed = rows.sample(1 / _ROWS_PER_PROBE, seed=0).selectExpr("explode(rare.word) AS word")
+    sizes = runtime.checkpoint(summarise(probed, ["word"], n=f"count(*) * {_ROWS_PER_PROBE}"))
+    rare = join_salted(rows.selectExpr("row", "inline(rare)"), model.counts, "word", "row", sizes=sizes)
     found = summarise(rare, ["row"], n_rare="sum(repeats)", rare_logs="sum(repeats * log10(n + 1))")
     log_total = log10(model.n_tokens + model.n_distinct + 1)
     return rows.drop("rare").join(found, "row", "left").selectExpr(
