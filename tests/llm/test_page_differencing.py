@@ -75,6 +75,17 @@ def test_lines_are_shared_only_within_a_host_and_never_with_a_copy(spark):
     ]
 
 
+@pytest.mark.parametrize(("stamp", "block_pages"), [("", 1000), ("<nav>{}</nav>", 1000), ("<p>{}", 2)])
+def test_a_long_run_of_copies_loses_its_template(spark, limit, stamp, block_pages):
+    limit(BLOCK_PAGES, block_pages)
+    rows = [(f"http://a.example/4?utm={n}", page("flat", 4) + stamp.format(n)) for n in range(20)]
+    rows += [(f"http://a.example/{seed}", page("flat", seed)) for seed in (0, 1, 2, 3, 5, 6, 7, 8)]
+    result = extract_text(table(spark, PAGES, [(number, *row) for number, row in enumerate(rows)]))
+    result = result.toArrow().sort_by("page_id").to_pydict()
+    assert result["text"][:20] == ["\n".join(article(4) + [str(n)] * ("<p>" in stamp)) for n in range(20)]
+    assert result["n_neighbours"][:20] == [6] * 20
+
+
 def test_references_white_space_and_broken_markup():
     source = """<title>Tab</title><script>var t = "</p>";</script><style>p {}</style><!-- <p>no --><article>
         <p> One \n\t<b>t<i>w</b>o</i>&nbsp;&amp;&#233;&#x1F600; 1 < 2<br>Three<p hidden>no<div>Four

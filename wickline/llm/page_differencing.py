@@ -4,23 +4,28 @@ Pages are put in order of host and path. Each page's lines are aligned with thos
 host by longest common subsequence, and the shared ones are deleted. Differencing cannot see adverts and comments
 that change from page to page, so lines that the markup calls furniture go as well.
 
-A page is parsed once and shuffled once, compressed. The order is cut into blocks of equal size that overlap by
-a few pages, so a huge host is spread over many tasks and the result does not depend on where the cuts fall.
+A page is parsed once and stored. Only outlines, the hashes and sizes of lines, are compared, and one stands for all
+equal pages of a host. The order is cut into blocks of equal size that overlap by a few pages, so a huge host is
+spread over many tasks. A page that has near copies beside it is taken to every block of its host.
 """
 
 from __future__ import annotations
 
 import json
+from array import array
 from bisect import bisect_left, bisect_right
 from collections import Counter, deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched, chain, groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline import runtime
@@ -28,7 +33,7 @@ from wickline.llm.alignment import aligned_places
 from wickline.llm.batches import arrow_schema, slices, text_of
 from wickline.llm.html_lines import Line, page_lines
 from wickline.llm.urls import host_of, path_of
-from wickline.sources.tables import ddl
+from wickline.sources.tables import Schema, ddl
 
 BLOCK_PAGES = runtime.Limit("spark.wickline.llm.blockPages", 50_000)
 
@@ -39,45 +44,94 @@ _PROSE_CHARS = 80
 # Text inside a page's own article is deleted only if all its neighbours have it, and at least this many.
 _ARTICLE_WITNESSES = 3
 
-_PARSED = {
-    "block": "int",
-    "key": "binary",
-    "is_own": "boolean",
-    "page_id": "bigint",
-    "url": "string",
-    "lines": "binary",
-}
+_PACKED_LINE = np.dtype("u8, u4, ?")
+
+_OUTLINED = {"variant": "binary", "key": "binary", "outline": "binary"}
+_PARSED = {**_OUTLINED, "page_id": "bigint", "url": "string", "lines": "binary"}
+_DEALT = {"block": "int", "host": "binary", "is_own": "boolean", **_OUTLINED}
+_VERDICT = {"variant": "binary", "n_neighbours": "int", "shared": "binary"}
+_COMPARED = {**_VERDICT, "key": "binary", "outline": "binary"}
+_PAIRED = {**_OUTLINED, "other_key": "binary", "places": "array<int>"}
 _EXTRACTED = {"page_id": "bigint", "url": "string", "text": "string", "n_neighbours": "int", "n_shared_lines": "int"}
 
 
 def extract_text(pages: DataFrame, reach: int = 3) -> DataFrame:
     """Per row `page_id`, `url` and `text`, its blocks joined by line feeds; empty for null or empty `html`.
 
-    A page is compared with up to `reach` pages on either side of it; equal paths are ordered by id. Also gives
-    `n_neighbours`, how many of those were not copies of it, and `n_shared_lines`, how many lines differencing
-    deleted. A page that has no host, or is alone on it, is cleaned by its markup only.
+    Pages of a host that have the same lines count as one, at the place of the first; equal paths are ordered by id.
+    A page is compared with the nearest `reach` pages on either side that are not near copies of it, however far away.
+    Also gives `n_neighbours`, how many of those there were, and `n_shared_lines`, how many lines differencing
+    deleted. A page that has no host, or no differing page on it, is cleaned by its markup only.
     """
     url, page_id = F.col("url").cast("string"), F.col("page_id").cast("bigint")
     key = F.concat_ws("\0", host_of(url), path_of(url), F.lpad(F.hex(page_id), 16, "0")).cast("binary")
     keyed = pages.select(key.alias("key"), page_id, url, text_of("html").alias("html"))
-    blocks = _Blocks.of(keyed.select("key"), reach)
-    parsed = keyed.mapInArrow(partial(_parse, blocks, arrow_schema(_PARSED)), ddl(_PARSED))
-    ordered = parsed.repartitionById(len(blocks.starts) + 1, "block").sortWithinPartitions("block", "key")
-    return ordered.mapInArrow(partial(_extract, reach, arrow_schema(_EXTRACTED)), ddl(_EXTRACTED))
+    parsed = runtime.stored(_mapped(keyed, _parse, _PARSED))
+    distinct = parsed.groupBy("variant").agg(F.min("key").alias("key"), F.first("outline").alias("outline"))
+    distinct = runtime.stored(distinct.withColumn("key", F.concat("key", "variant")))
+
+    blocks = _Blocks.of(distinct.select("key"), reach)
+    dealt = _mapped(distinct, partial(_deal, blocks), _DEALT)
+    compared = runtime.stored(_mapped(blocks.arrange(dealt, "key"), partial(_compare_near, reach), _COMPARED))
+    verdicts = compared.where("key IS NULL").select(*_VERDICT)
+    unsettled = compared.where("key IS NOT NULL").select(*_OUTLINED)
+    if not unsettled.isEmpty():
+        visited = dealt.where("is_own").union(_mapped(unsettled, partial(_visit, blocks), _DEALT))
+        paired = _mapped(blocks.arrange(visited, "host", F.desc("is_own"), "key"), partial(_search, reach), _PAIRED)
+        paired = paired.repartition("variant").sortWithinPartitions("variant", "other_key")
+        verdicts = verdicts.union(_mapped(paired, partial(_compare_far, reach), _VERDICT))
+
+    rows = parsed.select("variant", "page_id", "url", "lines")
+    judged = runtime.join_measured(rows, runtime.measure(verdicts), ["variant"], "left", ["page_id", "url"])
+    return _mapped(judged.select("page_id", "url", "n_neighbours", "shared", "lines"), _extract, _EXTRACTED)
 
 
 def main_text(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> tuple[str, int, int]:
     """A page's text, the number of neighbours that were compared with it, and the number of its shared lines."""
-    texts, sizes = [line.text for line in lines], [0 if line.is_furniture else len(line.text) for line in lines]
-    # A neighbour that has most of the content is a copy of the page, and says nothing about the template.
-    copy_size = sum(sizes) * (0.5 if any(line.in_article for line in lines) else 0.9)
-    alignments = [aligned_places(texts, [line.text for line in other]) for other in neighbours]
-    alignments = [places for places in alignments if sum(sizes[place] for place in places) < copy_size]
-    votes = Counter(chain.from_iterable(alignments))
-    needed = {True: max(len(alignments), _ARTICLE_WITNESSES), False: len(alignments) / 2}
-    shared = {place for place, count in votes.items() if count >= needed[lines[place].in_article]}
-    own = [place for place, line in enumerate(lines) if not line.is_furniture and place not in shared]
-    return "\n".join(texts[place] for place in _article(lines, own)), len(alignments), len(shared)
+    outline = _Outline.of(lines)
+    alignments = outline.alignments(_Outline.of(other).hashes for other in neighbours)
+    shared = outline.shared(alignments)
+    return _text(lines, shared), len(alignments), sum(shared)
+
+
+class _Outline(NamedTuple):
+    """What differencing needs of each line of a page. Furniture has size 0."""
+
+    hashes: list[int]
+    sizes: list[int]
+    in_article: list[bool]
+
+    @classmethod
+    def of(cls, lines: Sequence[Line]) -> _Outline:
+        hashes = [xxhash.xxh3_64_intdigest(line.text.encode()) for line in lines]
+        sizes = [0 if line.is_furniture else len(line.text) for line in lines]
+        return cls(hashes, sizes, [line.in_article for line in lines])
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> _Outline:
+        lines = np.frombuffer(packed, _PACKED_LINE)
+        return cls(*(lines[name].tolist() for name in _PACKED_LINE.names))
+
+    def pack(self) -> bytes:
+        return np.array([*zip(*self)], _PACKED_LINE).tobytes()
+
+    def alignments(self, others: Iterable[Sequence[int]]) -> list[list[int]]:
+        """The places of the lines shared with each of the `others` that is not a copy of this page."""
+        # A neighbour that has most of the content is a copy of the page, and says nothing about the template.
+        copy_size = sum(self.sizes) * (0.5 if any(self.in_article) else 0.9)
+        aligned = (aligned_places(self.hashes, hashes) for hashes in others)
+        return [places for places in aligned if sum(self.sizes[place] for place in places) < copy_size]
+
+    def shared(self, alignments: list[list[int]]) -> bytes:
+        """A byte for each line: 1 if enough of the `alignments` have it to call it template."""
+        votes = Counter(chain.from_iterable(alignments))
+        needed = {True: max(len(alignments), _ARTICLE_WITNESSES), False: max(len(alignments) / 2, 1)}
+        return bytes(votes[place] >= needed[inside] for place, inside in enumerate(self.in_article))
+
+
+def _text(lines: Sequence[Line], shared: bytes) -> str:
+    own = [place for place, line in enumerate(lines) if not line.is_furniture and not shared[place]]
+    return "\n".join(lines[place].text for place in _article(lines, own))
 
 
 def _article(lines: Sequence[Line], own: list[int]) -> list[int]:
@@ -127,6 +181,37 @@ class _Blocks(NamedTuple):
     def readers(self, key: bytes) -> range:
         return range(bisect_left(self.highs, key), bisect_right(self.lows, key) + 1)
 
+    def arrange(self, dealt: DataFrame, *order: Column | str) -> DataFrame:
+        return dealt.repartitionById(len(self.starts) + 1, "block").sortWithinPartitions("block", *order)
+
+
+class _Stretch(NamedTuple):
+    """The pages of a host from key `first` to key `last`, and lines that they all have in the same order.
+
+    If these `common` lines alone make a copy of a page, a search for differing pages passes the stretch in one step.
+    """
+
+    first: bytes
+    last: bytes
+    common: Sequence[int]
+    halves: tuple[_Stretch, ...] = ()
+
+    @classmethod
+    def of(cls, pages: Sequence[dict]) -> _Stretch:
+        if len(pages) == 1:
+            return cls(pages[0]["key"], pages[0]["key"], array("Q", _Outline.unpack(pages[0]["outline"]).hashes))
+        left, right = cls.of(pages[: len(pages) // 2]), cls.of(pages[len(pages) // 2 :])
+        common = array("Q", (left.common[place] for place in aligned_places(left.common, right.common)))
+        return cls(left.first, right.last, common, (left, right))
+
+    def differing(self, key: bytes, outline: _Outline, step: int) -> Iterator[tuple[bytes, list[int]]]:
+        """Key and alignment of the pages after (`step` 1) or before (-1) `key` that are no copies, nearest first."""
+        if (self.last > key if step > 0 else self.first < key) and (found := outline.alignments([self.common])):
+            if not self.halves:
+                yield self.first, found[0]
+            for half in self.halves[::step]:
+                yield from half.differing(key, outline, step)
+
 
 def _edges(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys = (key for batch in batches for key in batch["key"].to_numpy(zero_copy_only=False))
@@ -134,28 +219,84 @@ def _edges(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch({"key": edges, "opens": [place == 0 for place in range(len(edges))]})
 
 
-def _parse(blocks: _Blocks, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mapped(rows: DataFrame, change: Callable[[Iterator[dict]], Iterator[tuple]], fields: Schema) -> DataFrame:
+    """Stream each partition through `change`, in slices measured by the last column."""
+    schema = arrow_schema(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in batches for part in slices(batch.columns[-1]) for row in batch[part].to_pylist())
+        return (pa.record_batch([*zip(*made)], schema) for made in batched(change(given), _ROWS_AT_ONCE))
+
+    return rows.mapInArrow(run, ddl(fields))
+
+
+def _host(page: dict) -> bytes:
+    return page["key"].partition(b"\0")[0]
+
+
+def _parse(pages: Iterator[dict]) -> Iterator[tuple]:
     compress = zstandard.ZstdCompressor().compress
-    for batch in batches:
-        for part in slices(batch["html"]):
-            rows = []
-            for key, page_id, url, html in zip(*batch[part].to_pydict().values()):
-                lines = compress(json.dumps(page_lines(html), ensure_ascii=False).encode())
-                rows += [(block, key, block == blocks.owner(key), page_id, url, lines) for block in blocks.readers(key)]
-            yield pa.record_batch([*zip(*rows)], schema)
-
-
-def _extract(reach: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def results() -> Iterator[tuple]:
-        decompress = zstandard.ZstdDecompressor().decompress
-        rows = (row for batch in batches for part in slices(batch["lines"]) for row in batch[part].to_pylist())
-        pages = (row | {"lines": [Line(*line) for line in json.loads(decompress(row["lines"]))]} for row in rows)
-        for (_, host), site in groupby(pages, lambda page: (page["block"], page["key"].partition(b"\0")[0])):
-            for page, others in _with_neighbours(site, reach if host else 0):
-                if page["is_own"]:
-                    yield page["page_id"], page["url"], *main_text(page["lines"], (other["lines"] for other in others))
-
-    return (pa.record_batch([*zip(*rows)], schema) for rows in batched(results(), _ROWS_AT_ONCE))
+    for page in pages:
+        lines = page_lines(page["html"])
+        outline, packed = _Outline.of(lines).pack(), compress(json.dumps(lines, ensure_ascii=False).encode())
+        variant = xxhash.xxh3_128_digest(_host(page) + b"\0" + outline)
+        yield variant, page["key"], outline, page["page_id"], page["url"], packed
+
+
+def _deal(blocks: _Blocks, pages: Iterator[dict]) -> Iterator[tuple]:
+    for page in filter(_host, pages):
+        for block in blocks.readers(page["key"]):
+            yield block, _host(page), block == blocks.owner(page["key"]), *map(page.get, _OUTLINED)
+
+
+def _visit(blocks: _Blocks, pages: Iterator[dict]) -> Iterator[tuple]:
+    for page in pages:
+        host = _host(page)
+        for block in range(blocks.owner(host + b"\0"), blocks.owner(host + b"\1") + 1):
+            yield block, host, False, *map(page.get, _OUTLINED)
+
+
+def _compare_near(reach: int, rows: Iterator[dict]) -> Iterator[tuple]:
+    """Each page's verdict, with its key and outline if copies took some of its neighbours' places."""
+    pages = (row | {"lines": _Outline.unpack(row["outline"])} for row in rows)
+    for _, site in groupby(pages, itemgetter("block", "host")):
+        for page, others in _with_neighbours(site, reach):
+            if page["is_own"]:
+                alignments = page["lines"].alignments(other["lines"].hashes for other in others)
+                is_short = len(others) >= max(reach, len(alignments) + 1) and any(page["lines"].sizes)
+                request = (page["key"], page["outline"]) if is_short else (None, None)
+                yield page["variant"], len(alignments), page["lines"].shared(alignments), *request
+
+
+def _search(reach: int, rows: Iterator[dict]) -> Iterator[tuple]:
+    """Pair each visitor with the nearest differing pages among a block's own pages of its host, which come first."""
+    home, own = None, []
+    for (*place, is_own), pages in groupby(rows, itemgetter("block", "host", "is_own")):
+        if is_own:
+            home, own = place, list(pages)
+        elif place == home:
+            site = _Stretch.of(own)
+            for page in pages:
+                outline = _Outline.unpack(page["outline"])
+                for step in (-1, 1):
+                    for found in islice(site.differing(page["key"], outline, step), reach):
+                        yield *map(page.get, _OUTLINED), *found
+
+
+def _compare_far(reach: int, pairs: Iterator[dict]) -> Iterator[tuple]:
+    for (variant, key, outline), group in groupby(pairs, itemgetter(*_OUTLINED)):
+        found = [(pair["other_key"], pair["places"]) for pair in group]
+        middle = bisect_left(found, (key,))
+        alignments = [places for _, places in found[max(middle - reach, 0) : middle + reach]]
+        yield variant, len(alignments), _Outline.unpack(outline).shared(alignments)
+
+
+def _extract(pages: Iterator[dict]) -> Iterator[tuple]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    for page in pages:
+        lines = [Line(*line) for line in json.loads(decompress(page["lines"]))]
+        shared = page["shared"] or bytes(len(lines))
+        yield page["page_id"], page["url"], _text(lines, shared), page["n_neighbours"] or 0, sum(shared)
 
 
 def _with_neighbours(pages: Iterable[dict], reach: int) -> Iterator[tuple[dict, list[dict]]]:
