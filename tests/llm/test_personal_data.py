@@ -98,6 +98,30 @@ def test_context_decides(tagger, text, added):
     assert found(tagger, text)[len(plain_spans(text)) :] == added
 
 
+# The passwords and names are made up for the test.
+@pytest.mark.parametrize("repeats", [1, 30])
+@pytest.mark.parametrize(
+    ("kind", "lead", "first", "repeat"),
+    [
+        ("secret", "password:", "swordfish", "swordfish"),
+        ("name", "Mr", "Smith", "smith"),
+        ("name", "Dr.", "McDonald", "McDonald"),
+        ("name", "Dr.", "Ann McDonald", "mcdonald"),
+        ("name", "Dr.", "佐藤", "佐藤"),
+        ("name", "name:", "فاطمة", "فاطمة"),
+    ],
+)
+def test_words_of_any_case_are_found_with_their_repeats(tagger, kind, lead, first, repeat, repeats):
+    later = f"{prose(200, 1)} " + f"then type {repeat} again. " * repeats
+    assert found(tagger, f"{lead} {first} and so on. {later}") == [(kind, first), *[(kind, repeat)] * repeats]
+    assert found(tagger, later) == []
+
+
+def test_a_function_word_after_a_cue_leaves_its_other_uses_alone(tagger):
+    word = tagger.common_words[0].as_py()
+    assert found(tagger, f"password: {word} and so on. " + f"we saw {word} there. " * 5) == [("secret", word)]
+
+
 def test_redaction_leaves_everything_else_alone(spark, tagger):
     texts = ["é x@y.org, 10.0.0.1 or +1 (555) 010-0000: Mrs. Quill", "a1.2.3.4@y.org", prose(50, 1), "", None]
     assert column(personal_data.redact(documents(spark, texts), tagger), "text") == [

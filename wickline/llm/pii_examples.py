@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections import Counter
 from collections.abc import Sequence
 from itertools import cycle, islice
 from random import Random
@@ -13,6 +14,7 @@ from wickline.llm.skip_chain import CUES, LINKING_WORDS
 
 _PASSAGE_WORDS = 40
 _PLAIN_PASSAGE = "The report was filed on time. Nobody objected to it, and the meeting went on."
+_CASELESS_LETTERS = "ابتجدرسعلمنأבגדהלמנ山川田中本林"
 
 # A mention is the text before the personal data, that data, and the text after it.
 Mention = tuple[str, str, str]
@@ -30,7 +32,11 @@ def planted(texts: Sequence[str], count: int) -> list[Annotated]:
     makers = cycle([("name", _person), ("secret", _secret), ("name", _person), ("number", _number)])
     for words, (kind, make) in islice(zip(cycle(passages or [_PLAIN_PASSAGE.split()]), makers), count):
         parts = [(word, "", "") for word in words]
-        for before, entity, after in [*make(random), *_decoys(random), *_decoys(random)]:
+        mentions, [(commonest, uses)] = make(random), Counter(words).most_common(1)
+        # A secret that happens to be a function word leaves the ordinary uses of that word harmless.
+        if kind == "secret" and uses > 1 and commonest.isalpha() and random.random() < 0.15:
+            mentions = [(f"{random.choice(CUES['secret'])}: ", commonest, "")]
+        for before, entity, after in [*mentions, *_decoys(random), *_decoys(random)]:
             parts.insert(random.randint(0, len(parts)), (before, entity, f"{after} {_word(random)}"))
         text, spans = "", []
         for before, entity, after in parts:
@@ -42,13 +48,14 @@ def planted(texts: Sequence[str], count: int) -> list[Annotated]:
 
 
 def _person(random: Random) -> list[Mention]:
-    first, last = _word(random).title(), _word(random).title()
+    is_caseless = random.random() < 0.15
+    first, last = (_caseless(random) if is_caseless else _capitalised(random) for _ in range(2))
     name = random.choice([last, f"{first} {last}", f"{first} {last}", f"{first}-{last}"])
     title, naming = random.choice(CUES["title"]), random.choice(CUES["name"])
     link = random.choice(LINKING_WORDS)
     lead = random.choice([f"{title} ", f"{title}. ", f"{naming} ", f"{naming}: ", f"{naming} {link} "])
-    repeats = _repeats(random, name, last, last, last.upper())
-    if random.random() < 0.25:
+    repeats = _repeats(random, name, last, last, last.upper(), last.lower())
+    if not is_caseless and random.random() < 0.25:
         return [("", f"{first}.{last}".lower(), "@example.org"), ("", name, ""), *repeats]
     return [(lead, name, ""), *repeats]
 
@@ -56,9 +63,10 @@ def _person(random: Random) -> list[Mention]:
 def _secret(random: Random) -> list[Mention]:
     cue, value = random.choice(CUES["secret"]), _code(random, random.choice([6, 9, 12, 20, 40]))
     assignments = [(f"{cue}=", ""), (f"{cue}: ", ""), (f'{cue} = "', '"')]
-    if random.random() < 0.2:
+    if random.random() < 0.35:
         before, after = random.choice(assignments)
-        return [(before, random.choice([_word(random), _digits(random, 6)]), after)]
+        value = random.choice([*[_word(random)] * 3, _digits(random, 6), _mixed_case(random), _caseless(random)])
+        return [(before, value, after), *_repeats(random, value)]
     before, after = random.choice([*assignments, (f"{cue} ", ""), (f"{cue} {random.choice(LINKING_WORDS)} ", "")])
     stands_alone = len(value) > 16 and random.random() < 0.7
     return [("", value, "") if stands_alone else (before, value, after), *_repeats(random, value)]
@@ -74,12 +82,14 @@ def _number(random: Random) -> list[Mention]:
 def _decoys(random: Random) -> list[Mention]:
     group = random.choice(list(CUES))
     cue, place = random.choice(CUES[group]), _word(random).title()
-    plain = [place, f"{place} {_word(random).title()}", place.upper()]
+    plain = [place, f"{place} {_word(random).title()}", place.upper(), _mixed_case(random)]
     plain += [_code(random, 4), _digits(random, random.randint(1, 7))]
     unfit = _digits(random, 2) if group in ("title", "name") else place
     cued = [cue, f"{cue} {unfit}", f"{cue} {random.choice(LINKING_WORDS)} {unfit}", f"{cue}\n{place}"]
     if group != "title":
-        cued += [f"{cue}. {place}", f"{cue}. {_digits(random, 4)}"]
+        cued += [f"{cue}. {place}", f"{cue}. {_digits(random, 4)}", f"{cue}. {_caseless(random)}"]
+    if group != "secret":
+        cued += [f"{cue}:"]
     return [(random.choice(plain), "", "")] * random.randint(1, 3) + [(random.choice(cued), "", "")]
 
 
@@ -91,6 +101,18 @@ def _word(random: Random) -> str:
     return "".join(random.choices(string.ascii_lowercase, k=random.randint(4, 8)))
 
 
+def _capitalised(random: Random) -> str:
+    return _mixed_case(random) if random.random() < 0.2 else _word(random).title()
+
+
+def _mixed_case(random: Random) -> str:
+    return random.choice(["Mc", "De", "van"]) + _word(random).title()
+
+
+def _caseless(random: Random) -> str:
+    return "".join(random.choices(_CASELESS_LETTERS, k=random.randint(2, 5)))
+
+
 def _digits(random: Random, size: int) -> str:
     return "".join(random.choices(string.digits, k=size))
 

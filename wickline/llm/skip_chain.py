@@ -1,9 +1,10 @@
 """The skip-chain graph of a batch of texts (Sutton and McCallum, 2004), for finding personal data.
 
-Every word that could be personal is a node; plain lower-case words are fixed as harmless and act only as
-context. Chain edges join neighbours. Skip edges join all occurrences of a word in a document, in any case and
-at any distance, to the one that has the best context. Those occurrences also share one set of potentials for
-the word's shape, so that frequent mention is not taken for evidence.
+A word is a node wherever it occurs in a document if it has a capital or a digit, or follows a cue, anywhere in
+that document. Nothing speaks for the other words, which act only as context. Chain edges join neighbours that
+are not in lower case. Skip edges join all occurrences of a word in a document, in any case and at any distance,
+to the one that has the best context. Those occurrences also share one set of potentials for the word's shape, so
+that frequent mention is not taken for evidence.
 """
 
 from __future__ import annotations
@@ -31,12 +32,14 @@ CUES = {
 }
 LINKING_WORDS = ("is", "was", "number", "no", "ist", "nr", "est", "es")
 
-Shape = IntEnum("Shape", "LOWER TITLE UPPER DIGITS MANY_DIGITS MIXED LONG_MIXED MAILBOX KNOWN_NUMBER", start=0)
+Shape = IntEnum(
+    "Shape", "LOWER CASELESS TITLE MIXED_CASE UPPER DIGITS MANY_DIGITS MIXED LONG_MIXED MAILBOX KNOWN_NUMBER", start=0
+)
 Gap = IntEnum("Gap", "SPACE JOINER OTHER PERIOD LINE_BREAK ASSIGNMENT", start=0)
 
 _GAP_SIGNS = {Gap.SPACE: " ", Gap.JOINER: "-/()_", Gap.PERIOD: ".", Gap.LINE_BREAK: "\n", Gap.ASSIGNMENT: "=:"}
 _GAP_OF_BYTE = np.array([next((g for g in _GAP_SIGNS if chr(code) in _GAP_SIGNS[g]), Gap.OTHER) for code in range(256)])
-_SECRET_CUE = list(CUES).index("secret") + 1
+_FAMILY = np.array([{Shape.MANY_DIGITS: Shape.DIGITS, Shape.MIXED_CASE: Shape.TITLE}.get(each, each) for each in Shape])
 _N_CUES = len(CUES) + 1
 
 # The numbers of values of the properties that each feature combines.
@@ -52,13 +55,15 @@ _FIRST_FEATURES = np.cumsum([0, *map(np.prod, _TEMPLATES)])
 N_FEATURES = int(_FIRST_FEATURES[-1])
 
 # Four kinds of chain edge, by gap and by whether the shapes agree, then skip edges of similar and of equal spelling.
-N_EDGE_KINDS, _FIRST_SKIP_KIND = 6, 4
+# Skip edges to the most frequent words have a kind of their own, as "key: the" says little about any other "the".
+N_EDGE_KINDS, _FIRST_SKIP_KIND = 7, 4
+_FUNCTION_WORDS = 100
 
 
 class SkipChain(NamedTuple):
     """A graph whose node `i` is the code points `start[i]:end[i]` of text `text[i]`.
 
-    `continues[i]` says that a chain edge joins it to node `i - 1`.
+    `continues[i]` says that only a space or a joiner parts it from node `i - 1`.
     """
 
     graph: Graph
@@ -75,7 +80,7 @@ class SkipChain(NamedTuple):
 
 
 def build(texts: pa.Array, known: list[list[Span]], common_words: pa.Array) -> SkipChain:
-    """The graph of `texts`, given each one's pattern matches and the everyday words of the corpus."""
+    """The graph of `texts`, given each one's pattern matches and the corpus's everyday words, commonest first."""
     words = split_words(without_wide_punctuation(texts), NOT_ALPHANUMERIC, lower=False)
     spellings = words.vocabulary.view(pa.large_string())
     folded = pc.utf8_lower(spellings)
@@ -90,16 +95,21 @@ def build(texts: pa.Array, known: list[list[Span]], common_words: pa.Array) -> S
     place = np.arange(len(text)) - words.bounds[text]
     cue *= ~in_match
     is_link = (places_in(folded, pa.array(LINKING_WORDS)) >= 0)[words.codes]
-    node = np.flatnonzero(((shape != Shape.LOWER) | (np.roll(cue, 1) == _SECRET_CUE) & ~in_match) & (cue == 0))
+    shape[cue > 0] = Shape.LOWER
+    first, second, third = (np.roll(cue > 0, back) & (place >= back) for back in (1, 2, 3))
+    stands_out = (shape > Shape.CASELESS) | (first | second | third & np.roll(is_link, 2)) & ~in_match
+    recurs = places_in(pa.array(word_in_text), pa.array(word_in_text[stands_out])) >= 0
+    node = np.flatnonzero(stands_out | recurs & ~in_match)
 
     cue_before, *earlier = (cue.take(node - back, mode="clip") * (place[node] >= back) for back in (1, 2, 3))
     cue_earlier = np.where(is_link.take(node - 2, mode="clip"), earlier[1], earlier[0])
     gap = np.where(place[node] > 0, _gaps(words, ends[node - 1], words.starts[node]), Gap.LINE_BREAK)
     continues = (np.diff(node, prepend=-2) == 1) & (gap <= Gap.JOINER)
-    own, previous = (np.where(shape[each] == Shape.MANY_DIGITS, Shape.DIGITS, shape[each]) for each in (node, node - 1))
+    own, previous = _FAMILY[shape[node]], _FAMILY[shape[node - 1]]
+    in_chain = continues & (own != Shape.LOWER) & (previous != Shape.LOWER)
     same_shape, linked = own == previous, is_link[node - 1]
     # A cue speaks for a whole run of like words, such as the groups of an account number.
-    in_run = continues & same_shape
+    in_run = in_chain & same_shape
     run_start = np.maximum.accumulate(np.arange(len(node)) * ~in_run)
     cue_earlier = np.where(in_run, np.where(cue_before > 0, cue_before, cue_earlier * linked)[run_start], cue_earlier)
     familiar = (places_in(folded, common_words) >= 0)[words.codes[node]]
@@ -107,9 +117,14 @@ def build(texts: pa.Array, known: list[list[Span]], common_words: pa.Array) -> S
 
     shape = shape[node]
     evidence = (shape >= Shape.MAILBOX, cue_before > 0, (cue_earlier > 0) & (linked | in_run))
-    # One or two characters are too little to recognise a word by.
-    hub = _hubs(np.where(end[node] - start[node] > 2, word_in_text[node], -1 - node), np.any(evidence, axis=0))
-    share = 1 / np.bincount(hub)[hub]
+    # One or two characters are too little to recognise a word by, except in scripts where they spell whole names.
+    identity = np.where((end[node] - start[node] > 2) | (shape == Shape.CASELESS), word_in_text[node], -1 - node)
+    is_lower, has_evidence = shape == Shape.LOWER, np.any(evidence, axis=0)
+    is_telling = ~is_lower | evidence[1] & (gap == Gap.ASSIGNMENT)
+    hub = _hubs(identity, 2 * is_telling + has_evidence)
+    # Bare repeats in lower case follow a telling occurrence; however many they are, they do not outvote it.
+    votes = is_telling | ~is_telling[hub]
+    share = votes / np.bincount(hub, votes)[hub]
     properties = (
         (shape, familiar),
         (shape, gap),
@@ -120,10 +135,12 @@ def build(texts: pa.Array, known: list[list[Span]], common_words: pa.Array) -> S
     )
     features = np.stack([*map(np.ravel_multi_index, properties, _TEMPLATES)]) + _FIRST_FEATURES[:-1, None]
 
-    chained, repeated = np.flatnonzero(continues), np.flatnonzero(hub != np.arange(len(hub)))
+    chained, repeated = np.flatnonzero(in_chain), np.flatnonzero(hub != np.arange(len(hub)))
     same_spelling = words.codes[node[repeated]] == words.codes[node[hub[repeated]]]
+    is_function_word = (places_in(folded, common_words[:_FUNCTION_WORDS]) >= 0)[words.codes[node]] & is_lower
+    skip_kinds = _FIRST_SKIP_KIND + np.where(is_function_word[repeated], 2, same_spelling)
     edge_ends = np.concatenate([[chained - 1, chained], [hub[repeated], repeated]], axis=1)
-    edge_kinds = np.concatenate([2 * gap[chained] + same_shape[chained], _FIRST_SKIP_KIND + same_spelling])
+    edge_kinds = np.concatenate([2 * gap[chained] + same_shape[chained], skip_kinds])
     graph = Graph(features, np.stack([share, share, evidence[0], evidence[1], *evidence[1:]]), edge_ends, edge_kinds)
     return SkipChain(graph, text[node], start[node], end[node], continues)
 
@@ -132,6 +149,9 @@ def _shapes(spellings: pa.Array) -> np.ndarray:
     size = pc.binary_length(spellings).to_numpy()
     tests = (pc.ascii_is_decimal, pc.ascii_is_alnum, pc.ascii_is_alpha, pc.utf8_is_title, pc.utf8_is_upper)
     digits, alphanumeric, letters, title, upper = (test(spellings).to_numpy(zero_copy_only=False) for test in tests)
+    capital, caseless = (
+        pc.match_substring_regex(spellings, letter).to_numpy(zero_copy_only=False) for letter in (r"\p{Lu}", r"\p{Lo}")
+    )
     mixed = alphanumeric & ~letters
     choices = {
         Shape.MANY_DIGITS: digits & (size > 4),
@@ -140,6 +160,8 @@ def _shapes(spellings: pa.Array) -> np.ndarray:
         Shape.MIXED: mixed,
         Shape.TITLE: title,
         Shape.UPPER: upper,
+        Shape.MIXED_CASE: capital,
+        Shape.CASELESS: caseless,
     }
     return np.select(list(choices.values()), list(choices), Shape.LOWER)
 
@@ -172,7 +194,7 @@ def _mark_matches(shape: np.ndarray, places: np.ndarray, texts: pa.Array, known:
     return np.bincount(inside, minlength=len(shape)) > 0
 
 
-def _hubs(identity: np.ndarray, has_evidence: np.ndarray) -> np.ndarray:
-    """For each node, the first node of the same identity that has evidence, or else the first of them all."""
-    order = np.lexsort((~has_evidence, identity))
+def _hubs(identity: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """For each node, the first of the highest `rank` among the nodes of the same identity."""
+    order = np.lexsort((-rank, identity))
     return order[identity[order].searchsorted(identity)]
