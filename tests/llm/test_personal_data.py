@@ -14,6 +14,7 @@ from tests.llm.corpus import column, documents, prose, sample_table
 from tests.support import frame, sample
 from wickline.llm import crf, personal_data, queries
 from wickline.llm.pii_patterns import pattern_spans
+from wickline.llm.sampling import SampleSize
 from wickline.llm.tables import DOCUMENTS
 
 
@@ -122,6 +123,12 @@ def test_a_function_word_after_a_cue_leaves_its_other_uses_alone(tagger):
     assert found(tagger, f"password: {word} and so on. " + f"we saw {word} there. " * 5) == [("secret", word)]
 
 
+def test_everyday_words_are_counted_beyond_the_sample(spark):
+    docs = documents(spark, [*(f"often w{number:02}" for number in range(30)), "twice twice", None])
+    fitted = personal_data.fit(docs, sample=SampleSize(rows=2, text_bytes=1000))
+    assert fitted.common_words.to_pylist() == ["often", "twice", *(f"w{number:02}" for number in range(30))]
+
+
 def test_redaction_leaves_everything_else_alone(spark, tagger):
     texts = ["é x@y.org, 10.0.0.1 or +1 (555) 010-0000: Mrs. Quill", "a1.2.3.4@y.org", prose(50, 1), "", None]
     assert column(personal_data.redact(documents(spark, texts), tagger), "text") == [

@@ -6,7 +6,7 @@ to recognise, and carries each finding to the other places in the document where
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm import crf, skip_chain
-from wickline.llm.batches import attach, batch_function, text_of
+from wickline.llm.batches import attach, batch_function, slices, text_of
 from wickline.llm.pii_examples import Annotated, planted
 from wickline.llm.pii_patterns import KINDS, Span, pattern_spans
 from wickline.llm.sampling import SampleSize, labelled_sample
@@ -37,9 +37,19 @@ class Tagger(NamedTuple):
 
 
 def fit(docs: DataFrame, annotated: Sequence[Annotated] = (), sample: SampleSize = SAMPLE) -> Tagger:
-    """Train on a `sample` of `docs` with made-up personal data put in, and on any `annotated` texts of your own."""
+    """Train on a `sample` of `docs` with made-up personal data put in, and on any `annotated` texts of your own.
+
+    The everyday words are counted over all of `docs`.
+    """
     drawn = labelled_sample(docs, docs.selectExpr("doc_id", "0 AS label"), sample)
-    return fit_texts(drawn.texts, sample.rows, annotated)
+    return fit_texts(drawn.texts, sample.rows, annotated, everyday_words(docs))
+
+
+def everyday_words(docs: DataFrame) -> pa.Array:
+    """The 5,000 most frequent words of all documents, commonest first; ties are in alphabetical order."""
+    counts = docs.select(text_of().alias("text")).mapInArrow(_count_slices, "word string, uses bigint")
+    totals = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
+    return _commonest(totals.orderBy(F.desc("uses"), "word").limit(_COMMON_WORDS).toArrow())
 
 
 def find_spans(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -55,10 +65,12 @@ def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return attach(docs, batch_function(partial(_redact, tagger), {"text": "string"})(F.col("text").cast("string")))
 
 
-def fit_texts(texts: pa.Array, n_planted: int, annotated: Sequence[Annotated] = ()) -> Tagger:
-    words = split_words(texts, NOT_ALPHANUMERIC, lower=False)
-    frequent = np.argsort(-np.bincount(words.codes), kind="stable")[:_COMMON_WORDS]
-    common_words = words.vocabulary.take(frequent).view(pa.large_string())
+def fit_texts(
+    texts: pa.Array, n_planted: int, annotated: Sequence[Annotated] = (), common_words: pa.Array | None = None
+) -> Tagger:
+    """Without the `common_words` of a larger corpus, `texts` are taken to be the whole corpus."""
+    if common_words is None:
+        common_words = _commonest(pa.table(_word_counts(texts)))
 
     examples = [*planted(texts.to_pylist(), n_planted), *annotated]
     known = [pattern_spans(example.text) for example in examples]
@@ -91,6 +103,19 @@ def tag_texts(tagger: Tagger, texts: pa.Array) -> list[list[Span]]:
     return spans
 
 
+def _word_counts(texts: pa.Array) -> pa.RecordBatch:
+    words = split_words(texts, NOT_ALPHANUMERIC, lower=False)
+    return pa.record_batch({"word": words.vocabulary.cast(pa.string()), "uses": np.bincount(words.codes)})
+
+
+def _count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_word_counts(batch["text"][part]) for batch in batches for part in slices(batch["text"]))
+
+
+def _commonest(counts: pa.Table) -> pa.Array:
+    return counts.sort_by([("uses", "descending"), ("word", "ascending")])["word"][:_COMMON_WORDS].combine_chunks()
+
+
 def _redact(tagger: Tagger, texts: pa.Array) -> list[list[str | None]]:
     redacted = texts.to_pylist()
     for number, spans in enumerate(tag_texts(tagger, texts)):
