@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import column, documents, prose, sample_table
 from tests.support import frame, sample
 from wickline.llm import crf, personal_data, queries
+from wickline.llm.pii_examples import planted
 from wickline.llm.pii_patterns import pattern_spans
 from wickline.llm.sampling import SampleSize
 from wickline.llm.tables import DOCUMENTS
@@ -118,9 +119,10 @@ def test_words_of_any_case_are_found_with_their_repeats(tagger, kind, lead, firs
     assert found(tagger, later) == []
 
 
-def test_a_function_word_after_a_cue_leaves_its_other_uses_alone(tagger):
+def test_a_function_word_as_a_secret_or_mailbox_leaves_its_other_uses_alone(tagger):
     word = tagger.common_words[0].as_py()
     assert found(tagger, f"password: {word} and so on. " + f"we saw {word} there. " * 5) == [("secret", word)]
+    assert found(tagger, f"{word}@example.org. {word.title()} we saw {word}") == [("email", f"{word}@example.org")]
 
 
 def test_everyday_words_are_counted_beyond_the_sample(spark):
@@ -129,6 +131,11 @@ def test_everyday_words_are_counted_beyond_the_sample(spark):
     assert fitted.common_words.to_pylist() == ["often", "twice", *(f"w{number:02}" for number in range(30))]
 
 
+def test_every_word_of_a_sampled_text_is_trained_on():
+    words = [f"w{number}" for number in range(1010)]
+    assert {word for example in planted([" ".join(words)], 2) for word in example.text.split()} >= set(words)
+
+
 def test_redaction_leaves_everything_else_alone(spark, tagger):
     texts = ["é x@y.org, 10.0.0.1 or +1 (555) 010-0000: Mrs. Quill", "a1.2.3.4@y.org", prose(50, 1), "", None]
     assert column(personal_data.redact(documents(spark, texts), tagger), "text") == [

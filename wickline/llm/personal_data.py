@@ -39,6 +39,7 @@ class Tagger(NamedTuple):
 def fit(docs: DataFrame, annotated: Sequence[Annotated] = (), sample: SampleSize = SAMPLE) -> Tagger:
     """Train on a `sample` of `docs` with made-up personal data put in, and on any `annotated` texts of your own.
 
+    Every sampled text is trained on from end to end, in passages of 40 words, so `sample` is the only bound.
     The everyday words are counted over all of `docs`.
     """
     drawn = labelled_sample(docs, docs.selectExpr("doc_id", "0 AS label"), sample)
@@ -72,7 +73,8 @@ def fit_texts(
     if common_words is None:
         common_words = _commonest(pa.table(_word_counts(texts)))
 
-    examples = [*planted(texts.to_pylist(), n_planted), *annotated]
+    function_words = common_words[: skip_chain.FUNCTION_WORDS].to_pylist()
+    examples = [*planted(texts.to_pylist(), n_planted, function_words), *annotated]
     known = [pattern_spans(example.text) for example in examples]
     chain = skip_chain.build(pa.array([example.text for example in examples]), known, common_words)
     labels = np.zeros(len(chain.text), int)

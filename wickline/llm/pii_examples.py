@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import string
-from collections import Counter
 from collections.abc import Sequence
-from itertools import cycle, islice
+from itertools import batched, cycle, islice
 from random import Random
 from typing import NamedTuple
 
@@ -25,17 +24,23 @@ class Annotated(NamedTuple):
     spans: list[Span]
 
 
-def planted(texts: Sequence[str], count: int) -> list[Annotated]:
-    """`count` passages of `texts`, each with one entity, bare repeats of it, and harmless things that look alike."""
+def planted(texts: Sequence[str], count: int, function_words: Sequence[str] = ()) -> list[Annotated]:
+    """All passages of `texts`, each with one entity, bare repeats of it, and harmless things that look alike.
+
+    Every word of the texts is in a passage. If those are fewer than `count`, they are used again to make up as many.
+    """
     random, examples = Random(0), []
-    passages = [words for text in texts if (words := text.split(None, _PASSAGE_WORDS)[:_PASSAGE_WORDS])]
+    passages = [words for text in texts for words in batched(text.split(), _PASSAGE_WORDS)]
+    count = max(count, len(passages))
     makers = cycle([("name", _person), ("secret", _secret), ("name", _person), ("number", _number)])
     for words, (kind, make) in islice(zip(cycle(passages or [_PLAIN_PASSAGE.split()]), makers), count):
         parts = [(word, "", "") for word in words]
-        mentions, [(commonest, uses)] = make(random), Counter(words).most_common(1)
-        # A secret that happens to be a function word leaves the ordinary uses of that word harmless.
-        if kind == "secret" and uses > 1 and commonest.isalpha() and random.random() < 0.15:
-            mentions = [(f"{random.choice(CUES['secret'])}: ", commonest, "")]
+        mentions, plain = make(random), next((word for word in words if word.islower() and word in function_words), "")
+        # A secret or a mailbox that happens to be a function word leaves the ordinary uses of that word harmless.
+        if plain and kind == "secret" and random.random() < 0.15:
+            mentions = [(f"{random.choice(CUES['secret'])}: ", plain, "")]
+        elif plain and random.random() < 0.1:
+            mentions += [(f"{plain}@example.org", "", ""), (plain.title(), "", "")]
         for before, entity, after in [*mentions, *_decoys(random), *_decoys(random)]:
             parts.insert(random.randint(0, len(parts)), (before, entity, f"{after} {_word(random)}"))
         text, spans = "", []

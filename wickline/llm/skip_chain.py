@@ -39,7 +39,7 @@ Gap = IntEnum("Gap", "SPACE JOINER OTHER PERIOD LINE_BREAK ASSIGNMENT", start=0)
 
 _GAP_SIGNS = {Gap.SPACE: " ", Gap.JOINER: "-/()_", Gap.PERIOD: ".", Gap.LINE_BREAK: "\n", Gap.ASSIGNMENT: "=:"}
 _GAP_OF_BYTE = np.array([next((g for g in _GAP_SIGNS if chr(code) in _GAP_SIGNS[g]), Gap.OTHER) for code in range(256)])
-_FAMILY = np.array([{Shape.MANY_DIGITS: Shape.DIGITS, Shape.MIXED_CASE: Shape.TITLE}.get(each, each) for each in Shape])
+_FAMILY = np.array([{Shape.MANY_DIGITS: Shape.DIGITS, Shape.MIXED_CASE: Shape.TITLE}.get(one, one) for one in Shape])
 _N_CUES = len(CUES) + 1
 
 # The numbers of values of the properties that each feature combines.
@@ -57,7 +57,7 @@ N_FEATURES = int(_FIRST_FEATURES[-1])
 # Four kinds of chain edge, by gap and by whether the shapes agree, then skip edges of similar and of equal spelling.
 # Skip edges to the most frequent words have a kind of their own, as "key: the" says little about any other "the".
 N_EDGE_KINDS, _FIRST_SKIP_KIND = 7, 4
-_FUNCTION_WORDS = 100
+FUNCTION_WORDS = 100
 
 
 class SkipChain(NamedTuple):
@@ -112,8 +112,9 @@ def build(texts: pa.Array, known: list[list[Span]], common_words: pa.Array) -> S
     in_run = in_chain & same_shape
     run_start = np.maximum.accumulate(np.arange(len(node)) * ~in_run)
     cue_earlier = np.where(in_run, np.where(cue_before > 0, cue_before, cue_earlier * linked)[run_start], cue_earlier)
-    familiar = (places_in(folded, common_words) >= 0)[words.codes[node]]
-    familiar |= places_in(pa.array(word_in_text[node]), pa.array(word_in_text[(shape == Shape.LOWER) & ~in_match])) >= 0
+    everyday = (places_in(folded, common_words) >= 0)[words.codes[node]]
+    familiar = places_in(pa.array(word_in_text[node]), pa.array(word_in_text[(shape == Shape.LOWER) & ~in_match])) >= 0
+    familiar |= everyday
 
     shape = shape[node]
     evidence = (shape >= Shape.MAILBOX, cue_before > 0, (cue_earlier > 0) & (linked | in_run))
@@ -128,7 +129,7 @@ def build(texts: pa.Array, known: list[list[Span]], common_words: pa.Array) -> S
     properties = (
         (shape, familiar),
         (shape, gap),
-        (shape, familiar),
+        (shape, everyday),
         (cue_before, shape),
         (cue_before, gap),
         (cue_earlier, shape, linked),
@@ -137,7 +138,7 @@ def build(texts: pa.Array, known: list[list[Span]], common_words: pa.Array) -> S
 
     chained, repeated = np.flatnonzero(in_chain), np.flatnonzero(hub != np.arange(len(hub)))
     same_spelling = words.codes[node[repeated]] == words.codes[node[hub[repeated]]]
-    is_function_word = (places_in(folded, common_words[:_FUNCTION_WORDS]) >= 0)[words.codes[node]] & is_lower
+    is_function_word = (places_in(folded, common_words[:FUNCTION_WORDS]) >= 0)[words.codes[node]] & is_lower
     skip_kinds = _FIRST_SKIP_KIND + np.where(is_function_word[repeated], 2, same_spelling)
     edge_ends = np.concatenate([[chained - 1, chained], [hub[repeated], repeated]], axis=1)
     edge_kinds = np.concatenate([2 * gap[chained] + same_shape[chained], skip_kinds])
