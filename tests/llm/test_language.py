@@ -43,6 +43,21 @@ def test_rare_languages_short_texts_and_texts_without_letters(spark):
     assert result.score[:4].between(0.5, 1).all() and (result.score[4:] == 0).all()
 
 
+def test_n_grams_at_the_end_of_long_texts_are_learned(spark):
+    opening = prose(600, 0)
+    labelled = [(n, f"{opening} {prose(300, n, SYLLABLES[name])}", name) for n, name in enumerate([*SYLLABLES] * 2)]
+    model = language.fit(table(spark, DOCUMENTS, labelled))
+    texts = pa.array([text for _, text, _ in labelled])
+    assert set(model.grams) == {gram for _, grams in language.spectrum(texts) for gram in grams}
+
+
+def test_landmarks_are_whole_texts_within_the_budget_and_of_every_language(spark):
+    labelled = [(0, "ka" * 99, "open"), (1, "lo mi", "open"), (2, "ak ol im us et", "shut"), (3, "zz" * 99, "shut")]
+    model = language.fit(table(spark, DOCUMENTS, labelled), landmark_bytes=20)
+    texts = pa.array(["lo mi", "ak ol im us et"])
+    assert set(model.grams) == {gram for _, grams in language.spectrum(texts) for gram in grams}
+
+
 def test_held_out_accuracy_on_the_sample(spark):
     result = frame(queries.language_id(spark, sample("sf0.01"))).merge(sample_table(DOCUMENTS))
     assert result.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in result.doc_id]

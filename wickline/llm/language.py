@@ -48,12 +48,12 @@ def fit(
     landmarks: int = 256,
     ridge: float = 0.01,
     sample: SampleSize = SAMPLE,
-    landmark_chars: int = 2_000,
+    landmark_bytes: int = 1 << 20,
 ) -> LanguageModel:
     """Learn from a `sample` of the documents whose `lang` is not null, in which all languages count alike.
 
-    A landmark is the first `landmark_chars` characters of a sampled text, which bounds the size of the model. The
-    texts that are compared with the landmarks, in training and in scoring, are read whole.
+    The landmarks are whole sampled texts, chosen to fit `landmark_bytes` together, which bounds the size of the
+    model. The texts that are compared with the landmarks, in training and in scoring, are read whole too.
     """
     drawn = labelled_sample(labelled, labelled.selectExpr("doc_id", "string(lang) AS label"), sample)
     readable = np.flatnonzero(_has_letter(drawn.texts))
@@ -61,8 +61,7 @@ def fit(
         return LanguageModel([], np.empty(0, np.int64), np.empty((0, 0), np.float32))
     whole, labels = drawn.texts.take(readable), drawn.labels[readable]
 
-    # The sample takes the languages in turn, so its first texts are an even choice of landmarks.
-    basis = pc.utf8_slice_codeunits(whole[: max(landmarks, 2 * len(drawn.names))], 0, landmark_chars)
+    basis = _landmarks(whole, labels, max(landmarks, 2 * len(drawn.names)), landmark_bytes)
     landmark, gram = map(np.concatenate, zip(*spectrum(basis)))
     grams, column = np.unique(gram, return_inverse=True)
     presence = np.zeros((len(grams), len(basis)), np.uint8)
@@ -108,6 +107,20 @@ def spectrum(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         keys = keys >> 8
 
 
+def _landmarks(texts: pa.Array, labels: np.ndarray, count: int, budget: int) -> pa.Array:
+    """Up to `count` texts that fit their language's equal share of `budget` bytes; if none does, its shortest."""
+    sizes, languages, chosen = pc.binary_length(texts).to_numpy(), np.unique(labels), []
+    for label in languages:
+        own, room, taken = np.flatnonzero(labels == label), budget // len(languages), []
+        for number in own:
+            if sizes[number] <= room:
+                taken.append(number)
+                room -= int(sizes[number])
+        chosen += enumerate(taken or [own[sizes[own].argmin()]])
+    # The languages take turns, so each has as many landmarks as the others.
+    return texts.take([number for _, number in sorted(chosen)[:count]])
+
+
 def _presence_product(texts: pa.Array, grams: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """The texts' sparse presence vectors, scaled to length 1, times a `matrix` with a row for each of `grams`."""
     product, sizes = np.zeros((len(texts), matrix.shape[1])), np.zeros(len(texts))
