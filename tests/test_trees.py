@@ -10,7 +10,7 @@ import pytest
 from tests import brute_force, made_up
 from tests.support import area_under_curve, assert_same_rows, frame, run_sql, sample
 from wickline import jobs, plans
-from wickline.models import trees
+from wickline.models import forests, trees
 from wickline.models.boosting import FALLBACK, PRIMARY
 from wickline.models.pooled import SavedTrees
 from wickline.operators import folds
@@ -87,6 +87,37 @@ def test_more_oversized_models_take_no_more_jobs(spark, market, limit):
     assert area_under_curve(frame(scores).query("symbol == 'zigzag'")) > 0.75
 
 
+def noise_rows(spark, n_rows, n_models):
+    """Random features, with a label that leans on the first."""
+    features = f"array({', '.join(f'randn({seed})' for seed in range(len(FEATURES)))}) AS features"
+    rows = spark.range(0, n_rows, 1, 2).selectExpr(f"id % {n_models} AS model", "id AS row", features)
+    return rows.selectExpr("*", "row AS id", "int(features[0] + randn(99) > 0) AS target_up").localCheckpoint()
+
+
+def test_a_level_of_an_oversized_tree_takes_one_job(spark, limit):
+    def jobs_for(n_trees):
+        group = f"{n_trees} oversized trees"
+        spark.sparkContext.setJobGroup(group, group)
+        forests.fit(rows, ["model"], PRIMARY._replace(trees=n_trees))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    rows = noise_rows(spark, 1000, 1)
+    limit(TREE_ROWS, 300)
+    assert jobs_for(3) - jobs_for(1) == 2 * PRIMARY.depth
+
+
+def test_sums_that_are_added_up_by_a_shuffle_give_the_same_trees(spark, limit, monkeypatch):
+    def run():
+        return forests.score(rows, forests.fit(rows, ["model"], PRIMARY._replace(trees=3)).rows, ["model"]).toArrow()
+
+    rows = noise_rows(spark, 1500, 2)
+    in_tasks = run()
+    limit(TREE_ROWS, 300)
+    monkeypatch.setattr(forests, "_MAX_COLLECTED", 1)
+    monkeypatch.setattr(forests, "_TREES_PER_STORE", 1)
+    assert_same_rows(run(), in_tasks, tolerance=0)
+
+
 def test_importance_points_at_the_planted_feature(spark, market):
     result = frame(plans.tree_feature_importance(spark, market), "importance_rank")
     assert set(result.symbol) == {"zigzag", "small"}
