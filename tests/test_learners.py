@@ -1,12 +1,14 @@
 """The two NumPy learners that run inside tasks."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from wickline.models import newton
+from wickline.models import boosting, newton
 from wickline.models.boosting import FALLBACK, PRIMARY, Boosting, boost
 from wickline.models.bundles import whole_groups
 
@@ -69,6 +71,42 @@ def test_single_precision_features_give_a_large_model_the_same_splits():
     np.testing.assert_array_equal([single.feature, single.last_left_bin], [double.feature, double.last_left_bin])
 
 
+def peak_bytes(sizes, preset, train_share=1.0):
+    """The most memory that growing a few trees takes, for models of the given sizes on noise."""
+    random, n_rows = np.random.default_rng(7), sum(sizes)
+    x, y = random.normal(size=(n_rows, 28)).astype(np.float32), random.integers(0, 2, n_rows).astype(float)
+    is_train = np.concatenate([np.arange(size) < train_share * size for size in sizes])
+    tracemalloc.start()
+    try:
+        boost(x, y, is_train, np.cumsum([0, *sizes]), preset._replace(trees=2))
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_working_memory_stays_level_as_small_models_multiply():
+    assert peak_bytes([250] * 160, PRIMARY) < 2 * peak_bytes([250] * 40, PRIMARY)
+
+
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("preset", [PRIMARY, FALLBACK, FALLBACK._replace(rate=1.0, balanced=True, bins=20)])
+@pytest.mark.parametrize("sizes", [[2, 39, 41, 90, 260, 400], [700, 1500]])
+@pytest.mark.parametrize("up_share", [0.5, 0.02])
+def test_bands_find_the_splits_that_scoring_every_bin_finds(preset, sizes, up_share, monkeypatch):
+    random, bounds = np.random.default_rng(8), np.cumsum([0, *sizes])
+    x = random.normal(size=(bounds[-1], 8))
+    x[:, 1], x[:, 2], x[:, 3], x[:, 4] = x[:, 0], -x[:, 0], x[:, 3].round(), 1
+    y, is_train = (random.random(len(x)) < up_share * (1 + x[:, 0])).astype(float), random.random(len(x)) < 0.95
+    y[bounds[:-1]], y[bounds[:-1] + 1], is_train[bounds[:-1]], is_train[bounds[:-1] + 1] = 0, 1, True, True
+
+    probability, forests = boost(x, y, is_train, bounds, preset._replace(trees=30))
+    monkeypatch.setattr(boosting, "_SMALL_ROWS", 0)
+    expected, searched = boost(x, y, is_train, bounds, preset._replace(trees=30))
+    np.testing.assert_array_equal(probability, expected)
+    for forest, plain in zip(forests, searched):
+        np.testing.assert_array_equal([forest.feature, forest.last_left_bin], [plain.feature, plain.last_left_bin])
+
+
 def test_a_model_ignores_its_neighbours_and_its_test_rows():
     x, y = planted(900, seed=3)
     is_train, preset = np.arange(900) % 300 < 250, PRIMARY._replace(trees=40)
