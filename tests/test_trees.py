@@ -145,6 +145,16 @@ def test_the_placeholder_label_leans_predictions_down(spark):
     assert result.changes_call.equals((result.probability_with >= 0.5) != (result.probability_without >= 0.5))
 
 
+def test_both_placeholder_models_are_grown_in_one_step(spark, market, capsys):
+    compared = plans.last_label_bias(spark, market)
+    compared.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    result = frame(compared, "symbol")
+    for column, train_on_last in (("probability_with", True), ("probability_without", False)):
+        alone = trees.score_newest(read_features(spark, market), train_on_last=train_on_last)
+        assert result[column].tolist() == frame(alone, "symbol").probability_up.dropna().tolist()
+
+
 def test_direction_report_on_the_sample(spark, tmp_path):
     data_dir = sample("sf0.01")
     result = frame(jobs.direction_report(spark, data_dir, str(tmp_path)), "symbol")
