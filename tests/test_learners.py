@@ -159,3 +159,11 @@ def test_batches_are_regrouped_without_cutting_a_group(later_starts, batch_rows)
     regrouped = list(whole_groups(iter(table.to_batches(batch_rows))))
     assert all(part["_first"][0].as_py() for part in regrouped)
     assert pa.concat_tables(regrouped).equals(table)
+
+
+def test_small_batches_are_gathered_into_bundles_of_the_wanted_size():
+    table = pa.table({"_first": np.arange(1000) % 7 == 0, "row": range(1000)})
+    bundles = list(whole_groups(iter(table.to_batches(10)), least_rows=200))
+    assert all(200 <= len(bundle) <= 217 for bundle in bundles[:-1]) and len(bundles) == 5
+    assert all(bundle["_first"][0].as_py() for bundle in bundles)
+    assert pa.concat_tables(bundles).equals(table)
