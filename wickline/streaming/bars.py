@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -20,7 +21,7 @@ from wickline.sources.settings import read_settings
 from wickline.sources.tables import CANDLE_FEED, Schema
 from wickline.stores.bars import BarStore
 from wickline.stores.table import SymbolTable, Table
-from wickline.streaming.feeds import Feed, Live, Sink
+from wickline.streaming.feeds import Feed, Job, Live, Sink
 
 _LIVE_INDICATORS = (
     partial(indicators.returns, periods=[1]),
@@ -46,6 +47,10 @@ _PREDICTION_ROW: Schema = {
 }
 
 
+def _redoing_history(name: str, merge: Callable[[DataFrame, str], None]) -> Job:
+    return lambda stream: [Sink(name, stream, merge, redoes_history=True)]
+
+
 def stream_indicators(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Live()
 ) -> DataFrame:
@@ -58,7 +63,7 @@ def stream_indicators(
         tails = store.newest(extend(changed, wanted=str(reach(*_LIVE_INDICATORS))), ["high", "low", "close", "n_older"])
         current.refresh(changed, extend(at_latest_bar(tails, *_LIVE_INDICATORS), n_bars="n_bars + n_older"), label)
 
-    feed.run(spark, data_dir, output, [CANDLE_FEED], lambda stream: [Sink("indicators", stream, merge)])
+    feed.run(spark, data_dir, output, [CANDLE_FEED], _redoing_history("indicators", merge))
     return current.read()
 
 
@@ -74,7 +79,7 @@ def stream_prediction_refresh(
         recent = recent_bars(store.newest(bars_wanted(changed, settings), FEATURE_INPUTS), settings)
         current.refresh(changed, validated_directions(model_rows(recent)).where("prediction IS NOT NULL"), label)
 
-    feed.run(spark, data_dir, output, [CANDLE_FEED], lambda stream: [Sink("predictions", stream, merge)])
+    feed.run(spark, data_dir, output, [CANDLE_FEED], _redoing_history("predictions", merge))
     return current.read()
 
 
@@ -104,5 +109,5 @@ def stream_model_serving(
         label, history = next(iter(CANDLE_FEED.deliveries_at(CANDLE_FEED.read(spark, data_dir), [since]).items()))
         merge(history, label)
     later = replace(CANDLE_FEED, since=since)
-    feed.run(spark, data_dir, output, [later], lambda stream: [Sink("scores", stream, merge)])
+    feed.run(spark, data_dir, output, [later], _redoing_history("scores", merge))
     return scores.read()

@@ -20,13 +20,17 @@ _FEW_PARTS = 8
 
 
 class Sink(NamedTuple):
-    """A stream and its `merge(rows, label)`. A replayed micro-batch comes with the label it had before."""
+    """A stream and its `merge(rows, label)`. A replayed micro-batch comes with the label it had before.
+
+    A sink that `redoes_history` works through a symbol's stored rows again in every batch that touches the symbol.
+    """
 
     name: str
     stream: DataFrame
     merge: Callable[[DataFrame, str], object]
     mode: str = "append"
     has_state: bool = False
+    redoes_history: bool = False
 
     def start(self, output: str, every: str | None, state_partitions: int | None) -> StreamingQuery:
         """Start or resume from the checkpoint in `output`."""
@@ -90,19 +94,24 @@ class Replay:
     One pass sorts the rows by hour of arrival into parts of about `batch_bytes`, and at least `batches` of them.
     The parts then enter an inbox one by one, each as a micro-batch. A watermark moves only between batches, so
     their size, and not the archive's, bounds a job's state.
+
+    A job that redoes history has no such state, and each further part can cost it as much as the whole archive.
+    Unless `batch_bytes` is given, it gets just `batches` parts, which keeps its work in proportion to the archive.
     """
 
     batches: int = 3
     batch_bytes: int | None = None
 
     def run(self, spark: SparkSession, data_dir: str, output: str, tables: Sequence[Landed], job: Job) -> None:
-        archive_bytes = sum(folders.size(spark, table.path(data_dir)).bytes for table in tables)
-        count = max(self.batches, -(-archive_bytes // (self.batch_bytes or _usual_batch_bytes(spark))))
+        sinks = job(*(_stream(spark, table, f"{output}/inbox/{table.name}/*") for table in tables))
+        count = self.batches
+        if self.batch_bytes or not all(sink.redoes_history for sink in sinks):
+            archive_bytes = sum(folders.size(spark, table.path(data_dir)).bytes for table in tables)
+            count = max(count, -(-archive_bytes // (self.batch_bytes or _usual_batch_bytes(spark))))
         n_rows = sum(
             _sort_into_parts(spark, table, data_dir, f"{output}/waiting/{table.name}", count) for table in tables
         )
         live = Live(state_partitions=runtime.task_count(spark, n_rows // count))
-        sinks = job(*(_stream(spark, table, f"{output}/inbox/{table.name}/*") for table in tables))
         for number in range(count):
             due = [
                 table.name for table in tables if folders.exists(spark, f"{output}/waiting/{table.name}/part={number}")
