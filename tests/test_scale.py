@@ -6,10 +6,12 @@ from unittest import mock
 import pytest
 
 from tests import made_up
-from tests.support import sample
+from tests.support import assert_same_rows, sample
 from wickline import archive, plans, runtime
+from wickline.models import serving
+from wickline.operators.features import read_features
 from wickline.sources.payloads import parse_payloads, unnest_ticks
-from wickline.sources.tables import CHART_PAYLOADS, PREDICTION_RECORDS
+from wickline.sources.tables import CANDLE_FEED, CHART_PAYLOADS, PREDICTION_RECORDS
 
 
 @pytest.fixture
@@ -41,6 +43,20 @@ def test_whole_series_are_shuffled_once_from_feed_to_result(spark, plan_of, quer
     assert shuffles(plan_of(query(spark, sample("sf0.001")))) == 1
 
 
+def test_serving_models_are_fitted_where_their_series_lie(spark, plan_of, limit, tmp_path):
+    feed = made_up.bars("A", made_up.walk(300, 1)) + made_up.bars("short", made_up.walk(70, 2), 1000)
+    features = read_features(spark, made_up.land(tmp_path, CANDLE_FEED, feed + made_up.bars("flat", [1] * 99, 2000)))
+    models = serving.fit_models(features)
+    assert shuffles(plan_of(models)) == 1
+    assert sorted(models.where("coefficients IS NULL").select("symbol", "n_train").collect()) == [
+        ("flat", 49),
+        ("short", 20),
+    ]
+    in_tasks = serving.score(features, models.dropna()).toArrow()
+    limit(runtime.LOGISTIC_ROWS, 100)
+    assert_same_rows(serving.score(features, serving.fit_models(features).dropna()), in_tasks, tolerance=1e-7)
+
+
 def test_features_stay_in_the_jvm_and_read_only_their_columns(spark, plan_of):
     plan = plan_of(plans.feature_table(spark, sample("sf0.001")))
     assert not re.search("Python|Arrow|received_at|num_trades", plan)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline import runtime
 from wickline.functions.columns import extend
 from wickline.models import logistic
+from wickline.models.bundles import Bundle, Picked, as_columns, map_bundles
 from wickline.operators import folds
 from wickline.operators.features import FEATURES
-from wickline.operators.series import Series
+from wickline.operators.series import Series, union
 from wickline.sources.tables import Schema
 from wickline.stores.export import Export
 
@@ -22,12 +26,14 @@ SERVED_SCORE: Schema = {
     "predicted_up": "int",
 }
 
+_VECTORS: Schema = dict.fromkeys(("means", "scales", "coefficients"), "array<double>")
+_FITTED: Schema = {"n_train": "bigint", **_VECTORS}
 _MODEL: Schema = {
     "symbol": "string",
     "n_train": "bigint",
     "trained_until": "timestamp",
     "feature_order": "array<string>",
-    **dict.fromkeys(("means", "scales", "coefficients"), "array<double>"),
+    **_VECTORS,
 }
 _FEATURE_ORDER = f"array({', '.join(map(repr, FEATURES))})"
 
@@ -38,14 +44,35 @@ def model_files(spark: SparkSession, folder: str) -> Export:
 
 
 def fit_models(features: Series, c_value: float = logistic.DEFAULT_C) -> DataFrame:
-    """Per symbol with a labelled feature row, `n_train` and its model; `coefficients` are null if it has none."""
-    labelled = features.where("label_known").extend(is_test="false")
-    examples = labelled.numbered("row_index", "n_rows").checkpoint().regrouped()
+    """Per symbol with a labelled feature row, `n_train` and its model; `coefficients` are null if it has none.
+
+    A series of up to `LOGISTIC_ROWS` rows is fitted inside the task that holds it, and longer ones across the cluster.
+    """
+    labelled = features.where("label_known").recounted(runtime.LOGISTIC_ROWS)
+    fit = partial(_fit_bundle, c_value)
+    parts = [map_bundles(rows, labelled.keys, ["symbol", "open_time"], fit, _FITTED) for rows in labelled.whole]
+    if labelled.split is not None:
+        parts.append(_fit_across_cluster(labelled.split_only(), c_value))
+    return extend(union(parts).withColumnRenamed("open_time", "trained_until"), feature_order=_FEATURE_ORDER)
+
+
+def _fit_bundle(c_value: float, bundle: Bundle) -> Picked:
+    models = []
+    for rows in bundle.models():
+        model = (None, None, None)
+        if len(rows) >= MIN_TRAIN_ROWS and bundle.has_both_labels(rows):
+            fitted = logistic.fit_rows(bundle.x[rows], bundle.y[rows], c_value)
+            model = (fitted.mean, fitted.scale, fitted.search.point)
+        models.append((rows[-1], len(rows), *model))
+    return as_columns(models)
+
+
+def _fit_across_cluster(labelled: Series, c_value: float) -> DataFrame:
+    examples = labelled.extend(is_test="false").numbered("row_index", "n_rows").checkpoint()
     enough = examples.where(f"n_rows >= {MIN_TRAIN_ROWS}")
     fitted = logistic.fit_across_cluster(folds.design_matrix(enough), ["symbol"], [c_value]).rows
     models = fitted.select("symbol", "coefficients").join(folds.scaling_vectors(enough), "symbol")
-    sizes = examples.summarise(n_train="count(*)", trained_until="max(open_time)")
-    return extend(sizes.join(models, "symbol", "left"), feature_order=_FEATURE_ORDER)
+    return examples.summarise(n_train="count(*)", open_time="max(open_time)").join(models, "symbol", "left")
 
 
 def score(features: Series, models: DataFrame) -> DataFrame:
