@@ -88,6 +88,11 @@ def test_working_memory_stays_level_as_small_models_multiply():
     assert peak_bytes([250] * 160, PRIMARY) < 2 * peak_bytes([250] * 40, PRIMARY)
 
 
+def test_working_memory_stays_level_as_expanding_folds_multiply():
+    folds = [170, 190, 210, 230, 250]
+    assert peak_bytes(folds * 40, PRIMARY, train_share=0.9) < 2 * peak_bytes(folds * 10, PRIMARY, train_share=0.9)
+
+
 @pytest.mark.filterwarnings("error")
 @pytest.mark.parametrize("preset", [PRIMARY, FALLBACK, FALLBACK._replace(rate=1.0, balanced=True, bins=20)])
 @pytest.mark.parametrize("sizes", [[2, 39, 41, 90, 260, 400], [700, 1500]])
