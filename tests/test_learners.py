@@ -93,6 +93,10 @@ def test_working_memory_stays_level_as_expanding_folds_multiply():
     assert peak_bytes(folds * 40, PRIMARY, train_share=0.9) < 2 * peak_bytes(folds * 10, PRIMARY, train_share=0.9)
 
 
+def test_rows_that_are_only_scored_take_little_working_memory():
+    assert peak_bytes([1000] * 100, PRIMARY, train_share=0.25) < 400 * 100_000
+
+
 @pytest.mark.filterwarnings("error")
 @pytest.mark.parametrize("preset", [PRIMARY, FALLBACK, FALLBACK._replace(rate=1.0, balanced=True, bins=20)])
 @pytest.mark.parametrize("sizes", [[2, 39, 41, 90, 260, 400], [700, 1500]])
