@@ -97,6 +97,10 @@ def test_rows_that_are_only_scored_take_little_working_memory():
     assert peak_bytes([1000] * 100, PRIMARY, train_share=0.25) < 400 * 100_000
 
 
+def test_a_long_series_takes_less_working_memory_than_its_features():
+    assert peak_bytes([200_000], PRIMARY) < 200_000 * 28 * 4
+
+
 @pytest.mark.filterwarnings("error")
 @pytest.mark.parametrize("preset", [PRIMARY, FALLBACK, FALLBACK._replace(rate=1.0, balanced=True, bins=20)])
 @pytest.mark.parametrize("sizes", [[2, 39, 41, 90, 260, 400], [700, 1500]])
