@@ -101,6 +101,10 @@ def test_a_long_series_takes_less_working_memory_than_its_features():
     assert peak_bytes([200_000], PRIMARY) < 200_000 * 28 * 4
 
 
+def test_short_histories_do_not_pay_for_the_bins_of_a_long_one():
+    assert peak_bytes([60] * 400 + [670], PRIMARY) < 4 * peak_bytes([60] * 160, PRIMARY)
+
+
 @pytest.mark.filterwarnings("error")
 @pytest.mark.parametrize("preset", [PRIMARY, FALLBACK, FALLBACK._replace(rate=1.0, balanced=True, bins=20)])
 @pytest.mark.parametrize("sizes", [[2, 39, 41, 90, 260, 400], [700, 1500]])
