@@ -105,6 +105,10 @@ def test_short_histories_do_not_pay_for_the_bins_of_a_long_one():
     assert peak_bytes([60] * 400 + [670], PRIMARY) < 4 * peak_bytes([60] * 160, PRIMARY)
 
 
+def test_working_memory_stays_level_for_trees_whose_every_node_splits():
+    assert peak_bytes([250] * 160, FALLBACK) < 2 * peak_bytes([250] * 40, FALLBACK)
+
+
 @pytest.mark.filterwarnings("error")
 @pytest.mark.parametrize("preset", [PRIMARY, FALLBACK, FALLBACK._replace(rate=1.0, balanced=True, bins=20)])
 @pytest.mark.parametrize("sizes", [[2, 39, 41, 90, 260, 400], [700, 1500]])
