@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from wickline.models import boosting, newton
+from wickline.models import boosting, newton, splits
 from wickline.models.boosting import FALLBACK, PRIMARY, Boosting, boost
 from wickline.models.bundles import whole_groups
 
@@ -128,6 +128,37 @@ def test_bands_find_the_splits_that_scoring_every_bin_finds(preset, sizes, up_sh
         np.testing.assert_array_equal([forest.feature, forest.last_left_bin], [plain.feature, plain.last_left_bin])
 
 
+def exactly_scored_splits(sizes, preset, monkeypatch):
+    """How many splits of an average node are scored in double precision, for models of the given sizes on noise."""
+    random, counts, scored = np.random.default_rng(9), [], splits._scored
+    x, y = random.normal(size=(sum(sizes), 28)), random.integers(0, 2, sum(sizes)).astype(float)
+    monkeypatch.setattr(splits, "_scored", lambda slope, *rest: counts.append(slope.size) or scored(slope, *rest))
+    boost(x, y, np.ones(len(y), bool), np.cumsum([0, *sizes]), preset._replace(trees=10))
+    return sum(counts) / (10 * len(sizes) * (2**preset.depth - 1))
+
+
+def test_only_a_few_splits_of_a_node_are_scored_exactly(monkeypatch):
+    assert exactly_scored_splits([170, 190, 210, 230, 250], PRIMARY, monkeypatch) < 3
+
+
+@pytest.mark.filterwarnings("error")
+@settings(max_examples=60, deadline=None, database=None)
+@given(st.integers(0, 10**6), st.lists(st.integers(2, 700), min_size=1, max_size=3), st.sampled_from([1, 3, 20]))
+def test_rounding_never_loses_the_best_split(seed, sizes, min_leaf_rows):
+    random, n_rows, n_nodes = np.random.default_rng(seed), sum(sizes), 4 * len(sizes)
+    codes = random.integers(0, [[1], [2], [7], [255], [255]], (5, n_rows)).astype(np.uint8)
+    node = 4 * np.arange(len(sizes)).repeat(sizes) + random.choice(4, n_rows, p=random.dirichlet([0.5] * 4))
+    y = (random.random(n_rows) < random.choice([0, 0.01, 0.5], n_nodes)[node]).astype(float)
+    margin = random.normal(random.choice([-12, 0], n_nodes)[node], random.choice([0, 0.1, 15], n_nodes)[node])
+    pairs = boosting.derivatives(margin, y, np.ones(n_rows), 3.0 * 2**10)
+    sums = splits.left_sums(codes, pairs, node, n_nodes, 255)
+
+    bands = splits.Bands(codes, np.array(sizes))
+    found, left = bands.best_splits(np.arange(5), pairs, node, sums[:, 0, -1], min_leaf_rows)
+    np.testing.assert_array_equal(found, splits.best_splits(sums, np.bincount(node, minlength=n_nodes), min_leaf_rows))
+    np.testing.assert_array_equal(left, sums[np.arange(n_nodes), found[0], np.minimum(found[1], 254)])
+
+
 def test_a_model_ignores_its_neighbours_and_its_test_rows():
     x, y = planted(900, seed=3)
     is_train, preset = np.arange(900) % 300 < 250, PRIMARY._replace(trees=40)
