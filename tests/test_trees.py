@@ -16,7 +16,7 @@ from wickline.models.pooled import SavedTrees
 from wickline.operators import folds
 from wickline.operators.features import FEATURES, read_features
 from wickline.plain_sql import statement
-from wickline.runtime import TREE_ROWS
+from wickline.runtime import TASK_ROWS, TREE_ROWS
 from wickline.sources.records import RECORD
 from wickline.sources.tables import CANDLE_FEED, CHART_PAYLOADS, WATCHLIST
 
@@ -87,6 +87,18 @@ def test_more_oversized_models_take_no_more_jobs(spark, market, limit):
     assert area_under_curve(frame(scores).query("symbol == 'zigzag'")) > 0.75
 
 
+def test_folds_are_dealt_to_more_tasks_as_their_rows_grow(spark, market, limit):
+    def scores(n_folds):
+        examples = folds.fold_examples(read_features(spark, market), folds.WalkForward(folds=n_folds))
+        assert examples.tasks == spark.sparkContext.defaultParallelism
+        return trees.score(examples, settings=PRIMARY._replace(trees=2))
+
+    one_task_per_core = scores(5).toArrow()
+    limit(TASK_ROWS, 3000)
+    assert [scores(n_folds).rdd.getNumPartitions() for n_folds in (1, 5)] == [3, 21]
+    assert_same_rows(scores(5), one_task_per_core, tolerance=0)
+
+
 def noise_rows(spark, n_rows, n_models):
     """Random features, with a label that leans on the first."""
     features = f"array({', '.join(f'randn({seed})' for seed in range(len(FEATURES)))}) AS features"

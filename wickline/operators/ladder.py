@@ -163,7 +163,8 @@ def run_histories(runs: DataFrame, ladder: Sequence[Rung] = LADDER) -> Histories
     keys = [*RUN, "candle_minutes", "first_open_time"]
     candles = resample(unnest_ticks(accepted, *keys, "origin", ticks="ticks"), "candle_minutes", keys, "origin")
     kept = candles.where("open_time >= first_open_time").drop("first_open_time")
-    return Histories(choices.rows.drop("ticks", "origin"), Series.of_short(kept, RUN, tasks))
+    series = Series.of_short(kept, RUN, tasks, choices.figures["candles"])
+    return Histories(choices.rows.drop("ticks", "origin"), series)
 
 
 def _within_reach(feed: DataFrame, as_of: datetime, ladder: Sequence[Rung]) -> DataFrame:
