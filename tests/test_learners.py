@@ -105,6 +105,12 @@ def test_short_histories_do_not_pay_for_the_bins_of_a_long_one():
     assert peak_bytes([60] * 400 + [670], PRIMARY) < 4 * peak_bytes([60] * 160, PRIMARY)
 
 
+def test_histories_of_a_month_are_grown_in_few_batches():
+    sizes = np.array([650, 170] * 80)
+    batches = [sizes[batch].tolist() for batch in boosting._batches(sizes)]
+    assert batches == [[650] * 40, [650] * 40, [170] * 80]
+
+
 def test_working_memory_stays_level_for_trees_whose_every_node_splits():
     assert peak_bytes([250] * 160, FALLBACK) < 2 * peak_bytes([250] * 40, FALLBACK)
 

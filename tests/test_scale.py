@@ -9,6 +9,7 @@ from tests import made_up
 from tests.support import assert_same_rows, sample
 from wickline import archive, plans, runtime
 from wickline.models import serving
+from wickline.operators import ladder
 from wickline.operators.features import read_features
 from wickline.sources.payloads import parse_payloads, unnest_ticks
 from wickline.sources.tables import CANDLE_FEED, CHART_PAYLOADS, PREDICTION_RECORDS
@@ -71,6 +72,17 @@ def test_responses_are_parsed_once_and_not_shuffled(spark, plan_of, tmp_path):
         assert (plan.count('{"items":['), shuffles(plan)) == (1, 0)
 
 
+def test_saved_responses_are_read_in_one_pass(spark, plan_of, tmp_path):
+    for name in ("A_2", "A_30", "B_365"):
+        (tmp_path / f"{name}.json").write_text("{}")
+    spark.sparkContext.setJobGroup("saved responses", "saved responses")
+    runs = ladder.read_latest_runs(spark, str(tmp_path), loose_files=True)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("saved responses")
+    assert len(re.findall(r"^\(\d+\) Scan text", plan_of(runs), re.MULTILINE)) == 1
+    found = runs.selectExpr("symbol", "_days_2.body", "_days_7.body", "requested_minutes", "min_required")
+    assert sorted(found.collect()) == [("A", "{}", None, 15, 400), ("B", None, None, 15, 400)]
+
+
 def test_text_in_few_files_is_shared_out_before_it_is_parsed(spark, plan_of):
     rows = plans.record_consistency(spark, sample("sf0.001"))
     plan = plan_of(rows)

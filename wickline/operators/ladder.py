@@ -75,11 +75,16 @@ def gather_runs(
     """
     runs = runtime.measure(with_settings(wanted, settings), earliest="coalesce(unix_micros(min(run_at)), 0)")
     recent = payloads.where(f"run_at >= timestamp_micros({runs.figures['earliest']})")
+    configured = runtime.join_measured(recent, runs, RUN, "inner", ["payload_id"])
+    return _last_responses(configured, [name for name in settings.columns if name not in RUN], ladder)
+
+
+def _last_responses(payloads: DataFrame, carry: Sequence[str] = (), ladder: Sequence[Rung] = LADDER) -> DataFrame:
     response = "max_by(struct(payload_id, http_status, body), payload_id)"
     return summarise(
-        runtime.join_measured(recent, runs, RUN, "inner", ["payload_id"]),
+        payloads,
         RUN,
-        **{name: f"max({name})" for name in settings.columns if name not in RUN},
+        **{name: f"max({name})" for name in carry},
         **{f"_days_{rung.days}": f"{response} FILTER (WHERE lookback_days = {rung.days})" for rung in ladder},
     )
 
@@ -89,12 +94,16 @@ def read_latest_runs(
 ) -> DataFrame:
     """Each symbol's latest run among the responses in `data_dir`, with its settings.
 
-    With `loose_files`, the folder holds saved JSON responses and no watchlist.
+    With `loose_files`, the folder holds saved JSON responses and no watchlist. They are all one run, so no pass over
+    the files is spent on finding the latest.
     """
     forced = overrides.columns(spark)
-    payloads = chart_payload_files(spark, data_dir) if loose_files else CHART_PAYLOADS.read(spark, data_dir)
-    settings = no_settings(spark) if loose_files else read_settings(spark, data_dir)
-    return extend(gather_runs(payloads, summarise(payloads, ["symbol"], run_at="max(run_at)"), settings), **forced)
+    if loose_files:
+        runs = with_settings(_last_responses(chart_payload_files(spark, data_dir)), no_settings(spark))
+    else:
+        payloads, settings = CHART_PAYLOADS.read(spark, data_dir), read_settings(spark, data_dir)
+        runs = gather_runs(payloads, summarise(payloads, ["symbol"], run_at="max(run_at)"), settings)
+    return extend(runs, **forced)
 
 
 def try_rungs(runs: DataFrame, ladder: Sequence[Rung] = LADDER) -> DataFrame:
