@@ -111,6 +111,12 @@ def test_histories_of_a_month_are_grown_in_few_batches():
     assert batches == [[650] * 40, [650] * 40, [170] * 80]
 
 
+def test_short_series_are_not_swept_to_the_length_of_a_long_one():
+    sizes = np.array([1200, 400, 300, 200, 100])
+    bands = splits.Bands(np.zeros((1, sizes.sum()), np.uint8), sizes)
+    assert sizes.sum() <= bands._swept_rows.size < 1.1 * sizes.sum()
+
+
 def test_working_memory_stays_level_for_trees_whose_every_node_splits():
     assert peak_bytes([250] * 160, FALLBACK) < 2 * peak_bytes([250] * 40, FALLBACK)
 
