@@ -153,6 +153,24 @@ def test_only_a_few_splits_of_a_node_are_scored_exactly(monkeypatch):
     assert exactly_scored_splits([170, 190, 210, 230, 250], PRIMARY, monkeypatch) < 3
 
 
+def test_leaves_of_one_row_do_not_have_the_ends_of_every_feature_searched(monkeypatch):
+    searched, accumulated = [], splits._accumulated
+    monkeypatch.setattr(splits, "_accumulated", lambda bands: searched.append(bands.shape[1]) or accumulated(bands))
+    assert exactly_scored_splits([300] * 5, FALLBACK._replace(depth=1), monkeypatch) < 10
+    assert sum(searched) / (10 * 5) < 28
+
+
+def test_a_node_full_of_near_ties_is_scored_from_one_histogram(monkeypatch):
+    x, y = np.random.default_rng(0).normal(size=(1000, 28)), (np.arange(1000) == 0).astype(float)
+    x[1] = x[0]
+    histograms, left_sums, preset = [], splits.left_sums, FALLBACK._replace(trees=40)
+    monkeypatch.setattr(splits, "left_sums", lambda *rows: histograms.append(1) or left_sums(*rows))
+    probability = boost(x, y, np.ones(1000, bool), np.array([0, 1000]), preset)[0]
+    assert 0 < len(histograms) <= preset.trees * preset.depth
+    monkeypatch.setattr(boosting, "_SMALL_ROWS", 0)
+    np.testing.assert_array_equal(probability, boost(x, y, np.ones(1000, bool), np.array([0, 1000]), preset)[0])
+
+
 @pytest.mark.filterwarnings("error")
 @settings(max_examples=60, deadline=None, database=None)
 @given(st.integers(0, 10**6), st.lists(st.integers(2, 700), min_size=1, max_size=3), st.sampled_from([1, 3, 20]))
