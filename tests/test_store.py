@@ -1,5 +1,6 @@
 """Stored tables and the merges built on them, including stops halfway."""
 
+from math import inf, nan
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,11 +8,12 @@ import pytest
 
 from tests import made_up
 from tests.made_up import at
-from tests.support import Stopped, assert_same_rows, frame, records, run_sql, stop_before_writing
+from tests.support import Stopped, assert_same_rows, frame, records, rows_read, run_sql, stop_before_writing
 from wickline import jobs
 from wickline.jobs.exports import candle_files, feature_files
 from wickline.operators.bars import newest_days
 from wickline.plain_sql import statement
+from wickline.runtime import BROADCAST_BYTES
 from wickline.sources.records import valid_records
 from wickline.sources.tables import CANDLE, CANDLE_FEED, CHART_PAYLOADS, PREDICTION_RECORDS, PRICE_TICKS, WATCHLIST
 from wickline.stores.bars import BarStore, FeatureStore
@@ -199,6 +201,37 @@ def test_a_candle_goes_when_its_only_price_is_superseded(spark, tmp_path):
     assert store.candles.read().count() == 0
 
 
+def test_a_merge_looks_up_stored_ticks_once_and_does_not_read_back_its_own(spark, tmp_path):
+    store = CandleStore(spark, str(tmp_path / "out"))
+
+    def merge(label, ids):
+        data_dir = made_up.land(tmp_path / label, PRICE_TICKS, [(n, "A", at(n / 10), 10, 1, at(n)) for n in ids])
+        return rows_read(spark, lambda: store.merge(PRICE_TICKS.read(spark, data_dir), label))
+
+    assert merge("first", range(100)) == 100
+    assert merge("second", range(100, 130)) == 100 + 2 * 30
+    assert records(store.candles.read().select("n_ticks")) == [(130,)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, -1])
+def test_odd_and_repeated_ticks_across_deliveries(spark, tmp_path, limit, broadcast_bytes):
+    limit(BROADCAST_BYTES, broadcast_bytes)
+    store = CandleStore(spark, str(tmp_path))
+
+    def merge(label, ticks):
+        store.merge(spark.createDataFrame(made_up.arrow(PRICE_TICKS, ticks)), label)
+        return records(store.candles.read().select("symbol", "open", "close", "volume", "n_ticks"), "symbol")
+
+    # Made-up damage: messages without a symbol, a time or an id, and numbers that are not finite.
+    damaged = [(1, None, at(1), 1, 1), (2, "A", None, 1, 1), (None, "A", at(3), 1, 1), (3, "A", at(4), nan, inf)]
+    first = [(5, "A", at(1), 10, 1), (5, "A", at(1), 10, 1), (6, "A", at(2), 11, 2), (7, "", at(1), 4, None), *damaged]
+    assert merge("empty", []) == []
+    assert merge("first", first) == merge("again", first) == [("", 4, 4, 0, 1), ("A", 10, 11, 3, 4)]
+    same_id, higher_id, no_id = (5, "A", at(1), 99, 99), (8, "A", at(2), 99, 99), (None, "", at(1), 99, 99)
+    later = [same_id, higher_id, no_id, (9, "A", at(3), 12, 4), (5, "A", at(5), None, 8)]
+    assert merge("later", later) == merge("nothing", []) == [("", 4, 4, 0, 1), ("A", 10, 12, 15, 5)]
+
+
 def test_feature_store_writes_only_what_a_delivery_changes(spark, tmp_path):
     busy, quiet = made_up.bars("busy", made_up.walk(80, 1)), made_up.bars("quiet", made_up.walk(60, 2), 100)
     revised = busy[70] | {"candle_id": 200, "volume": 0}

stream_live_candles: settle a batch's ticks once for both writes

Symptom: Each batch looked up the stored ticks twice, read its own freshly written ticks back twice and deduplicated them a second time.
Evidence: On 2,484,769 ticks: 16,297,820 rows read, 18 file scans, 41 stages, 442 MB shuffled, 1081 CPU s a GB, 92 MB in the largest task, 0.26 GB of disk.
Fix: CandleStore.merge, which candle_store_merge shares, looks up stored ticks once, groups them with the batch and writes ticks and candles from one checkpoint; a message that loses to a stored tick is no longer stored.
Effect: at 1 GB of input CPU 1163 -> 965 s, shuffle 5.79 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.42 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 6845 -> 4992 s, shuffle 59.02 -> 37.07 GB, spill 0.00 -> 0.00 GB, read 34.83 -> 25.54 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 638 -> 453 MB; with hot keys, at 1 GB of input CPU 1242 -> 860 s, shuffle 5.45 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.35 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 336 -> 403 MB.

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions import clock
-from wickline.functions.columns import extend
+from wickline.functions.columns import extend, named
 from wickline.operators import candles
 from wickline.operators.ticks import first_ticks
+from wickline.runtime import checkpoint
 from wickline.sources.tables import PRICE_TICKS
 from wickline.stores.table import DELETED, Table
 
@@ -29,20 +30,38 @@ class CandleStore:
         self.candles = Table(spark, f"{path}/candles", schema, ["symbol", "open_time"], sort_by=["open_time"])
 
     def merge(self, delivery: DataFrame, label: str) -> None:
-        """Store those of the delivery's ticks that are not stored yet, and rebuild the candles that they fall in."""
+        """Store the delivery's ticks that are new or replace stored ones, and rebuild the candles that they fall in."""
         if self.candles.has(label):
             return
-        arrival = {"received_at": "min_by(received_at, tick_id)"}
-        fresh = extend(first_ticks(delivery, **arrival), bucket=clock.bucket_start("ts", self._minutes))
-        known = self.ticks.lookup(fresh.select("symbol", "bucket"), "bucket")
-        unseen = fresh.join(known, ["symbol", "ts", "tick_id"], "left_anti")
-        touched = self.ticks.lookup(self.ticks.add(unseen, label).select("symbol", "bucket"), "bucket")
+        # After a stop between the two writes no tick looks new, though the delivery's candles are still due.
+        resumed = self.ticks.has(label)
+        bucket = clock.bucket_start("ts", self._minutes)
+        stored = self.ticks.lookup(delivery.selectExpr("symbol", f"{bucket} AS bucket"), "bucket")
+        current = checkpoint(_current_ticks(delivery, stored))
+        self.ticks.add(extend(current.where("is_new"), bucket=bucket), label)
         rebuilt = candles.tick_buckets(
-            first_ticks(touched, **arrival),
+            current.where("symbol IS NOT NULL"),
             self._minutes,
             last_ts="max(ts)",
             first_received_at="min(received_at)",
             last_received_at="max(received_at)",
+            has_new="bool_or(is_new)",
         )
+        due = rebuilt if resumed else rebuilt.where("has_new")
         # A late message with a lower id can take away the only price of a stored candle.
-        self.candles.add(rebuilt.selectExpr("*", f"close IS NULL AS {DELETED}"), label)
+        self.candles.add(due.selectExpr("*", f"close IS NULL AS {DELETED}"), label)
+
+
+def _current_ticks(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per symbol and time, the tick with the lowest id and whether it `is_new`. A stored tick wins a tie.
+
+    The stored ticks pass through the delivery's own grouping in columns of their own, which spares a join.
+    """
+    key, values = ["symbol", "ts"], ["tick_id", "price", "volume", "received_at"]
+    arrival = {"received_at": "min_by(received_at, tick_id)"}
+    known = first_ticks(stored, **arrival).selectExpr(*key, *(f"{name} AS stored_{name}" for name in values))
+    carried = {f"stored_{name}": f"max(stored_{name})" for name in values}
+    paired = first_ticks(delivery.unionByName(known, allowMissingColumns=True), **arrival, **carried)
+    is_new = "coalesce(tick_id < stored_tick_id, stored_tick_id IS NULL)"
+    winner = {name: f"IF({is_new}, {name}, stored_{name})" for name in values}
+    return paired.selectExpr(*key, *named(winner), f"{is_new} AS is_new")
