@@ -44,6 +44,18 @@ def test_whole_series_are_shuffled_once_from_feed_to_result(spark, plan_of, quer
     assert shuffles(plan_of(query(spark, sample("sf0.001")))) == 1
 
 
+def test_fold_moments_are_taken_before_rows_are_repeated(spark, plan_of):
+    plan = plan_of(plans.fold_design_matrix(spark, sample("sf0.001")))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert not {"Sort", "Window"} & set(steps[steps.index("Generate") :])
+
+
+def test_the_code_generated_for_a_design_is_small_enough_for_the_jvm_to_compile(spark, capsys):
+    with runtime.session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plans.fold_design_matrix(spark, sample("sf0.001")).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_serving_models_are_fitted_where_their_series_lie(spark, plan_of, limit, tmp_path):
     feed = made_up.bars("A", made_up.walk(300, 1)) + made_up.bars("short", made_up.walk(70, 2), 1000)
     features = read_features(spark, made_up.land(tmp_path, CANDLE_FEED, feed + made_up.bars("flat", [1] * 99, 2000)))
