@@ -1,5 +1,6 @@
 """Stored tables and the merges built on them, including stops halfway."""
 
+from functools import partial
 from math import inf, nan
 from pathlib import Path
 
@@ -306,3 +307,33 @@ def test_handoff_carries_any_symbol_through_csv_and_resumes_between_stages(spark
     jobs.candle_feature_handoff(spark, data_dir, output)
     assert first_version != candles.version() == feature_files(spark, output).version()
     assert (candles.read().count(), feature_files(spark, output).read().count()) == (550, 60)
+
+
+def test_the_second_stage_of_a_handoff_parses_each_folder_once(spark, tmp_path):
+    made_up.land(tmp_path, WATCHLIST)
+    data_dir = made_up.land(tmp_path, CHART_PAYLOADS, [made_up.payload(1, "A", 7, made_up.walk(70, seed=1))])
+    run = partial(jobs.candle_feature_handoff, spark, data_dir, str(tmp_path / "out"))
+    assert records(run(stage="candles")) == [("A", 70, at(0), at(69 * 60))]
+    assert rows_read(spark, lambda: run(stage="features").collect()) == 70 + 21
+
+
+def test_a_handoff_summary_agrees_with_its_files_on_odd_responses(spark, tmp_path, layout):
+    prices = made_up.walk(55, seed=1)
+    good, short = made_up.payload(1, "A", 7, prices), made_up.payload(2, "short", 7, prices[:9])
+    # Made-up damage: responses without volumes, a body or a symbol.
+    damaged = [
+        good | {"payload_id": 3, "symbol": "no volume", "body": good["body"].replace("total_volumes", "other")},
+        good | {"payload_id": 4, "symbol": "no body", "body": None},
+        good | {"payload_id": 5, "symbol": None},
+    ]
+    made_up.land(tmp_path, WATCHLIST)
+    data_dir, output = made_up.land(tmp_path, CHART_PAYLOADS, [short]), str(tmp_path / "out")
+    assert records(jobs.candle_feature_handoff(spark, data_dir, output)) == []
+    made_up.land(tmp_path, CHART_PAYLOADS, [good, good, *damaged])
+    summary = records(jobs.candle_feature_handoff(spark, data_dir, output), "symbol")
+    written, last = frame(feature_files(spark, output).read()), at(54 * 60)
+    assert (len(written), written.open_time.max()) == (6, last)
+    assert summary == [
+        ("A", 55, at(0), last, 6, written.target_up.mean(), last),
+        ("no volume", 55, at(0), last, 0, None, None),
+    ]

@@ -94,11 +94,14 @@ def candle_feature_handoff(
         candle_export(spark, data_dir, output)
     if not candles.version():
         raise FileNotFoundError(f"There are no finished candle files in {candles.path}.")
+    bars = candles.read()
     if stage != "candles":
-        features.replace(feature_rows(Series.of(candles.read())).sorted_rows(), candles.version())
+        # The bars are used three times, and even a pass for one column would go through all of the CSV text.
+        bars = checkpoint(bars)
+        features.replace(feature_rows(Series.of(bars)).sorted_rows(), candles.version())
 
     spans = summarise(
-        candles.read(),
+        bars,
         ["symbol"],
         n_candles="count(*)",
         first_open_time="min(open_time)",
